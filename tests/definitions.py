@@ -1,6 +1,6 @@
 """Every ready-made query that has a definition in SQL, with that definition."""
 
-from tickloom.plans import alerts, bars, charts, feed, ingest, metrics, streams, summary, upkeep
+from tickloom.plans import alerts, bars, charts, feed, ingest, metrics, models, streams, summary, upkeep
 
 DEFINITIONS = {
     ingest.poll_and_land_quotes: ingest.LANDED_POLL_SQL,

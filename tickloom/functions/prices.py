@@ -49,6 +49,11 @@ def fill_volatility(volatility: Column | str) -> Column:
     return F.coalesce(nan_to_null(volatility), F.lit(0.0))
 
 
+def relative_volatility(volatility: Column | str, price: Column | str) -> Column:
+    """Volatility as a percentage of the price; null unless the price is positive."""
+    return F.when(_column(price) > 0, F.try_divide(_column(volatility) * 100, _column(price)))
+
+
 def clamp_change(change: Column | str, low: float = -10.0, high: float = 10.0) -> Column:
     """Saturate a percent change at the ends of a heatmap's colour scale; a missing change stays null."""
     known = nan_to_null(change)

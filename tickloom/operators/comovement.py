@@ -9,14 +9,14 @@ from tickloom.functions.prices import correlation, varies
 from tickloom.operators.components import connected_components
 from tickloom.operators.ingest import select_symbols
 from tickloom.operators.joins import salted_join
+from tickloom.operators.returns import MIN_RETURNS
 from tickloom.workspace import lookup_table, materialize
 
 BENCHMARK = "^ALLMKT"
-MIN_SHARED_MINUTES = 30
 _STRIP_MINUTES = 60
 
 
-def benchmark_beta(returns: DataFrame, benchmark: str = BENCHMARK, min_shared: int = MIN_SHARED_MINUTES) -> DataFrame:
+def benchmark_beta(returns: DataFrame, benchmark: str = BENCHMARK, min_shared: int = MIN_RETURNS) -> DataFrame:
     """Every other ticker's daily beta to, and correlation with, the benchmark over the minutes that they share."""
     is_benchmark = F.col("ticker") == benchmark
     market = lookup_table(returns.where(is_benchmark).select("bar_time", F.col("log_return").alias("market")))
@@ -56,9 +56,7 @@ def paired_returns(pairs: DataFrame, strips: DataFrame) -> DataFrame:
     return minutes.where(F.col("return_a").isNotNull() & F.col("return_b").isNotNull())
 
 
-def watchlist_correlations(
-    returns: DataFrame, watchlists: DataFrame, min_shared: int = MIN_SHARED_MINUTES
-) -> DataFrame:
+def watchlist_correlations(returns: DataFrame, watchlists: DataFrame, min_shared: int = MIN_RETURNS) -> DataFrame:
     """The correlation of every two tickers that share a watchlist and enough minutes, once per pair."""
     strips = materialize(return_strips(select_symbols(returns, watchlists)))
     return _correlations(strips, watchlists, min_shared)
@@ -73,7 +71,7 @@ def comovement_groups(
     """
     watched = watchlists.where(F.col("ticker") != benchmark)
     strips = materialize(return_strips(select_symbols(returns, watched)))
-    links = _correlations(strips, watched, MIN_SHARED_MINUTES).where(F.col("correlation") >= min_correlation)
+    links = _correlations(strips, watched, MIN_RETURNS).where(F.col("correlation") >= min_correlation)
     roots = connected_components(links.select("ticker_a", "ticker_b")).toDF("ticker", "root")
     sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg(F.count("*").alias("followers"))
     return (

@@ -53,24 +53,32 @@ def keyed_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def window_metrics(quotes: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
-    """The metrics of every symbol and window, in one aggregation and without a join.
+    """The metrics of every symbol and window, in one aggregation and without a join."""
+    return counted_metrics(quotes, windows).drop("quote_count")
+
+
+def counted_metrics(quotes: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
+    """The metrics of every symbol and window, with the window's ``quote_count``.
 
     Each quote is sent to the windows that hold it and to the one after, and counts there as current, as previous or
     as both. Partial aggregation leaves one row per task, symbol and window to shuffle, however busy a symbol is.
     """
-    steps = F.explode(F.sequence(F.lit(0), F.lit(windows.overlap))).alias("step")
-    sent = keyed_quotes(quotes).select(
-        "symbol", slot_number("polled_at", windows.slide).alias("slot"), finite("close_price").alias("price")
-    ).select("*", steps)
+    sent = (
+        keyed_quotes(quotes)
+        .select("symbol", slot_number("polled_at", windows.slide).alias("slot"), finite("close_price").alias("price"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(windows.overlap))))
+    )
     is_current, is_previous = F.col("step") < windows.overlap, F.col("step") > 0
     price = F.when(is_current, F.col("price"))
     compared = sent.groupBy("symbol", (F.col("slot") + F.col("step") + 1).alias("end_slot")).agg(
         F.avg(price).alias("avg_price"),
         deviation(price).alias("price_volatility"),
         F.avg(F.when(is_previous, F.col("price"))).alias("previous_price"),
-        (F.bool_or(is_current) & F.bool_or(is_previous)).alias("has_both"),
+        F.count_if(is_current).alias("quote_count"),
+        F.bool_or(is_previous).alias("has_previous"),
     )
-    return compared.where("has_both").select(metric_columns(slot_start(F.col("end_slot"), windows.slide), windows))
+    complete = compared.where((F.col("quote_count") > 0) & F.col("has_previous"))
+    return complete.select(*metric_columns(slot_start(F.col("end_slot"), windows.slide), windows), "quote_count")
 
 
 def metric_columns(window_end: Column, windows: Windows) -> list[Column]:

@@ -16,6 +16,9 @@ from tickloom.workspace import materialize
 # A larger one-minute move is taken for a bad tick or a split.
 RETURN_LIMIT = 0.05
 
+# With fewer returns than this, a statistic of a ticker or a pair says too little.
+MIN_RETURNS = 30
+
 # Work that must see returns in order gets them a period at a time: at most 40,320 one-minute returns.
 PERIOD = 28 * DAY
 
@@ -49,6 +52,12 @@ def return_periods(returns: DataFrame) -> DataFrame:
     return packed.withColumns({"times": F.col("points.time"), "returns": F.col("points.log_return")}).drop("points")
 
 
+def vector_lengths(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
+    """The ``return_count`` and Euclidean ``length`` of every ticker with enough returns that are not all 0."""
+    tickers = returns.groupBy("ticker").agg(F.count("*").alias("return_count"), F.sqrt(F.sum(_square())).alias("length"))
+    return tickers.where((F.col("return_count") >= min_returns) & (F.col("length") > 0))
+
+
 def realized_volatility(returns: DataFrame) -> DataFrame:
     """Per ticker and UTC date, the root of the summed squares of all returns and of the negative ones."""
     return returns.groupBy("ticker", utc_date("bar_time").alias("bar_date")).agg(

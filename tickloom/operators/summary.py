@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import MINUTE, floor_div, micros, micros_between, utc_date
-from tickloom.functions.prices import nan_to_null, price_direction
+from tickloom.functions.prices import nan_to_null, price_direction, relative_volatility
 from tickloom.functions.symbols import clean_symbol
 from tickloom.operators.alerts import ALERT_QUANTILE, volatility_alert
 from tickloom.operators.ingest import with_exchange_code
@@ -108,7 +108,7 @@ def market_breadth(metrics: DataFrame) -> DataFrame:
 
 def exchange_rollup(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
     """Roll metrics up to exchange and UTC date. A null exchange or date marks a subtotal over all of them."""
-    relative = F.when(F.col("avg_price") > 0, F.try_divide(F.col("price_volatility") * 100, "avg_price"))
+    relative = relative_volatility("price_volatility", "avg_price")
     symbol_days = metrics.groupBy("symbol", utc_date("window_start").alias("window_date")).agg(
         F.count("*").alias("window_count"),
         F.count_if(F.col("price_pct_change") > 0).alias("up_count"),

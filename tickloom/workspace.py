@@ -1,17 +1,16 @@
 """Intermediate results. They live in the cluster's shared checkpoint folder, so they outlast any executor."""
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.session import runs_locally
 from tickloom.sources.folders import Folder
 
-BROADCAST_BYTES = 32 << 20
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder."""
@@ -39,15 +38,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup_table(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Materialize the smaller side of a join and measure it: up to ``max_bytes`` it is broadcast, else shuffled."""
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize the smaller side of a join and measure it. It is broadcast if it fits, and shuffled otherwise."""
     stored = materialize(rows)
-    row_bytes = sum((_payload_bytes(field) for field in stored.schema), F.lit(16).cast("long"))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(rows: DataFrame, extra_bytes_per_row: int = 0) -> bool:
+    """Whether the measured size of the rows is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark can only estimate the size of an aggregate from that of its input, and would shuffle the large side of a
+    join before it finds out that the other is tiny.
+    """
+    row_bytes = sum((_payload_bytes(field) for field in rows.schema), F.lit(16 + extra_bytes_per_row).cast("long"))
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= _byte_count(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def _byte_count(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
-def _payload_bytes(field: T.StructField):
+def _payload_bytes(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.StringType):
         return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
     if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.NumericType):
