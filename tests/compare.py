@@ -33,11 +33,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, tables: str) -> None:
-    """Assert that a result has the columns, types and rows that its SQL definition gives."""
+def assert_matches_sql(actual: DataFrame, sql: str, tables: str) -> int:
+    """Assert that a result has the columns, types and rows that its SQL definition gives, and count the rows."""
     found, wanted = actual.toArrow(), run_sql(sql, tables)
     assert [(f.name, _kind(f.type)) for f in found.schema] == [(f.name, _kind(f.type)) for f in wanted.schema]
     assert_rows(rows_of(_times_as_numbers(found)), rows_of(_times_as_numbers(wanted)))
+    return found.num_rows
 
 
 def _times_as_numbers(table: pa.Table) -> pa.Table:

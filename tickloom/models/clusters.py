@@ -5,7 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.prices import deviation
+from tickloom.functions.prices import deviation, varies
 from tickloom.operators.returns import MIN_RETURNS
 from tickloom.workspace import materialize
 
@@ -26,7 +26,7 @@ def ticker_clusters(returns: DataFrame, clusters: int = 4, min_returns: int = MI
         )
         .where(F.col("return_count") >= min_returns)
     )
-    if features.isEmpty():
+    if not features.agg(F.greatest(*map(varies, FEATURES))).first()[0]:
         return features.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(features)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)

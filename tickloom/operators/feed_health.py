@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import (
@@ -135,7 +135,7 @@ def feed_coverage(quotes: DataFrame, precision: int = 14) -> DataFrame:
     """Per UTC date, estimates of the distinct symbols and bars of that day, and of the distinct bars to date.
 
     Each day is reduced to HyperLogLog sketches of ``2 ** precision`` buckets, by default good to about 1%. The count
-    to date merges those sketches, so the quotes are read once.
+    to date merges those sketches, one row per day, so the quotes are read once.
     """
     bar = F.when(F.col("bar_text").isNotNull(), F.xxhash64("symbol", "bar_text"))
     days = (
@@ -147,11 +147,6 @@ def feed_coverage(quotes: DataFrame, precision: int = 14) -> DataFrame:
             F.hll_sketch_agg(bar, precision).alias("bars"),
         )
     )
-    to_date = {"bars_to_date": Running(F.hll_union_agg, F.col("bars"))}
-    return running(materialize(days), [], F.unix_date("poll_date").cast("long"), to_date, block_size=366).select(
-        "poll_date",
-        "quote_count",
-        "symbol_estimate",
-        F.hll_sketch_estimate("bars").alias("bar_estimate"),
-        F.hll_sketch_estimate("bars_to_date").alias("bars_to_date_estimate"),
-    )
+    to_date = F.hll_union_agg("bars").over(Window.orderBy("poll_date"))
+    estimates = {"bar_estimate": F.hll_sketch_estimate("bars"), "bars_to_date_estimate": F.hll_sketch_estimate(to_date)}
+    return days.withColumns(estimates).drop("bars")

@@ -29,8 +29,8 @@ from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming import extremes, feeds, metrics, watermarks
 from tickloom.streaming.replay import daily_deliveries, equal_deliveries, replay
-from tickloom.streaming.runner import ONCE, start
-from tickloom.streaming.sinks import parquet_sink
+from tickloom.streaming.runner import ONCE
+from tickloom.streaming.sinks import start_parquet_log
 from tickloom.workspace import scratch_folder
 
 
@@ -133,8 +133,7 @@ FROM judged WHERE volatility_alert = 1 AND window_end <= (FROM watermark)"""
 def stream_dedup_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Append each quote to a clean store once, however often it was landed."""
     store = QuoteStore(spark, scratch_folder(spark, "quotes"), SCRATCH_BUCKETS)
-    distinct = feeds.distinct_quotes(stream_table(spark, tables, "quotes", QUOTES))
-    start(spark, store.sink(distinct), store.checkpoint, ONCE).awaitTermination()
+    feeds.start_clean_store(stream_table(spark, tables, "quotes", QUOTES), store, ONCE).awaitTermination()
     return store.read()
 
 
@@ -251,9 +250,7 @@ CLOSED_WINDOWS_SQL = f"WITH {METRIC_TABLES_SQL} SELECT * FROM windows WHERE wind
 def checkpointed_trigger(spark: SparkSession, tables: str) -> DataFrame:
     """Copy the quotes with a stream that stops halfway and resumes from its checkpoint; each arrives exactly once."""
     path = scratch_folder(spark, "copy")
-    _replay_by_poll_time(
-        spark, tables, lambda quotes: start(spark, parquet_sink(quotes, path), f"{path}/_checkpoint", ONCE)
-    )
+    _replay_by_poll_time(spark, tables, lambda quotes: start_parquet_log(quotes, path, ONCE))
     return spark.read.schema(QUOTES).parquet(path)
 
 
@@ -273,7 +270,7 @@ def _watched(spark: SparkSession, tables: str, view: str, schema: StructType) ->
 def _drained(stream: DataFrame) -> DataFrame:
     spark = stream.sparkSession
     path = scratch_folder(spark, "stream")
-    start(spark, parquet_sink(stream, path), f"{path}/_checkpoint", ONCE).awaitTermination()
+    start_parquet_log(stream, path, ONCE).awaitTermination()
     return spark.read.schema(stream.schema).parquet(path)
 
 

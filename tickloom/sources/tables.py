@@ -30,6 +30,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     return stream_files(spark, f"{literal_folder}/{{{name}.parquet}}", schema or TABLES[name])
 
 
+def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the Parquet files under a path, in folders of any depth. Columns that a file lacks are null."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(str(path))
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Follow the Parquet files that appear under a path, in folders of any depth, at most ``max_files`` per batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)

@@ -12,6 +12,7 @@ from tickloom.functions.prices import is_finite, usable
 from tickloom.operators.ingest import labelled_feeds, with_exchange_code
 from tickloom.operators.metrics import LATENESS, keyed_quotes
 from tickloom.schemas import DOUBLE, INSTANT, LONG, QUOTES, TEXT, conform, schema_of
+from tickloom.sources.stores import QuoteStore
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.runner import CADENCE, start
 from tickloom.streaming.watermarks import FINE_TIME, fine_interval, watermark_late_data, with_fine_watermark
@@ -35,6 +36,11 @@ def distinct_quotes(quotes: DataFrame, lateness: timedelta = LATENESS) -> DataFr
     return keyed.dropDuplicates([*others, *canonical]).select(QUOTES.names)
 
 
+def start_clean_store(quotes: DataFrame, store: QuoteStore, every: timedelta | None = CADENCE) -> StreamingQuery:
+    """Keep appending the `distinct_quotes` to a second store, from which metrics can be streamed in turn."""
+    return start(store.spark, store.sink(distinct_quotes(quotes)), store.checkpoint, every)
+
+
 def newest_quotes(quotes: DataFrame) -> DataFrame:
     """Each symbol's greatest quote in the order of `LATEST_QUOTES`, even if it has no price."""
     ranking = F.struct(*LATEST_QUOTES.names[1:])

@@ -1,12 +1,13 @@
-"""Where streams write. Each function returns a writer for `tickloom.streaming.runner.start`."""
+"""Where streams write: the console, a plain Parquet log or an upserted table."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.versioned import VersionedTable
-from tickloom.streaming.runner import each_batch
+from tickloom.streaming.runner import CADENCE, each_batch, start
 
 CONSOLE_ROWS = 20
 
@@ -27,9 +28,10 @@ def console_sink(stream: DataFrame, log: VersionedTable | None = None, rows: int
     return each_batch(stream, show)
 
 
-def parquet_sink(stream: DataFrame, path: str) -> DataStreamWriter:
-    """Append every row exactly once to a plain Parquet folder."""
-    return stream.writeStream.format("parquet").option("path", str(path))
+def start_parquet_log(stream: DataFrame, path: str, every: timedelta | None = CADENCE) -> StreamingQuery:
+    """Start appending every row exactly once to a plain Parquet folder, which also holds the checkpoint."""
+    writer = stream.writeStream.format("parquet").option("path", str(path))
+    return start(stream.sparkSession, writer, f"{path}/_checkpoint", every)
 
 
 def upsert_sink(stream: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataStreamWriter:
