@@ -48,7 +48,7 @@ def test_commands_chain_from_poll_to_dashboard(spark, run, small_tables, quote_f
 
 
 def test_charts_read_what_the_stream_stored(spark, run, small_tables, quote_folder, tmp_path):
-    run("store-metrics", "--once", quotes=quote_folder, metrics=tmp_path / "metrics", buckets=2)
+    run("store-metrics", "--once", "--many-symbols", quotes=quote_folder, metrics=tmp_path / "metrics")
     run("charts", metrics=tmp_path / "metrics", out=tmp_path / "charts")
     assert_matches_sql(PriceCharts(spark, tmp_path / "charts").cells(), charts.PRICE_CELLS_SQL, small_tables)
 

@@ -23,7 +23,7 @@ from tickloom.jobs.watch import VIEWS, watch
 from tickloom.operators.ingest import standby_as_quotes
 from tickloom.operators.repairs import landed_late
 from tickloom.session import build_session
-from tickloom.sources.stores import MetricsStore, QuoteStore
+from tickloom.sources.stores import MAX_FOLDERS, MetricsStore, QuoteStore
 from tickloom.sources.tables import read_files, read_table, stream_files
 from tickloom.streaming import extremes, feeds, metrics
 from tickloom.streaming.runner import BACK_TO_BACK, CADENCE, ONCE
@@ -132,7 +132,7 @@ def _dedup(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
 
 def _latest_quotes(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Keep a table with the newest quote of every symbol."""
-    quotes = stream_files(spark, args.quotes, schemas.LANDED_QUOTES)
+    quotes = QuoteStore(spark, args.quotes).stream_landed()
     return feeds.start_latest_quotes(quotes, feeds.latest_quotes_table(spark, args.out), args.every)
 
 
@@ -155,12 +155,12 @@ def _activity(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort quotes into accepted and quarantined ones."""
-    upkeep.validate_quotes(read_files(spark, args.quotes, schemas.LANDED_QUOTES), args.out)
+    upkeep.validate_quotes(QuoteStore(spark, args.quotes).read_landed(), args.out)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite quotes into an archive of few large files per day."""
-    upkeep.compact_quotes(read_files(spark, args.quotes, schemas.LANDED_QUOTES), upkeep.quote_archive(spark, args.out))
+    upkeep.compact_quotes(QuoteStore(spark, args.quotes).read_landed(), upkeep.quote_archive(spark, args.out))
 
 
 def _merge_bars(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,7 +171,7 @@ def _merge_bars(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair the metrics store for quotes that landed too late, and print what was done."""
-    quotes = read_files(spark, args.quotes, schemas.LANDED_QUOTES)
+    quotes = QuoteStore(spark, args.quotes).read_landed()
     late = quotes.where(landed_late())
     if args.landed_since:
         late = late.where(F.col("landed_at") >= args.landed_since)
@@ -238,7 +238,8 @@ def _parser() -> argparse.ArgumentParser:
         quote_stream(_dedup, "out"),
     ]
     for command in writers:
-        command.add_argument("--buckets", type=int, help="share this many folders between symbols; default: one each")
+        shared = f"split stores into {MAX_FOLDERS} hash buckets of symbols instead of a folder per symbol"
+        command.add_argument("--many-symbols", dest="buckets", action="store_const", const=MAX_FOLDERS, help=shared)
     batch(_report, "metrics", "out")
     batch(_charts, "metrics", "out")
     stream(_dashboard, "metrics", "out")

@@ -1,9 +1,23 @@
 """Expressions on short arrays."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(values: Iterable[float], element_type: str = "double") -> Column:
+    """An array of numbers as one literal, which keeps a plan small where ``lit`` would make a node of each."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def summed_arrays(arrays: Column, length: int) -> Column:
+    """The element-wise sum of an array of arrays of one length."""
+    zeros = F.array_repeat(F.lit(0.0), length)
+    return F.aggregate(arrays, zeros, lambda total, addend: F.zip_with(total, addend, lambda a, b: a + b))
+
+
 def entry(label: Column, value: Column) -> Column:
     """One labelled value, in the form that `aligned_values` takes."""
     return F.struct(label.alias("label"), value.alias("value"))

@@ -11,12 +11,21 @@ def clean_symbol(ticker: Column | str) -> Column:
     return F.replace(ticker, F.lit("^"), F.lit(""))
 
 
+def symbol_bucket(symbol: Column | str, buckets: int) -> Column:
+    """Which of some equal ranges of hash values holds the symbol.
+
+    Ranges, unlike remainders, line up between different bucket counts: a task that is given one range of symbols
+    writes to few folders, whatever the numbers of tasks and folders.
+    """
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64(symbol), 32) * buckets, 32).cast("int")
+
+
 def symbol_folder(symbol: Column | str, buckets: int | None = None) -> Column:
-    """The name of the folder that holds a symbol's files: its own, or one of a fixed number of hash buckets.
+    """The name of the folder that holds a symbol's files: its own, or that of its `symbol_bucket`.
 
     Names are safe on any file system. They need not be reversible, because the symbol is also kept in the files.
     """
     if buckets:
-        return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("string")
+        return F.concat(symbol_bucket(symbol, buckets).cast("string"), F.lit(f"-of-{buckets}"))
     name = F.translate(F.url_encode(symbol), "%*+", "___")
     return F.when(F.length(name).between(1, _LONGEST_FOLDER_NAME), name).otherwise(F.sha2(name, 256))

@@ -10,7 +10,6 @@ from tickloom.operators.summary import require_unique_windows
 from tickloom.schemas import DOUBLE, INSTANT, INT, TEXT, schema_of
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import VersionedTable
-from tickloom.workspace import materialize
 
 BY_WINDOW = schema_of(
     window_start=INSTANT,
@@ -38,7 +37,7 @@ class PriceCharts:
 
     def publish(self, store: MetricsStore, zone: str = DISPLAY_ZONE, sheet_width: int = SHEET_WIDTH) -> None:
         """Rebuild both matrices from the store. Nothing is written if it holds a symbol and window twice."""
-        prices = materialize(store.read_or_empty().select("window_start", "symbol", "avg_price"))
+        prices = store.read_or_empty().select("window_start", "symbol", "avg_price")
         require_unique_windows(prices)
         windows, symbols = axis(prices, "window_start"), axis(prices, "symbol")
 

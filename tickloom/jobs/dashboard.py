@@ -16,7 +16,6 @@ from tickloom.schemas import DOUBLE, INSTANT, SUMMARY, TEXT, schema_of
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import Partitioning, VersionedTable
 from tickloom.streaming.runner import CADENCE, each_batch, start
-from tickloom.workspace import materialize
 
 SERIES = schema_of(symbol=TEXT, window_start=INSTANT, avg_price=DOUBLE, price_volatility=DOUBLE)
 CHANGE_MATRIX = schema_of(hour_start=INSTANT, symbol=TEXT, labels=ArrayType(INSTANT), values=ArrayType(DOUBLE))
@@ -56,7 +55,7 @@ class Dashboard:
 
     def publish(self, store: MetricsStore) -> None:
         """Rebuild every output from the whole store. Nothing is written if it holds a symbol and window twice."""
-        metrics = materialize(store.read_or_empty())
+        metrics = store.read_or_empty()
         require_unique_windows(metrics)
         self._series.replace(series.sort_series(metrics))
         self._matrix.replace(hourly_matrix(metrics, "price_pct_change").orderBy("hour_start", "symbol"))

@@ -14,7 +14,7 @@ from tickloom.operators.metrics import STANDARD_WINDOWS, Windows
 from tickloom.operators.quality import split_by_validity
 from tickloom.operators.repairs import restated_metrics
 from tickloom.sources.stores import MetricsStore
-from tickloom.sources.versioned import Partitioning, VersionedTable
+from tickloom.sources.versioned import Partitioning, VersionedTable, in_even_ranges
 from tickloom.workspace import materialize
 
 ROWS_PER_FILE = 10_000_000
@@ -61,10 +61,7 @@ def compact_quotes(quotes: DataFrame, archive: VersionedTable, rows_per_file: in
             raise RowCountMismatch(f"Rows per day were {before} before compaction and {after} after it.")
 
     files = sum(math.ceil(count / rows_per_file) for count in before.values())
-    order = [utc_date("polled_at"), "symbol", "polled_at"]
-    # The input partition breaks ties, so that even a flood of equal rows is spread over several files.
-    ranges = quotes.withColumn("source", F.spark_partition_id()).repartitionByRange(max(files, 1), *order, "source")
-    archive.patch(ranges.sortWithinPartitions(*order), check)
+    archive.patch(in_even_ranges(quotes, [utc_date("polled_at"), "symbol", "polled_at"], files), check)
 
 
 def bar_history(spark: SparkSession, path: str) -> VersionedTable:

@@ -12,9 +12,10 @@ not be scanned in one piece:
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrays import constant_array, summed_arrays
 from tickloom.operators.returns import return_periods
 from tickloom.session import shuffle_width
 from tickloom.workspace import materialize
@@ -22,46 +23,71 @@ from tickloom.workspace import materialize
 _STEPS = 50
 _BETAS = np.arange(_STEPS) / _STEPS
 # For each beta, all allowed multiples of 0.02, and finer steps where minute data often lie: near a sum of 1.
-_ALPHAS = [np.append(np.arange(_STEPS - i) / _STEPS, [0.01, 0.99 - beta, 0.998 - beta]) for i, beta in enumerate(_BETAS)]
-_GRID = [(alpha, index) for index, alphas in enumerate(_ALPHAS) for alpha in alphas]
-
-_CHAINED = "ticker string, period long, mean_square double, opening array<double>, closing array<double>"
-_FITTED = "ticker string, return_count long, alpha double, beta double, log_likelihood double, next_volatility double"
+_ALPHAS = [np.append(_BETAS[: _STEPS - index], [0.01, 0.99 - beta, 0.998 - beta]) for index, beta in enumerate(_BETAS)]
+_GRID = [(alpha, beta) for alphas, beta in zip(_ALPHAS, _BETAS) for alpha in alphas]
 
 
 def fit_garch(returns: DataFrame, min_returns: int = 200) -> DataFrame:
-    """The fitted ``alpha`` and ``beta``, and the next minute's volatility, of each ticker with enough moving returns."""
-    spark = returns.sparkSession
-    # Scoring costs far more than the rows' size suggests, so they are spread over all partitions.
-    periods = materialize(return_periods(returns).drop("times").repartition(shuffle_width(spark), "ticker", "period"))
-
-    decayed = F.pandas_udf(_decayed_squares, "array<double>")("returns").alias("decayed")
-    effects = periods.select("ticker", "period", "return_count", "square_sum", decayed)
-    memories = effects.groupBy("ticker").applyInPandas(lambda rows: _chain(rows, min_returns), _CHAINED)
-
-    scores = F.pandas_udf(_score_periods, "array<double>")("returns", "mean_square", "opening").alias("scores")
-    scored = periods.join(memories.repartition(shuffle_width(spark), "ticker", "period"), ["ticker", "period"])
-    summaries = scored.select("ticker", "period", "return_count", "mean_square", "closing", scores)
-    return summaries.groupBy("ticker").applyInPandas(_best_fit, _FITTED)
+    """The fitted ``alpha`` and ``beta`` and the next minute's volatility of each ticker with enough moving returns."""
+    # Scoring costs far more than the rows' size suggests, so the periods are spread over all partitions.
+    spread = (shuffle_width(returns.sparkSession), "ticker", "period")
+    periods = materialize(return_periods(returns).drop("times").repartition(*spread))
+    memories = _memories(periods, min_returns)
+    scores = F.pandas_udf(_score_periods, "array<double>")("returns", "mean_square", "opening")
+    scored = periods.join(memories, ["ticker", "period"]).repartition(*spread).withColumn("scores", scores)
+
+    tickers = scored.groupBy("ticker").agg(
+        F.sum("return_count").alias("return_count"),
+        F.max("mean_square").alias("mean_square"),
+        F.max_by("closing", "period").alias("memory"),
+        summed_arrays(F.collect_list("scores"), len(_GRID)).alias("scores"),
+    )
+    best = tickers.withColumn("best", F.array_position("scores", F.array_max("scores")).cast("int") - 1)
+    alpha, beta = (constant_array(values)[F.col("best")] for values in zip(*_GRID))
+    memory = F.col("memory")[F.round(beta * _STEPS).cast("int")]
+    return best.select(
+        "ticker",
+        "return_count",
+        alpha.alias("alpha"),
+        beta.alias("beta"),
+        F.array_max("scores").alias("log_likelihood"),
+        F.sqrt(F.col("mean_square") * (1 + alpha * memory)).alias("next_volatility"),
+    )
+
+
+def _memories(periods: DataFrame, min_returns: int) -> DataFrame:
+    """Per period of a ticker to be fitted, the memory for each beta at its ``opening`` and at its ``closing``."""
+    ticker = Window.partitionBy("ticker")
+    effect = F.struct("return_count", F.pandas_udf(_decayed_squares, "array<double>")("returns").alias("squares"))
+    chains = periods.withColumn("effect", effect).select(
+        "ticker",
+        "period",
+        F.sum("return_count").over(ticker).alias("total_count"),
+        (F.sum("square_sum").over(ticker) / F.sum("return_count").over(ticker)).alias("mean_square"),
+        F.collect_list("effect").over(ticker.orderBy("period")).alias("effects"),
+    )
+
+    def advance(memory: Column, effect: Column) -> Column:
+        def for_beta(value: Column, index: Column) -> Column:
+            beta = index / _STEPS
+            fade = F.pow(beta, effect["return_count"])
+            return fade * value + effect["squares"][index] / F.col("mean_square") - (1 - fade) / (1 - beta)
+
+        return F.transform(memory, for_beta)
+
+    earlier = F.slice("effects", 1, F.size("effects") - 1)
+    return (
+        chains.where((F.col("total_count") >= min_returns) & (F.col("mean_square") > 0))
+        .withColumn("opening", F.aggregate(earlier, F.array_repeat(F.lit(0.0), _STEPS), advance))
+        .withColumn("closing", advance(F.col("opening"), F.element_at("effects", -1)))
+        .select("ticker", "period", "mean_square", "opening", "closing")
+    )
 
 
 def _decayed_squares(periods: pd.Series) -> pd.Series:
     return periods.map(lambda returns: np.vander(_BETAS, len(returns)) @ returns**2)
 
 
-def _chain(periods: pd.DataFrame, min_returns: int) -> pd.DataFrame:
-    periods = periods.sort_values("period")
-    count = periods["return_count"].sum()
-    mean_square = periods["square_sum"].sum() / count
-    if count < min_returns or mean_square == 0:
-        return pd.DataFrame()
-    memories = [np.zeros(_STEPS)]
-    for length, decayed in zip(periods["return_count"], periods["decayed"]):
-        fade = _BETAS**length
-        memories.append(fade * memories[-1] + decayed / mean_square - (1 - fade) / (1 - _BETAS))
-    return periods[["ticker", "period"]].assign(mean_square=mean_square, opening=memories[:-1], closing=memories[1:])
-
-
 def _score_periods(periods: pd.Series, mean_squares: pd.Series, openings: pd.Series) -> pd.Series:
     return pd.Series(map(_log_likelihoods, periods, mean_squares, openings), dtype=object)
 
@@ -77,12 +103,3 @@ def _log_likelihoods(returns: np.ndarray, mean_square: float, memory: np.ndarray
         variances = 1 + np.outer(alphas, history)
         losses.append(np.log(variances).sum(axis=1) + (squares / variances).sum(axis=1))
     return -0.5 * (np.concatenate(losses) + len(returns) * np.log(mean_square))
-
-
-def _best_fit(periods: pd.DataFrame) -> pd.DataFrame:
-    scores = np.sum(periods["scores"].to_list(), axis=0)
-    alpha, index = _GRID[scores.argmax()]
-    last = periods.loc[periods["period"].idxmax()]
-    variance = last["mean_square"] * (1 + alpha * last["closing"][index])
-    fit = (last["ticker"], periods["return_count"].sum(), alpha, _BETAS[index], scores.max(), np.sqrt(variance))
-    return pd.DataFrame([fit])

@@ -19,7 +19,6 @@ from tickloom.workspace import materialize
 
 _SIGNS = 512
 _WORDS = _SIGNS // 64
-_MINUTES_AT_ONCE = 1024
 _SEED = 1
 
 
@@ -86,18 +85,18 @@ def _sketches(entries: DataFrame, tickers: DataFrame, bands: np.ndarray) -> Data
 
 
 def _project(times: pd.Series, returns: pd.Series) -> pd.Series:
-    """Project periods of returns on the random directions. A minute seeds its own entries, so all tasks agree."""
-    minutes, columns = np.unique(np.concatenate(times.to_list()), return_inverse=True)
-    rows, values = np.repeat(np.arange(len(times)), times.map(len)), np.concatenate(returns.to_list())
-    projections = np.zeros((len(times), _SIGNS), np.float32)
-    for first in range(0, len(minutes), _MINUTES_AT_ONCE):
-        seeds = minutes[first : first + _MINUTES_AT_ONCE].astype(np.uint64).tolist()
-        directions = [np.random.default_rng([_SEED, seed]).standard_normal(_SIGNS, np.float32) for seed in seeds]
-        here = (columns >= first) & (columns < first + len(seeds))
-        dense = np.zeros((len(times), len(seeds)), np.float32)
-        dense[rows[here], columns[here] - first] = values[here]
-        projections += dense @ np.stack(directions)
-    return pd.Series(list(projections))
+    """Project periods of returns on the random directions.
+
+    A minute's entries are a row of normal numbers times a row of signs, picked by its remainders for two primes. So
+    all tasks agree without a stored matrix, and no two minutes within thirty years are correlated.
+    """
+    rng = np.random.default_rng(_SEED)
+    sizes, signs = rng.standard_normal((4093, _SIGNS), np.float32), rng.choice(np.int8([-1, 1]), (4099, _SIGNS))
+
+    def project(at: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.einsum("t,ts->s", values.astype(np.float32), sizes[at % len(sizes)] * signs[at % len(signs)])
+
+    return pd.Series(map(project, times, returns), dtype=object)
 
 
 def _candidates(sketches: DataFrame, max_difference: int) -> DataFrame:

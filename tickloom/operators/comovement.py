@@ -10,10 +10,12 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.ingest import select_symbols
 from tickloom.operators.joins import salted_join
 from tickloom.operators.returns import MIN_RETURNS
+from tickloom.session import shuffle_width
 from tickloom.workspace import lookup_table, materialize
 
 BENCHMARK = "^ALLMKT"
 _STRIP_MINUTES = 60
+_SHELF_TICKERS = 64
 
 
 def benchmark_beta(returns: DataFrame, benchmark: str = BENCHMARK, min_shared: int = MIN_RETURNS) -> DataFrame:
@@ -47,13 +49,28 @@ def return_strips(returns: DataFrame) -> DataFrame:
 def paired_returns(pairs: DataFrame, strips: DataFrame) -> DataFrame:
     """For pairs of ``ticker_a`` and ``ticker_b``, their ``return_a`` and ``return_b`` at every time that they share.
 
-    The joins move one row per pair and hour. Single minutes appear only afterwards, where an aggregation consumes
-    them without a shuffle. Both inputs are read twice.
+    Second tickers are hashed into shelves that hold an hour's strips side by side. A first ticker's strip travels
+    once to each shelf on which it has partners, not once per partner. Pairs and minutes appear only after the
+    joins, where an aggregation consumes them before the next shuffle. Both inputs are read more than once.
     """
-    with_first = salted_join(pairs, strips.toDF("ticker_a", "strip_start", "return_a"), ["ticker_a"])
-    with_both = with_first.join(strips.toDF("ticker_b", "strip_start", "return_b"), ["ticker_b", "strip_start"])
-    minutes = with_both.select(*pairs.columns, F.inline(F.arrays_zip("return_a", "return_b")))
-    return minutes.where(F.col("return_a").isNotNull() & F.col("return_b").isNotNull())
+    shelf_count = 1 + pairs.agg(F.approx_count_distinct("ticker_b")).first()[0] // _SHELF_TICKERS
+    shelf = F.pmod(F.xxhash64("ticker_b"), F.lit(shelf_count)).alias("shelf")
+    shelves = (
+        strips.toDF("ticker_b", "strip_start", "strip")
+        .join(lookup_table(pairs.select("ticker_b").distinct()), "ticker_b", "left_semi")
+        .groupBy(shelf, "strip_start")
+        .agg(F.map_from_entries(F.collect_list(F.struct("ticker_b", "strip"))).alias("strips"))
+    )
+    visits = pairs.groupBy("ticker_a", shelf).agg(F.sort_array(F.collect_list("ticker_b")).alias("partners"))
+    travelling = salted_join(visits, strips.toDF("ticker_a", "strip_start", "return_a"), ["ticker_a"])
+    return (
+        travelling.repartition(shuffle_width(pairs.sparkSession), "shelf", "strip_start")
+        .join(shelves, ["shelf", "strip_start"])
+        .withColumn("ticker_b", F.explode("partners"))
+        .withColumn("return_b", F.col("strips")[F.col("ticker_b")])
+        .select("ticker_a", "ticker_b", F.inline(F.arrays_zip("return_a", "return_b")))
+        .where(F.col("return_a").isNotNull() & F.col("return_b").isNotNull())
+    )
 
 
 def watchlist_correlations(returns: DataFrame, watchlists: DataFrame, min_shared: int = MIN_RETURNS) -> DataFrame:
@@ -73,7 +90,7 @@ def comovement_groups(
     strips = materialize(return_strips(select_symbols(returns, watched)))
     links = _correlations(strips, watched, MIN_RETURNS).where(F.col("correlation") >= min_correlation)
     roots = connected_components(links.select("ticker_a", "ticker_b")).toDF("ticker", "root")
-    sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg(F.count("*").alias("followers"))
+    sizes = lookup_table(roots.groupBy(F.col("root").alias("group_ticker")).agg(F.count("*").alias("followers")))
     return (
         strips.select("ticker")
         .distinct()

@@ -7,29 +7,29 @@ constant factor in every step, and a node with very many neighbours only ever fe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.workspace import materialize
+from tickloom.workspace import lookup_table, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes: every ``node`` that is not the least of its component, and that ``root``."""
     first, second = links.columns
-    edges = materialize(_distinct(links.select(F.greatest(first, second), F.least(first, second))))
+    edges = _stored_edges(links.select(F.greatest(first, second), F.least(first, second)))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _small_star(_large_star(edges))
     return edges.toDF("node", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
-    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return _distinct(edges.join(least, "low", "left").select("high", F.coalesce("least", "low")))
+    least = lookup_table(edges.groupBy("high").agg(F.min("low")).toDF("low", "least"))
+    return _stored_edges(edges.join(least, "low", "left").select("high", F.coalesce("least", "low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = lookup_table(edges.groupBy("high").agg(F.min("low").alias("least")))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _distinct(edges.join(least, "high").select(moved, "least"))
+    return _stored_edges(edges.join(least, "high").select(moved, "least"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -39,5 +39,5 @@ def _only_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("degree") > 1) & (F.col("is_high") == 1)).isEmpty()
 
 
-def _distinct(edges: DataFrame) -> DataFrame:
-    return edges.toDF("high", "low").where(F.col("high") != F.col("low")).distinct()
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    return materialize(edges.toDF("high", "low").where(F.col("high") != F.col("low")).distinct())

@@ -60,21 +60,27 @@ def daily_census(quotes: DataFrame) -> DataFrame:
 def stale_quotes(quotes: DataFrame, listed: DataFrame, max_age: timedelta = 5 * MINUTE) -> DataFrame:
     """Per listed symbol and local date, how many polls repeated an old bar, in all and during trading hours.
 
-    An old bar is normal while the market is closed; during trading hours it means a frozen feed.
+    An old bar is normal while the market is closed; during trading hours it means a frozen feed. Polls are counted
+    per minute before they meet their exchange, so the busiest symbol weighs no more on the join than any other.
     """
-    local = to_display_zone("polled_at", F.col("zone_name"))
-    timed = keyed_quotes(quotes).join(listed, "symbol").withColumn("local_time", local)
+    is_stale = micros_between(parse_bar_text("bar_text"), "polled_at") > micros(max_age)
+    minutes = (
+        keyed_quotes(quotes)
+        .groupBy("symbol", floor_time("polled_at", MINUTE).alias("minute_start"))
+        .agg(F.count("*").alias("polls"), F.count_if(is_stale).alias("stale_polls"))
+    )
     minute = F.hour("local_time") * 60 + F.minute("local_time")
     in_hours = (F.weekday("local_time") < 5) & (minute >= F.col("opens_minute")) & (minute < F.col("closes_minute"))
-    is_stale = micros_between(parse_bar_text("bar_text"), "polled_at") > micros(max_age)
     return (
-        timed.withColumns({"in_hours": in_hours, "is_stale": is_stale})
+        minutes.join(listed, "symbol")
+        .withColumn("local_time", to_display_zone("minute_start", F.col("zone_name")))
+        .withColumn("in_hours", in_hours.cast("long"))
         .groupBy("symbol", F.col("local_time").cast("date").alias("local_date"))
         .agg(
-            F.count("*").alias("quote_count"),
-            F.count_if("in_hours").alias("in_hours_count"),
-            F.count_if("is_stale").alias("stale_count"),
-            F.count_if(F.col("in_hours") & F.col("is_stale")).alias("stale_in_hours_count"),
+            F.sum("polls").alias("quote_count"),
+            F.sum(F.col("polls") * F.col("in_hours")).alias("in_hours_count"),
+            F.sum("stale_polls").alias("stale_count"),
+            F.sum(F.col("stale_polls") * F.col("in_hours")).alias("stale_in_hours_count"),
         )
     )
 

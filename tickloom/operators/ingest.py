@@ -11,6 +11,7 @@ from tickloom import schemas
 from tickloom.functions.clock import DAY, EPOCH, MICROSECOND, MINUTE, bar_time_text, ingest_time_utc, shift, zone_or_utc
 from tickloom.functions.prices import nan_to_null
 from tickloom.functions.symbols import clean_symbol
+from tickloom.workspace import lookup_table
 
 # How far back a poll looks for bars.
 LOOKBACK = 7 * DAY
@@ -30,7 +31,7 @@ def watched_tickers(watchlists: DataFrame) -> DataFrame:
 def select_symbols(bars: DataFrame, watched: DataFrame | Sequence[str]) -> DataFrame:
     """Keep the rows of watched tickers, given as a short list or as a table with a ``ticker`` column."""
     if isinstance(watched, DataFrame):
-        return bars.join(watched_tickers(watched), "ticker", "left_semi")
+        return bars.join(lookup_table(watched_tickers(watched)), "ticker", "left_semi")
     return bars.where(F.col("ticker").isin(list(watched)))
 
 

@@ -106,7 +106,8 @@ def change_heatmap(metrics: DataFrame, zone: str = DISPLAY_ZONE) -> DataFrame:
 def watchlist_change_matrices(metrics: DataFrame, watchlists: DataFrame) -> DataFrame:
     """A time-by-symbol matrix of percent change for every list, whose columns are its symbols that have metrics."""
     changes = materialize(metrics.select("symbol", "window_start", "price_pct_change"))
-    members = materialize(list_members(watchlists).join(changes.select("symbol").distinct(), "symbol", "left_semi"))
+    charted = lookup_table(changes.select("symbol").distinct())
+    members = materialize(list_members(watchlists).join(charted, "symbol", "left_semi"))
     cells = salted_join(members, changes, ["symbol"])
     matrices = pivot_sheets(cells, members, "list_id", "window_start", "symbol", "price_pct_change")
     return matrices.withColumnsRenamed({"labels": "symbols", "values": "changes"})

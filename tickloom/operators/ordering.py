@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrays import constant_array
 from tickloom.functions.clock import DAY, floor_div, micros, micros_between, shift, slot_number
-from tickloom.workspace import materialize
+from tickloom.workspace import lookup_table, materialize
 
 POSITION = "_position"
 
@@ -55,11 +56,11 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, within:
     for index, first_position, size in slices:
         offsets[index] = next_number - first_position
         next_number += size
-    offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("_slice")]
+    offset = constant_array(offsets, "bigint")[F.col("_slice")]
     result = placed.select(*rows.columns, (F.col(POSITION) + offset).alias(name))
     if not within:
         return result
-    starts = result.groupBy(*within).agg(F.min(name).alias("_start"))
+    starts = lookup_table(result.groupBy(*within).agg(F.min(name).alias("_start")))
     return result.join(starts, list(within)).select(*rows.columns, (F.col(name) - F.col("_start") + 1).alias(name))
 
 

@@ -11,6 +11,7 @@ from tickloom.functions.prices import is_usable, nan_to_null, pct_change, usable
 from tickloom.functions.symbols import clean_symbol
 from tickloom.operators.joins import as_of_join
 from tickloom.operators.metrics import keyed_quotes
+from tickloom.workspace import lookup_table
 
 
 def rejection_reason() -> Column:
@@ -70,7 +71,7 @@ def feed_divergence(standby: DataFrame, primary: DataFrame, max_age: timedelta =
         return keyed_quotes(quotes).where(is_usable("close_price")).select("symbol", "polled_at", "close_price")
 
     probes = priced(standby).toDF("symbol", "polled_at", "standby_close")
-    covered = priced(primary).join(standby.select("symbol").distinct(), "symbol", "left_semi")
+    covered = priced(primary).join(lookup_table(standby.select("symbol").distinct()), "symbol", "left_semi")
     facts = covered.toDF("symbol", "primary_polled_at", "primary_close")
     paired = as_of_join(probes, facts, ["symbol"], "polled_at", "primary_polled_at", last_by=["primary_close"])
     is_fresh = micros_between("primary_polled_at", "polled_at") <= micros(max_age)

@@ -14,7 +14,7 @@ from tickloom.operators.ingest import with_exchange_code
 from tickloom.operators.joins import with_group_values
 from tickloom.operators.ordering import numbered
 from tickloom.operators.quantiles import exact_quantile
-from tickloom.workspace import materialize
+from tickloom.workspace import lookup_table, materialize
 
 
 class RepeatedWindowError(ValueError):
@@ -23,9 +23,9 @@ class RepeatedWindowError(ValueError):
 
 def require_unique_windows(metrics: DataFrame) -> None:
     """Raise `RepeatedWindowError` if any symbol and window come twice."""
-    repeated = metrics.groupBy("symbol", "window_start").count().where(F.col("count") > 1).first()
-    if repeated:
-        raise RepeatedWindowError(f"Symbol {repeated.symbol!r} has several rows for window {repeated.window_start}.")
+    repeated = metrics.groupBy("symbol", "window_start").count().where(F.col("count") > 1)
+    if example := repeated.agg(F.min(F.struct("symbol", "window_start"))).first()[0]:
+        raise RepeatedWindowError(f"Symbol {example.symbol!r} has several rows for window {example.window_start}.")
 
 
 def latest_window_start(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +68,7 @@ def watchlist_summaries(metrics: DataFrame, watchlists: DataFrame, q: float = AL
 
     Only a symbol's newest row can be on a board, so a symbol that is on most lists brings one row to the join.
     """
-    candidates = materialize(list_members(watchlists).join(newest_per_symbol(metrics), "symbol"))
+    candidates = materialize(list_members(watchlists).join(lookup_table(newest_per_symbol(metrics)), "symbol"))
     return market_summary(candidates, q, within=["list_id"])
 
 

@@ -8,7 +8,7 @@ from tickloom.jobs.polling import Provider, poll_and_land
 from tickloom.operators import ingest
 from tickloom.plans.common import BAR_VALUES_SQL, TIMED_STANDBY_SQL
 from tickloom.schemas import QUOTES, conform
-from tickloom.sources.stores import QuoteStore
+from tickloom.sources.stores import QuoteStore, buckets_for
 from tickloom.sources.tables import read_table
 from tickloom.workspace import scratch_folder
 
@@ -34,9 +34,9 @@ landed AS (
 
 def poll_and_land_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Poll once, just after the newest bar, into an empty quote store, and return what the store then holds."""
-    provider = Provider.from_tables(spark, tables)
-    store = QuoteStore(spark, scratch_folder(spark, "quotes"))
-    poll_and_land(provider, read_table(spark, tables, "watchlists"), ingest.next_poll_time(provider.bars), store)
+    provider, watchlists = Provider.from_tables(spark, tables), read_table(spark, tables, "watchlists")
+    store = QuoteStore(spark, scratch_folder(spark, "quotes"), buckets_for(watchlists, "ticker"))
+    poll_and_land(provider, watchlists, ingest.next_poll_time(provider.bars), store)
     return store.read()
 
 
@@ -93,9 +93,10 @@ WITH {TIMED_STANDBY_SQL} SELECT {", ".join(QUOTES.names)} FROM (FROM quotes UNIO
 
 
 def land_quotes(spark: SparkSession, tables: str) -> DataFrame:
-    """Land all quotes in a store with a folder per symbol, and read them back."""
-    store = QuoteStore(spark, scratch_folder(spark, "quotes"))
-    store.append(read_table(spark, tables, "quotes"))
+    """Land all quotes in a store split by symbol, and read them back."""
+    quotes = read_table(spark, tables, "quotes")
+    store = QuoteStore(spark, scratch_folder(spark, "quotes"), buckets_for(quotes))
+    store.append(quotes)
     return store.read()
 
 

@@ -24,7 +24,7 @@ from tickloom.plans.common import (
 )
 from tickloom.plans.ingest import POLL_TABLES_SQL
 from tickloom.schemas import LANDED_QUOTES, METRICS, QUOTES
-from tickloom.sources.stores import MetricsStore, QuoteStore
+from tickloom.sources.stores import MetricsStore, QuoteStore, buckets_for
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming import extremes, feeds, metrics, watermarks
@@ -45,8 +45,8 @@ def stream_window_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_metrics_to_store(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream closed windows into a store with a folder per symbol, with a stop and restart halfway."""
-    store = MetricsStore(spark, scratch_folder(spark, "metrics"))
+    """Stream closed windows into a store split by symbol, with a stop and restart halfway."""
+    store = MetricsStore(spark, scratch_folder(spark, "metrics"), buckets_for(read_table(spark, tables, "quotes")))
     _replay_by_poll_time(spark, tables, lambda quotes: metrics.start_metrics_writer(quotes, store, ONCE))
     return store.read()
 
@@ -96,8 +96,9 @@ LEADERBOARD_SQL = f"WITH {METRIC_TABLES_SQL}, {board_tables_sql()} SELECT {BOARD
 
 def poll_to_live_dashboard(spark: SparkSession, tables: str) -> DataFrame:
     """Run the whole service once over a store that holds the archived quotes, and return the leaderboard."""
-    service = Service(spark, tables, scratch_folder(spark, "service"))
-    service.quotes.append(read_table(spark, tables, "quotes"))
+    archive = read_table(spark, tables, "quotes")
+    service = Service(spark, tables, scratch_folder(spark, "service"), buckets_for(archive))
+    service.quotes.append(archive)
     service.run_once()
     return service.dashboard.summary().drop("direction")
 

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Quote stores hold many small files; a lower charge per file packs more of them into each task.
     "spark.sql.files.openCostInBytes": "512k",
+    # A hot key in a join is split even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint intermediate results in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

@@ -1,10 +1,11 @@
 """The quote store and the metrics store: append-only Parquet, split by symbol.
 
-By default every symbol has its own folder. With very many symbols that makes files tiny; pass ``buckets`` to share
-a fixed number of folders by hash instead. The symbol is always kept inside the files as well, so it comes back as
-the same text whatever it holds, and readers need not know the layout.
+In a small market every symbol has its own folder. In a large one that would make a tiny file per symbol and batch, so
+symbols share a fixed number of ``buckets``; `buckets_for` chooses. The symbol is always kept inside the files as well.
+It therefore comes back as the same text whatever it holds, and a store may change its layout as the market grows.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,22 @@ from pyspark.sql.types import StructField, StructType
 
 from tickloom import schemas
 from tickloom.functions.clock import DAY, slot_number, utc_date
-from tickloom.functions.symbols import symbol_folder
+from tickloom.functions.symbols import symbol_bucket, symbol_folder
+from tickloom.session import shuffle_width
 from tickloom.sources.folders import Folder
-from tickloom.sources.tables import stream_files
-from tickloom.sources.versioned import Partitioning, VersionedTable
+from tickloom.sources.tables import read_files, stream_files
+from tickloom.sources.versioned import Partitioning, VersionedTable, in_even_ranges
 
+MAX_FOLDERS = 64
 _FOLDER = "symbol_key"
 
 
-class SymbolStore:
+def buckets_for(rows: DataFrame, column: str = "symbol") -> int | None:
+    """The ``buckets`` that suit the symbols or tickers of a table: none while each can have its own folder."""
+    return MAX_FOLDERS if rows.agg(F.approx_count_distinct(column)).first()[0] > MAX_FOLDERS else None
+
+
+class SymbolStore(ABC):
     """Rows of one schema in folders by symbol. Write it either in batches or from one stream, not both."""
 
     schema: StructType
@@ -39,22 +47,27 @@ class SymbolStore:
         return f"{self.folder.path}/_checkpoint"
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows and keep all earlier ones. A symbol with too many rows for one task is written by several."""
-        gathered = self._foldered(rows).hint("rebalance", _FOLDER)
-        ordered = gathered.sortWithinPartitions(_FOLDER, "symbol", self.time_column)
+        """Add rows and keep all earlier ones."""
+        if (self.folder / "_spark_metadata").exists():
+            raise ValueError(f"{self.folder.path} is written by a stream; readers would not see appended rows.")
+        ordered = self._spread(self._foldered(rows)).sortWithinPartitions(_FOLDER, "symbol", self.time_column)
         ordered.write.mode("append").partitionBy(_FOLDER).parquet(self.folder.path)
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends each row of a stream exactly once. No task writes over a quarter year of a folder."""
-        gathered = self._foldered(stream).repartition(_FOLDER, slot_number(self.time_column, 91 * DAY))
-        return gathered.writeStream.format("parquet").partitionBy(_FOLDER).option("path", self.folder.path)
+        """A writer that appends each row of a stream exactly once."""
+        writer = self._spread(self._foldered(stream)).writeStream
+        return writer.format("parquet").partitionBy(_FOLDER).option("path", self.folder.path)
 
     def read(self, symbols: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of some symbols. The latter opens only their folders and needs the writer's buckets."""
+        """All rows, or those of some symbols.
+
+        For the latter only their folders are opened, under this store's ``buckets`` and those of `buckets_for`.
+        """
         foldered = StructType([*self.schema, StructField(_FOLDER, schemas.TEXT)])
         rows = self.spark.read.schema(foldered).parquet(self.folder.path)
         if symbols is not None:
-            folders = [symbol_folder(F.lit(symbol), self.buckets) for symbol in symbols]
+            layouts = {self.buckets, MAX_FOLDERS, None}
+            folders = [symbol_folder(F.lit(symbol), buckets) for symbol in symbols for buckets in layouts]
             rows = rows.where(F.col(_FOLDER).isin(folders) & F.col("symbol").isin(list(symbols)))
         return rows.drop(_FOLDER)
 
@@ -64,12 +77,19 @@ class SymbolStore:
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """Follow the store, which need not exist yet, picking up new files from every folder."""
+        return self._stream(self.schema, max_files)
+
+    def _stream(self, schema: StructType, max_files: int | None) -> DataFrame:
         self.folder.make()
-        return stream_files(self.spark, self.folder.path, self.schema, max_files)
+        return stream_files(self.spark, self.folder.path, schema, max_files)
 
     def _foldered(self, rows: DataFrame) -> DataFrame:
         return schemas.conform(rows, self.schema).withColumn(_FOLDER, symbol_folder("symbol", self.buckets))
 
+    @abstractmethod
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Deal rows evenly to the writing tasks, so that each writes to few folders."""
+
 
 class QuoteStore(SymbolStore):
     """Landed quotes under the ten-field quote schema."""
@@ -77,11 +97,22 @@ class QuoteStore(SymbolStore):
     schema = schemas.QUOTES
     time_column = "polled_at"
 
+    def read_landed(self) -> DataFrame:
+        """The quotes in folders of any layout, with ``landed_at``: as recorded, or else the time of their file."""
+        return _with_landing_time(read_files(self.spark, self.folder.path, schemas.LANDED_QUOTES))
+
+    def stream_landed(self, max_files: int | None = None) -> DataFrame:
+        """Like `read_landed`, as a stream."""
+        return _with_landing_time(self._stream(schemas.LANDED_QUOTES, max_files))
+
     def stream_provider_files(self, max_files: int | None = None) -> DataFrame:
         """Follow files that another poller landed under the provider's column headings, as ordinary quotes."""
         fields = [StructField(name, field.dataType) for name, field in zip(schemas.PROVIDER_HEADINGS, self.schema)]
-        self.folder.make()
-        return stream_files(self.spark, self.folder.path, StructType(fields), max_files).toDF(*self.schema.names)
+        return self._stream(StructType(fields), max_files).toDF(*self.schema.names)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """One symbol may hold most of the quotes. A table is sampled for even ranges; a stream stays as it came."""
+        return rows if rows.isStreaming else in_even_ranges(rows, [_FOLDER, "symbol", "polled_at"])
 
 
 class MetricsStore(SymbolStore):
@@ -104,3 +135,13 @@ class MetricsStore(SymbolStore):
     def _restated(self) -> VersionedTable:
         by_day = Partitioning("window_date", utc_date("window_start"))
         return VersionedTable(self.spark, f"{self.folder.path}/_restated", self.schema, by_day)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """A symbol has one row per window, so only a long history makes it heavy; each quarter moves one task on."""
+        tasks = shuffle_width(rows.sparkSession)
+        task = F.pmod(symbol_bucket("symbol", tasks) + slot_number("window_start", 91 * DAY), F.lit(tasks))
+        return rows.repartitionById(tasks, task.cast("int"))
+
+
+def _with_landing_time(quotes: DataFrame) -> DataFrame:
+    return quotes.withColumn("landed_at", F.coalesce("landed_at", "_metadata.file_modification_time"))

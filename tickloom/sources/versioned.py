@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import conform, empty_table
+from tickloom.session import shuffle_width
 from tickloom.sources.folders import Folder
 
 _PUBLISHED = "_PUBLISHED"
@@ -26,6 +27,16 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION = re.compile(r"(?P<number>\d+)-(?P<mode>replace|patch|append)(?:-batch(?P<batch>\d+))?")
 
 
+def in_even_ranges(rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
+    """Sort rows into ranges of equal size for writing, so that files are few, even and easy for readers to skip.
+
+    The input partition breaks ties, which spreads even a flood of equal rows.
+    """
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    ranges = sourced.repartitionByRange(tasks or shuffle_width(rows.sparkSession), *order, "_source")
+    return ranges.drop("_source").sortWithinPartitions(*order)
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Splits a table into folders ``name=value``. Values must be few and plain, such as dates or hour stamps."""
@@ -78,7 +89,8 @@ class VersionedTable:
         The rows are read several times. Their keys must be unique, not null, and decide their partition.
         """
         kept = self.read_beside(rows).join(rows.select(*keys), list(keys), "left_anti")
-        self.patch(self.clustered(kept.unionByName(conform(rows, self.schema))))
+        order = [self.partitioning.value, *keys] if self.partitioning else keys
+        self.patch(in_even_ranges(kept.unionByName(conform(rows, self.schema)), order))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a numbered batch, unless that batch has been added before."""
@@ -86,12 +98,6 @@ class VersionedTable:
         if not any(self._is_published(version) for version in attempts):
             self._write(rows, f"append-batch{batch_id}")
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by partition, so that files are few; Spark splits partitions too large for one task."""
-        if self.partitioning is None:
-            return rows.hint("rebalance")
-        return rows.withColumn("_partition", self.partitioning.value).hint("rebalance", "_partition").drop("_partition")
-
     def superseded(self) -> list[str]:
         """The published folders that later writes have replaced, and that only readers begun earlier still use."""
         in_use = {path for paths in self._current().values() for path in paths}

@@ -100,7 +100,7 @@ def start_volatility_alerts(
     """
 
     def raise_alerts(closed: DataFrame, batch_id: int) -> None:
-        log.append(log.clustered(alert_history(closed, q)), batch_id)
+        log.append(alert_history(closed, q).hint("rebalance"), batch_id)
 
     writer = each_batch(stream_window_metrics(quotes, windows, lateness), raise_alerts)
     return start(log.spark, writer, log.checkpoint, every)

@@ -39,7 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join and measure it. It is broadcast if it fits, and shuffled otherwise."""
+    """Materialize the smaller side of a join and measure it. It is broadcast if it fits, and shuffled otherwise.
+
+    Either way a hot key on the other side is spread: Spark splits the skewed partitions of a shuffled join, but not
+    if one side is still an aggregation on the join key.
+    """
     stored = materialize(rows)
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
