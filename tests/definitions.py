@@ -6,6 +6,8 @@ DEFINITIONS = {
     ingest.poll_and_land_quotes: ingest.LANDED_POLL_SQL,
     ingest.watched_bar_history: ingest.WATCHED_BAR_HISTORY_SQL,
     ingest.missing_symbols: ingest.MISSING_SYMBOLS_SQL,
+    ingest.watchlist_corrections: ingest.WATCHLIST_CORRECTIONS_SQL,
+    ingest.symbol_collisions: ingest.SYMBOL_COLLISIONS_SQL,
     ingest.union_quote_feeds: ingest.STACKED_FEEDS_SQL,
     ingest.union_quotes: ingest.ALL_QUOTES_SQL,
     ingest.land_quotes: ingest.QUOTE_FIELDS_SQL,

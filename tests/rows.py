@@ -41,7 +41,8 @@ def quotes(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def bar(ticker: str, clock: str | datetime, close: float | None, **others) -> dict:
-    return {"ticker": ticker, "bar_time": at(clock) if isinstance(clock, str) else clock, "close_price": close, **others}
+    bar_time = at(clock) if isinstance(clock, str) else clock
+    return {"ticker": ticker, "bar_time": bar_time, "close_price": close, **others}
 
 
 def metric(symbol: str, clock: str, price: float | None, volatility: float | None, change: float | None) -> tuple:

@@ -52,7 +52,8 @@ def test_running_measures_equal_one_long_window(scattered, strictly_before):
 
 def test_moving_frames_reach_across_midnight(scattered):
     points = [(key, at("00:00") + place * MINUTE, value) for key, place, value in skewed_rows(300)]
-    frames = {"past": Frame(F.count("value"), -30 * MINUTE, -5 * MINUTE), "next": Frame(F.count("value"), MINUTE, MINUTE)}
+    values = F.count("value")
+    frames = {"past": Frame(values, -30 * MINUTE, -5 * MINUTE), "next": Frame(values, MINUTE, MINUTE)}
 
     def count(key, time, frame):
         return sum(k == key and v is not None and frame.start <= t - time <= frame.end for k, t, v in points)
@@ -67,7 +68,8 @@ def test_runs_are_joined_across_several_midnights(scattered):
     points = [("a", midnight + n * MINUTE, float(n)) for first, last in spans for n in range(first, last + 1)]
     rows = table(scattered, "key string, time timestamp, value double", [*points, ("b", midnight, 1.0)])
     expected = [("a", midnight + a * MINUTE, midnight + b * MINUTE, b - a + 1, float(b)) for a, b in spans]
-    assert_rows(unbroken_runs(rows, ["key"], "time", MINUTE, F.col("value")), [*expected, ("b", midnight, midnight, 1, 1.0)])
+    expected.append(("b", midnight, midnight, 1, 1.0))
+    assert_rows(unbroken_runs(rows, ["key"], "time", MINUTE, F.col("value")), expected)
 
 
 @pytest.mark.parametrize("in_memory_values", [1, 10_000])
@@ -82,11 +84,12 @@ def test_quantiles_are_exact_for_small_and_large_groups(scattered, keys, q, in_m
     assert_rows(found, [(*key, len(values), float(np.quantile(values, q))) for key, values in groups.items()])
 
 
-def test_salted_join_equals_a_plain_join_and_spreads_a_crowded_key(scattered):
-    many = table(scattered, "key string, id long", [("hot", n) for n in range(200)] + [("a", 1), ("z", 2), (None, 3)])
-    other = table(scattered, SCHEMA, skewed_rows(60))
-    joined = salted_join(many, other, ["key"], rows_per_salt=5)
-    assert_rows(joined, many.join(other, "key"))
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(200, 60), (200, 8), (2, 400)])
+def test_salted_join_equals_a_plain_join_and_spreads_a_crowded_key(scattered, left_rows, right_rows):
+    left = table(scattered, "key string, id long", [("hot", n) for n in range(left_rows)] + [("a", 1), (None, 3)])
+    right = table(scattered, SCHEMA, skewed_rows(right_rows))
+    joined = salted_join(left, right, ["key"], rows_per_salt=5)
+    assert_rows(joined, left.join(right, "key"))
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < sum(sizes) / 2
 

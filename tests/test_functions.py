@@ -28,7 +28,8 @@ def test_bar_text_is_local_and_reads_back_across_clock_changes(spark):
 
 
 def test_only_the_exact_form_of_bar_text_is_readable(spark):
-    assert set(evaluate(spark, "text string", [(text,) for text in ODD_BAR_TEXTS], clock.parse_bar_text("text"))) == {None}
+    rows = [(text,) for text in ODD_BAR_TEXTS]
+    assert set(evaluate(spark, "text string", rows, clock.parse_bar_text("text"))) == {None}
 
 
 def test_skipped_and_repeated_clock_times_take_the_earlier_offset(spark):
@@ -50,7 +51,8 @@ def test_skipped_and_repeated_clock_times_take_the_earlier_offset(spark):
 
 
 @pytest.mark.parametrize(
-    ("style", "label"), [("minute", "2024-03-10 02:30"), ("second", "2024-03-10 02:30:07"), ("stamp", "20240310_023007")]
+    ("style", "label"),
+    [("minute", "2024-03-10 02:30"), ("second", "2024-03-10 02:30:07"), ("stamp", "20240310_023007")],
 )
 def test_labels_can_show_a_time_that_the_session_zone_skipped(spark, style, label):
     rows = [(at("23:30:07.25", "2024-03-09"),), (None,)]
@@ -59,7 +61,8 @@ def test_labels_can_show_a_time_that_the_session_zone_skipped(spark, style, labe
 
 def test_days_are_24_hours_and_slots_reach_before_1970(spark):
     rows = [(at("12:10", "2024-03-09"),), (at("23:59:59.5", "1969-12-31"),)]
-    found = table(spark, "t timestamp", rows).select(clock.shift("t", DAY), clock.floor_time("t", HOUR), clock.utc_date("t"))
+    times = table(spark, "t timestamp", rows)
+    found = times.select(clock.shift("t", DAY), clock.floor_time("t", HOUR), clock.utc_date("t"))
     assert rows_of(found) == [(t + DAY, t.replace(minute=0, second=0, microsecond=0), t.date()) for (t,) in rows]
 
 

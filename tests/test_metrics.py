@@ -38,7 +38,10 @@ CASES = {
             ("10:01", "10:01", 10.0, 0.0, 100.0),
         ],
     ),
-    "no finite price": ({"10:00": None, "10:00:01": math.nan, "10:00:02": math.inf}, [("09:57", "10:00", None, 0.0, None)]),
+    "no finite price": (
+        {"10:00": None, "10:00:01": math.nan, "10:00:02": math.inf},
+        [("09:57", "10:00", None, 0.0, None)],
+    ),
 }
 
 

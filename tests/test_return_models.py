@@ -35,7 +35,7 @@ def series_of(tables: str, which: str = "returns") -> dict[str, pd.Series]:
 
 
 def returns_table(spark, series: dict[str, np.ndarray], step=MINUTE):
-    rows = [(ticker, at("00:00") + n * step, float(r)) for ticker, values in series.items() for n, r in enumerate(values)]
+    rows = [(ticker, at("00:00") + n * step, float(r)) for ticker in series for n, r in enumerate(series[ticker])]
     return table(spark, "ticker string, bar_time timestamp, log_return double", rows)
 
 
@@ -213,5 +213,6 @@ def test_regimes_are_found_where_there_are_two_and_not_invented_where_there_is_o
     rows = volatility_regimes(returns_table(spark, series)).orderBy("bar_time").toArrow().to_pandas()
     switching = rows[rows["ticker"] == "switching"]
     assert ((switching["regime"] == "turbulent") == is_turbulent).mean() > 0.97
-    assert list(switching.iloc[0][["calm_volatility", "turbulent_volatility"]]) == pytest.approx([0.001, 0.003], rel=0.1)
+    levels = switching.iloc[0][["calm_volatility", "turbulent_volatility"]]
+    assert list(levels) == pytest.approx([0.001, 0.003], rel=0.1)
     assert set(rows[rows["ticker"] != "switching"]["regime"]) == {"calm"}

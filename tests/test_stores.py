@@ -49,8 +49,8 @@ def test_streams_pick_up_bare_symbol_folders_and_the_providers_headings(spark, t
     row = ("000001.SS", at("10:00"), "2024-01-02 17:59:00+08:00", 1.0, 2.0, 0.5, 1.5, 10, 0.0, 2.0)
     land(tmp_path / "theirs" / "000001.SS", row, schema=headed)
     land(tmp_path / "ours" / "000001.SS", row, schema=QUOTES)
-    streams = [QuoteStore(spark, tmp_path / "theirs").stream_provider_files(), QuoteStore(spark, tmp_path / "ours").stream()]
-    for index, stream in enumerate(streams):
+    theirs, ours = QuoteStore(spark, tmp_path / "theirs"), QuoteStore(spark, tmp_path / "ours")
+    for index, stream in enumerate([theirs.stream_provider_files(), ours.stream()]):
         start_parquet_log(stream, tmp_path / f"log{index}", ONCE).awaitTermination()
         assert_rows(spark.read.parquet(str(tmp_path / f"log{index}")), [row])
 

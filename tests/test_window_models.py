@@ -17,7 +17,7 @@ from tickloom.sources.tables import read_table
 
 
 def learned(learn, feed):
-    return learn(window_metrics(feed), last_midnight(feed))
+    return learn(counted_metrics(feed), last_midnight(feed))
 
 
 @pytest.mark.parametrize("fixture", ["odd_tables", "empty_tables"])
@@ -52,7 +52,9 @@ def test_alert_prediction_ranks_well_and_reports_that(spark, medium_tables):
     assert forecast.scores["roc_auc"] == pytest.approx(area, abs=0.002)
 
 
-@pytest.mark.parametrize(("learn", "column"), [(forecast_volatility, "predicted_pct"), (predict_alerts, "alert_probability")])
+@pytest.mark.parametrize(
+    ("learn", "column"), [(forecast_volatility, "predicted_pct"), (predict_alerts, "alert_probability")]
+)
 def test_later_quotes_change_no_prediction(spark, small_tables, learn, column):
     feed = read_table(spark, small_tables, "quotes")
     [(moment,)] = rows_of(feed.agg(shift(F.max("polled_at"), -40 * MINUTE)))

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LONGEST_FOLDER_NAME = 200
+_ASCII = "".join(map(chr, range(0x20, 0x7F)))
+_FULL_WIDTH = "\N{IDEOGRAPHIC SPACE}" + "".join(map(chr, range(0xFF01, 0xFF5F)))
 
 
 def clean_symbol(ticker: Column | str) -> Column:
@@ -11,6 +13,11 @@ def clean_symbol(ticker: Column | str) -> Column:
     return F.replace(ticker, F.lit("^"), F.lit(""))
 
 
+def loose_spelling(ticker: Column | str) -> Column:
+    """A ticker without the usual slips of typing: case, spaces around it, full-width letters and carets."""
+    return F.upper(F.trim(clean_symbol(F.translate(ticker, _FULL_WIDTH, _ASCII))))
+
+
 def symbol_bucket(symbol: Column | str, buckets: int) -> Column:
     """Which of some equal ranges of hash values holds the symbol.
 

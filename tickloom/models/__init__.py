@@ -4,6 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# These modules hold the only Python that runs in tasks. It travels with the tasks, so executors need NumPy, pandas
-# and PyArrow, but not this package.
+# The functions that these modules run in tasks travel with the tasks, so executors need NumPy, pandas and PyArrow,
+# but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,9 @@ from tickloom.workspace import materialize
 FEATURES = ["return_count", "return_deviation", "zero_share"]
 
 
-def ticker_clusters(returns: DataFrame, clusters: int = 4, min_returns: int = MIN_RETURNS, starts: int = 3) -> DataFrame:
+def ticker_clusters(
+    returns: DataFrame, clusters: int = 4, min_returns: int = MIN_RETURNS, starts: int = 3
+) -> DataFrame:
     """Every ticker with enough returns, with its features and a ``cluster_id`` from k-means on their standard scores.
 
     K-means can settle on a poor split, so the tightest of several starts is kept.

@@ -117,4 +117,5 @@ def _combined(weights: np.ndarray) -> Column:
 
 
 def _loadings(tickers: DataFrame, loading: Column, share: float) -> DataFrame:
-    return tickers.select("ticker", "return_count", loading.alias("loading"), F.lit(float(share)).alias("variance_share"))
+    loaded = tickers.select("ticker", "return_count", loading.alias("loading"))
+    return loaded.withColumn("variance_share", F.lit(float(share)))

@@ -1,7 +1,7 @@
 """Five-minute forecasts of volatility and of alerts, learned from the days before a cut and tested on the rest.
 
-A row's features come from its own and earlier windows only. A training row's outcome is complete by the cut, so no
-quote from the cut on has any part in a model.
+Both take metrics with a ``quote_count``. A row's features come from its own and earlier windows only, and a training
+row's outcome is complete by the cut, so no quote from the cut on has any part in a model.
 """
 
 import logging
@@ -62,6 +62,7 @@ def forecast_volatility(metrics: DataFrame, cut: Column) -> Forecast:
         "calm_now": F.coalesce(history["calm"], "recent_calm"),
         "wild_now": history["wild"],
         "flat_now": current == 0,
+        "polling": F.log("quote_count"),
         **{name: F.col(name) for name in ("recent_calm", "hourly_calm", "recent_wild", "hourly_wild")},
     }
     examples = _examples(framed, features, "current_pct")
@@ -96,14 +97,14 @@ def predict_alerts(metrics: DataFrame, cut: Column) -> Forecast:
         "hourly_alerts": F.col("hourly_alerts"),
         "wild_now": F.col("current_pct") >= 1,
         "flat_now": F.col("price_volatility") == 0,
+        "polling": F.log("quote_count"),
         "price_level": F.log1p(F.abs("avg_price")),
     }
     examples = _examples(_with_history(rows, history, outcome="volatility_alert"), features, "volatility_alert")
     model, tested = _fit_and_apply(LogisticRegression(regParam=1e-3, tol=1e-4), examples, features, cut)
     probability = vector_to_array(F.col("probability"))[1] if model else F.col("standing_now")
-    predictions = tested.select(
-        "symbol", "window_start", F.col("label").cast("int").alias("alerted_later"), probability.alias("alert_probability")
-    )
+    outcome = F.col("label").cast("int").alias("alerted_later")
+    predictions = tested.select("symbol", "window_start", outcome, probability.alias("alert_probability"))
 
     has_both_outcomes = predictions.select("alerted_later").distinct().count() == 2
     area = BinaryClassificationEvaluator(rawPredictionCol="alert_probability", labelCol="alerted_later")

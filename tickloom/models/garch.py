@@ -34,7 +34,7 @@ def fit_garch(returns: DataFrame, min_returns: int = 200) -> DataFrame:
     periods = materialize(return_periods(returns).drop("times").repartition(*spread))
     memories = _memories(periods, min_returns)
     scores = F.pandas_udf(_score_periods, "array<double>")("returns", "mean_square", "opening")
-    scored = periods.join(memories, ["ticker", "period"]).repartition(*spread).withColumn("scores", scores)
+    scored = periods.repartition(*spread).join(memories, ["ticker", "period"]).withColumn("scores", scores)
 
     tickers = scored.groupBy("ticker").agg(
         F.sum("return_count").alias("return_count"),

@@ -28,7 +28,7 @@ def volatility_regimes(returns: DataFrame) -> DataFrame:
     """
     periods = return_periods(returns).repartition(shuffle_width(returns.sparkSession), "ticker", "period")
     fitted = periods.withColumn("fit", F.pandas_udf(_fit_periods, _FIT)("returns"))
-    minutes = fitted.select("*", "fit.*").select("*", F.explode(F.arrays_zip("times", "returns", "chances")).alias("at"))
+    minutes = fitted.select("*", "fit.*").withColumn("at", F.explode(F.arrays_zip("times", "returns", "chances")))
     return minutes.select(
         "ticker",
         F.timestamp_micros("at.times").alias("bar_time"),
@@ -65,7 +65,7 @@ def _fit(returns: np.ndarray) -> tuple[np.ndarray, float, float | None]:
     one_regime_score = -0.5 * (count * np.log(pooled) + squares.sum() / pooled)
     if score - one_regime_score <= 1.5 * np.log(count + 1):
         return one_regime
-    return chances[variances.argmax()], *np.sqrt(np.sort(variances))
+    return chances[variances.argmax()] / chances.sum(axis=0), *np.sqrt(np.sort(variances))
 
 
 def _pair_chances(squares: np.ndarray, variances: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, float]:

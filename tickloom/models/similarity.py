@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.comovement import paired_returns, return_strips
 from tickloom.operators.joins import salted_join
 from tickloom.operators.returns import MIN_RETURNS, return_periods, vector_lengths
-from tickloom.workspace import materialize
+from tickloom.workspace import lookup_table, materialize
 
 _SIGNS = 512
 _WORDS = _SIGNS // 64
@@ -36,7 +36,7 @@ def similar_tickers(
     bands, max_difference = _plan_search(lengths.count(), min_similarity, recall)
     candidates = materialize(_candidates(_sketches(entries, lengths, bands), max_difference))
 
-    involved = candidates.select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker")).distinct()
+    involved = lookup_table(candidates.select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker")).distinct())
     strips = materialize(return_strips(entries.join(involved, "ticker", "left_semi")))
     return (
         paired_returns(candidates, strips)

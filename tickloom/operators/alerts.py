@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import sorted_quantile
@@ -105,5 +105,5 @@ def alert_follow_through(
     )
 
 
-def _exceeds_threshold():
+def _exceeds_threshold() -> Column:
     return F.col("price_volatility") - F.col("threshold") > NOISE

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import (
@@ -104,7 +104,7 @@ def lateness_losses(
         "symbol", micros_between(first_window_end, "newest_before").alias("overdue")
     )
 
-    def losses(allowance: timedelta):
+    def losses(allowance: timedelta) -> Column:
         misses_first = F.col("overdue") >= micros(allowance)
         misses_last = F.col("overdue") >= micros(allowance + windows.length - windows.slide)
         return F.struct(

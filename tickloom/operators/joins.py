@@ -17,24 +17,29 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
     return rows.withColumns({name: per_group.select(name).scalar() for name in per_group.columns})
 
 
-def salted_join(many: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_salt: int = 256) -> DataFrame:
-    """Inner many-to-many join whose output is spread evenly.
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 256) -> DataFrame:
+    """Inner many-to-many join whose output is spread evenly. Both sides are read twice.
 
-    Spark's own skew handling looks at the size of the inputs, and so misses a key whose few rows multiply. Here the
-    rows of a crowded key of ``many`` are dealt into salts, and only that key's rows of ``other`` are copied to each.
-    ``many`` is read twice.
+    Spark's own skew handling looks at the size of the inputs, and so misses a key whose few rows multiply. Here a
+    crowded key becomes a grid: each side's rows are dealt into salts of their own and copied to those of the other
+    side, so that no cell joins much more than ``rows_per_salt`` rows of either. Other keys are not copied.
     """
-    salt_counts = many.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    crowded = lookup_table(salt_counts.where(F.col("_salts") > 1))
-    salts = F.coalesce("_salts", F.lit(1))
+    marked = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
+    counts = [F.ceil(F.count_if(F.col("_side") == side) / rows_per_salt).alias(f"_salts{side}") for side in (0, 1)]
+    crowded = lookup_table(marked.groupBy(*keys).agg(*counts).where(F.col("_salts0") * F.col("_salts1") > 1))
+    cell = [*keys, "_salt0", "_salt1"]
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        rows = side.join(crowded, list(keys), "left").withColumn("_salt", salt).drop("_salts")
-        return rows.repartition(shuffle_width(side.sparkSession), *keys, "_salt")
+    def salted(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(f"_salts{which}", F.lit(1)) for which in (side, 1 - side))
+        return (
+            rows.join(crowded, list(keys), "left")
+            .withColumn(f"_salt{side}", F.when(own > 1, F.pmod(F.xxhash64(*rows.columns), own)).otherwise(0))
+            .withColumn(f"_salt{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("_salts0", "_salts1")
+            .repartition(shuffle_width(rows.sparkSession), *cell)
+        )
 
-    dealt = salted(many, F.pmod(F.xxhash64(*many.columns), salts))
-    copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    return salted(left, 0).join(salted(right, 1), cell).drop("_salt0", "_salt1")
 
 
 def as_of_join(

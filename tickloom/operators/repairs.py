@@ -21,7 +21,8 @@ def missed_polls(quotes: DataFrame) -> DataFrame:
     The minutes of an hour are the bits of one number. That shrinks the quotes to one row per symbol and hour before
     the first shuffle, and makes the missed minutes one bitwise difference.
     """
-    minute_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot_number("polled_at", MINUTE), F.lit(60)))
+    minute_of_hour = F.pmod(slot_number("polled_at", MINUTE), F.lit(60))
+    minute_bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute_of_hour)
     own_hours = materialize(
         keyed_quotes(quotes)
         .groupBy("symbol", floor_time("polled_at", HOUR).alias("hour_start"))

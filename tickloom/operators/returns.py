@@ -5,7 +5,7 @@ Unlike the deviation of prices, these compare fairly between tickers of differen
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, shift, slot_number, to_display_zone, utc_date
@@ -54,7 +54,8 @@ def return_periods(returns: DataFrame) -> DataFrame:
 
 def vector_lengths(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """The ``return_count`` and Euclidean ``length`` of every ticker with enough returns that are not all 0."""
-    tickers = returns.groupBy("ticker").agg(F.count("*").alias("return_count"), F.sqrt(F.sum(_square())).alias("length"))
+    length = F.sqrt(F.sum(_square()))
+    tickers = returns.groupBy("ticker").agg(F.count("*").alias("return_count"), length.alias("length"))
     return tickers.where((F.col("return_count") >= min_returns) & (F.col("length") > 0))
 
 
@@ -121,5 +122,5 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     return joined.select("ticker", "bar_time", F.sqrt(variance).alias("ewma_volatility"))
 
 
-def _square():
+def _square() -> Column:
     return F.col("log_return") * F.col("log_return")

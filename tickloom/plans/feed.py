@@ -72,7 +72,8 @@ def late_quote_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 LATENESS_LOSSES_SQL = """
 WITH batched AS (
-  SELECT *, time_bucket(to_minutes(5), landed_at) AS batch FROM quotes WHERE symbol IS NOT NULL AND polled_at IS NOT NULL),
+  SELECT *, time_bucket(to_minutes(5), landed_at) AS batch
+  FROM quotes WHERE symbol IS NOT NULL AND polled_at IS NOT NULL),
 progress AS (
   SELECT batch, max(max(polled_at)) OVER (ORDER BY batch ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS newest
   FROM batched GROUP BY batch),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import symbols
 from tickloom.jobs.polling import Provider, poll_and_land
-from tickloom.operators import ingest
+from tickloom.operators import ingest, watchlists
 from tickloom.plans.common import BAR_VALUES_SQL, TIMED_STANDBY_SQL
 from tickloom.schemas import QUOTES, conform
 from tickloom.sources.stores import QuoteStore, buckets_for
@@ -34,9 +34,9 @@ landed AS (
 
 def poll_and_land_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Poll once, just after the newest bar, into an empty quote store, and return what the store then holds."""
-    provider, watchlists = Provider.from_tables(spark, tables), read_table(spark, tables, "watchlists")
-    store = QuoteStore(spark, scratch_folder(spark, "quotes"), buckets_for(watchlists, "ticker"))
-    poll_and_land(provider, watchlists, ingest.next_poll_time(provider.bars), store)
+    provider, watched = Provider.from_tables(spark, tables), read_table(spark, tables, "watchlists")
+    store = QuoteStore(spark, scratch_folder(spark, "quotes"), buckets_for(watched, "ticker"))
+    poll_and_land(provider, watched, ingest.next_poll_time(provider.bars), store)
     return store.read()
 
 
@@ -68,6 +68,36 @@ WHERE ticker IS NOT NULL
 GROUP BY ALL"""
 
 
+def watchlist_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """For every list entry that finds no data but looks like a slip of typing, the ticker that was probably meant."""
+    return watchlists.corrections(read_table(spark, tables, "watchlists"), lookback_filter(spark, tables))
+
+
+WATCHLIST_CORRECTIONS_SQL = """
+WITH live AS (
+  SELECT DISTINCT ticker FROM bars WHERE bar_time > (SELECT max(bar_time) + to_minutes(1) - to_hours(168) FROM bars)),
+spellings AS (
+  SELECT ticker, upper(trim(replace(array_to_string(
+           [CASE WHEN ord(c) BETWEEN 65281 AND 65374 THEN chr(ord(c) - 65248) WHEN ord(c) = 12288 THEN ' ' ELSE c END
+            FOR c IN split(ticker, '')], ''), '^', ''), ' ')) AS spelling
+  FROM (FROM live UNION SELECT ticker FROM watchlists))
+SELECT list_id, typed.ticker, min(meant.ticker) AS suggestion, count(DISTINCT meant.ticker) AS candidate_count
+FROM watchlists ANTI JOIN live USING (ticker) JOIN spellings typed USING (ticker)
+JOIN (FROM spellings SEMI JOIN live USING (ticker)) meant USING (spelling) GROUP BY ALL"""
+
+
+def symbol_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """The watched tickers that land under one symbol, whose mixed prices then look like endless volatility."""
+    return watchlists.collisions(read_table(spark, tables, "watchlists"), lookback_filter(spark, tables))
+
+
+SYMBOL_COLLISIONS_SQL = f"""
+WITH {POLL_TABLES_SQL}
+SELECT symbol, ticker, count(*) OVER (PARTITION BY symbol) AS ticker_count, max(bar_time) AS bar_time,
+       arg_max_null(close_price, bar_time) AS close_price
+FROM history GROUP BY symbol, ticker QUALIFY ticker_count > 1"""
+
+
 def union_quote_feeds(spark: SparkSession, tables: str) -> DataFrame:
     """Every row of the primary and the standby feed in one table, on UTC instants and with NaN as null."""
     standby = ingest.standby_as_quotes(read_table(spark, tables, "standby_quotes"))

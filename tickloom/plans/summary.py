@@ -45,7 +45,8 @@ def watchlist_summaries(spark: SparkSession, tables: str) -> DataFrame:
 
 WATCHLIST_SUMMARIES_SQL = f"""
 WITH {METRIC_TABLES_SQL},
-listed AS (FROM (SELECT DISTINCT list_id, replace(ticker, '^', '') AS symbol FROM watchlists) JOIN closed USING (symbol)),
+listed AS (
+  FROM (SELECT DISTINCT list_id, replace(ticker, '^', '') AS symbol FROM watchlists) JOIN closed USING (symbol)),
 {board_tables_sql("listed", "PARTITION BY list_id")}
 SELECT list_id, {BOARD_COLUMNS_SQL} FROM board"""
 

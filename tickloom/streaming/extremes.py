@@ -34,7 +34,7 @@ def start_day_highs_lows(
     """Append an event to an `extremes_log` whenever a close beats all earlier closes of its symbol and UTC day."""
     ranges = VersionedTable(log.spark, f"{log.folder.path}/_day_ranges", _DAY_RANGES)
 
-    def judge(released: DataFrame, batch_id: int) -> None:
+    def log_events(released: DataFrame, batch_id: int) -> None:
         points = released.withColumns({"low": F.col("close_price"), "high": F.col("close_price")})
         known = ranges.read().unionByName(points, allowMissingColumns=True)
         # Events go first. A replay then finds either the old ranges, or the batch's events already in the log.
@@ -43,7 +43,7 @@ def start_day_highs_lows(
 
     priced = quotes.where(is_usable("close_price")).select("symbol", "polled_at", "close_price")
     held = with_fine_watermark(priced, lateness).groupBy(FINE_TIME, *priced.columns).count()
-    return start(log.spark, each_batch(held.select(priced.columns), judge), log.checkpoint, every)
+    return start(log.spark, each_batch(held.select(priced.columns), log_events), log.checkpoint, every)
 
 
 def _new_extremes(known: DataFrame) -> DataFrame:

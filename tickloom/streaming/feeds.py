@@ -1,9 +1,11 @@
 """Cleaning, merging and watching the feeds while quotes land."""
 
 import math
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +27,13 @@ LATEST_QUOTES = schema_of(
 
 def distinct_quotes(quotes: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Pass on each quote the first time its ten fields are seen. Quotes are remembered for the lateness allowance."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    # Spark removes a stream's duplicates only after the shuffle, where a flood of copies would meet in one task.
+    thinned = conform(quotes, QUOTES).mapInArrow(thin_out, QUOTES)
     # State is keyed on bytes, so the several encodings of NaN and of zero are made one.
     canonical = {
         f"{field.name}_key": F.nanvl(F.col(field.name) + 0.0, F.lit(math.nan))
@@ -32,7 +41,7 @@ def distinct_quotes(quotes: DataFrame, lateness: timedelta = LATENESS) -> DataFr
         if field.dataType == DOUBLE
     }
     others = [field.name for field in QUOTES if field.dataType != DOUBLE]
-    keyed = watermark_late_data(conform(quotes, QUOTES).withColumns(canonical), lateness)
+    keyed = watermark_late_data(thinned.withColumns(canonical), lateness)
     return keyed.dropDuplicates([*others, *canonical]).select(QUOTES.names)
 
 
@@ -86,7 +95,7 @@ def failover_prices(primary: DataFrame, standby: DataFrame, lateness: timedelta
         counted = quotes.where(is_finite("close_price")).select("symbol", "polled_at", "close_price")
         return watermark_late_data(counted, lateness)
 
-    def of_feed(name: str):
+    def of_feed(name: str) -> Column:
         price = F.when(F.col("feed") == name, F.col("close_price"))
         return F.struct(F.lit(name).alias("feed"), F.count(price).alias("quote_count"), F.avg(price).alias("avg_price"))
 

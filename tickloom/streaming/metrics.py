@@ -40,7 +40,9 @@ def stream_window_metrics(
     """
     closed = window_prices(watermark_late_data(quotes, lateness), windows)
     pair = F.window("window", interval(2 * windows.slide), interval(windows.slide))
-    paired = closed.select("symbol", "avg_price", "price_volatility", F.col("window.end").alias("end"), pair.alias("pair"))
+    paired = closed.select(
+        "symbol", "avg_price", "price_volatility", F.col("window.end").alias("end"), pair.alias("pair")
+    )
     is_current = F.col("end") == F.col("pair.end")
     compared = paired.groupBy("pair", "symbol").agg(
         F.max(F.when(is_current, F.col("avg_price"))).alias("avg_price"),
