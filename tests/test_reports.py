@@ -11,7 +11,7 @@ from tickloom.jobs.charts import PriceCharts
 from tickloom.jobs.dashboard import CHANGE_MATRIX, Dashboard
 from tickloom.operators import matrices
 from tickloom.operators.alerts import volatility_alert, volatility_threshold
-from tickloom.operators.summary import RepeatedWindowError, market_summary
+from tickloom.operators.summary import market_summary
 from tickloom.plans import charts
 from tickloom.schemas import METRICS, SUMMARY, WATCHLISTS
 from tickloom.sources.stores import MetricsStore
@@ -85,7 +85,7 @@ def test_matrices_refuse_a_repeated_window(spark):
 
 @pytest.mark.parametrize("report", [Dashboard, PriceCharts])
 def test_reports_write_nothing_from_a_store_with_a_repeated_window(spark, tmp_path, report):
-    with pytest.raises(RepeatedWindowError, match="OLD"):
+    with pytest.raises(matrices.RepeatedWindowError, match="OLD"):
         report(spark, tmp_path / "out").publish(stored(spark, tmp_path, [*MARKET, MARKET[0]]))
     assert not (tmp_path / "out").exists()
 

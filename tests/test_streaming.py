@@ -2,6 +2,7 @@
 
 import math
 import struct
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -26,8 +27,13 @@ JOBS = {
     "provisional": (metrics.provisional_table, metrics.start_provisional_windows, streams.ALL_WINDOWS_SQL),
     "alerts": (metrics.alert_log, metrics.start_volatility_alerts, streams.CLOSED_ALERTS_SQL),
     "latest": (feeds.latest_quotes_table, feeds.start_latest_quotes, streams.LATEST_QUOTES_SQL),
-    "extremes": (extremes.extremes_log, extremes.start_day_highs_lows, streams.DAY_HIGHS_LOWS_SQL),
+    "extremes": (
+        extremes.extremes_log,
+        partial(extremes.start_day_highs_lows, block_rows=20),
+        streams.DAY_HIGHS_LOWS_SQL,
+    ),
 }
+TWO_HOURS = [[quote("A", at("10:00") + (60 * hour + n) * MINUTE, 1.0 + n) for n in range(60)] for hour in range(2)]
 
 
 @pytest.fixture
@@ -74,15 +80,30 @@ def test_late_quotes_count_only_in_open_windows_and_changes_use_the_frozen_avera
 
 @pytest.mark.parametrize(
     ("open_output", "start"),
-    [(MetricsStore, metrics.start_metrics_writer), (QuoteStore, feeds.start_clean_store), JOBS["extremes"][:2]],
+    [(MetricsStore, metrics.start_metrics_writer), (QuoteStore, feeds.start_clean_store)],
 )
 def test_state_does_not_grow_with_time(counting, tmp_path, open_output, start):
     output = open_output(counting, tmp_path / "out")
-    hours = [[quote("A", at("10:00") + (60 * hour + n) * MINUTE, 1.0 + n) for n in range(60)] for hour in range(2)]
-    first, second = (deliver(counting, tmp_path / "inbox", start, output, *rows) for rows in hours)
+    first, second = (deliver(counting, tmp_path / "inbox", start, output, *rows) for rows in TWO_HOURS)
     assert 0 < first == second <= 21
 
 
+def test_the_memory_of_highs_and_lows_does_not_grow_with_time(counting, tmp_path):
+    log = extremes.extremes_log(counting, tmp_path / "out")
+    inbox, memory, start = tmp_path / "inbox", extremes.extremes_memory(log), extremes.start_day_highs_lows
+    first, second = (deliver(counting, inbox, start, log, *rows) + memory.read().count() for rows in TWO_HOURS)
+    assert 0 < first == second <= 21
+
+
+def test_a_late_quote_sets_an_extreme_only_until_its_time_has_been_released(spark, tmp_path):
+    log = extremes.extremes_log(spark, tmp_path / "out")
+    deliveries = [{"10:00": 5.0, "10:10": 6.0, "10:20": 5.5}, {"10:04:59.999999": 9.0, "10:05": 7.0}, {"10:40": 1.0}]
+    for closes in deliveries:
+        rows = [quote("A", time, close) for time, close in closes.items()]
+        deliver(spark, tmp_path / "inbox", extremes.start_day_highs_lows, log, *rows)
+    assert rows_of(log.read()) == [("A", at("10:05"), 7.0, "high", 5.0)]
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_neither_the_cuts_between_deliveries_nor_a_replayed_batch_matter(spark, odd_tables, tmp_path, job):
     open_output, start, definition = JOBS[job]

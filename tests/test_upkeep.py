@@ -42,7 +42,7 @@ def test_compaction_keeps_every_row_in_fewer_files_however_often_it_runs(spark,
 def test_compaction_publishes_nothing_if_rows_went_missing(spark, odd_quotes, tmp_path, monkeypatch):
     archive = upkeep.quote_archive(spark, tmp_path)
     patch = archive.patch
-    monkeypatch.setattr(archive, "patch", lambda rows, check: patch(rows.dropna(subset="symbol"), check))
+    monkeypatch.setattr(archive, "patch", lambda rows, *others: patch(rows.dropna(subset="symbol"), *others))
     with pytest.raises(upkeep.RowCountMismatch):
         upkeep.compact_quotes(odd_quotes, archive)
     assert archive.read().isEmpty()

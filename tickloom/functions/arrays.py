@@ -24,10 +24,11 @@ def entry(label: Column, value: Column) -> Column:
 
 
 def aligned_values(entries: Column, labels: Column) -> Column:
-    """Lay entries out along ascending labels, with null for every label that has no entry."""
+    """Lay entries with distinct labels out along ascending labels, with null for every label that has no entry."""
     absent = F.array_except(labels, entries["label"])
     blanks = F.arrays_zip(absent.alias("label"), F.array().cast("array<double>").alias("value"))
-    return F.sort_array(F.concat(entries, blanks))["value"]
+    complete = F.when(F.size(entries) == F.size(labels), entries).otherwise(F.concat(entries, blanks))
+    return F.sort_array(complete)["value"]
 
 
 def sorted_quantile(ascending: Column, q: float) -> Column:

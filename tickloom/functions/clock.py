@@ -19,8 +19,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # The zone in which reports show times.
 DISPLAY_ZONE = "Asia/Riyadh"
 
-# The form of a bar's start time in a quote, such as 2024-03-13 10:49:00-04:00.
-_BAR_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
+# The form of a bar's start time in a quote, such as 2024-03-13 10:49:00-04:00. Offsets reach up to 18 hours.
+_BAR_TEXT = r"\A\d\d\d\d-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)\z"
 
 
 def micros(span: timedelta) -> int:
@@ -68,9 +68,25 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
+def hour_stamp(time: Column | str) -> Column:
+    """The UTC hour of an instant as a number like 2024031314."""
+    date, hour = utc_date(time), F.pmod(slot_number(time, HOUR), F.lit(24))
+    return (F.year(date).cast("long") * 10_000 + F.month(date) * 100 + F.day(date)) * 100 + hour
+
+
+def local_date(time: Column | str, zone: Column | str) -> Column:
+    """The date that a zone's calendar shows at an instant."""
+    return utc_date(_as_if_utc(time, zone))
+
+
+def local_minute(time: Column | str, zone: Column | str) -> Column:
+    """What a zone's clock shows at an instant, in whole minutes after midnight."""
+    return F.pmod(slot_number(_as_if_utc(time, zone), MINUTE), F.lit(DAY // MINUTE)).cast("int")
+
+
 def to_display_zone(time: Column | str, zone: Column | str = DISPLAY_ZONE) -> Column:
     """What the wall clock of a zone shows at an instant, as a zoneless timestamp."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), _utc_wall_clock(time))
+    return _zoneless_epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(_as_if_utc(time, zone))
 
 
 def ingest_time_utc(wall_clock: Column | str, source_zone: Column | str = "UTC") -> Column:
@@ -93,8 +109,14 @@ def zone_or_utc(spark: SparkSession, column: str) -> Column:
 
 def time_labels(time: Column | str, style: str = "minute", zone: Column | str = DISPLAY_ZONE) -> Column:
     """Label an instant: ``minute`` 2024-03-13 17:29, ``second`` 2024-03-13 17:29:00 or ``stamp`` 20240313_172900."""
-    text = F.substring_index(to_display_zone(time, zone).cast("string"), ".", 1)
-    styles = {"minute": F.substring_index(text, ":", 2), "second": text, "stamp": F.translate(text, " -:", "_")}
+    local = _as_if_utc(time, zone)
+    date = utc_date(local).cast("string")
+    hour, minute, second = _clock_fields(slot_number(local, SECOND))
+    styles = {
+        "minute": F.concat(date, F.lit(" "), hour, F.lit(":"), minute),
+        "second": F.concat(date, F.lit(" "), hour, F.lit(":"), minute, F.lit(":"), second),
+        "stamp": F.concat(F.replace(date, F.lit("-")), F.lit("_"), hour, minute, second),
+    }
     if style not in styles:
         raise ValueError(f"Unknown label style {style!r}; choose from {sorted(styles)}.")
     return styles[style]
@@ -102,15 +124,15 @@ def time_labels(time: Column | str, style: str = "minute", zone: Column | str =
 
 def bar_time_text(time: Column | str, zone: Column | str = "UTC") -> Column:
     """An instant as local text with the offset then in force, like 2024-03-13 10:49:00-04:00."""
-    offset_seconds = (to_display_zone(time, zone) - _utc_wall_clock(time)).cast("long")
-    minutes = floor_div(F.abs(offset_seconds), 60)
-    return F.concat(
-        time_labels(time, "second", zone),
-        F.when(offset_seconds < 0, "-").otherwise("+"),
-        F.lpad(floor_div(minutes, 60).cast("string"), 2, "0"),
-        F.lit(":"),
-        F.lpad((minutes % 60).cast("string"), 2, "0"),
-    )
+    offset = floor_div(micros_between(time, _as_if_utc(time, zone)), micros(SECOND))
+    hours, minutes, _ = _clock_fields(F.abs(offset))
+    sign = F.when(offset < 0, "-").otherwise("+")
+    return F.concat(time_labels(time, "second", zone), sign, hours, F.lit(":"), minutes)
+
+
+def is_bar_text(column: str) -> Column:
+    """Whether `parse_bar_text` can read a text, for less than it costs to do so."""
+    return F.when(F.col(column).rlike(_BAR_TEXT), F.substring(column, 1, 10).try_cast("date")).isNotNull()
 
 
 def parse_bar_text(column: str) -> Column:
@@ -118,9 +140,16 @@ def parse_bar_text(column: str) -> Column:
     return F.when(F.col(column).rlike(_BAR_TEXT), F.col(column).try_cast("timestamp"))
 
 
-def _zoneless_epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def _as_if_utc(time: Column | str, zone: Column | str) -> Column:
+    """The instant at which a UTC clock shows what the zone's clock shows at ``time``."""
+    return F.from_utc_timestamp(time, F.lit(zone))
+
 
+def _clock_fields(seconds: Column) -> list[Column]:
+    """The hour, minute and second within the day, with two digits each."""
+    fields = [F.pmod(floor_div(seconds, unit), F.lit(count)) for unit, count in [(3600, 24), (60, 60), (1, 60)]]
+    return [F.lpad(field.cast("string"), 2, "0") for field in fields]
 
-def _utc_wall_clock(time: Column | str) -> Column:
-    return _zoneless_epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(time)
+
+def _zoneless_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Differences smaller than this are floating-point noise, not market moves.
 NOISE = 1e-9
 
+# Merging partial variances of equal values can leave a deviation of a few last digits of the value.
+_ROUNDING = 2e-15
+
 
 def is_finite(value: Column | str) -> Column:
     """Whether a value is a real number; null for null."""
@@ -73,7 +76,8 @@ def varies(value: Column | str) -> Column:
 
 def deviation(value: Column | str) -> Column:
     """Aggregate: the sample standard deviation; exactly 0 for fewer than two values or equal ones."""
-    return F.when(varies(value), F.stddev_samp(value)).otherwise(0.0)
+    spread = F.stddev_samp(value)
+    return F.when(spread > F.abs(F.avg(value)) * _ROUNDING, spread).otherwise(0.0)
 
 
 def correlation(first: str, second: str) -> Column:

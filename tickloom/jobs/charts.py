@@ -6,8 +6,8 @@ from pyspark.sql.types import ArrayType
 
 from tickloom.functions.clock import DISPLAY_ZONE, time_labels
 from tickloom.operators.matrices import SHEET_WIDTH, axis, full_matrix, matrix_cells
-from tickloom.operators.summary import require_unique_windows
 from tickloom.schemas import DOUBLE, INSTANT, INT, TEXT, schema_of
+from tickloom.session import side_by_side
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import VersionedTable
 
@@ -37,18 +37,20 @@ class PriceCharts:
 
     def publish(self, store: MetricsStore, zone: str = DISPLAY_ZONE, sheet_width: int = SHEET_WIDTH) -> None:
         """Rebuild both matrices from the store. Nothing is written if it holds a symbol and window twice."""
-        prices = store.read_or_empty().select("window_start", "symbol", "avg_price")
-        require_unique_windows(prices)
-        windows, symbols = axis(prices, "window_start"), axis(prices, "symbol")
+        spark, prices = store.spark, store.read_or_empty()
+        windows, symbols = side_by_side(spark, lambda: axis(prices, "window_start"), lambda: axis(prices, "symbol"))
 
         def matrix(rows: DataFrame, columns: DataFrame, row_no: str, first_column_no: str) -> DataFrame:
-            row = rows.columns[0]
-            sheets = full_matrix(prices, row, columns, "avg_price", sheet_width).join(rows.toDF(row, row_no), row)
-            return sheets.withColumn(first_column_no, F.col("sheet") * sheet_width + 1).orderBy(row_no, "sheet")
+            sheets = full_matrix(prices, rows.withColumnRenamed("number", row_no), columns, "avg_price", sheet_width)
+            return sheets.withColumn(first_column_no, F.col("sheet") * sheet_width + 1)
 
-        by_window = matrix(windows, symbols, "window_no", "first_symbol_no")
-        self.by_window.replace(by_window.withColumn("time_label", time_labels("window_start", "minute", zone)))
-        self.by_symbol.replace(matrix(symbols, windows, "symbol_no", "first_window_no"))
+        by_symbol, by_window = side_by_side(
+            spark,
+            lambda: matrix(symbols, windows, "symbol_no", "first_window_no"),
+            lambda: matrix(windows, symbols, "window_no", "first_symbol_no"),
+        )
+        labelled = by_window.withColumn("time_label", time_labels("window_start", "minute", zone))
+        side_by_side(spark, lambda: self.by_window.replace(labelled), lambda: self.by_symbol.replace(by_symbol))
 
     def cells(self) -> DataFrame:
         """The written matrix with one row per cell, empty ones included."""

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.clock import HOUR, floor_time, time_labels
+from tickloom.functions.clock import HOUR, floor_time, hour_stamp
 from tickloom.operators import series
 from tickloom.operators.alerts import ALERT_QUANTILE
 from tickloom.operators.matrices import hourly_matrix, matrix_cells
-from tickloom.operators.summary import market_summary, require_unique_windows
+from tickloom.operators.summary import market_summary
 from tickloom.schemas import DOUBLE, INSTANT, SUMMARY, TEXT, schema_of
+from tickloom.session import side_by_side
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import Partitioning, VersionedTable
 from tickloom.streaming.runner import CADENCE, each_batch, start
@@ -32,7 +33,7 @@ class Dashboard:
         self.spark = spark
         self.path = str(path)
         self.alert_quantile = alert_quantile
-        by_hour = Partitioning("hour", time_labels("hour_start", "stamp", "UTC"))
+        by_hour = Partitioning("hour", hour_stamp("hour_start"))
         self._summary = VersionedTable(spark, f"{path}/summary", SUMMARY)
         self._series = VersionedTable(spark, f"{path}/series", SERIES)
         self._matrix = VersionedTable(spark, f"{path}/change_matrix", CHANGE_MATRIX, by_hour)
@@ -56,14 +57,18 @@ class Dashboard:
     def publish(self, store: MetricsStore) -> None:
         """Rebuild every output from the whole store. Nothing is written if it holds a symbol and window twice."""
         metrics = store.read_or_empty()
-        require_unique_windows(metrics)
-        self._series.replace(series.sort_series(metrics))
-        self._matrix.replace(hourly_matrix(metrics, "price_pct_change").orderBy("hour_start", "symbol"))
-        self._summary.replace(market_summary(metrics, self.alert_quantile))
+        matrix = hourly_matrix(metrics, "price_pct_change")
+        side_by_side(
+            self.spark,
+            lambda: self._summary.replace(market_summary(metrics, self.alert_quantile)),
+            lambda: self._series.replace(series.sort_series(metrics)),
+            lambda: self._matrix.replace(matrix),
+        )
 
     def follow(self, store: MetricsStore, every: timedelta | None = CADENCE) -> StreamingQuery:
         """Start refreshing the outputs with whatever has been appended to the store since the last refresh."""
-        return start(self.spark, each_batch(store.stream(), self.refresh), f"{self.path}/_checkpoint", every)
+        writer = each_batch(store.stream(), self.refresh, stateful=False)
+        return start(self.spark, writer, f"{self.path}/_checkpoint", every)
 
     def refresh(self, new_metrics: DataFrame, batch_id: int) -> None:
         """Fold a numbered batch of new metrics into the outputs. Repeating a batch changes nothing.
@@ -71,18 +76,24 @@ class Dashboard:
         The work grows with the batch and not with the history: the series are appended to, the matrix has only the
         touched hours rewritten, and the leaderboard is drawn from its own rows and the new ones.
         """
-        require_unique_windows(new_metrics)
-        self._series.append(series.sort_series(new_metrics), batch_id)
-
         touched = self._matrix.read_beside(new_metrics.withColumn("hour_start", floor_time("window_start", HOUR)))
         cells = _overlaid(matrix_cells(touched, "window_start", "price_pct_change"), new_metrics)
-        self._matrix.patch(hourly_matrix(cells, "price_pct_change").orderBy("hour_start", "symbol"))
-
-        self._summary.replace(market_summary(_overlaid(self._summary.read(), new_metrics), self.alert_quantile))
+        matrix = hourly_matrix(cells, "price_pct_change")
+        contenders = _overlaid(self._summary.read(), new_metrics)
+        side_by_side(
+            self.spark,
+            lambda: self._summary.replace(market_summary(contenders, self.alert_quantile)),
+            lambda: self._series.append(series.sort_series(new_metrics), batch_id),
+            lambda: self._matrix.patch(matrix),
+        )
 
 
 def _overlaid(stored: DataFrame, new_metrics: DataFrame) -> DataFrame:
-    """The new metrics and the stored rows that they don't replace, in the columns that both have."""
+    """The new metrics and the stored rows that they don't replace, in the columns that both have.
+
+    Unless a batch is repeated, new windows are later than all stored ones, and nothing is left to join.
+    """
     shared = [F.col(name) for name in new_metrics.columns if name in stored.columns]
-    kept = stored.join(new_metrics.select(MetricsStore.keys), MetricsStore.keys, "left_anti")
+    overlapping = new_metrics.where(F.col("window_start") <= stored.agg(F.max("window_start")).scalar())
+    kept = stored.join(overlapping.select(MetricsStore.keys), MetricsStore.keys, "left_anti")
     return kept.select(shared).unionByName(new_metrics.select(shared))

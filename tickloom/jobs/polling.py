@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators import ingest
 from tickloom.sources.stores import QuoteStore
@@ -43,10 +44,11 @@ def poll_and_land(
     """
     poll_time = poll_time or ingest.next_poll_time(provider.bars)
     recent = ingest.latest_bar(ingest.lookback_filter(provider.bars, poll_time, lookback))
-    newest = materialize(ingest.select_symbols(recent, watchlists))
-    store.append(ingest.stamp_quotes(newest, provider.listings, poll_time))
+    polled = materialize(ingest.watched_tickers(watchlists).join(recent, "ticker", "left"))
+    has_bar = F.col("bar_time").isNotNull()
+    store.append(ingest.stamp_quotes(polled.where(has_bar), provider.listings, poll_time))
 
-    missing = materialize(ingest.watched_tickers(watchlists).join(newest, "ticker", "left_anti"))
+    missing = polled.where(~has_bar).select("ticker")
     if count := missing.count():
         examples = [row.ticker for row in missing.orderBy("ticker").head(_TICKERS_IN_WARNING)]
         log.warning("The poll at %s found no data for %d watched tickers, such as %s.", poll_time, count, examples)

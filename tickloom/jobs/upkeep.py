@@ -14,8 +14,8 @@ from tickloom.operators.metrics import STANDARD_WINDOWS, Windows
 from tickloom.operators.quality import split_by_validity
 from tickloom.operators.repairs import restated_metrics
 from tickloom.sources.stores import MetricsStore
-from tickloom.sources.versioned import Partitioning, VersionedTable, in_even_ranges
-from tickloom.workspace import materialize
+from tickloom.sources.versioned import Partitioning, VersionedTable
+from tickloom.workspace import broadcast_if_small, materialize
 
 ROWS_PER_FILE = 10_000_000
 _BAR_KEYS = ["ticker", "bar_time"]
@@ -61,7 +61,7 @@ def compact_quotes(quotes: DataFrame, archive: VersionedTable, rows_per_file: in
             raise RowCountMismatch(f"Rows per day were {before} before compaction and {after} after it.")
 
     files = sum(math.ceil(count / rows_per_file) for count in before.values())
-    archive.patch(in_even_ranges(quotes, [utc_date("polled_at"), "symbol", "polled_at"], files), check)
+    archive.patch(quotes, ["symbol", "polled_at"], files, check)
 
 
 def bar_history(spark: SparkSession, path: str) -> VersionedTable:
@@ -77,11 +77,18 @@ def merge_bars(history: VersionedTable, fetched: DataFrame) -> DataFrame:
     """
     incoming = without_nan(schemas.conform(fetched, schemas.FETCHED_BARS))
     age = F.coalesce(F.unix_micros("fetched_at"), F.lit(-(2**63)))
-    newest = incoming.groupBy(_BAR_KEYS).agg(
-        *[F.max_by(name, age).alias(name) for name in schemas.BAR_VALUES], F.max("fetched_at").alias("fetched_at")
+    newest = materialize(
+        incoming.groupBy(_BAR_KEYS).agg(
+            *[F.max_by(name, age).alias(name) for name in schemas.BAR_VALUES], F.max("fetched_at").alias("fetched_at")
+        )
     )
+    if history.is_blank():
+        history.upsert(newest, _BAR_KEYS)
+        return newest.withColumn("merge_action", F.lit("inserted"))
+
     values = F.struct(*schemas.BAR_VALUES)
-    stored = history.read_beside(incoming).select(*_BAR_KEYS, values.alias("old_values"), age.alias("old_age"))
+    rivals = history.read_beside(newest).join(broadcast_if_small(newest.select(_BAR_KEYS)), _BAR_KEYS, "left_semi")
+    stored = rivals.select(*_BAR_KEYS, values.alias("old_values"), age.alias("old_age"))
     is_new = F.col("old_age").isNull()
     action = F.when(is_new, "inserted").when(values.eqNullSafe(F.col("old_values")), "unchanged").otherwise("updated")
     taken = materialize(
@@ -108,4 +115,5 @@ def restate_metrics(
 
 
 def _daily_counts(quotes: DataFrame) -> dict:
-    return dict(quotes.groupBy(utc_date("polled_at").cast("string")).count().collect())
+    days = quotes.groupBy(utc_date("polled_at").alias("day")).count()
+    return dict(days.select(F.col("day").cast("string"), "count").collect())

@@ -31,4 +31,4 @@ def watch(
         raise ValueError(f"Unknown view {view!r}; choose from {sorted(VIEWS)}.")
     spark = quotes.sparkSession
     checkpoint = scratch_folder(spark, "watch") if log is None else log.checkpoint
-    return start(spark, console_sink(VIEWS[view](quotes), log, rows), checkpoint, every)
+    return start(spark, console_sink(VIEWS[view](quotes), log, rows, stateful=view != "raw"), checkpoint, every)

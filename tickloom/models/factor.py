@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.returns import MIN_RETURNS, vector_lengths
+from tickloom.operators.returns import MIN_RETURNS, return_periods, unpack_periods, vector_lengths
 from tickloom.workspace import fits_broadcast, materialize
 
 _BLOCK = 8
@@ -26,13 +26,13 @@ def market_factor(returns: DataFrame, min_returns: int = MIN_RETURNS, tolerance:
     A ticker's vector holds its return at every minute, 0 where it has none, scaled to length 1. The loadings have
     length 1 and a sum that is not negative, and lie within ``tolerance`` of the exact eigenvector.
     """
-    entries = materialize(returns)
-    tickers = materialize(vector_lengths(entries, min_returns))
+    periods = materialize(return_periods(returns))
+    tickers = materialize(vector_lengths(periods, min_returns))
     count = tickers.count()
     if count == 0:
         return _loadings(tickers, F.lit(0.0), 0.0)
 
-    with_products = _multiplier(entries, tickers)
+    with_products = _multiplier(periods, tickers)
     guesses = F.array(F.lit(1.0), *[F.xxhash64("ticker", F.lit(seed)) / 2.0**63 for seed in range(1, _BLOCK)])
     state = with_products(tickers.withColumn("vectors", guesses))
     for _ in range(_MAX_STEPS):
@@ -50,22 +50,25 @@ def market_factor(returns: DataFrame, min_returns: int = MIN_RETURNS, tolerance:
     raise ArithmeticError(f"The market factor did not converge in {_MAX_STEPS} steps.")
 
 
-def _multiplier(entries: DataFrame, tickers: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _multiplier(periods: DataFrame, tickers: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that completes ``vectors`` from [new, old, old products] to [new, old, new products, old products]."""
-    small = {
-        "ticker": fits_broadcast(tickers, 8 * _BLOCK),
-        "bar_time": fits_broadcast(entries.select("bar_time").distinct(), 8 * _BLOCK),
-    }
+    few_tickers = fits_broadcast(tickers, 8 * _BLOCK)
+    few_minutes = fits_broadcast(unpack_periods(periods).select("bar_time").distinct(), 8 * _BLOCK)
     names = [f"x{index}" for index in range(_BLOCK)]
+    sums = [F.sum(F.col("log_return") * F.col(name)).alias(name) for name in names]
 
-    def carry(block: DataFrame, source: str, target: str) -> DataFrame:
-        joined = entries.join(F.broadcast(block) if small[source] else block, source)
-        return joined.groupBy(target).agg(*[F.sum(F.col("log_return") * F.col(name)).alias(name) for name in names])
+    def to_minutes(block: DataFrame) -> DataFrame:
+        joined = periods.join(F.broadcast(block) if few_tickers else block, "ticker")
+        return unpack_periods(joined).groupBy("bar_time").agg(*sums)
+
+    def to_tickers(block: DataFrame) -> DataFrame:
+        joined = unpack_periods(periods).join(F.broadcast(block) if few_minutes else block, "bar_time")
+        return joined.groupBy("ticker").agg(*sums)
 
     def with_products(state: DataFrame) -> DataFrame:
         vectors, length = F.col("vectors"), F.col("length")
         block = state.select("ticker", *[(vectors[index] / length).alias(name) for index, name in enumerate(names)])
-        products = carry(carry(block, "ticker", "bar_time"), "bar_time", "ticker")
+        products = to_tickers(to_minutes(block))
         basis_size = ((F.size(vectors) + _BLOCK) / 2).cast("int")
         completed = F.concat(
             F.slice(vectors, 1, basis_size),

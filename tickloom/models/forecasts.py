@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_time, shift
 from tickloom.functions.prices import relative_volatility
 from tickloom.operators.alerts import volatility_alert
-from tickloom.operators.ordering import Frame, moving
+from tickloom.operators.ordering import Frame, MovingMean, moving
 from tickloom.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -68,9 +68,8 @@ def forecast_volatility(metrics: DataFrame, cut: Column) -> Forecast:
     examples = _examples(framed, features, "current_pct")
     model, tested = _fit_and_apply(LinearRegression(regParam=1e-4, solver="normal"), examples, features, cut)
     predicted = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)) if model else current
-    predictions = tested.select(
-        "symbol", "window_start", current, F.col("label").alias("actual_pct"), predicted.alias("predicted_pct")
-    )
+    outcomes = [F.col("label").alias("actual_pct"), predicted.alias("predicted_pct")]
+    predictions = materialize(tested.select("symbol", "window_start", current, *outcomes))
 
     past_mean = examples.where(F.col("window_end") <= cut).agg(F.avg(current)).first()[0]
     guesses = {"model_mse": F.col("predicted_pct"), "current_mse": current, "past_mean_mse": F.lit(past_mean)}
@@ -104,7 +103,7 @@ def predict_alerts(metrics: DataFrame, cut: Column) -> Forecast:
     model, tested = _fit_and_apply(LogisticRegression(regParam=1e-3, tol=1e-4), examples, features, cut)
     probability = vector_to_array(F.col("probability"))[1] if model else F.col("standing_now")
     outcome = F.col("label").cast("int").alias("alerted_later")
-    predictions = tested.select("symbol", "window_start", outcome, probability.alias("alert_probability"))
+    predictions = materialize(tested.select("symbol", "window_start", outcome, probability.alias("alert_probability")))
 
     has_both_outcomes = predictions.select("alerted_later").distinct().count() == 2
     area = BinaryClassificationEvaluator(rawPredictionCol="alert_probability", labelCol="alerted_later")
@@ -121,7 +120,7 @@ def _limited_pct() -> Column:
 def _with_history(rows: DataFrame, history: Mapping[str, Column], outcome: str) -> DataFrame:
     """Add the means of some columns over each look-back, and as ``label`` the outcome one horizon later."""
     frames = {
-        f"{span_name}_{name}": Frame(F.avg(column), -span, 0 * MINUTE)
+        f"{span_name}_{name}": MovingMean(column, -span, 0 * MINUTE)
         for span_name, span in _LOOK_BACKS.items()
         for name, column in history.items()
     }

@@ -31,7 +31,7 @@ def fit_garch(returns: DataFrame, min_returns: int = 200) -> DataFrame:
     """The fitted ``alpha`` and ``beta`` and the next minute's volatility of each ticker with enough moving returns."""
     # Scoring costs far more than the rows' size suggests, so the periods are spread over all partitions.
     spread = (shuffle_width(returns.sparkSession), "ticker", "period")
-    periods = materialize(return_periods(returns).drop("times").repartition(*spread))
+    periods = materialize(return_periods(returns).drop("times"))
     memories = _memories(periods, min_returns)
     scores = F.pandas_udf(_score_periods, "array<double>")("returns", "mean_square", "opening")
     scored = periods.repartition(*spread).join(memories, ["ticker", "period"]).withColumn("scores", scores)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.returns import return_periods
-from tickloom.session import shuffle_width
 
 _FIT = "chances array<double>, calm_volatility double, turbulent_volatility double"
 _MAX_STEPS = 50
@@ -26,8 +25,7 @@ def volatility_regimes(returns: DataFrame) -> DataFrame:
     Labels use the whole period, later minutes included. Where two regimes explain the returns no better than one,
     every minute is calm and ``turbulent_volatility`` is null.
     """
-    periods = return_periods(returns).repartition(shuffle_width(returns.sparkSession), "ticker", "period")
-    fitted = periods.withColumn("fit", F.pandas_udf(_fit_periods, _FIT)("returns"))
+    fitted = return_periods(returns).withColumn("fit", F.pandas_udf(_fit_periods, _FIT)("returns"))
     minutes = fitted.select("*", "fit.*").withColumn("at", F.explode(F.arrays_zip("times", "returns", "chances")))
     return minutes.select(
         "ticker",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.comovement import paired_returns, return_strips
 from tickloom.operators.joins import salted_join
-from tickloom.operators.returns import MIN_RETURNS, return_periods, vector_lengths
+from tickloom.operators.returns import MIN_RETURNS, return_periods, unpack_periods, vector_lengths
 from tickloom.workspace import lookup_table, materialize
 
 _SIGNS = 512
@@ -31,13 +31,14 @@ def similar_tickers(
     """
     if not (0 < min_similarity < 1 and 0 < recall < 1):
         raise ValueError("The similarity and the recall lie strictly between 0 and 1.")
-    entries = materialize(returns)
-    lengths = materialize(vector_lengths(entries, min_returns).select("ticker", "length"))
+    periods = materialize(return_periods(returns))
+    lengths = lookup_table(vector_lengths(periods, min_returns).select("ticker", "length"))
     bands, max_difference = _plan_search(lengths.count(), min_similarity, recall)
-    candidates = materialize(_candidates(_sketches(entries, lengths, bands), max_difference))
+    sketches = _sketches(periods.join(lengths, "ticker", "left_semi"), bands)
+    candidates = materialize(_candidates(sketches, max_difference))
 
     involved = lookup_table(candidates.select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker")).distinct())
-    strips = materialize(return_strips(entries.join(involved, "ticker", "left_semi")))
+    strips = materialize(return_strips(unpack_periods(periods.join(involved, "ticker", "left_semi"))))
     return (
         paired_returns(candidates, strips)
         .groupBy("ticker_a", "ticker_b")
@@ -67,7 +68,7 @@ def _plan_search(ticker_count: int, min_similarity: float, recall: float) -> tup
     return np.random.default_rng(_SEED).integers(_SIGNS, size=(count, width)), max_difference
 
 
-def _sketches(entries: DataFrame, tickers: DataFrame, bands: np.ndarray) -> DataFrame:
+def _sketches(periods: DataFrame, bands: np.ndarray) -> DataFrame:
     """Per ticker, its ``signs`` packed into words and the ``buckets`` into which its bands fall."""
 
     @F.pandas_udf("signs array<long>, buckets array<long>")
@@ -78,7 +79,6 @@ def _sketches(entries: DataFrame, tickers: DataFrame, bands: np.ndarray) -> Data
             buckets = 2 * buckets + signs[:, places]
         return pd.DataFrame({"signs": list(np.packbits(signs, axis=1).view(np.int64)), "buckets": list(buckets)})
 
-    periods = return_periods(entries).join(tickers, "ticker", "left_semi")
     projected = periods.select("ticker", F.pandas_udf(_project, "array<float>")("times", "returns").alias("part"))
     whole = projected.groupBy("ticker").agg(F.collect_list("part").alias("parts"))
     return materialize(whole.select("ticker", sketch("parts").alias("sketch")).select("ticker", "sketch.*"))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import DAY, parse_bar_text, slot_number, to_display_zone
+from tickloom.functions.clock import DAY, local_date, parse_bar_text, slot_number
 from tickloom.functions.prices import finite, is_finite, is_usable, pct_change, usable
 from tickloom.operators.ingest import distinct_bars, with_symbol_and_zone
 from tickloom.operators.metrics import STANDARD_WINDOWS, Windows, keyed_quotes, window_metrics
 from tickloom.operators.ordering import Running, running
-from tickloom.workspace import materialize
+from tickloom.workspace import lookup_table, materialize
 
 
 def bars_from_quotes(quotes: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def bar_time_metrics(bars: DataFrame, windows: Windows = STANDARD_WINDOWS) -> Da
 def daily_candles(bars: DataFrame, listed: DataFrame) -> DataFrame:
     """A candle per ticker and local trading date from the bars with a usable close, and its change from the last."""
     zoned = with_symbol_and_zone(distinct_bars(bars.where(is_usable("close_price"))), listed)
-    trade_date = to_display_zone("bar_time", F.col("zone_name")).cast("date").alias("trade_date")
+    trade_date = local_date("bar_time", F.col("zone_name")).alias("trade_date")
     traded = F.when(F.col("volume") > 0, F.col("volume"))
     candles = zoned.groupBy("ticker", trade_date).agg(
         F.min_by("open_price", F.when(is_finite("open_price"), F.col("bar_time"))).alias("open_price"),
@@ -66,22 +66,28 @@ def adjusted_closes(bars: DataFrame) -> DataFrame:
     """Back-adjust every bar's close for the splits and dividends of the ticker's later bars.
 
     A dividend scales earlier prices by ``1 - dividend / P``, with ``P`` the last usable close before it. One that
-    has no ``P``, or is not below it, is skipped.
+    has no ``P``, or is not below it, is skipped. Only the bars of tickers that have a split or dividend are sorted.
     """
     amounts = [usable(name).alias(name) for name in ("close_price", "dividends", "stock_splits")]
-    history = materialize(distinct_bars(bars.select("ticker", "bar_time", *amounts)))
-    time = F.unix_micros("bar_time")
+    history = bars.select("ticker", "bar_time", *amounts)
+    affected = lookup_table(history.dropna(how="all", subset=["dividends", "stock_splits"]).select("ticker").distinct())
+    plain, scaled = (distinct_bars(history.join(affected, "ticker", how)) for how in ("left_anti", "left_semi"))
+    factors = ["split_factor", "dividend_factor"]
+    factored = _with_factors(materialize(scaled)).unionByName(plain, allowMissingColumns=True).fillna(1.0, factors)
+    adjusted = F.try_divide(F.col("close_price") * F.col("dividend_factor"), "split_factor")
+    return factored.select("ticker", "bar_time", *factors, adjusted.alias("adjusted_close"))
+
 
+def _with_factors(history: DataFrame) -> DataFrame:
+    """Each bar's close with the products of the later splits and dividends; null where there are none."""
+    time = F.unix_micros("bar_time")
     priced = F.when(F.col("close_price").isNotNull(), F.struct("bar_time", "close_price"))
     with_price = running(history, ["ticker"], time, {"before": Running(F.max, priced)}, strictly_before=True)
     price_before = F.col("before.close_price")
     kept_share = F.when(F.col("dividends") < price_before, 1 - F.col("dividends") / price_before).alias("kept_share")
     actions = materialize(with_price.select("ticker", "bar_time", "close_price", "stock_splits", kept_share))
-
     factors = {
         "split_factor": Running(F.product, F.col("stock_splits")),
         "dividend_factor": Running(F.product, F.col("kept_share")),
     }
-    backwards = running(actions, ["ticker"], -time, factors, strictly_before=True).fillna(1.0, list(factors))
-    adjusted = F.try_divide(F.col("close_price") * F.col("dividend_factor"), "split_factor")
-    return backwards.select("ticker", "bar_time", *factors, adjusted.alias("adjusted_close"))
+    return running(actions, ["ticker"], -time, factors, strictly_before=True)

@@ -39,8 +39,11 @@ def benchmark_beta(returns: DataFrame, benchmark: str = BENCHMARK, min_shared: i
 def return_strips(returns: DataFrame) -> DataFrame:
     """Pack returns into one row per ticker and hour, with a place for every minute, null where it has none."""
     place = F.pmod(slot_number("bar_time", MINUTE), F.lit(_STRIP_MINUTES)).cast("int")
-    packed = returns.groupBy("ticker", shift("bar_time", -MINUTE, place).alias("strip_start")).agg(
-        F.collect_list(entry(place, F.col("log_return"))).alias("entries")
+    packed = (
+        returns.withColumn("strip_start", shift("bar_time", -MINUTE, place))
+        .repartition("ticker", "strip_start")
+        .groupBy("ticker", "strip_start")
+        .agg(F.collect_list(entry(place, F.col("log_return"))).alias("entries"))
     )
     strip = aligned_values(F.col("entries"), F.sequence(F.lit(0), F.lit(_STRIP_MINUTES - 1)))
     return packed.select("ticker", "strip_start", strip.alias("strip"))

@@ -11,11 +11,12 @@ from tickloom.functions.clock import (
     MINUTE,
     SECOND,
     floor_time,
+    local_date,
+    local_minute,
     micros,
     micros_between,
     parse_bar_text,
     shift,
-    to_display_zone,
     utc_date,
 )
 from tickloom.functions.prices import finite
@@ -69,13 +70,13 @@ def stale_quotes(quotes: DataFrame, listed: DataFrame, max_age: timedelta = 5 *
         .groupBy("symbol", floor_time("polled_at", MINUTE).alias("minute_start"))
         .agg(F.count("*").alias("polls"), F.count_if(is_stale).alias("stale_polls"))
     )
-    minute = F.hour("local_time") * 60 + F.minute("local_time")
-    in_hours = (F.weekday("local_time") < 5) & (minute >= F.col("opens_minute")) & (minute < F.col("closes_minute"))
+    zone, minute = F.col("zone_name"), F.col("minute")
+    in_hours = (F.weekday("local_date") < 5) & (minute >= F.col("opens_minute")) & (minute < F.col("closes_minute"))
     return (
         minutes.join(listed, "symbol")
-        .withColumn("local_time", to_display_zone("minute_start", F.col("zone_name")))
+        .withColumns({"local_date": local_date("minute_start", zone), "minute": local_minute("minute_start", zone)})
         .withColumn("in_hours", in_hours.cast("long"))
-        .groupBy("symbol", F.col("local_time").cast("date").alias("local_date"))
+        .groupBy("symbol", "local_date")
         .agg(
             F.sum("polls").alias("quote_count"),
             F.sum(F.col("polls") * F.col("in_hours")).alias("in_hours_count"),

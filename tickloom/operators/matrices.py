@@ -7,7 +7,7 @@ For a short, known list of symbols, `pivot_symbols` gives ordinary columns.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import aligned_values, entry
@@ -16,10 +16,14 @@ from tickloom.functions.prices import clamp_change
 from tickloom.operators.joins import salted_join
 from tickloom.operators.ordering import numbered
 from tickloom.operators.summary import list_members
-from tickloom.workspace import lookup_table, materialize
+from tickloom.workspace import broadcast_if_small, lookup_table, materialize
 
 SHEET_WIDTH = 10_000
-_REPEATED = "The metrics hold a symbol and window twice."
+_REPEATED = "The metrics hold a symbol and window twice"
+
+
+class RepeatedWindowError(ValueError):
+    """Metrics hold a symbol and window twice, so a chart could not tell which to show."""
 
 
 def pivot_symbols(metrics: DataFrame, value: str, symbols: Sequence[str]) -> DataFrame:
@@ -33,25 +37,6 @@ def pivot_symbols(metrics: DataFrame, value: str, symbols: Sequence[str]) -> Dat
     return matrix.orderBy("window_start").toDF("window_start", *symbols)
 
 
-def pivot_sheets(
-    cells: DataFrame, headings: DataFrame, sheet: str, row: str, column: str, value: str, *, every_row: bool = False
-) -> DataFrame:
-    """One row per sheet and ``row`` with the sheet's ascending ``labels`` and the ``values`` under them.
-
-    ``headings`` lists the columns of each sheet. Empty cells are null and repeated cells fail. A row appears on the
-    sheets where it has a cell, or with ``every_row`` on all of them.
-    """
-    labels = headings.groupBy(sheet).agg(F.sort_array(F.collect_set(column)).alias("labels"))
-    lines = cells.groupBy(sheet, row).agg(F.collect_list(entry(F.col(column), F.col(value))).alias("entries"))
-    if every_row:
-        all_rows = cells.select(row).distinct().withColumn(sheet, headings.agg(F.collect_set(sheet)).scalar())
-        lines = all_rows.withColumn(sheet, F.explode(sheet)).join(lines, [sheet, row], "left")
-    entries = F.coalesce("entries", F.array())
-    is_unique = F.size(F.array_distinct(entries["label"])) == F.size(entries)
-    values = F.when(is_unique, aligned_values(entries, F.col("labels"))).otherwise(F.raise_error(_REPEATED))
-    return lines.join(labels, sheet).select(sheet, row, "labels", values.alias("values"))
-
-
 def matrix_cells(matrix: DataFrame, column: str, value: str) -> DataFrame:
     """Unroll a matrix into one row per cell, empty ones included. ``place`` counts from 0 within the sheet."""
     cells = matrix.select("*", F.posexplode(F.arrays_zip("labels", "values")).alias("place", "cell"))
@@ -61,53 +46,105 @@ def matrix_cells(matrix: DataFrame, column: str, value: str) -> DataFrame:
 
 def axis(metrics: DataFrame, column: str) -> DataFrame:
     """The distinct values of a column, with their ``number`` from 1 in ascending order."""
-    return lookup_table(numbered(metrics.select(column).distinct(), [column], "number"))
+    return numbered(metrics.select(column).distinct(), [column], "number")
 
 
 def full_matrix(
-    metrics: DataFrame, row: str, columns: DataFrame, value: str, sheet_width: int = SHEET_WIDTH
+    metrics: DataFrame, rows: DataFrame, columns: DataFrame, value: str, sheet_width: int = SHEET_WIDTH
 ) -> DataFrame:
-    """The matrix of every ``row`` by every entry of the `axis` ``columns``, on sheets numbered from 0.
+    """The matrix of all ``rows``, in order, by every entry of the `axis` ``columns``, on sheets numbered from 0.
 
-    Up to ``sheet_width`` columns there is one sheet, and so exactly one result row per ``row``. The metrics are read
-    twice.
+    The first column of ``rows`` is their key, and any others are kept. Up to ``sheet_width`` columns there is one
+    sheet, and so exactly one result row for each. Raises `RepeatedWindowError` if a cell comes twice.
     """
-    column = columns.columns[0]
+    row, column = rows.columns[0], columns.columns[0]
     headings = columns.select(column, floor_div(F.col("number") - 1, sheet_width).alias("sheet"))
-    return pivot_sheets(metrics.join(headings, column), headings, "sheet", row, column, value, every_row=True)
+    lines = _checked(_lines(metrics.join(broadcast_if_small(headings), column), "sheet", row, column, value), row)
+    labels = _sheet_labels(headings, "sheet", column)
+    return _aligned(_on_every_sheet(lines, rows, labels).orderBy(row, "sheet"))
 
 
 def time_by_symbol(metrics: DataFrame, value: str, sheet_width: int = SHEET_WIDTH) -> DataFrame:
-    """The matrix of a metric with one row per window, in time order, and symbols as labels."""
-    matrix = full_matrix(metrics, "window_start", axis(metrics, "symbol"), value, sheet_width)
-    return matrix.orderBy("window_start", "sheet")
+    """The matrix of a metric with one row per window and symbols as labels. The metrics are read several times."""
+    return full_matrix(metrics, metrics.select("window_start").distinct(), axis(metrics, "symbol"), value, sheet_width)
 
 
-def hourly_matrix(metrics: DataFrame, value: str, *, every_row: bool = False) -> DataFrame:
-    """The symbol-by-time matrix of a metric with one sheet per hour, so that new windows change only the last one."""
-    cells = metrics.withColumn("hour_start", floor_time("window_start", HOUR))
-    headings = cells.select("hour_start", "window_start").distinct()
-    return pivot_sheets(cells, headings, "hour_start", "symbol", "window_start", value, every_row=every_row)
+def hourly_matrix(metrics: DataFrame, value: str) -> DataFrame:
+    """The symbol-by-time matrix of a metric with one sheet per hour, so that new windows change only the last one.
+
+    A symbol has a row in the hours in which it has a window. Raises `RepeatedWindowError` if a window comes twice.
+    """
+    lines, labels = _hourly_lines(metrics, value)
+    return _aligned(lines.join(lookup_table(labels), "hour_start").orderBy("hour_start", "symbol"))
 
 
 def change_heatmap(metrics: DataFrame, zone: str = DISPLAY_ZONE) -> DataFrame:
     """A cell for every symbol and window: its percent change, if any, and that change on the colour scale."""
-    changes = materialize(metrics.select("symbol", "window_start", "price_pct_change"))
-    matrix = hourly_matrix(changes, "price_pct_change", every_row=True)
+    lines, labels = _hourly_lines(metrics, "price_pct_change")
+    captioned = labels.withColumn("captions", F.transform("labels", lambda start: time_labels(start, "minute", zone)))
+    matrix = _aligned(_on_every_sheet(lines, lines.select("symbol").distinct(), captioned))
     return matrix_cells(matrix, "window_start", "price_pct_change").select(
         "symbol",
         "window_start",
-        time_labels("window_start", "minute", zone).alias("time_label"),
+        F.col("captions")[F.col("place")].alias("time_label"),
         "price_pct_change",
         clamp_change("price_pct_change").alias("clamped_change"),
     )
 
 
 def watchlist_change_matrices(metrics: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """A time-by-symbol matrix of percent change for every list, whose columns are its symbols that have metrics."""
+    """A time-by-symbol matrix of percent change for every list, whose columns are its symbols that have metrics.
+
+    Reading the result fails if a list's symbol has a window twice.
+    """
     changes = materialize(metrics.select("symbol", "window_start", "price_pct_change"))
     charted = lookup_table(changes.select("symbol").distinct())
     members = materialize(list_members(watchlists).join(charted, "symbol", "left_semi"))
-    cells = salted_join(members, changes, ["symbol"])
-    matrices = pivot_sheets(cells, members, "list_id", "window_start", "symbol", "price_pct_change")
+    cells = salted_join(members, changes, ["symbol"]).repartition("list_id", "window_start")
+    lines = _lines(cells, "list_id", "window_start", "symbol", "price_pct_change")
+    entries = F.when(_repeats_a_label(), F.raise_error(_REPEATED)).otherwise(F.col("entries"))
+    labels = lookup_table(_sheet_labels(members, "list_id", "symbol"))
+    matrices = _aligned(lines.withColumn("entries", entries).join(labels, "list_id"))
     return matrices.withColumnsRenamed({"labels": "symbols", "values": "changes"})
+
+
+def _lines(cells: DataFrame, sheet: str, row: str, column: str, value: str) -> DataFrame:
+    """The cells that each row has on each sheet, as ``entries`` in no particular order."""
+    return cells.groupBy(sheet, row).agg(F.collect_list(entry(F.col(column), F.col(value))).alias("entries"))
+
+
+def _repeats_a_label() -> Column:
+    return F.size(F.array_distinct("entries.label")) < F.size("entries")
+
+
+def _checked(lines: DataFrame, row: str) -> DataFrame:
+    """Store lines and refuse repeated cells. Having been packed, the cells need no shuffle of their own for this."""
+    stored = materialize(lines)
+    example = stored.where(_repeats_a_label()).agg(F.min(row)).first()[0]
+    if example is not None:
+        raise RepeatedWindowError(f"{_REPEATED}, for instance where {row} is {example}.")
+    return stored
+
+
+def _sheet_labels(headings: DataFrame, sheet: str, column: str) -> DataFrame:
+    return headings.groupBy(sheet).agg(F.sort_array(F.collect_list(column)).alias("labels"))
+
+
+def _hourly_lines(metrics: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
+    cells = metrics.withColumn("hour_start", floor_time("window_start", HOUR))
+    lines = _checked(_lines(cells, "hour_start", "symbol", "window_start", value), "symbol")
+    headings = lines.select("hour_start", F.explode("entries.label").alias("window_start")).distinct()
+    return lines, _sheet_labels(headings, "hour_start", "window_start")
+
+
+def _on_every_sheet(lines: DataFrame, rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """A labelled line for every row on every sheet, which is empty where the row has no cell."""
+    sheet, row, labels = labels.columns[0], rows.columns[0], lookup_table(labels)
+    places = rows.withColumn(sheet, labels.agg(F.collect_list(sheet)).scalar()).withColumn(sheet, F.explode(sheet))
+    filled = places.join(lines, [sheet, row], "left").withColumn("entries", F.coalesce("entries", F.array()))
+    return filled.join(labels, sheet)
+
+
+def _aligned(lines: DataFrame) -> DataFrame:
+    """Replace the entries of labelled lines by ``values``, with null for every empty cell."""
+    return lines.withColumn("values", aligned_values(F.col("entries"), F.col("labels"))).drop("entries")

@@ -122,10 +122,14 @@ def metrics_by_horizon(quotes: DataFrame, horizons: Sequence[Windows] = CHART_HO
     )
 
 
+def final_watermark(quotes: DataFrame, lateness: timedelta = LATENESS) -> Column:
+    """The instant up to which a stream would have closed windows after seeing all these quotes."""
+    return keyed_quotes(quotes).agg(shift(F.max("polled_at"), -lateness)).scalar()
+
+
 def closed_windows(windowed: DataFrame, quotes: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Keep the windows that a stream over these quotes would have closed: the batch twin of a watermark."""
-    watermark = keyed_quotes(quotes).agg(shift(F.max("polled_at"), -lateness)).scalar()
-    return windowed.where(F.col("window_end") <= watermark)
+    return windowed.where(F.col("window_end") <= final_watermark(quotes, lateness))
 
 
 def sliding_windows(quotes: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:

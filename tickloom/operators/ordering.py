@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import constant_array
@@ -32,6 +32,31 @@ class Frame(NamedTuple):
     start: timedelta
     end: timedelta
 
+    def over(self, by_micros: WindowSpec) -> Column:
+        return self.aggregate.over(by_micros.rangeBetween(micros(self.start), micros(self.end)))
+
+
+class MovingMean(NamedTuple):
+    """The mean of a value over a `Frame`, for values of a limited size.
+
+    Spark adds a sliding frame up afresh for every row. The difference of two growing sums costs the same for any
+    length of frame, but loses the digits that very large earlier values push out.
+    """
+
+    value: Column
+    start: timedelta
+    end: timedelta
+
+    def over(self, by_micros: WindowSpec) -> Column:
+        def within(total: Column) -> Column:
+            to_end, before = (
+                total.over(by_micros.rangeBetween(Window.unboundedPreceding, bound))
+                for bound in (micros(self.end), micros(self.start) - 1)
+            )
+            return to_end - F.coalesce(before, F.lit(0))
+
+        return F.try_divide(within(F.sum(self.value)), within(F.count(self.value)))
+
 
 def positioned(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort across the cluster and give every row a `POSITION` that rises, with gaps, in that order.
@@ -47,7 +72,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, within:
     """Number rows 1, 2, 3 and so on, over the whole table or within groups of any size whose keys are not null.
 
     A position holds its partition in the upper bits and counts without gaps in the lower 33. Only the size of each
-    partition is fetched, to close the gaps between them.
+    partition is fetched, to close the gaps between them. Without groups, the rows come back in order.
     """
     placed = positioned(rows, [*within, *order]).withColumn("_slice", F.shiftright(POSITION, 33).cast("int"))
     slices = sorted(placed.groupBy("_slice").agg(F.min(POSITION), F.count("*")).collect())
@@ -70,23 +95,23 @@ def running(
     position: Column,
     measures: Mapping[str, Running],
     *,
-    block_size: int = micros(DAY),
+    block_size: Column | int = micros(DAY),
     strictly_before: bool = False,
 ) -> DataFrame:
     """Add measures over all rows of the same key up to each row's position, by default a time in microseconds.
 
-    Every block of positions is seeded with one row that stands for all earlier blocks. A measure is null where no
-    value precedes. The rows are read twice, so materialize them if they are costly.
+    Every block of positions is seeded with one row that stands for all earlier blocks. The size of the blocks may
+    differ between keys. A measure is null where no value precedes. The rows are read twice, so materialize them if
+    they are costly.
     """
     values = {name: measure.value for name, measure in measures.items()}
-    blocked = rows.withColumns({"_at": position, "_block": floor_div(position, block_size), **values})
+    blocked = rows.withColumns({"_at": position, "_block": position - F.pmod(position, F.lit(block_size)), **values})
     totals = blocked.groupBy(*keys, "_block").agg(*[m.merge(name).alias(name) for name, m in measures.items()])
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    block_start = F.col("_block") * block_size
     seeds = totals.select(
         *keys,
         "_block",
-        (block_start - 1).alias("_at"),
+        (F.col("_block") - 1).alias("_at"),
         *[m.merge(name).over(earlier_blocks).alias(name) for name, m in measures.items()],
     )
     in_block = Window.partitionBy(*keys, "_block").orderBy("_at")
@@ -94,12 +119,12 @@ def running(
     return (
         blocked.unionByName(seeds, allowMissingColumns=True)
         .withColumns({name: m.merge(name).over(so_far) for name, m in measures.items()})
-        .where(F.col("_at") >= block_start)
+        .where(F.col("_at") >= F.col("_block"))
         .drop("_at", "_block")
     )
 
 
-def moving(rows: DataFrame, keys: Sequence[str], time: str, frames: Mapping[str, Frame]) -> DataFrame:
+def moving(rows: DataFrame, keys: Sequence[str], time: str, frames: Mapping[str, Frame | MovingMean]) -> DataFrame:
     """Add aggregates over short frames of time around each row, in one shuffle by key and day.
 
     Rows near midnight are also lent to the neighbouring day, so frames are complete.
@@ -108,13 +133,9 @@ def moving(rows: DataFrame, keys: Sequence[str], time: str, frames: Mapping[str,
     look_back = max(timedelta(0), *(-frame.start for frame in frames.values()))
     needed_on = F.sequence(slot_number(shift(time, -look_ahead), DAY), slot_number(shift(time, look_back), DAY))
     in_day = Window.partitionBy(*keys, "_day").orderBy("_at")
-    measures = {
-        name: frame.aggregate.over(in_day.rangeBetween(micros(frame.start), micros(frame.end)))
-        for name, frame in frames.items()
-    }
     return (
         rows.select("*", F.unix_micros(time).alias("_at"), F.explode(needed_on).alias("_day"))
-        .withColumns(measures)
+        .withColumns({name: frame.over(in_day) for name, frame in frames.items()})
         .where(F.col("_day") == slot_number(time, DAY))
         .drop("_at", "_day")
     )

@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import MINUTE, micros, micros_between, parse_bar_text
+from tickloom.functions.clock import (
+    HOUR,
+    MINUTE,
+    is_bar_text,
+    micros,
+    micros_between,
+    parse_bar_text,
+    shift,
+    slot_number,
+)
 from tickloom.functions.prices import is_usable, nan_to_null, pct_change, usable
 from tickloom.functions.symbols import clean_symbol
 from tickloom.operators.joins import as_of_join
@@ -21,7 +30,7 @@ def rejection_reason() -> Column:
     above_high = F.greatest("open_price", "close_price") > F.col("high_price")
     return (
         F.when((F.coalesce("symbol", F.lit("")) == "") | F.col("polled_at").isNull(), "missing_key")
-        .when(parse_bar_text("bar_text").isNull(), "bad_bar_time")
+        .when(~is_bar_text("bar_text"), "bad_bar_time")
         .when(unpriced, "bad_price")
         .when(below_low | above_high, "bad_range")
         .when(F.col("volume") < 0, "bad_volume")
@@ -38,40 +47,53 @@ def split_by_validity(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def reconcile_with_bars(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     """Count each symbol's quotes by verdict: ``unreadable``, ``no_bar``, ``unfinished``, ``equal`` or ``different``.
 
-    A closed market repeats one bar for hours, so like quotes are counted before they meet the history.
+    Quotes and bars are stacked and counted per close, then per bar. No row is joined, so neither a bar that a closed
+    market repeats for hours nor the many tickers of one symbol can pile up in a task.
     """
-    timed = quotes.where(F.col("symbol").isNotNull()).withColumn("bar_time", parse_bar_text("bar_text"))
+    keys, close = ["symbol", "bar_time"], nan_to_null("close_price").alias("close_price")
     is_finished = F.coalesce(micros_between("bar_time", "polled_at") >= micros(MINUTE), F.lit(False))
-    sightings = timed.groupBy(
-        "symbol", "bar_time", is_finished.alias("is_finished"), nan_to_null("close_price").alias("close_price")
-    ).count()
-    # A bar has one close for each ticker that is spelt like its symbol.
-    history = bars.groupBy(clean_symbol("ticker").alias("symbol"), "bar_time").agg(
-        F.collect_set(nan_to_null("close_price")).alias("closes"),
-        F.bool_or(nan_to_null("close_price").isNull()).alias("lacks_close"),
-    )
-    agrees = F.when(F.col("close_price").isNull(), F.col("lacks_close")).otherwise(
-        F.array_contains("closes", F.col("close_price"))
+    timed = quotes.where(F.col("symbol").isNotNull()).withColumn("bar_time", parse_bar_text("bar_text"))
+    sightings = timed.select(*keys, close, is_finished.alias("is_finished"), F.lit(False).alias("is_bar"))
+    history = bars.withColumn("symbol", clean_symbol("ticker")).select(*keys, close, F.lit(True).alias("is_bar"))
+    per_close = (
+        sightings.unionByName(history, allowMissingColumns=True)
+        .groupBy(*keys, "close_price")
+        .agg(
+            F.count_if("is_finished").alias("finished"),
+            F.count_if(~F.col("is_finished")).alias("unfinished"),
+            F.bool_or("is_bar").alias("is_bar"),
+        )
     )
-    verdict = (
-        F.when(F.col("bar_time").isNull(), "unreadable")
-        .when(F.col("closes").isNull(), "no_bar")
-        .when(~F.col("is_finished"), "unfinished")
-        .when(agrees, "equal")
-        .otherwise("different")
+    per_bar = per_close.groupBy(keys).agg(
+        F.sum(F.when(F.col("is_bar"), F.col("finished"))).alias("equal"),
+        F.sum(F.when(~F.col("is_bar"), F.col("finished"))).alias("different"),
+        F.sum("unfinished").alias("unfinished"),
+        F.sum(F.col("finished") + F.col("unfinished")).alias("total"),
+        F.bool_or("is_bar").alias("has_bar"),
     )
-    judged = sightings.join(history, ["symbol", "bar_time"], "left")
-    return judged.groupBy("symbol", verdict.alias("verdict")).agg(F.sum("count").alias("quote_count"))
+    counts = {
+        "unreadable": F.when(F.col("bar_time").isNull(), F.col("total")),
+        "no_bar": F.when(F.col("bar_time").isNotNull() & ~F.col("has_bar"), F.col("total")),
+        **{verdict: F.when(F.col("has_bar"), F.col(verdict)) for verdict in ("unfinished", "equal", "different")},
+    }
+    per_symbol = per_bar.groupBy("symbol").agg(*[F.sum(count).alias(verdict) for verdict, count in counts.items()])
+    return per_symbol.unpivot("symbol", list(counts), "verdict", "quote_count").where(F.col("quote_count") > 0)
 
 
 def feed_divergence(standby: DataFrame, primary: DataFrame, max_age: timedelta = 2 * MINUTE) -> DataFrame:
-    """Compare every priced standby quote with the primary feed's price as of that moment, if that is fresh enough."""
+    """Compare every priced standby quote with the primary feed's price as of that moment, if that is fresh enough.
+
+    The standby covers few symbols and hours, and only the primary quotes of those are sorted.
+    """
 
     def priced(quotes: DataFrame) -> DataFrame:
         return keyed_quotes(quotes).where(is_usable("close_price")).select("symbol", "polled_at", "close_price")
 
     probes = priced(standby).toDF("symbol", "polled_at", "standby_close")
-    covered = priced(primary).join(lookup_table(standby.select("symbol").distinct()), "symbol", "left_semi")
+    hours = F.sequence(slot_number(shift("polled_at", -max_age), HOUR), slot_number("polled_at", HOUR))
+    wanted = lookup_table(probes.select("symbol", F.explode(hours).alias("hour")).distinct())
+    hourly = priced(primary).withColumn("hour", slot_number("polled_at", HOUR))
+    covered = hourly.join(wanted, ["symbol", "hour"], "left_semi").drop("hour")
     facts = covered.toDF("symbol", "primary_polled_at", "primary_close")
     paired = as_of_join(probes, facts, ["symbol"], "polled_at", "primary_polled_at", last_by=["primary_close"])
     is_fresh = micros_between("primary_polled_at", "polled_at") <= micros(max_age)

@@ -8,9 +8,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MINUTE, shift, slot_number, to_display_zone, utc_date
+from tickloom.functions.clock import DAY, MINUTE, local_minute, shift, slot_number, utc_date
 from tickloom.functions.prices import is_usable
 from tickloom.functions.symbols import clean_symbol
+from tickloom.session import shuffle_width
 from tickloom.workspace import materialize
 
 # A larger one-minute move is taken for a bad tick or a split.
@@ -44,18 +45,32 @@ def minute_returns(bars: DataFrame, limit: float = RETURN_LIMIT, lags: int = 0)
 
 
 def return_periods(returns: DataFrame) -> DataFrame:
-    """Pack returns into one row per ticker and `PERIOD`, with ``times`` in microseconds and ``returns`` in order."""
+    """Pack returns into one row per ticker and `PERIOD`, with ``times`` in microseconds and ``returns`` in order.
+
+    Work on a period costs far more than its size suggests, so the periods are spread over all partitions.
+    """
     points = F.sort_array(F.collect_list(F.struct(F.unix_micros("bar_time").alias("time"), "log_return")))
-    packed = returns.groupBy("ticker", slot_number("bar_time", PERIOD).alias("period")).agg(
-        points.alias("points"), F.count("*").alias("return_count"), F.sum(_square()).alias("square_sum")
+    return (
+        returns.withColumn("period", slot_number("bar_time", PERIOD))
+        .repartition(shuffle_width(returns.sparkSession), "ticker", "period")
+        .groupBy("ticker", "period")
+        .agg(points.alias("points"), F.count("*").alias("return_count"), F.sum(_square()).alias("square_sum"))
+        .withColumns({"times": F.col("points.time"), "returns": F.col("points.log_return")})
+        .drop("points")
     )
-    return packed.withColumns({"times": F.col("points.time"), "returns": F.col("points.log_return")}).drop("points")
 
 
-def vector_lengths(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """The ``return_count`` and Euclidean ``length`` of every ticker with enough returns that are not all 0."""
-    length = F.sqrt(F.sum(_square()))
-    tickers = returns.groupBy("ticker").agg(F.count("*").alias("return_count"), length.alias("length"))
+def unpack_periods(periods: DataFrame) -> DataFrame:
+    """Undo `return_periods`, keeping any added columns. Stored periods read much faster than stored single returns."""
+    points = periods.select("*", F.inline(F.arrays_zip("times", "returns")).alias("time", "log_return"))
+    timed = points.withColumn("bar_time", F.timestamp_micros("time"))
+    return timed.drop("period", "return_count", "square_sum", "times", "returns", "time")
+
+
+def vector_lengths(periods: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
+    """From `return_periods`, the ``return_count`` and Euclidean ``length`` of tickers with enough moving returns."""
+    length = F.sqrt(F.sum("square_sum"))
+    tickers = periods.groupBy("ticker").agg(F.sum("return_count").alias("return_count"), length.alias("length"))
     return tickers.where((F.col("return_count") >= min_returns) & (F.col("length") > 0))
 
 
@@ -71,10 +86,9 @@ def realized_volatility(returns: DataFrame) -> DataFrame:
 
 def intraday_profile(returns: DataFrame, listed: DataFrame, slot_minutes: int = 15) -> DataFrame:
     """The root mean square return per exchange and slot of the local day, also relative to the exchange's own."""
-    local = to_display_zone("bar_time", F.col("zone_name"))
-    placed = returns.withColumn("symbol", clean_symbol("ticker")).join(listed, "symbol").withColumn("local", local)
-    minute = F.hour("local") * 60 + F.minute("local")
-    slots = placed.groupBy("exchange_code", (minute - minute % slot_minutes).alias("slot_minute")).agg(
+    placed = returns.withColumn("symbol", clean_symbol("ticker")).join(listed, "symbol")
+    slot = F.floor(local_minute("bar_time", F.col("zone_name")) / slot_minutes) * slot_minutes
+    slots = placed.groupBy("exchange_code", slot.cast("int").alias("slot_minute")).agg(
         F.count("*").alias("return_count"),
         F.count_distinct("ticker").alias("ticker_count"),
         F.sum(_square()).alias("square_sum"),

@@ -1,33 +1,32 @@
 """Leaderboards and other views that compare the symbols of a window with each other."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import MINUTE, floor_div, micros, micros_between, utc_date
+from tickloom.functions.clock import MINUTE, floor_div, floor_time, micros, micros_between, shift, utc_date
 from tickloom.functions.prices import nan_to_null, price_direction, relative_volatility
 from tickloom.functions.symbols import clean_symbol
 from tickloom.operators.alerts import ALERT_QUANTILE, volatility_alert
 from tickloom.operators.ingest import with_exchange_code
 from tickloom.operators.joins import with_group_values
+from tickloom.operators.metrics import (
+    LATENESS,
+    STANDARD_WINDOWS,
+    Windows,
+    closed_windows,
+    final_watermark,
+    keyed_quotes,
+    window_metrics,
+)
 from tickloom.operators.ordering import numbered
 from tickloom.operators.quantiles import exact_quantile
 from tickloom.workspace import lookup_table, materialize
 
 
-class RepeatedWindowError(ValueError):
-    """Metrics hold a symbol and window twice, so a chart could not tell which to show."""
-
-
-def require_unique_windows(metrics: DataFrame) -> None:
-    """Raise `RepeatedWindowError` if any symbol and window come twice."""
-    repeated = metrics.groupBy("symbol", "window_start").count().where(F.col("count") > 1)
-    if example := repeated.agg(F.min(F.struct("symbol", "window_start"))).first()[0]:
-        raise RepeatedWindowError(f"Symbol {example.symbol!r} has several rows for window {example.window_start}.")
-
-
 def latest_window_start(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The greatest window start as ``latest_start``, of the whole table or per group."""
     return metrics.groupBy(*within).agg(F.max("window_start").alias("latest_start"))
@@ -49,7 +48,8 @@ def market_summary(metrics: DataFrame, q: float = ALERT_QUANTILE, within: Sequen
     """The leaderboard of the latest window in rank order, with directions and volatility alerts."""
     judged = volatility_alert(latest_window(metrics, within), q, within).drop("symbol_count", "threshold")
     board = rank_movers(judged, within).withColumn("direction", price_direction("price_pct_change"))
-    return board.select(*within, *schemas.SUMMARY.names).orderBy(*within, "board_rank")
+    ordered = board.orderBy(*within, "board_rank") if within else board
+    return ordered.select(*within, *schemas.SUMMARY.names)
 
 
 def list_members(watchlists: DataFrame) -> DataFrame:
@@ -63,6 +63,23 @@ def newest_per_symbol(metrics: DataFrame) -> DataFrame:
     return metrics.groupBy("symbol").agg(*values).select(metrics.columns)
 
 
+def newest_closed_metrics(
+    quotes: DataFrame, windows: Windows = STANDARD_WINDOWS, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """Every symbol's newest closed metrics row, without computing those of its whole history.
+
+    Where windows overlap, a quote that lies in two closed ones is enough for a metrics row. So nothing matters that
+    was polled more than a window length before the symbol's last such quote.
+    """
+    needed = keyed_quotes(quotes)
+    if windows.overlap > 1:
+        slot_start = floor_time("polled_at", windows.slide)
+        settled = needed.where(shift(slot_start, 2 * windows.slide) <= final_watermark(quotes, lateness))
+        since = lookup_table(settled.groupBy("symbol").agg(shift(F.max(slot_start), -windows.length).alias("since")))
+        needed = needed.join(since, "symbol").where(F.col("polled_at") >= F.col("since"))
+    return newest_per_symbol(closed_windows(window_metrics(needed, windows), quotes, lateness))
+
+
 def watchlist_summaries(metrics: DataFrame, watchlists: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
     """A leaderboard for every watchlist, each at the latest window of its own symbols.
 

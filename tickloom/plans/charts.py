@@ -157,7 +157,7 @@ FROM cells GROUP BY ALL"""
 
 def heatmap_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """The symbol-by-time matrix of percent change, with one row per hour and symbol."""
-    return matrices.hourly_matrix(_closed_cells(spark, tables, "price_pct_change"), "price_pct_change")
+    return matrices.hourly_matrix(closed_metrics(spark, tables), "price_pct_change")
 
 
 HOURLY_CHANGE_MATRIX_SQL = f"""

@@ -1,6 +1,6 @@
 """The streaming jobs, run to the end of the archived quotes. Each query returns what its job has written by then."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +33,8 @@ from tickloom.streaming.runner import ONCE
 from tickloom.streaming.sinks import start_parquet_log
 from tickloom.workspace import scratch_folder
 
+_PRICE_POINT = ("symbol", "polled_at", "close_price")
+
 
 def stream_raw_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Show the quotes on the console as a stream, and return every row that it emitted."""
@@ -54,7 +56,7 @@ def stream_metrics_to_store(spark: SparkSession, tables: str) -> DataFrame:
 def stream_metrics_late_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the quotes day by day as they really landed, so that late ones count only in windows still open."""
     store = MetricsStore(spark, scratch_folder(spark, "metrics"), SCRATCH_BUCKETS)
-    archive = read_table(spark, tables, "quotes")
+    archive = read_table(spark, tables, "quotes").select(*_PRICE_POINT, "landed_at")
     replay(archive, daily_deliveries(), lambda quotes: metrics.start_metrics_writer(quotes, store, ONCE))
     return store.read()
 
@@ -145,7 +147,7 @@ SELECT DISTINCT * EXCLUDE (landed_at) FROM quotes WHERE symbol IS NOT NULL AND p
 def stream_latest_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Keep a table with every symbol's newest quote while quotes arrive in the order in which they landed."""
     table = feeds.latest_quotes_table(spark, scratch_folder(spark, "latest"))
-    archive = read_table(spark, tables, "quotes")
+    archive = read_table(spark, tables, "quotes").select(feeds.LATEST_QUOTES.names)
     deliveries = equal_deliveries(archive, "landed_at")
     replay(archive, deliveries, lambda quotes: feeds.start_latest_quotes(quotes, table, ONCE), LANDED_QUOTES)
     return table.read()
@@ -251,7 +253,7 @@ CLOSED_WINDOWS_SQL = f"WITH {METRIC_TABLES_SQL} SELECT * FROM windows WHERE wind
 def checkpointed_trigger(spark: SparkSession, tables: str) -> DataFrame:
     """Copy the quotes with a stream that stops halfway and resumes from its checkpoint; each arrives exactly once."""
     path = scratch_folder(spark, "copy")
-    _replay_by_poll_time(spark, tables, lambda quotes: start_parquet_log(quotes, path, ONCE))
+    _replay_by_poll_time(spark, tables, lambda quotes: start_parquet_log(quotes, path, ONCE), QUOTES.names)
     return spark.read.schema(QUOTES).parquet(path)
 
 
@@ -275,6 +277,11 @@ def _drained(stream: DataFrame) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(path)
 
 
-def _replay_by_poll_time(spark: SparkSession, tables: str, run_once: Callable[[DataFrame], StreamingQuery]) -> None:
-    archive = read_table(spark, tables, "quotes")
+def _replay_by_poll_time(
+    spark: SparkSession,
+    tables: str,
+    run_once: Callable[[DataFrame], StreamingQuery],
+    columns: Sequence[str] = _PRICE_POINT,
+) -> None:
+    archive = read_table(spark, tables, "quotes").select(*columns)
     replay(archive, equal_deliveries(archive, "polled_at"), run_once)

@@ -31,7 +31,7 @@ def market_dashboard_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def market_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The leaderboard of the latest closed window, straight from the quotes."""
-    return summary.market_summary(_newest_closed(spark, tables))
+    return summary.market_summary(materialize(_newest_closed(spark, tables)))
 
 
 MARKET_SUMMARY_SQL = f"WITH {_BOARD_TABLES_SQL} SELECT {BOARD_COLUMNS_SQL}, direction FROM board"
@@ -39,7 +39,7 @@ MARKET_SUMMARY_SQL = f"WITH {_BOARD_TABLES_SQL} SELECT {BOARD_COLUMNS_SQL}, dire
 
 def watchlist_summaries(spark: SparkSession, tables: str) -> DataFrame:
     """A leaderboard with volatility alerts for every watchlist."""
-    boards = summary.watchlist_summaries(closed_metrics(spark, tables), read_table(spark, tables, "watchlists"))
+    boards = summary.watchlist_summaries(_newest_closed(spark, tables), read_table(spark, tables, "watchlists"))
     return boards.drop("direction")
 
 
@@ -53,7 +53,7 @@ SELECT list_id, {BOARD_COLUMNS_SQL} FROM board"""
 
 def latest_metrics_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
     """Every symbol's newest closed metrics and their lag, also for symbols that the leaderboard leaves out."""
-    return summary.metrics_lag(closed_metrics(spark, tables))
+    return summary.metrics_lag(_newest_closed(spark, tables))
 
 
 LATEST_METRICS_SQL = f"""
@@ -107,7 +107,7 @@ FROM placed GROUP BY CUBE (exchange_code, window_date) HAVING count(*) > 0"""
 
 def latest_window_start(spark: SparkSession, tables: str) -> DataFrame:
     """The start of the latest closed window."""
-    return summary.latest_window_start(closed_metrics(spark, tables))
+    return summary.latest_window_start(_newest_closed(spark, tables))
 
 
 LATEST_WINDOW_START_SQL = f"WITH {METRIC_TABLES_SQL} SELECT max(window_start) AS latest_start FROM closed"
@@ -115,7 +115,7 @@ LATEST_WINDOW_START_SQL = f"WITH {METRIC_TABLES_SQL} SELECT max(window_start) AS
 
 def latest_window(spark: SparkSession, tables: str) -> DataFrame:
     """The metrics of the latest closed window."""
-    return summary.latest_window(_newest_closed(spark, tables))
+    return summary.latest_window(materialize(_newest_closed(spark, tables)))
 
 
 LATEST_WINDOW_SQL = f"WITH {_BOARD_TABLES_SQL} SELECT * FROM latest"
@@ -174,4 +174,4 @@ SELECT symbol, coalesce(price_volatility, 0) AS price_volatility FROM instrument
 
 def _newest_closed(spark: SparkSession, tables: str) -> DataFrame:
     """Each symbol's newest closed metrics: all that a view of the latest window needs."""
-    return materialize(summary.newest_per_symbol(closed_metrics(spark, tables)))
+    return summary.newest_closed_metrics(read_table(spark, tables, "quotes"))

@@ -21,13 +21,14 @@ from pyspark.sql.types import StructType
 from tickloom.schemas import conform, empty_table
 from tickloom.session import shuffle_width
 from tickloom.sources.folders import Folder
+from tickloom.workspace import broadcast_if_small
 
 _PUBLISHED = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION = re.compile(r"(?P<number>\d+)-(?P<mode>replace|patch|append)(?:-batch(?P<batch>\d+))?")
 
 
-def in_even_ranges(rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
+def in_even_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Sort rows into ranges of equal size for writing, so that files are few, even and easy for readers to skip.
 
     The input partition breaks ties, which spreads even a flood of equal rows.
@@ -59,6 +60,10 @@ class VersionedTable:
         """Where the stream that feeds this table keeps its progress, so that the two are moved or dropped together."""
         return f"{self.folder.path}/_checkpoint"
 
+    def is_blank(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not any(map(self._is_published, self._versions()))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or some. A table that was never written is empty."""
         current = self._current()
@@ -67,36 +72,49 @@ class VersionedTable:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions into which the given rows fall."""
-        if self.partitioning is None:
+        if self.partitioning is None or self.is_blank():
             return self.read()
-        name = F.coalesce(self.partitioning.value.cast("string"), F.lit(_NULL_PARTITION))
-        return self.read(rows.agg(F.collect_set(name)).first()[0])
+        values = rows.select(self.partitioning.value.alias("value")).distinct()
+        names = values.select(F.coalesce(F.col("value").cast("string"), F.lit(_NULL_PARTITION)))
+        return self.read([name for (name,) in names.collect()])
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        self._write(rows, "replace")
-
-    def patch(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        self._write(self._laid_out(rows), "replace")
+
+    def patch(
+        self,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        files: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Replace the partitions into which the rows fall and keep the others.
 
-        ``check`` is given the written rows before they are published, and can raise to leave the table as it was.
+        With an ``order``, the rows are written as about ``files`` even ranges of partition and order. ``check`` is
+        given the written rows before they are published, and can raise to leave the table as it was.
         """
-        self._write(rows, "patch", check=check)
+        rows = self._laid_out(rows)
+        if order:
+            rows = in_even_ranges(rows, [*self._partition_columns, *order], files)
+        self._write(rows, "patch", check)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows or replace those with the same keys, rewriting only the partitions that they touch.
 
         The rows are read several times. Their keys must be unique, not null, and decide their partition.
         """
-        kept = self.read_beside(rows).join(rows.select(*keys), list(keys), "left_anti")
-        order = [self.partitioning.value, *keys] if self.partitioning else keys
-        self.patch(in_even_ranges(kept.unionByName(conform(rows, self.schema)), order))
+        merged = conform(rows, self.schema)
+        if not self.is_blank():
+            kept = self.read_beside(rows).join(broadcast_if_small(rows.select(*keys)), list(keys), "left_anti")
+            merged = merged.unionByName(kept)
+        self.patch(merged, order=keys)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a numbered batch, unless that batch has been added before."""
         attempts = [version for version in self._versions() if version["batch"] == str(batch_id)]
         if not any(self._is_published(version) for version in attempts):
-            self._write(rows, f"append-batch{batch_id}")
+            self._write(self._laid_out(rows), f"append-batch{batch_id}")
 
     def superseded(self) -> list[str]:
         """The published folders that later writes have replaced, and that only readers begun earlier still use."""
@@ -104,15 +122,17 @@ class VersionedTable:
         published = filter(self._is_published, self._versions())
         return [path for version in published for path in self._parts(version).values() if path not in in_use]
 
+    @property
+    def _partition_columns(self) -> dict[str, Column]:
+        return {self.partitioning.name: self.partitioning.value} if self.partitioning else {}
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumns(self._partition_columns)
+
     def _write(self, rows: DataFrame, suffix: str, check: Callable[[DataFrame], None] | None = None) -> None:
         number = 1 + max((int(version["number"]) for version in self._versions()), default=0)
         version = self.folder / f"{number:08d}-{suffix}"
-        rows = conform(rows, self.schema)
-        if self.partitioning is None:
-            rows.write.parquet(version.path)
-        else:
-            name = self.partitioning.name
-            rows.withColumn(name, self.partitioning.value).write.partitionBy(name).parquet(version.path)
+        rows.write.partitionBy(*self._partition_columns).parquet(version.path)
         if check:
             check(self._scan([version.path]))
         version.mark(_PUBLISHED)

@@ -1,7 +1,10 @@
 """New highs and lows of the day, as a stream of events.
 
-Quotes land out of order, so the stream holds each one until the watermark has passed it. Every batch of released
-quotes is then later than all before it, and needs to know only each symbol's high and low so far.
+Quotes land out of order, so each is held back until a quote more than the lateness allowance newer has been seen.
+Released quotes are then later than all before them, and need to know only each symbol's high and low so far.
+
+What must be remembered is kept in a small table. In Spark's keyed state, either all of a busy symbol's quotes would
+pass through one task, or every single quote would be written to the state store and fetched again.
 """
 
 from datetime import timedelta
@@ -10,17 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import SECOND, micros, utc_date
+from tickloom.functions.clock import DAY, micros, utc_date
 from tickloom.functions.prices import is_usable
-from tickloom.operators.metrics import LATENESS
+from tickloom.operators.metrics import LATENESS, final_watermark, keyed_quotes
 from tickloom.operators.ordering import Running, running
 from tickloom.schemas import DOUBLE, INSTANT, TEXT, schema_of
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.runner import CADENCE, each_batch, start
-from tickloom.streaming.watermarks import FINE_TIME, with_fine_watermark
+from tickloom.workspace import lookup_table, materialize
 
 EXTREME_EVENTS = schema_of(symbol=TEXT, polled_at=INSTANT, close_price=DOUBLE, extreme=TEXT, previous_extreme=DOUBLE)
-_DAY_RANGES = schema_of(symbol=TEXT, polled_at=INSTANT, low=DOUBLE, high=DOUBLE)
+_MEMORY = schema_of(symbol=TEXT, polled_at=INSTANT, close_price=DOUBLE, low=DOUBLE, high=DOUBLE)
+
+# A symbol with more quotes than this in a batch has its time cut into blocks that hold about as many.
+BLOCK_ROWS = 10_000
 
 
 def extremes_log(spark: SparkSession, path: str) -> VersionedTable:
@@ -28,32 +34,50 @@ def extremes_log(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, EXTREME_EVENTS)
 
 
+def extremes_memory(log: VersionedTable) -> VersionedTable:
+    """The quotes that are being held back, and for each symbol one row without a close: the day's range so far."""
+    return VersionedTable(log.spark, f"{log.folder.path}/_memory", _MEMORY)
+
+
 def start_day_highs_lows(
-    quotes: DataFrame, log: VersionedTable, every: timedelta | None = CADENCE, lateness: timedelta = LATENESS
+    quotes: DataFrame,
+    log: VersionedTable,
+    every: timedelta | None = CADENCE,
+    lateness: timedelta = LATENESS,
+    block_rows: int = BLOCK_ROWS,
 ) -> StreamingQuery:
-    """Append an event to an `extremes_log` whenever a close beats all earlier closes of its symbol and UTC day."""
-    ranges = VersionedTable(log.spark, f"{log.folder.path}/_day_ranges", _DAY_RANGES)
+    """Append an event to an `extremes_log` whenever a close beats all earlier closes of its symbol and UTC day.
+
+    A quote that lands after its time has been released is ignored.
+    """
+    memory = extremes_memory(log)
 
-    def log_events(released: DataFrame, batch_id: int) -> None:
-        points = released.withColumns({"low": F.col("close_price"), "high": F.col("close_price")})
-        known = ranges.read().unionByName(points, allowMissingColumns=True)
-        # Events go first. A replay then finds either the old ranges, or the batch's events already in the log.
-        log.append(_new_extremes(known), batch_id)
-        ranges.replace(_open_day_ranges(known))
+    def log_events(batch: DataFrame, batch_id: int) -> None:
+        remembered, time = memory.read(), F.col("polled_at")
+        on_time = batch.where(F.coalesce(time >= final_watermark(remembered, lateness), F.lit(True)))
+        known = on_time.unionByName(remembered)
+        judged = materialize(known.distinct().withColumn("is_released", time < final_watermark(known, lateness)))
+        released, held = judged.where("is_released"), judged.where(~F.col("is_released"))
+        # Events go first. A replay then finds either the old memory, or the batch's events already in the log.
+        log.append(_new_extremes(released, block_rows), batch_id)
+        memory.replace(held.unionByName(_open_day_ranges(released), allowMissingColumns=True))
 
-    priced = quotes.where(is_usable("close_price")).select("symbol", "polled_at", "close_price")
-    held = with_fine_watermark(priced, lateness).groupBy(FINE_TIME, *priced.columns).count()
-    return start(log.spark, each_batch(held.select(priced.columns), log_events), log.checkpoint, every)
+    close = F.col("close_price")
+    priced = keyed_quotes(quotes).where(is_usable(close)).withColumns({"low": close, "high": close})
+    return start(log.spark, each_batch(priced.select(_MEMORY.names), log_events, stateful=False), log.checkpoint, every)
 
 
-def _new_extremes(known: DataFrame) -> DataFrame:
-    before = {"low": Running(F.min, F.col("low")), "high": Running(F.max, F.col("high"))}
+def _new_extremes(released: DataFrame, block_rows: int) -> DataFrame:
+    time = F.unix_micros("polled_at")
+    blocks = F.count("*") / block_rows
+    block_size = F.when(blocks > 1, F.ceil((F.max(time) - F.min(time) + 1) / blocks)).alias("block_size")
+    busy = lookup_table(released.groupBy("symbol").agg(block_size).dropna())
     compared = running(
-        known.withColumn("day", utc_date("polled_at")),
+        released.join(busy, "symbol", "left").withColumn("day", utc_date("polled_at")),
         ["symbol", "day"],
-        F.unix_micros("polled_at"),
-        before,
-        block_size=micros(SECOND),
+        time,
+        {"low": Running(F.min, F.col("low")), "high": Running(F.max, F.col("high"))},
+        block_size=F.coalesce("block_size", F.lit(micros(DAY))),
         strictly_before=True,
     )
     is_high, is_low = F.col("close_price") > F.col("high"), F.col("close_price") < F.col("low")
@@ -65,11 +89,11 @@ def _new_extremes(known: DataFrame) -> DataFrame:
     )
 
 
-def _open_day_ranges(known: DataFrame) -> DataFrame:
+def _open_day_ranges(released: DataFrame) -> DataFrame:
     """Each symbol's range on the newest day. No quote of an earlier day can be released any more."""
-    newest_day = known.agg(utc_date(F.max("polled_at"))).scalar()
-    return (
-        known.where(utc_date("polled_at") == newest_day)
-        .groupBy("symbol")
-        .agg(F.max("polled_at").alias("polled_at"), F.min("low").alias("low"), F.max("high").alias("high"))
+    ranges = materialize(
+        released.groupBy("symbol", utc_date("polled_at").alias("day")).agg(
+            F.max("polled_at").alias("polled_at"), F.min("low").alias("low"), F.max("high").alias("high")
+        )
     )
+    return ranges.where(F.col("day") == ranges.agg(F.max("day")).scalar())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR, floor_time, interval, time_labels
+from tickloom.functions.clock import hour_stamp, interval
 from tickloom.operators.alerts import ALERT_QUANTILE, alert_history
 from tickloom.operators.metrics import (
     LATENESS,
@@ -67,8 +67,7 @@ def start_metrics_writer(
 
 def provisional_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of open and closed windows. It is split by hour, so a batch rewrites only the last hour or two."""
-    by_hour = Partitioning("hour", time_labels(floor_time("window_start", HOUR), "stamp", "UTC"))
-    return VersionedTable(spark, path, PROVISIONAL_WINDOWS, by_hour)
+    return VersionedTable(spark, path, PROVISIONAL_WINDOWS, Partitioning("hour", hour_stamp("window_start")))
 
 
 def start_provisional_windows(

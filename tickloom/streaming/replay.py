@@ -35,11 +35,14 @@ def daily_deliveries() -> Column:
 def replay(
     quotes: DataFrame, delivery: Column, run_once: Callable[[DataFrame], StreamingQuery], schema: StructType = QUOTES
 ) -> None:
-    """Deliver quotes in the order of their delivery numbers, and let ``run_once`` work off the stream after each."""
+    """Deliver quotes in the order of their delivery numbers, and let ``run_once`` work off the stream after each.
+
+    The quotes are copied once, so leave out the columns that the job does not use. In the stream those are null.
+    """
     spark = quotes.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
-    quotes.select(*schema.names, delivery.alias("delivery")).write.partitionBy("delivery").parquet(waiting.path)
+    quotes.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
     inbox.make()
     numbers = [int(name.removeprefix("delivery=")) for name in waiting.names() if name.startswith("delivery=")]
     for number in sorted(numbers):

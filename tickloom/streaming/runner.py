@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.clock import MINUTE, interval
 from tickloom.session import runs_locally, using_settings
+from tickloom.sources.folders import Folder
 from tickloom.workspace import materialize
 
 # How often stores and the dashboard are brought up to date.
@@ -33,13 +34,19 @@ _UNLESS_SET = {
     # Sessions are shuffled by key alone. Merging them first leaves a few rows per task even for the busiest symbol.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_ON_LOCAL_DISK = {
+    # Both managers rename atomically on a local disk, but Spark's default one starts shell commands for every file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None = CADENCE
 ) -> StreamingQuery:
     """Start a stream that resumes from its checkpoint after a stop, and return without waiting for it."""
-    defaults = dict(_UNLESS_SET)
+    defaults = _UNLESS_SET | (_ON_LOCAL_DISK if Folder(spark, checkpoint).is_local() else {})
     if runs_locally(spark):
         # The checkpoint pins the number of state stores, and Spark's 200 would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -49,14 +56,17 @@ def start(
         return writer.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append", *, stateful: bool = True
+) -> DataStreamWriter:
     """A writer that gives every batch with rows to ``handle``, which must be safe to repeat for a batch.
 
-    The batch is materialized first, so the stream's state advances exactly once however often it is read.
+    The batch of a stateful stream is materialized first, so the state advances exactly once however often the batch
+    is read. Any other batch is simply read from its files again.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
+        rows = materialize(batch) if stateful else batch
         # Stateful streams turn adaptive execution off, but batch work needs it to split skewed joins and writes.
         with using_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             if not rows.isEmpty():

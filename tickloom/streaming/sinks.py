@@ -12,7 +12,9 @@ from tickloom.streaming.runner import CADENCE, each_batch, start
 CONSOLE_ROWS = 20
 
 
-def console_sink(stream: DataFrame, log: VersionedTable | None = None, rows: int = CONSOLE_ROWS) -> DataStreamWriter:
+def console_sink(
+    stream: DataFrame, log: VersionedTable | None = None, rows: int = CONSOLE_ROWS, *, stateful: bool = True
+) -> DataStreamWriter:
     """Print each batch with untruncated cells, and append all of it to ``log`` if there is one.
 
     The screen gets up to ``rows`` rows of a batch, as with Spark's console sink. That sink first gathers the whole
@@ -25,7 +27,7 @@ def console_sink(stream: DataFrame, log: VersionedTable | None = None, rows: int
         print(f"Batch {batch_id}")
         batch.show(rows, truncate=False)
 
-    return each_batch(stream, show)
+    return each_batch(stream, show, stateful=stateful)
 
 
 def start_parquet_log(stream: DataFrame, path: str, every: timedelta | None = CADENCE) -> StreamingQuery:

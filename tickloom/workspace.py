@@ -44,7 +44,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     Either way a hot key on the other side is spread: Spark splits the skewed partitions of a shuffled join, but not
     if one side is still an aggregation on the join key.
     """
-    stored = materialize(rows)
+    return broadcast_if_small(materialize(rows))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure rows that are cheap to read again, and mark them for broadcasting if they fit."""
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
@@ -54,7 +58,8 @@ def fits_broadcast(rows: DataFrame, extra_bytes_per_row: int = 0) -> bool:
     Spark can only estimate the size of an aggregate from that of its input, and would shuffle the large side of a
     join before it finds out that the other is tiny.
     """
-    row_bytes = sum((_payload_bytes(field) for field in rows.schema), F.lit(16 + extra_bytes_per_row).cast("long"))
+    payloads = [_payload_bytes(F.col(field.name), field.dataType) for field in rows.schema]
+    row_bytes = sum(payloads, F.lit(16 + extra_bytes_per_row).cast("long"))
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return size <= _byte_count(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
@@ -64,11 +69,13 @@ def _byte_count(setting: str) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
-def _payload_bytes(field: T.StructField) -> Column:
-    if isinstance(field.dataType, T.StringType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
-    if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.NumericType):
-        return F.coalesce(F.array_size(field.name), F.lit(0)) * 8 + 24
-    if isinstance(field.dataType, T.AtomicType):
+def _payload_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    if isinstance(kind, T.ArrayType):
+        header = F.lit(24).cast("long")
+        total = F.aggregate(value, header, lambda size, item: size + _payload_bytes(item, kind.elementType))
+        return F.coalesce(total, header)
+    if isinstance(kind, T.AtomicType):
         return F.lit(8)
-    raise TypeError(f"Cannot measure column {field.name} of type {field.dataType.simpleString()}.")
+    raise TypeError(f"Cannot measure a column of type {kind.simpleString()}.")
