@@ -44,6 +44,7 @@ DEFINITIONS = {
     summary.price_direction: summary.PRICE_DIRECTIONS_SQL,
     summary.fill_volatility: summary.FILLED_VOLATILITY_SQL,
     alerts.volatility_alert_history: alerts.ALERT_HISTORY_SQL,
+    alerts.bad_quote_alerts: alerts.BAD_QUOTE_ALERTS_SQL,
     alerts.alert_episodes: alerts.ALERT_EPISODES_SQL,
     alerts.volatility_spikes: alerts.VOLATILITY_SPIKES_SQL,
     alerts.alert_follow_through: alerts.ALERT_FOLLOW_THROUGH_SQL,
@@ -75,6 +76,7 @@ DEFINITIONS = {
     upkeep.restate_late_metrics: upkeep.RESTATED_METRICS_SQL,
     upkeep.backfill_missed_polls: upkeep.BACKFILLED_POLLS_SQL,
     bars.bars_from_quotes: bars.BARS_FROM_QUOTES_SQL,
+    bars.bar_history_gaps: bars.HISTORY_GAPS_SQL,
     bars.daily_candles: bars.DAILY_CANDLES_SQL,
     bars.adjusted_close_series: bars.ADJUSTED_CLOSES_SQL,
     bars.realized_volatility: bars.REALIZED_VOLATILITY_SQL,

@@ -12,8 +12,9 @@ from tests.rows import at, table
 from tickloom.functions.clock import MINUTE
 from tickloom.operators.components import connected_components
 from tickloom.operators.joins import as_of_join, salted_join
-from tickloom.operators.ordering import Frame, Running, moving, numbered, positioned, running, unbroken_runs
+from tickloom.operators.ordering import Frame, MovingMean, Running, moving, numbered, positioned, running, unbroken_runs
 from tickloom.operators.quantiles import exact_quantile
+from tickloom.session import side_by_side
 from tickloom.workspace import fits_broadcast
 
 SCHEMA = "key string, place long, value double"
@@ -62,6 +63,13 @@ def test_moving_frames_reach_across_midnight(scattered):
     assert_rows(found, [(*point, *(count(*point[:2], frame) for frame in frames.values())) for point in points])
 
 
+def test_moving_means_equal_sliding_averages(scattered):
+    points = [(key, at("00:00") + place * MINUTE, value) for key, place, value in skewed_rows(300)]
+    rows, span = table(scattered, "key string, time timestamp, value double", points), (-20 * MINUTE, -MINUTE)
+    frames = [MovingMean(F.col("value"), *span), Frame(F.avg("value"), *span)]
+    assert_rows(*(moving(rows, ["key"], "time", {"mean": frame}) for frame in frames))
+
+
 def test_runs_are_joined_across_several_midnights(scattered):
     spans = [(-9, -7), (-5, -1), (1, 1), (1430, 4400), (4402, 5759), (5761, 5762), (7200, 7201)]
     midnight = at("00:00")
@@ -116,7 +124,9 @@ def test_as_of_join_equals_a_search_of_all_facts(scattered, strictly_before):
     assert_rows(found, [(*probe, *newest(*probe)) for probe in probes])
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_components_of_a_long_chain_a_hub_and_a_loop(request, session):
+    spark = request.getfixturevalue(session)
     chain = random.Random(0).sample(range(100, 250), 150)
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 40)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
     expected = [(node, 100) for node in range(101, 250)] + [(node, 10) for node in [*range(11, 40), 50]]
@@ -129,3 +139,13 @@ def test_only_tables_of_a_measured_size_are_broadcast(spark):
     assert fits_broadcast(table(session, "text string", [("short",)]))
     assert not fits_broadcast(table(session, "text string", [("long" * 300,)]))
     assert not fits_broadcast(session.range(100))
+    assert fits_broadcast(table(session, "texts array<string>", [(["short", None],), (None,)]))
+    assert not fits_broadcast(table(session, "texts array<string>", [(["long" * 150] * 2,)]))
+
+
+def test_steps_side_by_side_keep_their_order_and_all_end_before_a_failure_is_raised(spark):
+    assert side_by_side(spark, spark.range(5000).count, lambda: 2) == [5000, 2]
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
+    assert counts == [3]

@@ -30,6 +30,17 @@ def test_bar_text_is_local_and_reads_back_across_clock_changes(spark):
 def test_only_the_exact_form_of_bar_text_is_readable(spark):
     rows = [(text,) for text in ODD_BAR_TEXTS]
     assert set(evaluate(spark, "text string", rows, clock.parse_bar_text("text"))) == {None}
+    assert set(evaluate(spark, "text string", rows, clock.is_bar_text("text"))) == {False}
+
+
+def test_local_dates_minutes_and_hour_stamps_follow_the_calendar(spark):
+    starts = [at("04:10", "2024-03-10"), at("18:40", "1969-12-31")]
+    rows = [(start + n * HOUR, zone) for start in starts for n in range(8) for _, zone, _, _ in EXCHANGES]
+    found = table(spark, "time timestamp, zone string", rows).select(
+        clock.local_date("time", F.col("zone")), clock.local_minute("time", F.col("zone")), clock.hour_stamp("time")
+    )
+    clocks = [(time.astimezone(ZoneInfo(zone)), int(f"{time:%Y%m%d%H}")) for time, zone in rows]
+    assert rows_of(found) == [(local.date(), local.hour * 60 + local.minute, stamp) for local, stamp in clocks]
 
 
 def test_skipped_and_repeated_clock_times_take_the_earlier_offset(spark):

@@ -6,8 +6,19 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import at, quote, quotes
-from tickloom.functions.clock import MINUTE, SECOND
-from tickloom.operators.metrics import Windows, closed_windows, metrics_by_horizon, window_metrics
+from tickloom.functions.clock import DAY, MINUTE, SECOND
+from tickloom.functions.prices import pct_change, without_noise
+from tickloom.operators.metrics import (
+    Windows,
+    closed_windows,
+    counted_metrics,
+    flatten_window,
+    metrics_by_horizon,
+    previous_window_join,
+    window_metrics,
+    window_prices,
+)
+from tickloom.operators.summary import newest_closed_metrics, newest_per_symbol
 from tickloom.sources.tables import read_table
 
 # Closes by poll time, then the expected (first start, last start, average, volatility, change) of each run of windows.
@@ -43,6 +54,14 @@ CASES = {
         [("09:57", "10:00", None, 0.0, None)],
     ),
 }
+SETTINGS = {
+    "standard": Windows(),
+    "tumbling": Windows(3 * MINUTE, 3 * MINUTE),
+    "two slides": Windows(14 * MINUTE, 7 * MINUTE),
+    "seconds": Windows(MINUTE, 10 * SECOND),
+    "many slides": Windows(30 * MINUTE, MINUTE),
+    "longer than a day": Windows(3 * DAY, DAY),
+}
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -57,6 +76,42 @@ def test_worked_examples(spark, case):
     assert_rows(found, expected, tolerance=1e-6)
 
 
+@pytest.fixture(scope="module")
+def patchy_quotes(scattered):
+    """Quotes around several midnights, also before 1970, from a few per symbol to several a minute."""
+    rng = random.Random(0)
+    midnights = [at("00:00", "1970-01-01"), *(at("00:00") + days * DAY for days in (0, 1, 2, 7))]
+    rows = [
+        quote(f"S{count}", rng.choice(midnights) + rng.randrange(-1500, 1500) * SECOND, close)
+        for count in (1, 2, 5, 20, 21, 22, 60, 61, 400)
+        for close in rng.choices([None, math.nan, 0.0, 2.5, 3.0, 100.0], k=count)
+    ]
+    return quotes(scattered, *rows)
+
+
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_windows_from_panes_equal_sparks_own_joined_with_themselves(patchy_quotes, setting):
+    windows = SETTINGS[setting]
+    found = counted_metrics(patchy_quotes, windows)
+    joined = previous_window_join(flatten_window(window_prices(patchy_quotes, windows)), windows.slide)
+    expected = joined.withColumn("price_pct_change", without_noise(pct_change("avg_price", "previous_price")))
+    assert_rows(found, expected.select(found.columns))
+
+
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_the_last_quotes_give_the_same_newest_metrics_as_the_whole_history(patchy_quotes, setting):
+    windows = SETTINGS[setting]
+    expected = newest_per_symbol(closed_windows(window_metrics(patchy_quotes, windows), patchy_quotes))
+    assert_rows(newest_closed_metrics(patchy_quotes, windows), expected)
+
+
+def test_a_flood_of_one_price_has_exactly_no_volatility(scattered):
+    time, close = F.timestamp_seconds(F.col("id") % 600).alias("polled_at"), F.lit(19_179.7).alias("close_price")
+    flood = scattered.range(0, 500_000, numPartitions=7).select(F.lit("A").alias("symbol"), time, close)
+    for found in (window_metrics(flood), window_prices(flood)):
+        assert_rows(found.select("price_volatility").distinct(), [(0.0,)], tolerance=0)
+
+
 def test_doubling_prices_doubles_average_and_volatility_but_not_change(spark, small_tables):
     original = read_table(spark, small_tables, "quotes")
     doubled = window_metrics(original.withColumn("close_price", F.col("close_price") * 2))

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from tests.compare import assert_rows
 from tests.odd_market import TICKERS
 from tests.rows import at, land, metric, quote, table
 from tickloom import workspace
+from tickloom.operators.metrics import window_metrics
 from tickloom.schemas import LONG, METRICS, PROVIDER_HEADINGS, QUOTES, TEXT, schema_of
 from tickloom.sources.stores import MetricsStore, QuoteStore
+from tickloom.sources.tables import read_table
 from tickloom.sources.versioned import Partitioning, VersionedTable
 from tickloom.streaming.runner import ONCE
 from tickloom.streaming.sinks import start_parquet_log
@@ -36,6 +39,12 @@ def test_any_symbol_comes_back_as_the_same_text(spark, tmp_path, buckets, folder
     assert_rows(store.read(["000001", "A B=C"]).select("symbol"), [("000001",), ("A B=C",)])
 
 
+def test_store_files_are_ordered_by_symbol_and_time(spark, small_tables, tmp_path):
+    MetricsStore(spark, tmp_path, buckets=2).append(window_metrics(read_table(spark, small_tables, "quotes")))
+    files = [pq.read_table(file, columns=MetricsStore.keys) for file in tmp_path.glob("symbol_key=*/*.parquet")]
+    assert files and all(rows == rows.sort_by([(key, "ascending") for key in MetricsStore.keys]) for rows in files)
+
+
 def test_a_missing_store_is_empty_only_where_that_is_asked_for(spark, tmp_path):
     store = MetricsStore(spark, tmp_path / "missing")
     assert store.read_or_empty().schema == METRICS
@@ -69,6 +78,15 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, items):
     assert [Path(path).parts[-2:] for path in items.superseded()] == [("00000001-replace", "part=2")]
 
 
+def test_reading_some_partitions_finds_each_in_its_newest_versions(spark, items):
+    items.patch(table(spark, ITEMS, [(2, "p", 20)]))
+    items.append(table(spark, ITEMS, [(2, "q", 21), (1, "q", 11)]), batch_id=1)
+    items.append(table(spark, ITEMS, [(2, "r", 22)]), batch_id=11)
+    assert_rows(items.read(["2"]), [(2, "p", 20), (2, "q", 21), (2, "r", 22)])
+    beside = items.read_beside(table(spark, ITEMS, [(1,), (None,), (7,)]))
+    assert_rows(beside, [(1, "a", 1), (1, "q", 11), (None, "c", 4)])
+
+
 def test_replace_leaves_no_earlier_row_and_earlier_readers_unharmed(spark, items):
     earlier_reader = items.read()
     items.replace(table(spark, ITEMS, [(9, "z", 9)]))

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.rows import at, quote, quotes
+from tests.rows import at, quote, quotes, table
 from tickloom.functions.clock import MINUTE, shift
 from tickloom.models.anomalies import WindowNorms
 from tickloom.models.forecasts import forecast_volatility, last_midnight, predict_alerts
+from tickloom.operators.alerts import peer_alerts
 from tickloom.operators.metrics import counted_metrics, window_metrics
 from tickloom.plans import models
 from tickloom.sources.tables import read_table
@@ -74,6 +75,26 @@ def test_the_first_day_is_predicted_without_a_model(spark, learn):
     assert forecast.predictions.dropna().count() == 18
 
 
+def test_peer_alerts_equal_a_quantile_of_each_window_and_group(scattered, odd_tables):
+    metrics = window_metrics(read_table(scattered, odd_tables, "quotes"))
+    rows = metrics.where(F.col("avg_price") > 0).toArrow().to_pandas()
+    groups = {symbol: index % 2 for index, symbol in enumerate(sorted(set(rows["symbol"]))[3:])}
+    rows["group"] = [groups.get(symbol, -1) for symbol in rows["symbol"]]
+    rows["pct"] = 100 * rows["price_volatility"] / rows["avg_price"]
+    peers = rows.groupby(["window_start", "group"])["pct"]
+    rows["threshold"], rows["peers"] = peers.transform("quantile", 0.9), peers.transform("size")
+    expected = rows[rows["pct"] - rows["threshold"] > 1e-9]
+    assert set(expected["group"]) == {-1, 0, 1}
+    found = peer_alerts(metrics, table(scattered, "symbol string, peer_group int", groups.items()))
+    assert_rows(found, expected[["window_start", "symbol", "group", "pct", "threshold", "peers"]].itertuples(False))
+
+
+@pytest.mark.parametrize(("fixture", "has_alerts"), [("odd_tables", True), ("empty_tables", False)])
+def test_a_symbol_is_alerted_at_most_once_per_window_among_learned_peers(spark, request, fixture, has_alerts):
+    keys = rows_of(models.peer_group_alerts(spark, request.getfixturevalue(fixture)).select("window_start", "symbol"))
+    assert len(keys) == len(set(keys)) and bool(keys) == has_alerts
+
+
 def test_planted_disturbances_score_highest_and_name_their_cause(spark):
     rng, rows = random.Random(0), []
     for symbol, price, polls in [("BUSY", 20_000.0, 12), ("PENNY", 0.5, 1), *((f"S{n}", 50.0, 1) for n in range(6))]:

@@ -47,6 +47,11 @@ def without_noise(change: Column) -> Column:
     return F.when(F.abs(change) < NOISE, 0.0).otherwise(change)
 
 
+def without_rounding(spread: Column, mean: Column) -> Column:
+    """Make a deviation exactly 0 if it is null, or no more than the rounding of its mean could explain."""
+    return F.when(spread > F.abs(mean) * _ROUNDING, spread).otherwise(0.0)
+
+
 def fill_volatility(volatility: Column | str) -> Column:
     """Count a null or NaN volatility as 0."""
     return F.coalesce(nan_to_null(volatility), F.lit(0.0))
@@ -76,8 +81,7 @@ def varies(value: Column | str) -> Column:
 
 def deviation(value: Column | str) -> Column:
     """Aggregate: the sample standard deviation; exactly 0 for fewer than two values or equal ones."""
-    spread = F.stddev_samp(value)
-    return F.when(spread > F.abs(F.avg(value)) * _ROUNDING, spread).otherwise(0.0)
+    return without_rounding(F.stddev_samp(value), F.avg(value))
 
 
 def correlation(first: str, second: str) -> Column:

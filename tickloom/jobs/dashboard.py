@@ -57,10 +57,10 @@ class Dashboard:
     def publish(self, store: MetricsStore) -> None:
         """Rebuild every output from the whole store. Nothing is written if it holds a symbol and window twice."""
         metrics = store.read_or_empty()
-        matrix = hourly_matrix(metrics, "price_pct_change")
+        summary, matrix = self._derive(metrics, metrics)
         side_by_side(
             self.spark,
-            lambda: self._summary.replace(market_summary(metrics, self.alert_quantile)),
+            lambda: self._summary.replace(summary),
             lambda: self._series.replace(series.sort_series(metrics)),
             lambda: self._matrix.replace(matrix),
         )
@@ -78,15 +78,22 @@ class Dashboard:
         """
         touched = self._matrix.read_beside(new_metrics.withColumn("hour_start", floor_time("window_start", HOUR)))
         cells = _overlaid(matrix_cells(touched, "window_start", "price_pct_change"), new_metrics)
-        matrix = hourly_matrix(cells, "price_pct_change")
-        contenders = _overlaid(self._summary.read(), new_metrics)
+        summary, matrix = self._derive(_overlaid(self._summary.read(), new_metrics), cells)
         side_by_side(
             self.spark,
-            lambda: self._summary.replace(market_summary(contenders, self.alert_quantile)),
+            lambda: self._summary.replace(summary),
             lambda: self._series.append(series.sort_series(new_metrics), batch_id),
             lambda: self._matrix.patch(matrix),
         )
 
+    def _derive(self, contenders: DataFrame, cells: DataFrame) -> list[DataFrame]:
+        """The leaderboard and the change matrix. A repeated window raises here, before anything has been written."""
+        return side_by_side(
+            self.spark,
+            lambda: market_summary(contenders, self.alert_quantile),
+            lambda: hourly_matrix(cells, "price_pct_change"),
+        )
+
 
 def _overlaid(stored: DataFrame, new_metrics: DataFrame) -> DataFrame:
     """The new metrics and the stored rows that they don't replace, in the columns that both have.

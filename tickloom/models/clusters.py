@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import deviation, varies
+from tickloom.functions.symbols import clean_symbol
 from tickloom.operators.returns import MIN_RETURNS
 from tickloom.workspace import materialize
 
@@ -35,3 +36,9 @@ def ticker_clusters(
     fits = [KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50).fit(scaled) for seed in range(starts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(scaled).select(*features.columns, F.col("prediction").alias("cluster_id"))
+
+
+def symbol_peers(clustered: DataFrame) -> DataFrame:
+    """The ``peer_group`` of every symbol: the cluster of its ticker, or of the least one if it has several."""
+    peer_group = F.min_by("cluster_id", "ticker").alias("peer_group")
+    return clustered.groupBy(clean_symbol("ticker").alias("symbol")).agg(peer_group)

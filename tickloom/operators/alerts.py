@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import sorted_quantile
 from tickloom.functions.clock import HOUR, MINUTE
-from tickloom.functions.prices import NOISE, fill_volatility, pct_change
+from tickloom.functions.prices import NOISE, fill_volatility, pct_change, relative_volatility
 from tickloom.operators.joins import with_group_values
 from tickloom.operators.metrics import STANDARD_WINDOWS, Windows
 from tickloom.operators.ordering import Frame, moving, unbroken_runs
@@ -48,6 +48,36 @@ def alert_history(metrics: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
     return alerted.select("window_start", "symbol", "price_volatility", "threshold", "symbol_count")
 
 
+def peer_alerts(metrics: DataFrame, peers: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
+    """The symbols whose volatility, as a percentage of their price, stands out within their window and ``peer_group``.
+
+    The plain alert compares deviations in currency, and so mostly flags high prices. ``peers`` numbers each symbol's
+    group from 0; symbols that it lacks are compared with each other, as group -1.
+    """
+    relative = relative_volatility("price_volatility", "avg_price").alias("price_volatility")
+    priced = metrics.where(F.col("avg_price") > 0).select("window_start", "symbol", relative)
+    grouped = priced.join(peers, "symbol", "left").fillna(-1, "peer_group")
+    alerted = volatility_alert(grouped, q, ["window_start", "peer_group"]).where(F.col("volatility_alert") == 1)
+    names = {"price_volatility": "volatility_pct", "threshold": "threshold_pct", "symbol_count": "peer_count"}
+    return alerted.select("window_start", "symbol", "peer_group", *names).withColumnsRenamed(names)
+
+
+def compare_alerts(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per symbol, how many alerts two `alert_history` tables share, and how many only the raw or the clean one has."""
+    keys = ["symbol", "window_start"]
+    in_raw, in_clean = F.col("raw").isNotNull(), F.col("clean").isNotNull()
+    return (
+        raw.select(*keys, F.lit(True).alias("raw"))
+        .join(clean.select(*keys, F.lit(True).alias("clean")), keys, "full")
+        .groupBy("symbol")
+        .agg(
+            F.count_if(in_raw & in_clean).alias("confirmed_count"),
+            F.count_if(~in_clean).alias("spurious_count"),
+            F.count_if(~in_raw).alias("masked_count"),
+        )
+    )
+
+
 def approx_thresholds(metrics: DataFrame, q: float = ALERT_QUANTILE, rank_error: float = 0.001) -> DataFrame:
     """Every window's alert threshold from a mergeable sketch: one pass, off by at most ``rank_error`` in rank."""
     estimate = F.percentile_approx(fill_volatility("price_volatility"), q, int(1 / rank_error))

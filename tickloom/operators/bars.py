@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import DAY, local_date, parse_bar_text, slot_number
+from tickloom.functions.clock import MINUTE, local_date, parse_bar_text, slot_number, slot_start
 from tickloom.functions.prices import finite, is_finite, is_usable, pct_change, usable
 from tickloom.operators.ingest import distinct_bars, with_symbol_and_zone
 from tickloom.operators.metrics import STANDARD_WINDOWS, Windows, keyed_quotes, window_metrics
@@ -38,9 +38,7 @@ def bars_from_quotes(quotes: DataFrame) -> DataFrame:
 def bar_time_metrics(bars: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """Window metrics per ticker on bar time. A closed market has no bars, and so no windows."""
     closes = distinct_bars(bars.select("ticker", "bar_time", "close_price"))
-    # Removing copies scatters neighbouring bars; together again, their windows merge before they are shuffled.
-    together = closes.repartition("ticker", slot_number("bar_time", DAY))
-    metrics = window_metrics(together.toDF("symbol", "polled_at", "close_price"), windows)
+    metrics = window_metrics(closes.toDF("symbol", "polled_at", "close_price"), windows)
     return metrics.withColumnRenamed("symbol", "ticker")
 
 
@@ -62,6 +60,34 @@ def daily_candles(bars: DataFrame, listed: DataFrame) -> DataFrame:
     return candles.withColumn("day_change_pct", pct_change("close_price", previous_close))
 
 
+def history_gaps(bars: DataFrame, listed: DataFrame, min_minutes: int = 3, min_coverage: float = 0.8) -> DataFrame:
+    """The ranges of minutes, end excluded, that are worth fetching again.
+
+    A thin ticker has no bar for most minutes. So a gap counts only on a local date on which the ticker has a bar for
+    at least ``min_coverage`` of the minutes from its first to its last.
+    """
+    minutes = bars.select("ticker", slot_number("bar_time", MINUTE).alias("minute")).distinct()
+    minute, day = F.col("minute"), Window.partitionBy("ticker", "trade_date")
+    span = F.max(minute).over(day) - F.min(minute).over(day) + 1
+    measures = {
+        "missing_minutes": minute - F.lag(minute).over(day.orderBy(minute)) - 1,
+        "day_coverage": F.count("*").over(day) / span,
+    }
+    return (
+        with_symbol_and_zone(minutes, listed)
+        .select("ticker", local_date(slot_start(minute, MINUTE), F.col("zone_name")).alias("trade_date"), minute)
+        .withColumns(measures)
+        .where((F.col("missing_minutes") >= min_minutes) & (F.col("day_coverage") >= min_coverage))
+        .select(
+            "ticker",
+            "trade_date",
+            slot_start(minute - F.col("missing_minutes"), MINUTE).alias("gap_start"),
+            slot_start(minute, MINUTE).alias("gap_end"),
+            *measures,
+        )
+    )
+
+
 def adjusted_closes(bars: DataFrame) -> DataFrame:
     """Back-adjust every bar's close for the splits and dividends of the ticker's later bars.
 

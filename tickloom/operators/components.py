@@ -4,30 +4,34 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 constant factor in every step, and a node with very many neighbours only ever feeds a minimum.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.workspace import lookup_table, materialize
+from tickloom.workspace import fits_broadcast, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes: every ``node`` that is not the least of its component, and that ``root``."""
     first, second = links.columns
     edges = _stored_edges(links.select(F.greatest(first, second), F.least(first, second)))
+    # No step adds an edge, and a lookup has at most one row per edge, so one measurement holds for all steps.
+    as_lookup = F.broadcast if fits_broadcast(edges) else materialize
     while not _only_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, as_lookup), as_lookup)
     return edges.toDF("node", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, as_lookup: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
-    least = lookup_table(edges.groupBy("high").agg(F.min("low")).toDF("low", "least"))
+    least = as_lookup(edges.groupBy("high").agg(F.min("low")).toDF("low", "least"))
     return _stored_edges(edges.join(least, "low", "left").select("high", F.coalesce("least", "low")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, as_lookup: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = lookup_table(edges.groupBy("high").agg(F.min("low").alias("least")))
+    least = as_lookup(edges.groupBy("high").agg(F.min("low").alias("least")))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return _stored_edges(edges.join(least, "high").select(moved, "least"))
 

@@ -15,12 +15,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MICROSECOND, MINUTE, interval, micros, shift, slot_number, slot_start
+from tickloom.functions.clock import MICROSECOND, MINUTE, interval, micros, shift
 from tickloom.functions.prices import deviation, finite, pct_change, without_noise
+from tickloom.operators.panes import pooled_windows, price_panes, windows_from_neighbours
 
 # How long a window waits for late quotes after its end.
 LATENESS = 15 * MINUTE
 
+# More panes than this side by side would make a row too wide for Spark's generated code.
+_MAX_NEIGHBOURS = 6
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -53,32 +57,21 @@ def keyed_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def window_metrics(quotes: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
-    """The metrics of every symbol and window, in one aggregation and without a join."""
+    """The metrics of every symbol and window, from one pass over the quotes and without a join."""
     return counted_metrics(quotes, windows).drop("quote_count")
 
 
 def counted_metrics(quotes: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """The metrics of every symbol and window, with the window's ``quote_count``.
 
-    Each quote is sent to the windows that hold it and to the one after, and counts there as current, as previous or
-    as both. Partial aggregation leaves one row per task, symbol and window to shuffle, however busy a symbol is.
+    Quotes are reduced to one pane per symbol and slide before the first shuffle, however busy a symbol is.
     """
-    sent = (
-        keyed_quotes(quotes)
-        .select("symbol", slot_number("polled_at", windows.slide).alias("slot"), finite("close_price").alias("price"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(windows.overlap))))
-    )
-    is_current, is_previous = F.col("step") < windows.overlap, F.col("step") > 0
-    price = F.when(is_current, F.col("price"))
-    compared = sent.groupBy("symbol", (F.col("slot") + F.col("step") + 1).alias("end_slot")).agg(
-        F.avg(price).alias("avg_price"),
-        deviation(price).alias("price_volatility"),
-        F.avg(F.when(is_previous, F.col("price"))).alias("previous_price"),
-        F.count_if(is_current).alias("quote_count"),
-        F.bool_or(is_previous).alias("has_previous"),
-    )
-    complete = compared.where((F.col("quote_count") > 0) & F.col("has_previous"))
-    return complete.select(*metric_columns(slot_start(F.col("end_slot"), windows.slide), windows), "quote_count")
+    panes = price_panes(keyed_quotes(quotes), windows.slide)
+    if windows.overlap <= _MAX_NEIGHBOURS:
+        compared = windows_from_neighbours(panes, windows.slide, windows.overlap)
+    else:
+        compared = pooled_windows(panes, windows.slide, [(windows.overlap, 1)])
+    return compared.select(*metric_columns(F.col("window_end"), windows), "quote_count")
 
 
 def metric_columns(window_end: Column, windows: Windows) -> list[Column]:
@@ -89,37 +82,16 @@ def metric_columns(window_end: Column, windows: Windows) -> list[Column]:
 def metrics_by_horizon(quotes: DataFrame, horizons: Sequence[Windows] = CHART_HORIZONS) -> DataFrame:
     """The metrics for several window settings, each in whole minutes, from one pass over the quotes.
 
-    Quotes are first reduced to panes, the longest slots that every slide is made of. Only the panes are copied to
-    their windows, after neighbours have been brought together so that the copies merge again before the shuffle.
+    All settings share their panes: the longest slots that every slide is made of.
     """
     if any(windows.slide % MINUTE for windows in horizons):
         raise ValueError("Horizons are labelled in minutes, so their slides must be whole minutes.")
     pane = math.gcd(*(micros(windows.slide) for windows in horizons)) * MICROSECOND
-    targets = [
-        F.struct(
-            F.lit(windows.length // MINUTE).alias("length_minutes"),
-            F.lit(windows.slide // MINUTE).alias("slide_minutes"),
-            F.lit(step).alias("step"),
-        )
-        for windows in dict.fromkeys(horizons)
-        for step in range(windows.overlap + 1)
-    ]
-    panes = _panes(quotes, pane).repartition("symbol", slot_number("pane_start", DAY))
-    sent = panes.select("*", F.inline(F.array(*targets)))
-
-    slide, start = F.col("slide_minutes").cast("long") * micros(MINUTE), F.unix_micros("pane_start")
-    window_end = F.timestamp_micros(start - F.pmod(start, slide) + (F.col("step") + 1) * slide)
-    is_current, is_previous = F.col("step") * F.col("slide_minutes") < F.col("length_minutes"), F.col("step") > 0
-    compared = sent.groupBy("length_minutes", "slide_minutes", "symbol", window_end.alias("window_end")).agg(
-        _pooled_mean(is_current).alias("avg_price"),
-        _pooled_deviation(is_current).alias("price_volatility"),
-        _pooled_mean(is_previous).alias("previous_price"),
-        (F.bool_or(is_current) & F.bool_or(is_previous)).alias("has_both"),
-    )
-    window_start = shift("window_end", -MINUTE, F.col("length_minutes")).alias("window_start")
-    return compared.where("has_both").select(
-        "length_minutes", "slide_minutes", window_start, "window_end", *_measures()
-    )
+    settings = [(windows.length // pane, windows.slide // pane) for windows in horizons]
+    compared = pooled_windows(price_panes(keyed_quotes(quotes), pane), pane, settings)
+    minutes = [(F.col(name) * (pane // MINUTE)).alias(f"{name}_minutes") for name in ("length", "slide")]
+    window_start = shift("window_end", -pane, F.col("length")).alias("window_start")
+    return compared.select(*minutes, window_start, "window_end", *_measures())
 
 
 def final_watermark(quotes: DataFrame, lateness: timedelta = LATENESS) -> Column:
@@ -171,37 +143,3 @@ def previous_window_join(prices: DataFrame, slide: timedelta = MINUTE) -> DataFr
 def _measures() -> list[Column]:
     change = without_noise(pct_change("avg_price", "previous_price"))
     return [F.col("symbol"), F.col("avg_price"), F.col("price_volatility"), change.alias("price_pct_change")]
-
-
-def _panes(quotes: DataFrame, pane: timedelta) -> DataFrame:
-    price = finite("close_price")
-    return (
-        keyed_quotes(quotes)
-        .groupBy("symbol", slot_start(slot_number("polled_at", pane), pane).alias("pane_start"))
-        .agg(
-            F.count(price).alias("size"),
-            F.sum(price).alias("total"),
-            (F.var_pop(price) * F.count(price)).alias("scatter"),
-            F.min(price).alias("least"),
-            F.max(price).alias("greatest"),
-        )
-    )
-
-
-def _pooled_mean(included: Column) -> Column:
-    return F.try_divide(F.sum(F.when(included, F.col("total"))), F.sum(F.when(included, F.col("size"))))
-
-
-def _pooled_deviation(included: Column) -> Column:
-    """The sample deviation of all prices in the included panes.
-
-    The scatter between panes is taken from centred covariances. A sum of squares would cancel catastrophically for
-    a price of 20,000 that moves by cents.
-    """
-    size, total, scatter, least, greatest = (
-        F.when(included, F.col(name)) for name in ("size", "total", "scatter", "least", "greatest")
-    )
-    mean = F.try_divide(total, size)
-    between = F.count(mean) * (F.covar_pop(total, mean) - _pooled_mean(included) * F.covar_pop(size, mean))
-    variance = F.try_divide(F.sum(scatter) + F.greatest(between, F.lit(0.0)), F.sum(size) - 1)
-    return F.when(F.min(least) < F.max(greatest), F.sqrt(variance)).otherwise(0.0)

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import alerts
-from tickloom.plans.common import JUDGED_METRICS_SQL, METRIC_TABLES_SQL, all_metrics
+from tickloom.operators.metrics import window_metrics
+from tickloom.operators.quality import split_by_validity
+from tickloom.plans.common import (
+    CHECKED_QUOTES_SQL,
+    JUDGED_METRICS_SQL,
+    METRIC_TABLES_SQL,
+    all_metrics,
+    metric_tables_sql,
+)
+from tickloom.sources.tables import read_table
 
 
 def volatility_alert_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,6 +68,24 @@ FROM earlier e JOIN judged l ON l.symbol = e.symbol AND l.window_start = e.windo
 WHERE l.avg_price > 0 GROUP BY ALL"""
 
 
+def bad_quote_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per symbol, the alerts that quotes breaking the bar rules caused or hid: what validating first would change."""
+    accepted, _ = split_by_validity(read_table(spark, tables, "quotes"))
+    clean = alerts.alert_history(window_metrics(accepted))
+    return alerts.compare_alerts(volatility_alert_history(spark, tables), clean)
+
+
+_ALERTED_SQL = f"{JUDGED_METRICS_SQL} SELECT symbol, window_start FROM judged WHERE volatility_alert = 1"
+
+BAD_QUOTE_ALERTS_SQL = f"""
+WITH {CHECKED_QUOTES_SQL},
+raw AS (WITH {METRIC_TABLES_SQL}, {_ALERTED_SQL}),
+clean AS (WITH {metric_tables_sql("(FROM checked WHERE reason IS NULL)")}, {_ALERTED_SQL})
+SELECT symbol, count(*) FILTER (raw.symbol = clean.symbol) AS confirmed_count,
+       count(*) FILTER (clean.symbol IS NULL) AS spurious_count, count(*) FILTER (raw.symbol IS NULL) AS masked_count
+FROM raw FULL JOIN clean USING (symbol, window_start) GROUP BY 1"""
+
+
 def approx_volatility_thresholds(spark: SparkSession, tables: str) -> DataFrame:
     """An estimate of every window's alert threshold, for markets in which the exact one costs too much."""
     return alerts.approx_thresholds(all_metrics(spark, tables))

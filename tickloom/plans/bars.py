@@ -59,6 +59,25 @@ SELECT *, (close_price / lag(close_price) OVER (PARTITION BY ticker ORDER BY tra
 FROM candles"""
 
 
+def bar_history_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Holes in the history of otherwise busy tickers, as ranges to fetch again."""
+    provider = Provider.from_tables(spark, tables)
+    return bars.history_gaps(provider.bars, provider.listings)
+
+
+HISTORY_GAPS_SQL = """
+WITH minutes AS (
+  SELECT DISTINCT ticker, time_bucket(to_minutes(1), bar_time) AS gap_end, epoch_us(gap_end) // 60000000 AS number,
+         timezone(coalesce(zone_name, 'UTC'), gap_end)::DATE AS trade_date
+  FROM bars LEFT JOIN instruments ON symbol = replace(ticker, '^', '') LEFT JOIN exchanges USING (exchange_code))
+SELECT ticker, trade_date, lag(gap_end) OVER in_order + to_minutes(1) AS gap_start, gap_end,
+       number - lag(number) OVER in_order - 1 AS missing_minutes,
+       count(*) OVER whole_day / (max(number) OVER whole_day - min(number) OVER whole_day + 1) AS day_coverage
+FROM minutes
+WINDOW whole_day AS (PARTITION BY ticker, trade_date), in_order AS (PARTITION BY ticker, trade_date ORDER BY number)
+QUALIFY missing_minutes >= 3 AND day_coverage >= 0.8"""
+
+
 def adjusted_close_series(spark: SparkSession, tables: str) -> DataFrame:
     """Closes adjusted backwards for splits and dividends, so that these don't look like price moves."""
     return bars.adjusted_closes(read_table(spark, tables, "bars"))

@@ -75,6 +75,18 @@ timed AS (
             END AS bar_time
   FROM quotes)"""
 
+CHECKED_QUOTES_SQL = f"""{TIMED_QUOTES_SQL},
+checked AS (
+  SELECT * EXCLUDE (bar_time), CASE
+    WHEN symbol IS NULL OR symbol = '' OR polled_at IS NULL THEN 'missing_key'
+    WHEN bar_time IS NULL THEN 'bad_bar_time'
+    WHEN len([p FOR p IN [open_price, high_price, low_price, close_price] IF isfinite(p) AND p > 0]) < 4
+      THEN 'bad_price'
+    WHEN open_price NOT BETWEEN low_price AND high_price OR close_price NOT BETWEEN low_price AND high_price
+      THEN 'bad_range'
+    WHEN volume < 0 THEN 'bad_volume' END AS reason
+  FROM timed)"""
+
 # A wall clock is read with the offset of the day before, unless only the offset of the day after gives it back.
 TIMED_STANDBY_SQL = """
 zoned_standby AS (

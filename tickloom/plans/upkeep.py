@@ -8,9 +8,9 @@ from tickloom.operators.feed_health import daily_census
 from tickloom.operators.metrics import window_metrics
 from tickloom.plans.common import (
     BAR_VALUES_SQL,
+    CHECKED_QUOTES_SQL,
     METRIC_TABLES_SQL,
     SCRATCH_BUCKETS,
-    TIMED_QUOTES_SQL,
     metric_tables_sql,
     utc_date_sql,
 )
@@ -25,16 +25,7 @@ def validate_quotes(spark: SparkSession, tables: str) -> DataFrame:
     return validation.quarantine.read()
 
 
-QUARANTINE_SQL = f"""
-WITH {TIMED_QUOTES_SQL}
-SELECT * EXCLUDE (bar_time), CASE
-  WHEN symbol IS NULL OR symbol = '' OR polled_at IS NULL THEN 'missing_key'
-  WHEN bar_time IS NULL THEN 'bad_bar_time'
-  WHEN len([p FOR p IN [open_price, high_price, low_price, close_price] IF isfinite(p) AND p > 0]) < 4 THEN 'bad_price'
-  WHEN open_price NOT BETWEEN low_price AND high_price OR close_price NOT BETWEEN low_price AND high_price
-    THEN 'bad_range'
-  WHEN volume < 0 THEN 'bad_volume' END AS reason
-FROM timed WHERE reason IS NOT NULL"""
+QUARANTINE_SQL = f"WITH {CHECKED_QUOTES_SQL} SELECT * FROM checked WHERE reason IS NOT NULL"
 
 
 def compact_quote_store(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,13 +4,13 @@ Overwriting Parquet in place loses data if the job stops halfway, and pulls file
 every write goes to a new version folder and counts only once it has been marked as published::
 
     summary/00000007-replace/part-....parquet
+    summary/_published/00000007-replace
     bars/00000002-patch/bar_date=2024-03-12/part-....parquet
 
 Nothing is ever deleted; `VersionedTable.superseded` tells a retention job which folders it may expire. A table has
 one writer at a time.
 """
 
-import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -23,9 +23,7 @@ from tickloom.session import shuffle_width
 from tickloom.sources.folders import Folder
 from tickloom.workspace import broadcast_if_small
 
-_PUBLISHED = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_VERSION = re.compile(r"(?P<number>\d+)-(?P<mode>replace|patch|append)(?:-batch(?P<batch>\d+))?")
 
 
 def in_even_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
@@ -54,6 +52,7 @@ class VersionedTable:
         self.schema = schema
         self.folder = Folder(spark, path)
         self.partitioning = partitioning
+        self._published = self.folder / "_published"
 
     @property
     def checkpoint(self) -> str:
@@ -62,13 +61,11 @@ class VersionedTable:
 
     def is_blank(self) -> bool:
         """Whether nothing has been written yet."""
-        return not any(map(self._is_published, self._versions()))
+        return not self._published.names()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or some. A table that was never written is empty."""
-        current = self._current()
-        wanted = current if partitions is None else current.keys() & set(partitions)
-        return self._scan([path for partition in sorted(wanted) for path in current[partition]])
+        return self._scan(self._current(partitions))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions into which the given rows fall."""
@@ -112,15 +109,15 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a numbered batch, unless that batch has been added before."""
-        attempts = [version for version in self._versions() if version["batch"] == str(batch_id)]
-        if not any(self._is_published(version) for version in attempts):
-            self._write(self._laid_out(rows), f"append-batch{batch_id}")
+        suffix = f"append-batch{batch_id}"
+        if not any(version.endswith(suffix) for version in self._published.names()):
+            self._write(self._laid_out(rows), suffix)
 
     def superseded(self) -> list[str]:
         """The published folders that later writes have replaced, and that only readers begun earlier still use."""
-        in_use = {path for paths in self._current().values() for path in paths}
-        published = filter(self._is_published, self._versions())
-        return [path for version in published for path in self._parts(version).values() if path not in in_use]
+        in_use, present = set(self._current()), set(self.folder.names())
+        versions = [version for version in self._published.names() if version in present]
+        return [path for version in versions for path in self._parts(version).values() if path not in in_use]
 
     @property
     def _partition_columns(self) -> dict[str, Column]:
@@ -130,41 +127,35 @@ class VersionedTable:
         return conform(rows, self.schema).withColumns(self._partition_columns)
 
     def _write(self, rows: DataFrame, suffix: str, check: Callable[[DataFrame], None] | None = None) -> None:
-        number = 1 + max((int(version["number"]) for version in self._versions()), default=0)
-        version = self.folder / f"{number:08d}-{suffix}"
-        rows.write.partitionBy(*self._partition_columns).parquet(version.path)
+        numbers = [name.partition("-")[0] for name in self.folder.names()]
+        version = f"{max(map(int, filter(str.isdigit, numbers)), default=0) + 1:08d}-{suffix}"
+        path = f"{self.folder.path}/{version}"
+        rows.write.partitionBy(*self._partition_columns).parquet(path)
         if check:
-            check(self._scan([version.path]))
-        version.mark(_PUBLISHED)
+            check(self._scan([path]))
+        self._published.mark(version)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _versions(self) -> list[re.Match]:
-        return [version for version in map(_VERSION.fullmatch, self.folder.names()) if version]
-
-    def _is_published(self, version: re.Match) -> bool:
-        return (self.folder / f"{version[0]}/{_PUBLISHED}").exists()
-
-    def _parts(self, version: re.Match) -> dict[str, str]:
+    def _parts(self, version: str) -> dict[str, str]:
         """The path of each partition that a version holds. An unpartitioned table has one, without a name."""
-        folder = self.folder / version[0]
+        path = f"{self.folder.path}/{version}"
         if self.partitioning is None:
-            return {"": folder.path}
-        return {name.split("=", 1)[1]: f"{folder.path}/{name}" for name in folder.names() if "=" in name}
-
-    def _current(self) -> dict[str, list[str]]:
-        """The paths that make up each partition now."""
-        paths: dict[str, list[str]] = {}
-        complete = set()
-        for version in filter(self._is_published, reversed(self._versions())):
-            for partition, path in self._parts(version).items():
-                if partition not in complete:
-                    paths.setdefault(partition, []).append(path)
-                if version["mode"] == "patch":
-                    complete.add(partition)
-            if version["mode"] == "replace":
+            return {"": path}
+        return {name.split("=", 1)[1]: f"{path}/{name}" for name in (self.folder / version).names() if "=" in name}
+
+    def _current(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The paths that make up all partitions, or some, now. Old versions are opened only while one is missing."""
+        paths, complete = [], set()
+        for version in reversed(self._published.names()):
+            parts = self._parts(version)
+            wanted = parts.keys() if partitions is None else parts.keys() & partitions
+            paths += [parts[partition] for partition in wanted - complete]
+            if version.endswith("patch"):
+                complete |= wanted
+            if version.endswith("replace") or (partitions is not None and complete.issuperset(partitions)):
                 break
-        return paths
+        return sorted(paths)
