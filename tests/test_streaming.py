@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.rows import at, land, quote
+from tests.rows import at, land, quote, table
 from tickloom.functions.clock import MINUTE
 from tickloom.jobs.watch import watch
+from tickloom.operators.metrics import closed_windows, window_metrics
 from tickloom.plans import streams
 from tickloom.plans.metrics import CLOSED_METRICS_SQL
 from tickloom.schemas import LANDED_QUOTES
@@ -119,6 +120,17 @@ def test_neither_the_cuts_between_deliveries_nor_a_replayed_batch_matter(spark,
     assert_matches_sql(output.read(), definition, odd_tables)
 
 
+def test_a_live_stream_carries_on_where_a_backfill_ended(spark, tmp_path):
+    rows = [quote("A", at("23:30") + n * MINUTE, 1.0 + n % 7) for n in range(90)]
+    archive, everything = table(spark, LANDED_QUOTES, rows[:50]), table(spark, LANDED_QUOTES, rows)
+    store = MetricsStore(spark, tmp_path / "metrics")
+    metrics.backfill_metrics(archive, store)
+    deliver(spark, tmp_path / "inbox", metrics.start_metrics_writer, store, *rows[50:])
+    assert_rows(store.read(), closed_windows(window_metrics(everything), everything))
+    with pytest.raises(ValueError, match="not empty"):
+        metrics.backfill_metrics(archive, store)
+
+
 def test_repeats_are_dropped_across_a_restart_whatever_their_nan_or_zero(spark, tmp_path):
     other_nan = struct.unpack("d", struct.pack("Q", 0xFFF8000000000001))[0]
     store = QuoteStore(spark, tmp_path / "clean")

@@ -48,6 +48,14 @@ def test_compaction_publishes_nothing_if_rows_went_missing(spark, odd_quotes, tm
     assert archive.read().isEmpty()
 
 
+def test_compaction_refuses_to_replace_a_day_by_its_late_quotes_alone(spark, odd_quotes, tmp_path):
+    archive = upkeep.quote_archive(spark, tmp_path)
+    upkeep.compact_quotes(odd_quotes, archive)
+    with pytest.raises(upkeep.RowCountMismatch, match="more rows"):
+        upkeep.compact_quotes(odd_quotes.where(landed_late()), archive)
+    assert_rows(archive.read(), odd_quotes)
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (0, 2, 1, 2, 0)])
 def test_the_newest_fetch_wins_in_any_order_of_merges(spark, tmp_path, order):
     fetches = [

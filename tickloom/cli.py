@@ -84,6 +84,12 @@ def _store_metrics(spark: SparkSession, args: argparse.Namespace) -> StreamingQu
     return metrics.start_metrics_writer(_quote_stream(spark, args), store, args.every)
 
 
+def _backfill_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill a new metrics store from the archive that compact wrote; store-metrics can then carry on."""
+    archive = upkeep.quote_archive(spark, args.archive).read()
+    metrics.backfill_metrics(archive, MetricsStore(spark, args.metrics, args.buckets))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dashboard's tables from the whole metrics store."""
     Dashboard(spark, args.out).publish(MetricsStore(spark, args.metrics))
@@ -186,6 +192,7 @@ def _quote_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _FOLDERS = {
     "tables": "folder with the input tables",
     "quotes": "folder of quote files",
+    "archive": "folder of compacted quotes",
     "standby": "folder of the standby feed's files",
     "bars": "folder of fetched bars",
     "metrics": "folder of the metrics store",
@@ -234,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     writers = [
         poll,
         quote_stream(_store_metrics, "metrics"),
+        batch(_backfill_metrics, "archive", "metrics"),
         stream(_service, "tables", "home"),
         quote_stream(_dedup, "out"),
     ]

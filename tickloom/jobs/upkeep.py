@@ -13,6 +13,7 @@ from tickloom.operators.ingest import without_nan
 from tickloom.operators.metrics import STANDARD_WINDOWS, Windows
 from tickloom.operators.quality import split_by_validity
 from tickloom.operators.repairs import restated_metrics
+from tickloom.session import side_by_side
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import Partitioning, VersionedTable
 from tickloom.workspace import broadcast_if_small, materialize
@@ -35,12 +36,12 @@ class Validation:
 
 def validate_quotes(quotes: DataFrame, path: str) -> Validation:
     """Write the quotes that keep the bar rules to ``accepted``, and the rest with a reason to ``quarantine``."""
-    tables = []
-    for name, rows in zip(("accepted", "quarantine"), split_by_validity(quotes)):
-        table = VersionedTable(quotes.sparkSession, f"{path}/{name}", rows.schema)
-        table.replace(rows)
-        tables.append(table)
-    return Validation(*tables)
+    spark = quotes.sparkSession
+    good, bad = split_by_validity(quotes)
+    accepted = VersionedTable(spark, f"{path}/accepted", good.schema)
+    quarantine = VersionedTable(spark, f"{path}/quarantine", bad.schema)
+    side_by_side(spark, lambda: accepted.replace(good), lambda: quarantine.replace(bad))
+    return Validation(accepted, quarantine)
 
 
 def quote_archive(spark: SparkSession, path: str, schema: StructType = schemas.LANDED_QUOTES) -> VersionedTable:
@@ -52,9 +53,12 @@ def compact_quotes(quotes: DataFrame, archive: VersionedTable, rows_per_file: in
     """Rewrite whole days of quotes into few large files of a `quote_archive`, replacing what it held for those days.
 
     Files hold ranges of symbol and time, so they are of even size whatever the mix of symbols, and readers can skip
-    most of them. They are published only if every day has as many rows as before.
+    most of them. They are published only if every day has as many rows as before. A day that the archive already
+    holds with more rows is refused: its source files have been expired, and only late quotes would be left of it.
     """
-    before = _daily_counts(quotes)
+    before, archived = _daily_counts(quotes), _daily_counts(archive.read_beside(quotes))
+    if shrinking := [day for day, count in archived.items() if count > before[day]]:
+        raise RowCountMismatch(f"The archive holds more rows than the input for {shrinking}; compact both together.")
 
     def check(written: DataFrame) -> None:
         if (after := _daily_counts(written)) != before:

@@ -1,5 +1,7 @@
 """Peer groups of tickers that are alike in activity and volatility."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import deviation, varies
 from tickloom.functions.symbols import clean_symbol
 from tickloom.operators.returns import MIN_RETURNS
+from tickloom.session import side_by_side
 from tickloom.workspace import materialize
 
 FEATURES = ["return_count", "return_deviation", "zero_share"]
@@ -33,7 +36,8 @@ def ticker_clusters(
         return features.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(features)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    fits = [KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50).fit(scaled) for seed in range(starts)]
+    learners = [KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50) for seed in range(starts)]
+    fits = side_by_side(returns.sparkSession, *[partial(learner.fit, scaled) for learner in learners])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(scaled).select(*features.columns, F.col("prediction").alias("cluster_id"))
 

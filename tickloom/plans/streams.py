@@ -57,7 +57,7 @@ def stream_metrics_late_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the quotes day by day as they really landed, so that late ones count only in windows still open."""
     store = MetricsStore(spark, scratch_folder(spark, "metrics"), SCRATCH_BUCKETS)
     archive = read_table(spark, tables, "quotes").select(*_PRICE_POINT, "landed_at")
-    replay(archive, daily_deliveries(), lambda quotes: metrics.start_metrics_writer(quotes, store, ONCE))
+    replay(archive, daily_deliveries("landed_at"), lambda quotes: metrics.start_metrics_writer(quotes, store, ONCE))
     return store.read()
 
 

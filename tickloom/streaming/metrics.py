@@ -13,13 +13,15 @@ from tickloom.operators.metrics import (
     STANDARD_WINDOWS,
     Windows,
     flatten_window,
+    keyed_quotes,
     metric_columns,
     window_prices,
 )
 from tickloom.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import Partitioning, VersionedTable
-from tickloom.streaming.runner import CADENCE, each_batch, start
+from tickloom.streaming.replay import daily_deliveries, replay
+from tickloom.streaming.runner import CADENCE, ONCE, each_batch, start
 from tickloom.streaming.sinks import upsert_sink
 from tickloom.streaming.watermarks import watermark_late_data
 
@@ -65,6 +67,18 @@ def start_metrics_writer(
     return start(store.spark, writer, store.checkpoint, every)
 
 
+def backfill_metrics(archive: DataFrame, store: MetricsStore) -> None:
+    """Fill a new store from archived quotes a day at a time, so that the state never holds the whole history.
+
+    The newest windows stay open in the store's checkpoint, and `start_metrics_writer` carries on from there with the
+    quotes that landed after the archive was taken.
+    """
+    if store.folder.names():
+        raise ValueError(f"{store.folder.path} is not empty; its open windows would count the archived quotes twice.")
+    points = keyed_quotes(archive).select("symbol", "polled_at", "close_price")
+    replay(points, daily_deliveries("polled_at"), lambda quotes: start_metrics_writer(quotes, store, ONCE))
+
+
 def provisional_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of open and closed windows. It is split by hour, so a batch rewrites only the last hour or two."""
     return VersionedTable(spark, path, PROVISIONAL_WINDOWS, Partitioning("hour", hour_stamp("window_start")))

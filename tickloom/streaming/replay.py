@@ -27,9 +27,9 @@ def equal_deliveries(quotes: DataFrame, time: str, count: int = 2) -> Column:
     return sum((F.when(F.unix_micros(time) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
 
-def daily_deliveries() -> Column:
-    """Number deliveries by the UTC date on which the quotes really landed."""
-    return slot_number("landed_at", DAY)
+def daily_deliveries(time: str) -> Column:
+    """Number deliveries by the UTC date of a time column. Rows without a time come first."""
+    return F.coalesce(slot_number(time, DAY), F.lit(-(2**31)))
 
 
 def replay(
