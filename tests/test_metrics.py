@@ -76,8 +76,7 @@ def test_worked_examples(spark, case):
     assert_rows(found, expected, tolerance=1e-6)
 
 
-@pytest.fixture(scope="module")
-def patchy_quotes(scattered):
+def patchy(session):
     """Quotes around several midnights, also before 1970, from a few per symbol to several a minute."""
     rng = random.Random(0)
     midnights = [at("00:00", "1970-01-01"), *(at("00:00") + days * DAY for days in (0, 1, 2, 7))]
@@ -86,12 +85,12 @@ def patchy_quotes(scattered):
         for count in (1, 2, 5, 20, 21, 22, 60, 61, 400)
         for close in rng.choices([None, math.nan, 0.0, 2.5, 3.0, 100.0], k=count)
     ]
-    return quotes(scattered, *rows)
+    return quotes(session, *rows)
 
 
 @pytest.mark.parametrize("setting", SETTINGS)
-def test_windows_from_panes_equal_sparks_own_joined_with_themselves(patchy_quotes, setting):
-    windows = SETTINGS[setting]
+def test_windows_from_panes_equal_sparks_own_joined_with_themselves(scattered, setting):
+    patchy_quotes, windows = patchy(scattered), SETTINGS[setting]
     found = counted_metrics(patchy_quotes, windows)
     joined = previous_window_join(flatten_window(window_prices(patchy_quotes, windows)), windows.slide)
     expected = joined.withColumn("price_pct_change", without_noise(pct_change("avg_price", "previous_price")))
@@ -99,8 +98,9 @@ def test_windows_from_panes_equal_sparks_own_joined_with_themselves(patchy_quote
 
 
 @pytest.mark.parametrize("setting", SETTINGS)
-def test_the_last_quotes_give_the_same_newest_metrics_as_the_whole_history(patchy_quotes, setting):
-    windows = SETTINGS[setting]
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_the_last_quotes_give_the_same_newest_metrics_as_the_whole_history(request, session, setting):
+    patchy_quotes, windows = patchy(request.getfixturevalue(session)), SETTINGS[setting]
     expected = newest_per_symbol(closed_windows(window_metrics(patchy_quotes, windows), patchy_quotes))
     assert_rows(newest_closed_metrics(patchy_quotes, windows), expected)
 

@@ -97,7 +97,7 @@ def adjusted_closes(bars: DataFrame) -> DataFrame:
     amounts = [usable(name).alias(name) for name in ("close_price", "dividends", "stock_splits")]
     history = bars.select("ticker", "bar_time", *amounts)
     affected = lookup_table(history.dropna(how="all", subset=["dividends", "stock_splits"]).select("ticker").distinct())
-    plain, scaled = (distinct_bars(history.join(affected, "ticker", how)) for how in ("left_anti", "left_semi"))
+    plain, scaled = (distinct_bars(history).join(affected, "ticker", how) for how in ("left_anti", "left_semi"))
     factors = ["split_factor", "dividend_factor"]
     factored = _with_factors(materialize(scaled)).unionByName(plain, allowMissingColumns=True).fillna(1.0, factors)
     adjusted = F.try_divide(F.col("close_price") * F.col("dividend_factor"), "split_factor")

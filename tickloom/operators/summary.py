@@ -24,7 +24,7 @@ from tickloom.operators.metrics import (
 )
 from tickloom.operators.ordering import numbered
 from tickloom.operators.quantiles import exact_quantile
-from tickloom.workspace import lookup_table, materialize
+from tickloom.workspace import fits_broadcast, lookup_table, materialize
 
 
 def latest_window_start(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -66,17 +66,19 @@ def newest_per_symbol(metrics: DataFrame) -> DataFrame:
 def newest_closed_metrics(
     quotes: DataFrame, windows: Windows = STANDARD_WINDOWS, lateness: timedelta = LATENESS
 ) -> DataFrame:
-    """Every symbol's newest closed metrics row, without computing those of its whole history.
+    """Every symbol's newest closed metrics row.
 
     Where windows overlap, a quote that lies in two closed ones is enough for a metrics row. So nothing matters that
-    was polled more than a window length before the symbol's last such quote.
+    was polled more than a window length before the symbol's last such quote. Older quotes are dropped if those times
+    fit a broadcast; a shuffled join would cost more than it saves.
     """
     needed = keyed_quotes(quotes)
     if windows.overlap > 1:
         slot_start = floor_time("polled_at", windows.slide)
         settled = needed.where(shift(slot_start, 2 * windows.slide) <= final_watermark(quotes, lateness))
-        since = lookup_table(settled.groupBy("symbol").agg(shift(F.max(slot_start), -windows.length).alias("since")))
-        needed = needed.join(since, "symbol").where(F.col("polled_at") >= F.col("since"))
+        since = materialize(settled.groupBy("symbol").agg(shift(F.max(slot_start), -windows.length).alias("since")))
+        if fits_broadcast(since):
+            needed = needed.join(F.broadcast(since), "symbol").where(F.col("polled_at") >= F.col("since"))
     return newest_per_symbol(closed_windows(window_metrics(needed, windows), quotes, lateness))
 
 

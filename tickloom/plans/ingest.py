@@ -47,8 +47,8 @@ def watched_bar_history(spark: SparkSession, tables: str) -> DataFrame:
     """The last seven days of the watched tickers' bars, once each, with symbols and exchange-local time text."""
     provider = Provider.from_tables(spark, tables)
     recent = ingest.lookback_filter(provider.bars, ingest.next_poll_time(provider.bars))
-    watched = ingest.select_symbols(recent, read_table(spark, tables, "watchlists"))
-    return ingest.describe_bars(ingest.distinct_bars(watched), provider.listings)
+    watched = ingest.select_symbols(ingest.distinct_bars(recent), read_table(spark, tables, "watchlists"))
+    return ingest.describe_bars(watched, provider.listings)
 
 
 WATCHED_BAR_HISTORY_SQL = f"WITH {POLL_TABLES_SQL} SELECT * FROM history"

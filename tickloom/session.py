@@ -22,6 +22,10 @@ RECOMMENDED_SETTINGS = {
     # Long-running streams checkpoint intermediate results in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Every batch of the service generates the same few hundred classes. These let it find them compiled already.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,7 +38,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         conf.setIfMissing(key, value)
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle_width(spark))
+    return spark
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -43,7 +49,9 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
+    """The number of partitions of a shuffle. A single machine has one per core, unless the session names a number."""
+    if runs_locally(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.clock import MINUTE, interval
-from tickloom.session import runs_locally, using_settings
+from tickloom.session import shuffle_width, using_settings
 from tickloom.sources.folders import Folder
 from tickloom.workspace import materialize
 
@@ -47,9 +47,7 @@ def start(
 ) -> StreamingQuery:
     """Start a stream that resumes from its checkpoint after a stop, and return without waiting for it."""
     defaults = _UNLESS_SET | (_ON_LOCAL_DISK if Folder(spark, checkpoint).is_local() else {})
-    if runs_locally(spark):
-        # The checkpoint pins the number of state stores, and Spark's 200 would swamp a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None} | _REQUIRED
     trigger = {"availableNow": True} if every is ONCE else {"processingTime": interval(every)}
     with using_settings(spark, settings):
