@@ -1,14 +1,17 @@
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.definitions import DEFINITIONS
-from tests.rows import land
+from tests.rows import land, metric, table
 from tickloom.cli import main, ready_made_queries
+from tickloom.functions.clock import HOUR, MINUTE
 from tickloom.jobs.charts import PriceCharts
 from tickloom.jobs.dashboard import Dashboard
+from tickloom.operators.metrics import Windows, closed_windows, window_metrics
+from tickloom.operators.repairs import landed_late
 from tickloom.plans import charts, feed, streams
-from tickloom.schemas import STANDBY_QUOTES
-from tickloom.sources.stores import QuoteStore
+from tickloom.schemas import METRICS, STANDBY_QUOTES
+from tickloom.sources.stores import MetricsStore, QuoteStore
 from tickloom.sources.tables import read_table
 
 
@@ -53,6 +56,30 @@ def test_charts_read_what_the_stream_stored(spark, run, small_tables, quote_fold
     assert_matches_sql(PriceCharts(spark, tmp_path / "charts").cells(), charts.PRICE_CELLS_SQL, small_tables)
 
 
+def test_the_stored_windows_and_their_lateness_can_be_chosen(spark, run, quote_folder, tmp_path):
+    run("store-metrics", "--once", quotes=quote_folder, metrics=tmp_path / "metrics", length=60, slide=15, lateness=2)
+    quotes = QuoteStore(spark, quote_folder).read()
+    expected = closed_windows(window_metrics(quotes, Windows(HOUR, 15 * MINUTE)), quotes, 2 * MINUTE)
+    assert_rows(MetricsStore(spark, tmp_path / "metrics").read(), expected)
+
+
+def test_restating_repairs_a_store_of_chosen_windows(spark, run, odd_tables, tmp_path):
+    quotes, windows = read_table(spark, odd_tables, "quotes"), Windows(6 * MINUTE, 2 * MINUTE)
+    store = MetricsStore(spark, tmp_path / "metrics", buckets=2)
+    store.append(window_metrics(quotes.where(~landed_late()), windows))
+    run("restate", quotes=f"{odd_tables}/quotes.parquet", metrics=tmp_path / "metrics", length=6, slide=2)
+    assert_rows(store.read(), window_metrics(quotes, windows))
+
+
+@pytest.mark.parametrize("symbols", [["000001", "007"], ["000001.SS", "A B=C"]])
+def test_imported_metrics_take_their_symbols_from_folder_names_as_text(spark, run, tmp_path, symbols):
+    rows = [metric(symbol, "10:00", 1.0, 0.0, None) for symbol in symbols]
+    theirs = table(spark, METRICS, rows).withColumnRenamed("symbol", "Index")
+    theirs.write.partitionBy("Index").parquet(str(tmp_path / "theirs"))
+    run("import-metrics", source=tmp_path / "theirs", metrics=tmp_path / "metrics")
+    assert_rows(MetricsStore(spark, tmp_path / "metrics").read(), rows)
+
+
 @pytest.mark.parametrize(
     "command",
     ["validate", "compact", *(f"{name} --once" for name in ("provisional", "dedup", "latest-quotes", "silences"))],

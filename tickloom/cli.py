@@ -21,9 +21,10 @@ from tickloom.jobs.polling import Provider, poll_and_land
 from tickloom.jobs.service import Service
 from tickloom.jobs.watch import VIEWS, watch
 from tickloom.operators.ingest import standby_as_quotes
+from tickloom.operators.metrics import LATENESS, STANDARD_WINDOWS, Windows
 from tickloom.operators.repairs import landed_late
 from tickloom.session import build_session
-from tickloom.sources.stores import MAX_FOLDERS, MetricsStore, QuoteStore
+from tickloom.sources.stores import MAX_FOLDERS, MetricsStore, QuoteStore, read_provider_metrics
 from tickloom.sources.tables import read_files, read_table, stream_files
 from tickloom.streaming import extremes, feeds, metrics
 from tickloom.streaming.runner import BACK_TO_BACK, CADENCE, ONCE
@@ -81,13 +82,18 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
 def _store_metrics(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Keep appending closed window metrics to the metrics store."""
     store = MetricsStore(spark, args.metrics, args.buckets)
-    return metrics.start_metrics_writer(_quote_stream(spark, args), store, args.every)
+    return metrics.start_metrics_writer(_quote_stream(spark, args), store, args.every, _windows(args), args.lateness)
 
 
 def _backfill_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill a new metrics store from the archive that compact wrote; store-metrics can then carry on."""
     archive = upkeep.quote_archive(spark, args.archive).read()
-    metrics.backfill_metrics(archive, MetricsStore(spark, args.metrics, args.buckets))
+    metrics.backfill_metrics(archive, MetricsStore(spark, args.metrics, args.buckets), _windows(args), args.lateness)
+
+
+def _import_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append metrics that another job wrote to a metrics store, for reports and charts."""
+    MetricsStore(spark, args.metrics, args.buckets).append(read_provider_metrics(spark, args.source))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,13 +123,14 @@ def _service(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _provisional(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Keep a table of average price and volatility that includes open windows."""
-    table = metrics.provisional_table(spark, args.out)
-    return metrics.start_provisional_windows(_quote_stream(spark, args), table, args.every)
+    quotes, table = _quote_stream(spark, args), metrics.provisional_table(spark, args.out)
+    return metrics.start_provisional_windows(quotes, table, args.every, _windows(args), args.lateness)
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Append volatility alerts to a log as windows close."""
-    return metrics.start_volatility_alerts(_quote_stream(spark, args), metrics.alert_log(spark, args.out), args.every)
+    log = metrics.alert_log(spark, args.out)
+    return metrics.start_volatility_alerts(_quote_stream(spark, args), log, args.every, _windows(args), args.lateness)
 
 
 def _highs_lows(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -178,10 +185,11 @@ def _merge_bars(spark: SparkSession, args: argparse.Namespace) -> None:
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair the metrics store for quotes that landed too late, and print what was done."""
     quotes = QuoteStore(spark, args.quotes).read_landed()
-    late = quotes.where(landed_late())
+    late = quotes.where(landed_late(args.lateness))
     if args.landed_since:
         late = late.where(F.col("landed_at") >= args.landed_since)
-    upkeep.restate_metrics(MetricsStore(spark, args.metrics), quotes, late).groupBy("merge_action").count().show()
+    restated = upkeep.restate_metrics(MetricsStore(spark, args.metrics), quotes, late, _windows(args))
+    restated.groupBy("merge_action").count().show()
 
 
 def _quote_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -189,6 +197,15 @@ def _quote_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return (store.stream_provider_files if args.provider_headings else store.stream)(args.max_files)
 
 
+def _windows(args: argparse.Namespace) -> Windows:
+    return Windows(args.length, args.slide)
+
+
+_SPANS = {
+    "length": ("length of a window", STANDARD_WINDOWS.length),
+    "slide": ("time between the starts of windows", STANDARD_WINDOWS.slide),
+    "lateness": ("how long a window waits for late quotes", LATENESS),
+}
 _FOLDERS = {
     "tables": "folder with the input tables",
     "quotes": "folder of quote files",
@@ -196,6 +213,7 @@ _FOLDERS = {
     "standby": "folder of the standby feed's files",
     "bars": "folder of fetched bars",
     "metrics": "folder of the metrics store",
+    "source": "folder of metrics split as Index=<symbol>",
     "home": "folder for the service's stores and dashboard",
     "out": "folder to write to",
 }
@@ -229,6 +247,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--provider-headings", action="store_true", help="files have the provider's column names")
         return command
 
+    def windowed(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        for name, (meaning, span) in _SPANS.items():
+            text = f"{meaning}; default: {span / MINUTE:g}"
+            command.add_argument(f"--{name}", type=_minutes, default=span, metavar="MINUTES", help=text)
+        return command
+
     query = batch(_query, "tables")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="see the list command")
     query.add_argument("--out", help=_FOLDERS["out"])
@@ -240,8 +264,9 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--rows", type=int, default=CONSOLE_ROWS, help="most rows to print of a batch")
     writers = [
         poll,
-        quote_stream(_store_metrics, "metrics"),
-        batch(_backfill_metrics, "archive", "metrics"),
+        windowed(quote_stream(_store_metrics, "metrics")),
+        batch(_import_metrics, "source", "metrics"),
+        windowed(batch(_backfill_metrics, "archive", "metrics")),
         stream(_service, "tables", "home"),
         quote_stream(_dedup, "out"),
     ]
@@ -252,14 +277,16 @@ def _parser() -> argparse.ArgumentParser:
     batch(_charts, "metrics", "out")
     stream(_dashboard, "metrics", "out")
     stream(_latest_quotes, "quotes", "out")
-    for run in (_provisional, _alerts, _highs_lows, _silences):
-        quote_stream(run, "out")
+    windowed(quote_stream(_provisional, "out"))
+    windowed(quote_stream(_alerts, "out"))
+    quote_stream(_highs_lows, "out")
+    quote_stream(_silences, "out")
     quote_stream(_failover, "standby", "out")
     quote_stream(_activity, "tables", "out")
     batch(_validate, "quotes", "out")
     batch(_compact, "quotes", "out")
     batch(_merge_bars, "bars", "out")
-    restate = batch(_restate, "quotes", "metrics")
+    restate = windowed(batch(_restate, "quotes", "metrics"))
     restate.add_argument("--landed-since", type=_instant, help="repair only for quotes that landed from this time on")
     return parser
 

@@ -66,7 +66,11 @@ def counted_metrics(quotes: DataFrame, windows: Windows = STANDARD_WINDOWS) -> D
 
     Quotes are reduced to one pane per symbol and slide before the first shuffle, however busy a symbol is.
     """
-    panes = price_panes(keyed_quotes(quotes), windows.slide)
+    return pane_metrics(price_panes(keyed_quotes(quotes), windows.slide), windows)
+
+
+def pane_metrics(panes: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
+    """The `counted_metrics` of `price_panes` that are one slide long."""
     if windows.overlap <= _MAX_NEIGHBOURS:
         compared = windows_from_neighbours(panes, windows.slide, windows.overlap)
     else:

@@ -10,8 +10,9 @@ from tickloom.functions.clock import HOUR, MINUTE, floor_time, micros, micros_be
 from tickloom.functions.symbols import clean_symbol
 from tickloom.operators.ingest import LOOKBACK, without_nan
 from tickloom.operators.joins import as_of_join
-from tickloom.operators.metrics import LATENESS, STANDARD_WINDOWS, Windows, keyed_quotes, window_metrics
+from tickloom.operators.metrics import LATENESS, STANDARD_WINDOWS, Windows, keyed_quotes, pane_metrics
 from tickloom.operators.ordering import numbered
+from tickloom.operators.panes import price_panes
 from tickloom.workspace import lookup_table, materialize
 
 
@@ -72,17 +73,15 @@ def landed_late(lateness: timedelta = LATENESS) -> Column:
 def restated_metrics(quotes: DataFrame, late_quotes: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """The metrics, over all ``quotes``, of the windows that hold a late quote or follow one that does.
 
-    Only quotes within a window length of a late one are aggregated.
+    Windows are assembled only from the panes within a window length of a late quote.
     """
-    late_slots = materialize(
-        keyed_quotes(late_quotes).select("symbol", slot_number("polled_at", windows.slide).alias("slot")).distinct()
+    keys, reach = ["symbol", "slot"], windows.overlap
+    late_slots = keyed_quotes(late_quotes).select("symbol", slot_number("polled_at", windows.slide).alias("late"))
+    nearby = lookup_table(
+        late_slots.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .groupBy("symbol", (F.col("late") + F.col("step")).alias("slot"))
+        .agg(F.bool_or(F.col("step").between(1 - reach, 1)).alias("starts_touched_window"))
     )
-
-    def near_late(rows: DataFrame, time: str, slots_before: int, slots_after: int) -> DataFrame:
-        reach = F.sequence(F.col("slot") - slots_before, F.col("slot") + slots_after)
-        wanted = lookup_table(late_slots.withColumn("slot", F.explode(reach)).distinct())
-        slotted = rows.withColumn("slot", slot_number(time, windows.slide))
-        return slotted.join(wanted, ["symbol", "slot"], "left_semi").select(rows.columns)
-
-    nearby_quotes = near_late(keyed_quotes(quotes), "polled_at", windows.overlap, windows.overlap)
-    return near_late(window_metrics(nearby_quotes, windows), "window_start", windows.overlap - 1, 1)
+    panes = price_panes(keyed_quotes(quotes), windows.slide).join(nearby, keys, "left_semi")
+    metrics = pane_metrics(panes, windows).withColumn("slot", slot_number("window_start", windows.slide))
+    return metrics.join(nearby.where("starts_touched_window"), keys, "left_semi").select(schemas.METRICS.names)

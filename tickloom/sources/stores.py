@@ -143,5 +143,16 @@ class MetricsStore(SymbolStore):
         return rows.repartitionById(tasks, task.cast("int"))
 
 
+def read_provider_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """Read metrics that another job wrote with the symbol only in folder names like ``Index=000001``.
+
+    The schema is declared, because an inferred one would turn that symbol into the number 1.
+    """
+    heading = schemas.PROVIDER_HEADINGS[0]
+    fields = [StructField(heading, schemas.TEXT) if field.name == "symbol" else field for field in schemas.METRICS]
+    rows = spark.read.schema(StructType(fields)).parquet(str(path))
+    return schemas.conform(rows.withColumnRenamed(heading, "symbol"), schemas.METRICS)
+
+
 def _with_landing_time(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("landed_at", F.coalesce("landed_at", "_metadata.file_modification_time"))

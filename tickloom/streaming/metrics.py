@@ -67,7 +67,9 @@ def start_metrics_writer(
     return start(store.spark, writer, store.checkpoint, every)
 
 
-def backfill_metrics(archive: DataFrame, store: MetricsStore) -> None:
+def backfill_metrics(
+    archive: DataFrame, store: MetricsStore, windows: Windows = STANDARD_WINDOWS, lateness: timedelta = LATENESS
+) -> None:
     """Fill a new store from archived quotes a day at a time, so that the state never holds the whole history.
 
     The newest windows stay open in the store's checkpoint, and `start_metrics_writer` carries on from there with the
@@ -76,7 +78,7 @@ def backfill_metrics(archive: DataFrame, store: MetricsStore) -> None:
     if store.folder.names():
         raise ValueError(f"{store.folder.path} is not empty; its open windows would count the archived quotes twice.")
     points = keyed_quotes(archive).select("symbol", "polled_at", "close_price")
-    replay(points, daily_deliveries("polled_at"), lambda quotes: start_metrics_writer(quotes, store, ONCE))
+    replay(points, daily_deliveries("polled_at"), lambda day: start_metrics_writer(day, store, ONCE, windows, lateness))
 
 
 def provisional_table(spark: SparkSession, path: str) -> VersionedTable:
