@@ -1,5 +1,8 @@
 """Folders on whatever file system Spark is set up for, such as HDFS, an object store or a local disk."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,10 @@ class Folder:
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
+    def uri(self) -> str:
+        """The full address, with its scheme, by which other libraries and machines find the folder."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -39,6 +46,16 @@ class Folder:
         self.make()
         self._files.deleteOnExit(self._location)
 
+    @contextmanager
+    def made_for_block(self) -> Iterator["Folder"]:
+        """Create a new folder, and remove it when the block ends."""
+        self.make_temporary()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._location, True)
+            self._files.cancelDeleteOnExit(self._location)
+
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""
         self._files.create((self / name)._location, False).close()

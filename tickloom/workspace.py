@@ -76,6 +76,8 @@ def _payload_bytes(value: Column, kind: T.DataType) -> Column:
         header = F.lit(24).cast("long")
         total = F.aggregate(value, header, lambda size, item: size + _payload_bytes(item, kind.elementType))
         return F.coalesce(total, header)
-    if isinstance(kind, T.AtomicType):
+    if isinstance(kind, T.StructType):
+        return sum((_payload_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, T.AtomicType | T.NullType):
         return F.lit(8)
     raise TypeError(f"Cannot measure a column of type {kind.simpleString()}.")
