@@ -15,3 +15,10 @@
 
 `queries` applies each of them to a folder of tables. The rest of the library does not depend on this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that runs in tasks travels with them, so executors need NumPy, PyArrow and tokenizers, but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -48,11 +48,13 @@ class TokenAutomaton:
 
     def has_arc(self, state: int, token: int) -> bool:
         """One transition: a row holds the bounds of the state's gaps, and a token is in a gap after an odd number."""
-        return bisect_right(self._gaps, self._column[token], self._row_starts[state], self._row_starts[state + 1]) % 2 == 0
+        starts = self._row_starts
+        return bisect_right(self._gaps, self._column[token], starts[state], starts[state + 1]) % 2 == 0
 
     def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether BPE turns the word that these tokens spell into just these tokens."""
-        return all(self._width[token] and self.has_arc(state, token) for state, token in zip([self._start, *tokens], tokens))
+        steps = zip([self._start, *tokens], tokens)
+        return all(self._width[token] and self.has_arc(state, token) for state, token in steps)
 
     def encode(self, word: str) -> list[int]:
         """The one accepted path that spells the word. Characters outside the vocabulary are skipped.

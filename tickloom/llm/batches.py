@@ -39,7 +39,8 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column of the raw bytes of each row's values."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    byte_offsets = offsets.astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
@@ -79,7 +80,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer: a one-to-one map of 64-bit numbers in which every input bit affects every output bit."""
+    """The SplitMix64 finalizer: a one-to-one map of 64-bit numbers in which every bit affects all others."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
     values = (values ^ (values >> 27)) * 0x94D049BB133111EB
     return values ^ (values >> 31)

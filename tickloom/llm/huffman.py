@@ -57,8 +57,8 @@ class CanonicalCode:
             checkpoints.append(starts[-first % block_size :: block_size].copy())
             # A code word lies within the 32-bit word in which it starts and the next.
             word = starts >> 5
-            opening = np.flatnonzero(np.diff(word, prepend=-1))
-            pairs = np.bitwise_or.reduceat(self._left_aligned[symbols[some]] >> (starts & 31).astype(np.uint64), opening)
+            placed = self._left_aligned[symbols[some]] >> (starts & 31).astype(np.uint64)
+            pairs = np.bitwise_or.reduceat(placed, np.flatnonzero(np.diff(word, prepend=-1)))
             words[word[0] : word[-1] + 1] |= (pairs >> 32).astype(np.uint32)
             words[word[0] + 1 : word[-1] + 2] |= pairs.astype(np.uint32)
         return words.astype(">u4").view(np.uint8)[: (bit + 7) // 8], np.concatenate(checkpoints)

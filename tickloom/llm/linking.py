@@ -24,7 +24,9 @@ Relation = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 _PIVOTS = 8
 
 
-def spanning_links(members: DataFrame, relation: Relation, block_rows: int, block_bytes: int, store: Store) -> DataFrame:
+def spanning_links(
+    members: DataFrame, relation: Relation, block_rows: int, block_bytes: int, store: Store
+) -> DataFrame:
     """Links between ids that connect just the members that the relation connects within their groups.
 
     ``members`` is a stored table with the integer columns ``group`` and ``id`` and a binary or string ``item``. Rows of
@@ -32,7 +34,8 @@ def spanning_links(members: DataFrame, relation: Relation, block_rows: int, bloc
     """
     load = F.least(F.greatest(F.lit(1 / block_rows), F.octet_length("item") / block_bytes), F.lit(1.0))
     members = members.withColumn("load", load)
-    groups = store(members.groupBy("group").agg(F.count("*").alias("size"), blocks_for(F.sum("load"), 1).alias("n_blocks")))
+    n_blocks = blocks_for(F.sum("load"), 1)
+    groups = store(members.groupBy("group").agg(F.count("*").alias("size"), n_blocks.alias("n_blocks")))
     is_pivot = F.pmod(F.xxhash64("id", "group"), F.col("size")) < _PIVOTS
     blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(_block("n_blocks")))
     placed = join_groups(members, groups, ["group"], "size").select(
@@ -46,7 +49,9 @@ def spanning_links(members: DataFrame, relation: Relation, block_rows: int, bloc
     return links.where(F.col("node") != F.col("root"))
 
 
-def _links_across_blocks(members: DataFrame, classes: DataFrame, split: DataFrame, relation: Relation, store: Store) -> DataFrame:
+def _links_across_blocks(
+    members: DataFrame, classes: DataFrame, split: DataFrame, relation: Relation, store: Store
+) -> DataFrame:
     """Links between the classes of split groups. Only the members of the largest class need not meet each other."""
     of_split = join_groups(classes, split, ["group"], "size")
     named = store(of_split.groupBy("group", F.col("node").alias("id")).agg(F.min("root").alias("node")))

@@ -1,8 +1,8 @@
 """Cutting bytes into stretches by their minimizers, so that equal strings can meet without a row for each.
 
 A *window* is a string of a fixed length at some position. Its *seed* is the least hash among its shorter substrings
-(Roberts et al., 2004). Equal windows have equal seeds, and so have most neighbours: a *stretch* is a run of windows with
-one seed.
+(Roberts et al., 2004). Equal windows have equal seeds, and so have most neighbours: a *stretch* is a run of windows
+with one seed.
 """
 
 from typing import NamedTuple

@@ -96,7 +96,7 @@ def _sizes(docs: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_c
 
 
 def _source_rules(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its size and target, the number of whole ``passes`` and the ``threshold`` of the last, partial one."""
+    """Per source: its size and target, the number of whole ``passes`` and the ``threshold`` of one more."""
     with scratch_tables(sizes.sparkSession) as store:
         totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
         sources = _with_targets(store(_weighted(totals, recipe.weights)), recipe)

@@ -34,12 +34,12 @@ def near_duplicates(
 ) -> DataFrame:
     """For every row: its integer id, ``n_shingles``, ``component_id`` and ``kept``.
 
-    The component is named after the smallest id that can be reached by links, and that document is kept. A task compares
-    about twice ``block_rows`` texts at a time; the result does not depend on it.
+    The component is named after the smallest id that can be reached by links, and that document is kept. A task
+    compares about twice ``block_rows`` texts at a time; the result does not depend on it.
 
-    A text without words, or a null one, is linked with nothing. So is a row with a null id, which is kept and has a null
-    component. Rows that share an id are one document with the links of all their texts. Other columns are ignored, and
-    an empty table gives an empty result.
+    A text without words, or a null one, is linked with nothing. So is a row with a null id, which is kept and has a
+    null component. Rows that share an id are one document with the links of all their texts. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     sizes, copies = _sizes_and_copies(docs, id_col, text_col, minhash, block_rows)
     return sizes.join(copies, "id", "left").select(
@@ -58,7 +58,9 @@ def drop_near_duplicates(
     return docs.join(copies, docs[id_col] == copies["id"], "left_anti")
 
 
-def _sizes_and_copies(docs: DataFrame, id_col: str, text_col: str, minhash: MinHash, block_rows: int) -> tuple[DataFrame, DataFrame]:
+def _sizes_and_copies(
+    docs: DataFrame, id_col: str, text_col: str, minhash: MinHash, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
     """Every row's ``n_shingles``, and the ``root`` of every id that is not the least of its component."""
 
     def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import binary_column, bounded, flat_bytes, group_offsets, offsets_of, ranges, row_slices, whole_groups
+from tickloom.llm.batches import (
+    binary_column,
+    bounded,
+    flat_bytes,
+    group_offsets,
+    offsets_of,
+    ranges,
+    row_slices,
+    whole_groups,
+)
 from tickloom.llm.minimizers import doubling_steps, stretches, window_classes
 from tickloom.llm.steps import Store, join_groups, merge_intervals, scratch_tables, serial_number
 
@@ -31,7 +40,9 @@ _RANK_BLOCK = 1024
 _BUCKET_BATCH_BYTES = 256 << 10
 
 
-def repeated_prefixes(strings: DataFrame, threshold: int, first_bytes: int, bucket_windows: int, store: Store) -> DataFrame:
+def repeated_prefixes(
+    strings: DataFrame, threshold: int, first_bytes: int, bucket_windows: int, store: Store
+) -> DataFrame:
     """The runs of the positions whose next ``threshold`` bytes also start at another position.
 
     ``strings`` has the ``position`` of each string's first byte and its ``data``, of at least ``threshold`` bytes. The
@@ -46,12 +57,13 @@ def repeated_prefixes(strings: DataFrame, threshold: int, first_bytes: int, buck
 
 
 def _first_ranks(strings: DataFrame, window: int, bucket_windows: int, store: Store) -> DataFrame:
-    """Rank every repeated window by the least position at which it occurs. Windows travel in stretches, by their seed."""
+    """Rank every repeated window by the least position at which it occurs. Windows travel in stretches, by seed."""
     cut = store(strings.mapInArrow(partial(_cut_stretches, window), "seed long, position long, data binary"))
-    loads = cut.groupBy("seed").agg(F.sum(F.length("data") - window + 1).alias("n_windows"), F.count("*").alias("crowd"))
+    n_windows = F.sum(F.length("data") - window + 1)
+    loads = cut.groupBy("seed").agg(n_windows.alias("n_windows"), F.count("*").alias("crowd"))
     crowded = store(loads.where(F.col("n_windows") > bucket_windows).drop("n_windows"))
-    ordinary = join_groups(cut, crowded, ["seed"], "crowd", "left_anti").repartition("seed").sortWithinPartitions("seed")
-    runs = ordinary.mapInArrow(partial(_rank_buckets, window), _RUNS)
+    ordinary = join_groups(cut, crowded, ["seed"], "crowd", "left_anti")
+    runs = ordinary.repartition("seed").sortWithinPartitions("seed").mapInArrow(partial(_rank_buckets, window), _RUNS)
     if crowded.isEmpty():
         return runs
     return runs.unionByName(_rank_crowds(join_groups(cut, crowded, ["seed"], "crowd", "left_semi"), window, store))
@@ -63,7 +75,8 @@ def _cut_stretches(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         found = stretches(data, offsets, window)
         lengths = found.n_windows + window - 1
         copied = binary_column(data[ranges(offsets[found.row] + found.start, lengths)], offsets_of(lengths))
-        yield pa.record_batch({"seed": found.seed, "position": batch["position"].to_numpy()[found.row] + found.start, "data": copied})
+        positions = batch["position"].to_numpy()[found.row] + found.start
+        yield pa.record_batch({"seed": found.seed, "position": positions, "data": copied})
 
 
 def _rank_buckets(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +100,9 @@ def _rank_crowds(cut: DataFrame, window: int, store: Store) -> DataFrame:
     starts = variants.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("data") - window)))
     windows = starts.withColumn("data", F.substring("data", F.col("start") + 1, window))
     classes = windows.groupBy("data").agg(
-        F.min(F.col("variant") + F.col("start")).alias("rank"), F.sum("n_stretches").alias("n"), F.count("*").alias("size")
+        F.min(F.col("variant") + F.col("start")).alias("rank"),
+        F.sum("n_stretches").alias("n"),
+        F.count("*").alias("size"),
     )
     ranked = join_groups(windows, store(classes.where(F.col("n") > 1)), ["data"], "size")
     units = ranked.withColumns({"end": F.col("start") + 1, "shift": F.col("rank") - F.col("start")})
@@ -137,13 +152,14 @@ def _pair_runs(offset: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         run = np.searchsorted(starts, places, "right") - 1
         tied = ((run >= 0) & (places < ends[run])).all(axis=0)
         first, second = (ranks[run] + places - starts[run])[:, tied]
-        yield pa.record_batch({"position": cuts[:-1][tied], "length": np.diff(cuts)[tied], "rank": first, "gap": second - first})
+        position, length = cuts[:-1][tied], np.diff(cuts)[tied]
+        yield pa.record_batch({"position": position, "length": length, "rank": first, "gap": second - first})
 
 
 def _reranked(pairs: DataFrame, store: Store) -> DataFrame:
     """New runs of ranks for the pairs that occur more than once.
 
-    Equal runs are counted first, so the sort of one block and gap has a bounded number of rows for any number of copies.
+    Equal runs are counted first, so the sort of one block and gap stays small for any number of copies.
     """
     keys = ["block", "gap"]
     distinct = pairs.groupBy(*keys, "start", "end").agg(F.count("*").alias("n"))

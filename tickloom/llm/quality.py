@@ -36,9 +36,8 @@ FEATURES = (
 
 _PUNCTUATION = ".,;:?'\"()-"
 _SYMBOLS = "".join(sorted(set(string.punctuation) - set(_PUNCTUATION)))
-_BYTE_CLASSES = np.array(
-    [np.isin(np.arange(256), list(members.encode())) for members in (string.ascii_uppercase, string.digits, _PUNCTUATION, _SYMBOLS, "\n")]
-)
+_CLASSES = (string.ascii_uppercase, string.digits, _PUNCTUATION, _SYMBOLS, "\n")
+_BYTE_CLASSES = np.array([np.isin(np.arange(256), list(members.encode())) for members in _CLASSES])
 _IS_SIGN = np.isin(np.arange(256), list(string.punctuation.encode()))
 #: Shares are taken of a text padded by so many plain words and bytes, so that a few words prove little.
 _PADDING_WORDS, _PADDING_BYTES = 8, 48
@@ -163,7 +162,8 @@ def _measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _scored(docs: DataFrame, labels: DataFrame, fields: Fields, label_col: str, max_training_rows: int) -> DataFrame:
     named = [docs[getattr(fields, name)].alias(name) for name in ("id", "host", "path")]
     texts = docs.select(*named, _content(docs, fields).alias("content"), text_of(docs, fields.text).alias("text"))
-    schema = ", ".join([texts.drop("text").schema.toDDL(), "has_words boolean", *(f"{name} float" for name in FEATURES)])
+    measures = ["has_words boolean", *(f"{name} float" for name in FEATURES)]
+    schema = ", ".join([texts.drop("text").schema.toDDL(), *measures])
     label = labels[label_col].cast("double")
     known = labels.where(label.between(0, 1)).groupBy(labels[fields.id].alias("id")).agg(F.avg(label).alias("label"))
     rows = stored(texts.mapInArrow(_measured, schema).join(broadcast_if_small(stored(known)), "id", "left"))
@@ -207,7 +207,7 @@ def _with_priors(rows: DataFrame) -> DataFrame:
         )
     )
     rate, host_strength, path_strength = _hyperparameters(hosts)
-    sites = stored(join_groups(paths.drop("squares"), hosts.select("host", host_n, host_good, "n_paths"), ["host"], "n_paths"))
+    sites = stored(join_groups(paths, hosts, ["host"], "n_paths").select("host", "path", n, good, host_n, host_good))
     host_prior = (host_good - outcome + host_strength * rate) / (host_n - 1 + host_strength)
     path_prior = (good - outcome + path_strength * F.col("host_prior")) / (n - 1 + path_strength)
     placed = join_groups(rows, sites, ["host", "path"], "n").withColumn("host_prior", host_prior)
@@ -239,5 +239,5 @@ def _hyperparameters(hosts: DataFrame) -> tuple[float, float, float]:
     of_paths = variance(total.between_paths - (total.n_paths - total.n_hosts) * within, n - total.typical_sizes)
     explained = (total.n_hosts - 1) * within + (total.typical_sizes - total.squared_sizes / n) * of_paths
     of_hosts = variance(total.host_squares - total.host_good**2 / n - explained, n - total.squared_host_sizes / n)
-    strengths = (min(max(1.0, within / level), _MAX_STRENGTH) if level > 1e-12 else _MAX_STRENGTH for level in (of_hosts, of_paths))
+    strengths = (max(1.0, within / level) if level > 1e-9 else _MAX_STRENGTH for level in (of_hosts, of_paths))
     return (total.host_good + 1) / (n + 2), *strengths

@@ -89,7 +89,8 @@ def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token files, and list from the files where each one is and what it holds."""
     folder, tokenizer = scratch_folder(spark, "tokens"), tokenizer_definition(corpus.TOKENIZER)
     write_token_files(read_corpus(spark, tables, "documents"), folder, tokenizer, corpus.END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    documents = read_token_files(spark, folder)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:

@@ -113,7 +113,7 @@ def _chi_squared_score(statistic: Column, degrees: Column) -> Column:
 
 
 def _tail_surprise(z: Column) -> Column:
-    """``-ln P(Z > z)`` for ``z >= 0``, by the approximation of Börjesson and Sundberg (1979), which cannot underflow."""
+    """``-ln P(Z > z)`` for ``z >= 0``, as approximated by Börjesson and Sundberg (1979). It cannot underflow."""
     return z**2 / 2 + F.log(math.sqrt(2 * math.pi) * (0.661 * z + 0.339 * F.sqrt(z**2 + 5.51)))
 
 

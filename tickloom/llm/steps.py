@@ -19,7 +19,7 @@ _SHARES_PER_PARTITION = 4
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute rows now, as a table in the shared folder. It outlasts any executor and goes when the application ends."""
+    """Compute rows now, as a table in the shared folder. It outlasts any executor, but not the application."""
     return _written(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
 
 

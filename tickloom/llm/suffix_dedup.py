@@ -23,6 +23,7 @@ from tickloom.workspace import broadcast_if_small
 #: Long texts are handled in overlapping pieces of so many windows.
 _PIECE_WINDOWS = 1 << (OFFSET_BITS - 2)
 _DOCUMENT = ["id", "content"]
+_SEEDS = "piece long, start int, end int, seed long, n int"
 
 
 def remove_repeats(
@@ -39,8 +40,8 @@ def remove_repeats(
     document or in its own, overlapping or not. All copies go. A cut may fall inside a character; ``make_valid_utf8``
     turns what is kept into text again. The last two parameters are those of `repeated_prefixes` and affect only speed.
 
-    A null text is empty, and texts shorter than ``min_bytes`` stay whole. Null and repeated ids are allowed, and repeated
-    rows are copies of each other. Other columns are ignored, and an empty table gives an empty result.
+    A null text is empty, and texts shorter than ``min_bytes`` stay whole. Null and repeated ids are allowed, and
+    repeated rows are copies of each other. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 1 <= min_bytes <= _PIECE_WINDOWS:
         raise ValueError(f"min_bytes must be from 1 to {_PIECE_WINDOWS}.")
@@ -59,7 +60,7 @@ def remove_repeats(
 
 
 def _regions(texts: DataFrame, window: int, store: Store) -> DataFrame:
-    """The parts of texts that hold every window with a repeated seed: ``offset`` in the text, ``data`` and ``digest``."""
+    """The parts of texts that hold every window with a repeated seed: their ``offset``, ``data`` and ``digest``."""
     origins = F.sequence(F.lit(0), F.length("data") - window, F.lit(_PIECE_WINDOWS))
     pieces = texts.where(F.length("data") >= window).withColumn("origin", F.explode(origins))
     pieces = pieces.withColumns(
@@ -68,8 +69,7 @@ def _regions(texts: DataFrame, window: int, store: Store) -> DataFrame:
             "data": F.substring("data", F.col("origin") + 1, _PIECE_WINDOWS + window - 1),
         }
     )
-    find_seeds = partial(_find_seeds, window)
-    seeds = store(pieces.select("piece", "data").mapInArrow(find_seeds, "piece long, start int, end int, seed long, n int"))
+    seeds = store(pieces.select("piece", "data").mapInArrow(partial(_find_seeds, window), _SEEDS))
     repeated = store(seeds.groupBy("seed").agg(F.sum("n").alias("n_seen")).where(F.col("n_seen") > 1))
     suspects = join_groups(seeds.drop("n"), repeated, ["seed"], "n_seen", "left_semi").drop("seed").distinct()
     data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start"))
@@ -96,19 +96,23 @@ def _covered(regions: DataFrame, window: int, first_bytes: int, bucket_windows:
     """Intervals ``[start, end)`` of documents that together cover just the repeated windows."""
     one_copy = F.any_value(F.struct(*_DOCUMENT, "offset", "data")).alias("copy")
     distinct = regions.groupBy("digest").agg(one_copy, F.count("*").alias("n_copies"))
-    distinct = store(distinct.select("digest", "n_copies", "copy.*", serial_number(regions.sparkSession).alias("string")))
+    number = serial_number(regions.sparkSession).alias("string")
+    distinct = store(distinct.select("digest", "n_copies", "copy.*", number))
 
-    extents = regions.select(*_DOCUMENT, "digest", F.col("offset").alias("start"), (F.col("offset") + F.length("data")).alias("end"))
+    offset = F.col("offset")
+    extents = regions.select(*_DOCUMENT, "digest", offset.alias("start"), (offset + F.length("data")).alias("end"))
     copied = distinct.where(F.col("n_copies") > 1).select("digest", "n_copies")
     whole = join_groups(extents, copied, ["digest"], "n_copies", "left_semi").drop("digest")
 
     strings = distinct.select(F.shiftleft("string", OFFSET_BITS).alias("position"), "data")
     start = F.col("position") % (1 << OFFSET_BITS)
     tied = repeated_prefixes(strings, window, first_bytes, bucket_windows, store).select(
-        F.shiftright("position", OFFSET_BITS).alias("string"), start.alias("start"), (start + F.col("length") + window - 1).alias("end")
+        F.shiftright("position", OFFSET_BITS).alias("string"),
+        start.alias("start"),
+        (start + F.col("length") + window - 1).alias("end"),
     )
     single = distinct.where(F.col("n_copies") == 1).select("string", *_DOCUMENT, "offset")
-    in_texts = ((F.col("offset") + F.col(edge)).cast("int").alias(edge) for edge in ("start", "end"))
+    in_texts = ((offset + F.col(edge)).cast("int").alias(edge) for edge in ("start", "end"))
     return merge_intervals(tied, ["string"]).join(single, "string").select(*_DOCUMENT, *in_texts).unionByName(whole)
 
 

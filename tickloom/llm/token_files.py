@@ -13,15 +13,14 @@ first token's place in the stream, and can be read alone. All its numbers are li
 
 import os
 import struct
-import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +28,11 @@ from tickloom.llm.batches import binary_column, bounded, flat_bytes, group_offse
 from tickloom.llm.huffman import CanonicalCode, limited_lengths
 from tickloom.llm.steps import scratch_tables, text_of
 from tickloom.llm.task_files import is_complete, listed_files, new_folder, opened, published
-from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, drops_white_space, load_tokenizer, worker_memo
+from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, drops_white_space, load_tokenizer, per_worker
 
 _MAGIC = b"HUFFIDS1"
-_HEADER = struct.Struct("<8sqqqIII")
+_HEADER = "<8sqqqIII"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 _SUFFIX = ".tokens"
 _TOKENS_PER_READ = 1 << 21
@@ -57,21 +57,23 @@ def write_token_files(
 ) -> None:
     """Write the ids of every whole text, each followed by ``end_id``, into an empty folder, in the order of the ids.
 
-    ``tokenizer`` is the JSON text of a file of the tokenizers library. A null or empty text is just the end id. Null ids
-    come last, rows of one id are ordered by a hash of their texts, and a repeated row is written each time. Other columns
-    are ignored, and an empty table gives a folder without token files.
+    ``tokenizer`` is the JSON text of a file of the tokenizers library. A null or empty text is just the end id. Null
+    ids come last, rows of one id are ordered by a hash of their texts, and a repeated row is written each time. Other
+    columns are ignored, and an empty table gives a folder without token files.
     """
     spark = docs.sparkSession
     n_symbols = max(end_id, *load_tokenizer(tokenizer).get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_symbols - 1)
     texts = docs.select(docs[id_col].cast("long").alias("id"), text_of(docs, text_col).alias("text"))
     # The input partition breaks the last ties, so that a flood of identical rows is spread too.
-    ordered = texts.withColumn("origin", F.spark_partition_id()).orderBy(F.asc_nulls_last("id"), F.xxhash64("text"), "origin")
-    tokenize = partial(_tokenized, spark.sparkContext.broadcast(tokenizer), uuid.uuid4().hex, end_id, id_type)
+    order = F.asc_nulls_last("id"), F.xxhash64("text"), "origin"
+    ordered = texts.withColumn("origin", F.spark_partition_id()).orderBy(*order).drop("origin")
+    tokenize = partial(_tokenized, per_worker(spark, partial(_library_memo, tokenizer)), end_id, id_type)
     with new_folder(spark, path) as folder, scratch_tables(spark) as store:
-        tokens = store(ordered.drop("origin").mapInArrow(tokenize, "id long, part int, start long, ids binary"))
+        tokens = store(ordered.mapInArrow(tokenize, "id long, part int, start long, ids binary"))
         counts, part_sizes = _totals(tokens, n_symbols, id_type)
-        write = partial(_write_files, folder, limited_lengths(counts, layout.max_bits), offsets_of(part_sizes), id_type, layout)
+        lengths = limited_lengths(counts, layout.max_bits)
+        write = partial(_write_files, folder, lengths, offsets_of(part_sizes), id_type, layout)
         in_files = tokens.withColumn("file", F.expr(f"start div {layout.file_tokens}"))
         n_written = in_files.mapInArrow(write, "n_tokens long").agg(F.sum("n_tokens")).first()[0] or 0
         if n_written != counts.sum():
@@ -81,11 +83,13 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """Per document of a written folder: its id, ``start`` in the stream, ``n_tokens`` and ``token_ids``.
 
-    The ids are one binary value of little-endian unsigned 32-bit integers. An unfinished folder or a damaged file raises.
+    The ids are one binary value of little-endian unsigned 32-bit integers. An unfinished folder or a damaged file
+    raises an error.
     """
     if not is_complete(spark, path):
         raise FileNotFoundError(f"{path} holds no finished token files.")
-    documents = listed_files(spark, path, f"*{_SUFFIX}").mapInArrow(_read_files, "id long, start long, n_tokens long, token_ids binary")
+    files = listed_files(spark, path, f"*{_SUFFIX}")
+    documents = files.mapInArrow(_read_files, "id long, start long, n_tokens long, token_ids binary")
     return documents.withColumnRenamed("id", id_col)
 
 
@@ -93,9 +97,10 @@ class TokenFile:
     """The content of one file. Any range of its tokens can be decoded without those before it."""
 
     def __init__(self, content: bytes):
-        magic, self.start, self.n_tokens, n_docs, self._block, code_size, checksum = _HEADER.unpack_from(content)
-        body = np.frombuffer(content, np.uint8, offset=_HEADER.size)
-        if magic != _MAGIC or checksum != zlib.crc32(body, zlib.crc32(content[: _HEADER.size - 4])):
+        fields = struct.unpack_from(_HEADER, content)
+        magic, self.start, self.n_tokens, n_docs, self._block, code_size, checksum = fields
+        body = np.frombuffer(content, np.uint8, offset=_HEADER_BYTES)
+        if magic != _MAGIC or checksum != zlib.crc32(body, zlib.crc32(content[: _HEADER_BYTES - 4])):
             raise ValueError("This is not a token file, or it is damaged.")
         sizes = code_size, n_docs * _DOCUMENT.itemsize, 8 * -(-self.n_tokens // self._block)
         code, documents, checkpoints, self._stream = np.split(body, np.cumsum(sizes))
@@ -109,7 +114,8 @@ class TokenFile:
         lengths = zlib.compress(code.lengths)
         body = b"".join([lengths, documents.tobytes(), checkpoints.astype("<i8"), stream])
         fields = _MAGIC, start, len(ids), len(documents), block_tokens, len(lengths)
-        return _HEADER.pack(*fields, zlib.crc32(body, zlib.crc32(_HEADER.pack(*fields, 0)[:-4]))) + body
+        checksum = zlib.crc32(body, zlib.crc32(struct.pack(_HEADER[:-1], *fields)))
+        return struct.pack(_HEADER, *fields, checksum) + body
 
     def tokens(self, first: int, end: int) -> np.ndarray:
         """The ids from ``first`` up to ``end``, counted from the start of this file."""
@@ -131,16 +137,15 @@ def _library_memo(definition: str) -> WordMemo:
 
 
 def _tokenized(
-    tokenizer: Broadcast, key: str, end_id: int, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
+    own_memo: Callable[[], WordMemo], end_id: int, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each document's ids, the sorted ``part`` that it is in, and its ``start`` within that part."""
-    memo = worker_memo(key, lambda: _library_memo(tokenizer.value))
-    part, n_before = TaskContext.get().partitionId(), 0
+    memo, part, n_before = own_memo(), TaskContext.get().partitionId(), 0
     for batch in bounded(batches, "text", SLICE_BYTES):
         ids, offsets = memo(batch["text"])
         ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
-        parts = np.full(batch.num_rows, part, np.int32)
-        yield pa.record_batch({"id": batch["id"], "part": parts, "start": n_before + offsets[:-1], "ids": binary_column(ids, offsets)})
+        place = {"part": np.full(batch.num_rows, part, np.int32), "start": n_before + offsets[:-1]}
+        yield pa.record_batch({"id": batch["id"], **place, "ids": binary_column(ids, offsets)})
         n_before += len(ids)
 
 

@@ -7,8 +7,8 @@ binary values of little-endian unsigned 32-bit integers, the form that training
 
 import json
 import re
-import uuid
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.automaton import TokenAutomaton
 from tickloom.llm.batches import binary_column, flat_bytes, row_slices
 from tickloom.llm.steps import text_of, unused_name
-from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, drops_white_space, load_tokenizer, worker_memo
+from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, drops_white_space, load_tokenizer, per_worker
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -41,17 +41,17 @@ class BpeCodec:
             raise ValueError(f"Only plain BPE can be compiled, not {model['type']} with {options}.")
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.automaton = TokenAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._normalizer, self._splitter, self._decoder = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.decoder
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._decoder, self._by_word = tokenizer.decoder, drops_white_space(tokenizer)
         self._special = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         labels = {token: label for label, token in tokenizer.get_vocab().items()}
         self._labels = pa.array([labels.get(token, "") for token in range(max(labels) + 1)])
-        self._by_word, self._key = drops_white_space(tokenizer), uuid.uuid4().hex
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        memo = worker_memo(self._key, lambda: WordMemo(lambda some: list(map(self._ids, some)), self._by_word))
-        return binary_column(*memo(texts))
+        """The packed ids of each text."""
+        return binary_column(*self._memo(texts))
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """Emit the label of every arc taken. Without a decoder in the file, labels are joined by spaces."""
@@ -61,6 +61,10 @@ class BpeCodec:
             return pc.binary_join(labels, " ")
         return pa.array([self._decoder.decode(row) for row in labels.to_pylist()], pa.string())
 
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(lambda texts: list(map(self._ids, texts)), self._by_word)
+
     def _ids(self, text: str) -> list[int]:
         ids = []
         for part in filter(None, self._around_special.split(text)):
@@ -77,8 +81,8 @@ class BpeCodec:
 def encode_texts(docs: DataFrame, codec: BpeCodec, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text.
 
-    Null and empty texts have no ids. Each row is encoded on its own, so repeated rows, null ids and empty tables need no
-    rule. All other columns stay, but one named like the result is replaced.
+    Null and empty texts have no ids. Each row is encoded on its own, so repeated rows, null ids and empty tables need
+    no rule. All other columns stay, but one named like the result is replaced.
     """
     return docs.withColumn(ids_col, _applied(docs, codec, BpeCodec.encode, "binary")(text_of(docs, text_col)))
 
@@ -105,12 +109,12 @@ def _there_and_back(codec: BpeCodec, texts: pa.Array) -> pa.Array:
 def _applied(
     rows: DataFrame, codec: BpeCodec, method: Callable[[BpeCodec, pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
-    shared = rows.sparkSession.sparkContext.broadcast(codec)
+    own_codec = per_worker(rows.sparkSession, lambda: codec)
 
     @F.arrow_udf(result_type)
     def bpe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for some in row_slices(flat_bytes(column)[1], SLICE_BYTES):
-                yield method(shared.value, column[some])
+                yield method(own_codec(), column[some])
 
     return bpe

@@ -45,7 +45,8 @@ def top_k_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    asked, offered = stored(_vectors(queries, id_col, vector_col).distinct()), stored(_vectors(candidates, id_col, vector_col))
+    asked = stored(_vectors(queries, id_col, vector_col).distinct())
+    offered = stored(_vectors(candidates, id_col, vector_col))
     n_blocks, n_shards = (max(1, math.ceil(side.count() / tile_rows)) for side in (asked, offered))
 
     def own(n_parts: int) -> Column:
@@ -62,7 +63,8 @@ def top_k_neighbours(
     shards = offered.withColumn("shard", own(n_shards)).withColumn("block", every(n_blocks)).groupBy("block", "shard")
     finalists = blocks.cogroup(shards).applyInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return finalists.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
+    ranked = finalists.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -125,7 +127,8 @@ class SortedLists:
             scores[query_ids[active, None] == self.ids[met]] = _NO_SCORE
             best_rows[active], best_scores[active] = _merged(best_rows[active], best_scores[active], met, scores)
 
-            bound = np.maximum(weights, 0) @ self.rising_values[-depth] + np.minimum(weights, 0) @ self.rising_values[depth - 1]
+            highest, lowest = self.rising_values[-depth], self.rising_values[depth - 1]
+            bound = np.maximum(weights, 0) @ highest + np.minimum(weights, 0) @ lowest
             last_score, last_row = best_scores[active, -1], best_rows[active, -1]
             active = active[(bound > last_score) | ((bound == last_score) & (unseen.argmax() < last_row))]
         return best_rows, best_scores, int(n_rows - unseen.sum())
@@ -138,7 +141,9 @@ class SortedLists:
         return np.float64 if largest < 2.0**53 else np.int64
 
 
-def _merged(rows: np.ndarray, scores: np.ndarray, new_rows: np.ndarray, new_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merged(
+    rows: np.ndarray, scores: np.ndarray, new_rows: np.ndarray, new_scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Every query's best rows and scores, in rank order, among those that it had and the new ones."""
     n_queries, k = rows.shape
     query, column = np.nonzero(new_scores >= scores[:, -1:])

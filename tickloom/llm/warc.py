@@ -39,12 +39,13 @@ _HEAD = {
     "stated_digest": pa.string(),
     "file": pa.string(),
 }
-_RECORD = _HEAD | {"payload": pa.binary(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "problem": pa.string()}
+_BODY = {"payload": pa.binary(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "problem": pa.string()}
+_RECORD = _HEAD | _BODY
 _SEGMENT = {"origin_id": pa.string(), "number": pa.int64(), "total_length": pa.int64(), "block": pa.binary()}
 
 
 class Archiving(NamedTuple):
-    """How pages are archived. A record's block is cut into segments, and its payload into chunks, of the given sizes."""
+    """How pages are archived. A record's block is cut into segments, and its payload into chunks, of these sizes."""
 
     min_revisit_bytes: int = 100
     segment_bytes: int = 16 << 10
@@ -67,8 +68,8 @@ def write_archives(
     revisits of it. The integer id is kept in the field ``Page-ID``.
 
     Null HTML is empty, a null URL is ``about:blank``, and spaces and control characters in URLs are percent-encoded. A
-    row with a null id has no ``Page-ID`` and is never revisited. Repeated rows each get a record of the same type. Other
-    columns are ignored, and an empty table gives a folder without archives.
+    row with a null id has no ``Page-ID`` and is never revisited. Repeated rows each get a record of the same type.
+    Other columns are ignored, and an empty table gives a folder without archives.
     """
     spark = pages.sparkSession
     payload = text_of(pages, html_col).cast("binary")
@@ -120,7 +121,8 @@ def resolve_revisits(archived: DataFrame) -> DataFrame:
     described = archived.drop("payload")
     source = F.min(F.when(is_source, F.struct("page_id", "payload_bytes", "payload_digest")))
     by_digest = described.groupBy("stated_digest").agg(source.alias("source"), F.count_if(is_revisit).alias("n_rows"))
-    revisits = join_groups(described.where(is_revisit), stored(by_digest.where("n_rows > 0")), ["stated_digest"], "n_rows")
+    revisited = stored(by_digest.where("n_rows > 0"))
+    revisits = join_groups(described.where(is_revisit), revisited, ["stated_digest"], "n_rows")
     resolved = revisits.withColumns(
         {
             "payload_bytes": F.col("source.payload_bytes"),
@@ -153,7 +155,9 @@ def _write_archive(
     yield pa.record_batch({"n_pages": [n_pages]})
 
 
-def _page_records(page: dict, run: uuid.UUID, place: str, date: str, options: Archiving) -> Iterator[tuple[dict, bytes]]:
+def _page_records(
+    page: dict, run: uuid.UUID, place: str, date: str, options: Archiving
+) -> Iterator[tuple[dict, bytes]]:
     """The fields and block of a page's record, or of each of its segments."""
 
     def record_id(name: str) -> str:

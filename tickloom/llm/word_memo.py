@@ -3,13 +3,18 @@
 import os
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickloom.llm.batches import Words
 
+Made = TypeVar("Made")
+
 #: Turns strings into their token ids.
 Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 
@@ -89,12 +94,16 @@ class WordMemo:
         self._words, self._ids, self._uses = words, ids, uses
 
 
-_worker_memo: dict[str, WordMemo] = {}
+def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
+    """A function for tasks that calls ``make`` once per worker process, so that a memo serves task after task.
+
+    The result is kept inside a broadcast value, which a worker drops when it gets a task that does not use it.
+    """
+    shared = spark.sparkContext.broadcast({"make": cloudpickle.dumps(make)})
 
+    def get() -> Made:
+        if "made" not in shared.value:
+            shared.value["made"] = cloudpickle.loads(shared.value["make"])()
+        return shared.value["made"]
 
-def worker_memo(key: str, make: Callable[[], WordMemo]) -> WordMemo:
-    """The process's memo for one encoder. It serves task after task, until another encoder takes its place."""
-    if key not in _worker_memo:
-        _worker_memo.clear()
-        _worker_memo[key] = make()
-    return _worker_memo[key]
+    return get
