@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.steps import join_groups, stored, text_of, unused_name
+from tickloom.llm.steps import join_groups, join_salted, stored, text_of, unused_name
 from tickloom.session import shuffle_width
 
 Keep = Literal["smallest", "largest"]
@@ -53,7 +53,7 @@ def drop_exact_copies(
     groups = _repeated_texts(_entries(docs, id_col, text_col, 64), keep, fan_in)
     sha256, keep_id, group_size = names = [unused_name(name, docs) for name in groups.columns]
     digested = docs.withColumn(sha256, _sha256(text_of(docs, text_col)))
-    joined = join_groups(digested, groups.toDF(*names), [sha256], group_size, "left")
+    joined = join_salted(digested, groups.toDF(*names), [sha256], group_size, "left", grows=True)
     unique = joined.where(F.col(group_size).isNull())
     winners = joined.where(F.col(group_size).isNotNull() & F.col(keep_id).eqNullSafe(F.col(id_col)))
     return unique.union(winners.dropDuplicates([sha256])).drop(*names)

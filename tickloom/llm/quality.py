@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Words, bounded, flat_bytes, row_sums, scramble
-from tickloom.llm.steps import join_groups, stored, text_of
+from tickloom.llm.steps import growing, join_groups, stored, text_of
 from tickloom.workspace import broadcast_if_small
 
 #: What the model sees of a text. None of it depends on a vocabulary.
@@ -94,7 +94,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that `classify_quality` keeps, with all their columns."""
     scored = _scored(docs, labels, fields, label_col, max_training_rows)
-    rejected = broadcast_if_small(stored(scored.where(F.col("quality") < threshold).select("id", "content").distinct()))
+    rejected = growing(stored(scored.where(F.col("quality") < threshold).select("id", "content").distinct()))
     same_row = docs[fields.id].eqNullSafe(rejected["id"]) & (_content(docs, fields) == rejected["content"])
     return docs.join(rejected, same_row, "left_anti")
 

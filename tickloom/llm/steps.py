@@ -63,15 +63,31 @@ def serial_number(spark: SparkSession) -> Column:
     return row_in_partition * shuffle_width(spark) + F.spark_partition_id()
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
-    """Join rows to facts about their groups, however uneven the groups are. Null keys match each other.
+def growing(table: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as one that grows with the corpus.
 
-    ``groups`` must be cheap to read again, and its column ``size`` must say how many of the rows have each key. It is
-    broadcast if it measures small. Otherwise the rows of large groups are salted over several tasks; only the keys of
-    those groups are broadcast, and there are at most `_SHARES_PER_PARTITION` of them per shuffle partition.
+    It is never broadcast, so the join has the same plan at every size. The other side is streamed past a hash table of
+    it, which spares sorting texts.
     """
+    return table.hint("shuffle_hash")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """Like `join_salted`, but groups that measure small are broadcast instead."""
     if fits_broadcast(groups):
         return _join_on(rows, F.broadcast(groups), keys, how)
+    return join_salted(rows, groups, keys, size, how)
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner", *, grows: bool = False
+) -> DataFrame:
+    """Join rows to facts about their groups, however uneven the groups are. Null keys match each other.
+
+    ``groups`` must be cheap to read again, and its column ``size`` must say how many of the rows have each key. The rows
+    of large groups are salted over several tasks. Only the keys of those groups are broadcast, and there are at most
+    `_SHARES_PER_PARTITION` of them per shuffle partition. ``grows`` marks the groups as `growing`.
+    """
     share = max(1, (groups.agg(F.sum(size)).first()[0] or 0) / _SHARES_PER_PARTITION / shuffle_width(rows.sparkSession))
     salt = unused_name("salt", rows, groups)
     n_salts = blocks_for(F.col(size), share)
@@ -82,7 +98,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     marked = _join_on(rows, F.broadcast(crowded), keys, "left")
     salted_rows = marked.withColumn(salt, F.pmod(spread, F.coalesce(salt, F.lit(1))).cast("int"))
     salted_groups = groups.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join_on(salted_rows, salted_groups, [*keys, salt], how).drop(salt)
+    return _join_on(salted_rows, growing(salted_groups) if grows else salted_groups, [*keys, salt], how).drop(salt)
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
