@@ -3,7 +3,6 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows

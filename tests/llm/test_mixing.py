@@ -3,8 +3,6 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import cycle
 
-import pytest
-
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import AWKWARD_TEXTS, documents, prose, stored_texts
 from tickloom.llm import queries

@@ -34,7 +34,8 @@ def test_sites_tip_doubtful_texts_and_sparse_ones_shrink_to_their_parents(scatte
     sites = {(f"host{n}", path): (30, n / 19) for n in range(20) for path in ("a", "b")}
     sites |= {("mixed", "articles"): (100, 0.95), ("mixed", "spam"): (100, 0.05), ("sparse", "a"): (1, 0.0)}
     known = [(site, int(rng.random() < rate)) for site, (size, rate) in sites.items() for _ in range(size)]
-    probes = [("host0", "a"), ("host19", "new"), ("mixed", "articles"), ("mixed", "spam"), ("sparse", "a"), ("new", "a")]
+    probes = [("host0", "a"), ("host19", "new"), ("mixed", "articles"), ("mixed", "spam")]
+    probes += [("sparse", "a"), ("new", "a")]
     rows = [(n, "the same doubtful text", *site) for n, site in enumerate([*probes, *(site for site, _ in known)])]
     labels = labels_of(scattered, [(n, label) for n, (_, label) in enumerate(known, len(probes))])
     found = classify_quality(documents(scattered, rows), labels, DOCUMENT_FIELDS).orderBy("doc_id").head(len(probes))
@@ -68,8 +69,8 @@ def test_without_labels_there_is_no_evidence_and_every_text_stays(spark, texts):
 
 
 def test_urls_give_their_host_and_first_folder(spark):
-    urls = table(spark, "url string", [("https://WWW.Example.com/news/1?x=/y/",), ("http://example.org/page",), ("a b",)])
-    sites = urls.withColumns(url_site(F.col("url"))).drop("url")
+    urls = [("https://WWW.Example.com/news/1?x=/y/",), ("http://example.org/page",), ("a b",)]
+    sites = table(spark, "url string", urls).withColumns(url_site(F.col("url"))).drop("url")
     assert rows_of(sites) == [("example.com", "news"), ("example.org", ""), (None, None)]
 
 

@@ -24,8 +24,13 @@ PATTERNS = {
 
 
 def by_pattern(text: str | None) -> list[list]:
-    matches = [(kind, match, least) for kind, (rule, least) in PATTERNS.items() for match in re.finditer(rule, text or "")]
-    return sorted(([kind, *match.span(1)] for kind, match, least in matches if len(match[1]) >= least), key=lambda s: s[1])
+    spans = [
+        [kind, *match.span(1)]
+        for kind, (pattern, min_length) in PATTERNS.items()
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= min_length
+    ]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def scanned(spark, rows, **options) -> list[tuple]:
@@ -40,7 +45,8 @@ def battery(spark, tokens: list[str | None]) -> list[dict | None]:
 
 def test_rules_find_what_plain_matching_finds_at_the_same_code_points(scattered):
     rng = random.Random(9)
-    parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", "'", '"', " ", "\n", "😀", "é", "AKIA", "MADEUP7", "0123abcd"]
+    parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", "'", '"', " ", "\n", "😀", "é"]
+    parts += ["AKIA", "MADEUP7", "0123abcd"]
     texts = [*AWKWARD_TEXTS, "😀é token = 0123456789abcdef", "token=elevenchars secret:twelve_chars"]
     texts += ["token=a.secret = swallowed_by_a_failed_match", "AKIA" + "X" * 13, "AKIA" + "X" * 14, "f" * 15]
     texts += ["".join(rng.choices(parts, [1] * 13 + [5, 5], k=80)) for _ in range(300)]

@@ -65,5 +65,6 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     task = "import pickle, sys; f, x = pickle.load(sys.stdin.buffer); pickle.dump(f(x), sys.stdout.buffer)"
     call = MinHash().sketch, pa.array(["some words"])
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    output = subprocess.check_output([sys.executable, "-c", task], input=cloudpickle.dumps(call), cwd=tmp_path, env=environment)
+    command = [sys.executable, "-c", task]
+    output = subprocess.check_output(command, input=cloudpickle.dumps(call), cwd=tmp_path, env=environment)
     assert pickle.loads(output) == MinHash().sketch(call[1])

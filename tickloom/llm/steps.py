@@ -84,9 +84,9 @@ def join_salted(
 ) -> DataFrame:
     """Join rows to facts about their groups, however uneven the groups are. Null keys match each other.
 
-    ``groups`` must be cheap to read again, and its column ``size`` must say how many of the rows have each key. The rows
-    of large groups are salted over several tasks. Only the keys of those groups are broadcast, and there are at most
-    `_SHARES_PER_PARTITION` of them per shuffle partition. ``grows`` marks the groups as `growing`.
+    ``groups`` must be cheap to read again, and its column ``size`` must say how many of the rows have each key. The
+    rows of large groups are salted over several tasks. Only the keys of those groups are broadcast, and there are at
+    most `_SHARES_PER_PARTITION` of them per shuffle partition. ``grows`` marks the groups as `growing`.
     """
     share = max(1, (groups.agg(F.sum(size)).first()[0] or 0) / _SHARES_PER_PARTITION / shuffle_width(rows.sparkSession))
     salt = unused_name("salt", rows, groups)
