@@ -216,3 +216,19 @@ def test_regimes_are_found_where_there_are_two_and_not_invented_where_there_is_o
     levels = switching.iloc[0][["calm_volatility", "turbulent_volatility"]]
     assert list(levels) == pytest.approx([0.001, 0.003], rel=0.1)
     assert set(rows[rows["ticker"] != "switching"]["regime"]) == {"calm"}
+
+
+def test_regimes_do_not_depend_on_where_the_periods_of_a_history_begin(scattered):
+    series = np.random.default_rng(1).standard_normal(2000) * np.repeat([0.001, 0.01], 1000)
+    timings = {
+        "one period": (at("00:00", "2024-03-01"), MINUTE),
+        "cut at the change": (at("00:00", "2024-03-14") - 1000 * MINUTE, MINUTE),
+        "nine periods": (at("00:00", "2024-03-01"), 170 * MINUTE),
+    }
+    rows = [(name, first + n * step, float(r)) for name, (first, step) in timings.items() for n, r in enumerate(series)]
+    returns = table(scattered, "ticker string, bar_time timestamp, log_return double", rows)
+    labelled = volatility_regimes(returns).orderBy("bar_time").toArrow().to_pandas().groupby("ticker")
+    measures = ["turbulent_probability", "calm_volatility", "turbulent_volatility"]
+    for _, history in labelled:
+        assert ((history["regime"] == "turbulent") != (np.arange(2000) >= 1000)).sum() <= 2
+        assert np.allclose(history[measures], labelled.get_group("one period")[measures], rtol=1e-7, atol=1e-9)

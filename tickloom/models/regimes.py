@@ -1,10 +1,13 @@
-"""Calm and turbulent regimes, from a two-state hidden Markov model of each ticker's returns.
+"""Calm and turbulent regimes, from one two-state hidden Markov model of each ticker's whole history.
 
-Returns are normal with mean 0 and the variance of the current regime. Volatility levels drift, so a model is learned
-for each ticker and four-week period. That also bounds what one task sees, however long the history is.
+Returns are normal with mean 0 and the variance of the current regime. A task never sees more than one period of a
+ticker. In each round of Baum-Welch, a period shrinks to a *summary*: its 2-by-2 transfer matrix and its expected counts
+for each regime in which it could be entered and left. A ticker's summaries chain exactly, so it does not matter where
+periods begin. A ticker with a single period has nothing to chain, and does all its rounds in one task.
 """
 
-from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.returns import return_periods
+from tickloom.workspace import broadcast_if_small, materialize
 
 _FIT = "chances array<double>, calm_volatility double, turbulent_volatility double"
-_MAX_STEPS = 50
+_ROUND = "model array<double>, edges array<double>"
+_MAX_ROUNDS = 50
 # Imagined moves between the regimes, which make them last about half an hour where the data say little.
 _PRIOR_MOVES = np.array([[30.0, 1.0], [1.0, 30.0]])
 
@@ -22,10 +27,11 @@ _PRIOR_MOVES = np.array([[30.0, 1.0], [1.0, 30.0]])
 def volatility_regimes(returns: DataFrame) -> DataFrame:
     """Label every return's minute ``calm`` or ``turbulent``, with the chance of the latter and both volatilities.
 
-    Labels use the whole period, later minutes included. Where two regimes explain the returns no better than one,
-    every minute is calm and ``turbulent_volatility`` is null.
+    Labels use the whole history, later minutes included. Where two regimes explain a ticker's returns no better than
+    one, every minute is calm and ``turbulent_volatility`` is null.
     """
-    fitted = return_periods(returns).withColumn("fit", F.pandas_udf(_fit_periods, _FIT)("returns"))
+    periods = _with_shared_models(materialize(return_periods(returns)))
+    fitted = periods.withColumn("fit", F.pandas_udf(_label_periods, _FIT)("returns", "model", "edges"))
     minutes = fitted.select("*", "fit.*").withColumn("at", F.explode(F.arrays_zip("times", "returns", "chances")))
     return minutes.select(
         "ticker",
@@ -38,45 +44,157 @@ def volatility_regimes(returns: DataFrame) -> DataFrame:
     )
 
 
-def _fit_periods(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for periods in batches:
-        yield pd.DataFrame(map(_fit, periods), columns=["chances", "calm_volatility", "turbulent_volatility"])
-
-
-def _fit(returns: np.ndarray) -> tuple[np.ndarray, float, float | None]:
-    """Baum-Welch. The second regime is kept only if the Bayesian information criterion favours it."""
-    squares, count = returns**2, len(returns)
-    one_regime = np.zeros(count), np.sqrt(squares.mean()), None
-    if not squares.any():
-        return one_regime
-    # Prices move in ticks. Without a floor, the unchanged minutes would become a regime of variance 0.
-    floor = squares[squares > 0].min() / 4
-    pooled = max(squares.mean(), floor)
-    variances, moves, score = pooled * np.array([0.5, 2.0]), _PRIOR_MOVES, -np.inf
-    for _ in range(_MAX_STEPS):
-        previous = score
-        pairs, score = _pair_chances(squares, np.maximum(variances, floor), moves / moves.sum(axis=1, keepdims=True))
-        chances = pairs.sum(axis=0)
-        variances, moves = (chances @ squares + pooled) / (chances.sum(axis=1) + 1), pairs.sum(axis=2) + _PRIOR_MOVES
-        if abs(score - previous) < 1e-4 * count:
-            break
-    one_regime_score = -0.5 * (count * np.log(pooled) + squares.sum() / pooled)
-    if score - one_regime_score <= 1.5 * np.log(count + 1):
-        return one_regime
-    return chances[variances.argmax()] / chances.sum(axis=0), *np.sqrt(np.sort(variances))
-
-
-def _pair_chances(squares: np.ndarray, variances: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, float]:
-    """The chance of each (regime before, regime now) at every minute, and the log likelihood of the returns."""
-    log_densities = -0.5 * (np.log(variances)[:, None] + squares / variances[:, None])
-    scale = log_densities.max(axis=0)
-    steps = moves[:, :, None] * np.exp(log_densities - scale)
-    even = np.full((2, 1), 0.5)
-    before = np.hstack([even, _running_products(steps).sum(axis=0)[:, :-1]])
-    after = np.hstack([even, _running_products(steps.transpose(1, 0, 2)[:, :, ::-1]).sum(axis=0)[:, :-1]])[:, ::-1]
-    forward = before[:, None] * steps
-    pairs = forward * after
-    return pairs / pairs.sum(axis=(0, 1)), (np.log(forward.sum(axis=(0, 1))) + scale).sum()
+def _with_shared_models(periods: DataFrame) -> DataFrame:
+    """Give the periods of tickers that have several the learned ``model``, and as ``edges`` what the others imply."""
+    least_square = F.array_min(F.transform("returns", lambda r: F.nullif(r * r, F.lit(0.0))))
+    totals = F.array(F.sum("return_count"), F.sum("square_sum"), F.min(least_square))
+    needs_chaining = (F.count("*") > 1) & (F.sum("square_sum") > 0)
+    tickers = periods.groupBy("ticker").agg(F.when(needs_chaining, totals).alias("model"))
+    learning, learned = materialize(tickers.dropna()), []
+    while not learning.isEmpty():
+        summary = F.pandas_udf(_summarize_periods, "array<double>")("returns", "model")
+        summarized = periods.join(broadcast_if_small(learning), "ticker").withColumn("summary", summary)
+        chains = summarized.groupBy("ticker").agg(
+            F.first("model").alias("model"), F.sort_array(F.collect_list(F.struct("period", "summary"))).alias("chain")
+        )
+        result = F.pandas_udf(_improve_tickers, _ROUND)("model", F.flatten("chain.summary")).alias("result")
+        stepped = materialize(chains.select("ticker", "chain.period", result).select("ticker", "period", "result.*"))
+        learned.append(stepped.dropna())
+        learning = stepped.where(F.col("edges").isNull()).select("ticker", "model")
+    if not learned:
+        return periods.withColumns(dict.fromkeys(["model", "edges"], F.lit(None).cast("array<double>")))
+    each_period = F.posexplode("period").alias("n", "period")
+    placed = reduce(DataFrame.union, learned).select("ticker", "model", "edges", each_period)
+    own_edges = placed.withColumn("edges", F.slice("edges", 4 * F.col("n") + 1, 4))
+    return periods.join(own_edges, ["ticker", "period"], "left")
+
+
+class _Model(NamedTuple):
+    """A ticker's totals, and its parameters with the log likelihood ``score`` of the round before."""
+
+    count: float
+    square_sum: float
+    least_square: float
+    variances: np.ndarray
+    moves: np.ndarray
+    score: float
+    rounds: float
+
+    @classmethod
+    def unpacked(cls, numbers: np.ndarray) -> "_Model":
+        """From the three totals alone comes the model with which learning starts."""
+        if len(numbers) > 3:
+            return cls(*numbers[:3], numbers[3:5], numbers[5:9].reshape(2, 2), *numbers[9:])
+        fresh = cls(*numbers, np.array([0.5, 2.0]), _PRIOR_MOVES, -np.inf, 0)
+        return fresh._replace(variances=fresh.variances * fresh.pooled)
+
+    def packed(self) -> np.ndarray:
+        return np.concatenate([np.ravel(field) for field in self])
+
+    @property
+    def floor(self) -> float:
+        """Prices move in ticks. Without a floor, the unchanged minutes would become a regime of variance 0."""
+        return self.least_square / 4
+
+    @property
+    def pooled(self) -> float:
+        return max(self.square_sum / self.count, self.floor)
+
+    def steps(self, squares: np.ndarray) -> tuple[np.ndarray, float]:
+        """Per minute the weight of each (regime before, regime now), and the logarithm of their common factor."""
+        variances = np.maximum(self.variances, self.floor)[:, None]
+        log_densities = -0.5 * (np.log(variances) + squares / variances)
+        scale = log_densities.max(axis=0)
+        chances = self.moves / self.moves.sum(axis=1, keepdims=True)
+        return chances[:, :, None] * np.exp(log_densities - scale), scale.sum()
+
+    def summary(self, squares: np.ndarray) -> np.ndarray:
+        """The weights of a period's paths: plain, times their four counts of moves, and times their two square sums."""
+        counted = np.zeros((7, 2, 2, len(squares)))
+        counted[0], counted[1:5] = 1, np.eye(4).reshape(4, 2, 2, 1)
+        counted[5, :, 0] = counted[6, :, 1] = squares
+        steps, log_scale = self.steps(squares)
+        return _chained(counted * steps, log_scale)
+
+    def improved(self, summary: np.ndarray) -> tuple["_Model", bool]:
+        """The next model from the summary of the whole history, and whether this one was good enough to stay."""
+        score, expected = summary[0] - np.log(2), summary[1:].reshape(7, 4).sum(axis=1)
+        if abs(score - self.score) < 1e-4 * self.count or self.rounds >= _MAX_ROUNDS:
+            return self._replace(score=score), True
+        moves = expected[1:5].reshape(2, 2)
+        variances = (expected[5:] + self.pooled) / (moves.sum(axis=0) + 1)
+        better = self._replace(variances=variances, moves=moves + _PRIOR_MOVES)
+        return better._replace(score=score, rounds=self.rounds + 1), False
+
+    def has_two_regimes(self) -> bool:
+        """Whether the Bayesian information criterion favours the second regime."""
+        one_regime_score = -0.5 * (self.count * np.log(self.pooled) + self.square_sum / self.pooled)
+        return self.score - one_regime_score > 1.5 * np.log(self.count + 1)
+
+
+def _summarize_periods(returns: pd.Series, models: pd.Series) -> pd.Series:
+    return pd.Series([_Model.unpacked(model).summary(period**2) for period, model in zip(returns, models)])
+
+
+def _improve_tickers(models: pd.Series, chains: pd.Series) -> pd.DataFrame:
+    rows = []
+    for numbers, chain in zip(models, chains):
+        summaries = chain.reshape(-1, 29).T
+        weights = summaries[1:].reshape(7, 2, 2, -1)
+        model, is_final = _Model.unpacked(numbers).improved(_chained(weights, summaries[0].sum()))
+        edges = np.vstack(_surroundings(weights[0], np.ones(4))).T.ravel() if is_final else None
+        rows.append((model.packed(), edges))
+    return pd.DataFrame(rows, columns=["model", "edges"])
+
+
+def _label_periods(returns: pd.Series, models: pd.Series, edges: pd.Series) -> pd.DataFrame:
+    labelled = map(_label_period, returns, models, edges)
+    return pd.DataFrame(labelled, columns=["chances", "calm_volatility", "turbulent_volatility"])
+
+
+def _label_period(returns: np.ndarray, numbers: np.ndarray | None, edges: np.ndarray | None) -> tuple:
+    squares = returns**2
+    if numbers is not None:
+        model = _Model.unpacked(numbers)
+    elif squares.any():
+        model, edges = _learned_alone(squares), np.ones(4)
+    else:
+        return np.zeros(len(squares)), 0.0, None
+    if not model.has_two_regimes():
+        return np.zeros(len(squares)), np.sqrt(model.square_sum / model.count), None
+    steps, _ = model.steps(squares)
+    before, after = _surroundings(steps, edges)
+    weights = (before[:, None] * steps).sum(axis=0) * after
+    return weights[model.variances.argmax()] / weights.sum(axis=0), *np.sqrt(np.sort(model.variances))
+
+
+def _learned_alone(squares: np.ndarray) -> _Model:
+    model, is_final = _Model.unpacked(np.array([len(squares), squares.sum(), squares[squares > 0].min()])), False
+    while not is_final:
+        model, is_final = model.improved(model.summary(squares))
+    return model
+
+
+def _chained(weights: np.ndarray, log_scale: float) -> np.ndarray:
+    """One summary, led by the logarithm of its scale, from the weights of stretches that follow each other."""
+    while True:
+        norms = weights[0].sum(axis=(0, 1))
+        weights, log_scale = weights / norms, log_scale + np.log(norms).sum()
+        if len(norms) == 1:
+            return np.append(log_scale, weights)
+        left, right = weights[..., :-1:2], weights[..., 1::2]
+        merged = _products(left, right[0])
+        merged[1:] += _products(left[0], right[1:])
+        weights = np.concatenate([merged, weights[..., 2 * merged.shape[-1] :]], axis=-1)
+
+
+def _surroundings(matrices: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of both regimes before and after each transfer matrix, given those before the first and after all."""
+
+    def reaching(edge: np.ndarray, chain: np.ndarray) -> np.ndarray:
+        return np.column_stack([edge, np.tensordot(edge, _running_products(chain), 1)[:, :-1]])
+
+    return reaching(edges[:2], matrices), reaching(edges[2:], matrices.transpose(1, 0, 2)[:, :, ::-1])[:, ::-1]
 
 
 def _running_products(matrices: np.ndarray) -> np.ndarray:
@@ -84,8 +202,12 @@ def _running_products(matrices: np.ndarray) -> np.ndarray:
     products = matrices / matrices.sum(axis=(0, 1))
     reach = 1
     while reach < products.shape[2]:
-        left, right = products[:, :, :-reach], products[:, :, reach:]
-        merged = left[:, :1] * right[0] + left[:, 1:] * right[1]
+        merged = _products(products[:, :, :-reach], products[:, :, reach:])
         products[:, :, reach:] = merged / merged.sum(axis=(0, 1))
         reach *= 2
     return products
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The products of 2-by-2 matrices that are stacked along the last axis."""
+    return left[..., :, :1, :] * right[..., :1, :, :] + left[..., :, 1:, :] * right[..., 1:, :, :]
