@@ -51,6 +51,15 @@ def test_alert_prediction_ranks_well_and_reports_that(spark, medium_tables):
     area = (ranks.mean() - (len(ranks) + 1) / 2) / (len(rows) - len(ranks))
     assert area >= 0.9
     assert forecast.scores["roc_auc"] == pytest.approx(area, abs=0.002)
+    assert 0.5 < forecast.scores["baseline_roc_auc"] < area
+
+
+def test_alert_prediction_remembers_symbols_whose_rare_bad_ticks_go_back_days(spark):
+    rng = random.Random(3)
+    times = [at("10:00") + (1440 * day + n) * MINUTE for day in range(5) for n in range(40 if day == 4 else 200)]
+    rows = [quote(f"S{n}", time, 1e4 if rng.random() < n**2 / 30_000 else 100.0) for n in range(30) for time in times]
+    scores = learned(predict_alerts, quotes(spark, *rows)).scores
+    assert 0.6 < scores["baseline_roc_auc"] < scores["roc_auc"] + 0.02
 
 
 @pytest.mark.parametrize(

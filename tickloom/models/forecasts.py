@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_time, shift
 from tickloom.functions.prices import relative_volatility
 from tickloom.operators.alerts import volatility_alert
-from tickloom.operators.ordering import Frame, MovingMean, moving
+from tickloom.operators.ordering import Frame, MovingMean, Running, moving, running
 from tickloom.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -80,8 +80,15 @@ def forecast_volatility(metrics: DataFrame, cut: Column) -> Forecast:
 
 
 def predict_alerts(metrics: DataFrame, cut: Column) -> Forecast:
-    """Predict by logistic regression whether a symbol will be alerted. The score is the area under the ROC curve."""
-    rows = volatility_alert(metrics).withColumn("current_pct", _limited_pct())
+    """Predict by logistic regression whether a symbol will be alerted.
+
+    The scores are the areas under the ROC curves of the model and of a baseline: the symbol's share of alerts so far.
+    """
+    judged = volatility_alert(metrics).withColumn("current_pct", _limited_pct())
+    counts = {"n_windows": F.lit(1), "n_alerts": F.col("volatility_alert"), "n_wild": F.col("current_pct") >= 1}
+    totals = {name: Running(F.sum, count.cast("long")) for name, count in counts.items()}
+    rows = running(judged, ["symbol"], F.unix_micros("window_start"), totals)
+    rows = rows.withColumn("baseline", F.col("n_alerts") / F.col("n_windows"))
     history = {"calm": F.when(F.col("current_pct") < 1, F.col("price_volatility")), "alerts": F.col("volatility_alert")}
 
     def standing(volatility: str) -> Column:
@@ -98,18 +105,25 @@ def predict_alerts(metrics: DataFrame, cut: Column) -> Forecast:
         "flat_now": F.col("price_volatility") == 0,
         "polling": F.log("quote_count"),
         "price_level": F.log1p(F.abs("avg_price")),
+        "alert_share": F.col("baseline"),
+        "alert_odds": F.log((F.col("n_alerts") + 1) / (F.col("n_windows") - F.col("n_alerts") + 9)),
+        "wild_share": F.col("n_wild") / F.col("n_windows"),
     }
-    examples = _examples(_with_history(rows, history, outcome="volatility_alert"), features, "volatility_alert")
+    examples = _examples(_with_history(rows, history, outcome="volatility_alert"), features, "baseline")
     model, tested = _fit_and_apply(LogisticRegression(regParam=1e-3, tol=1e-4), examples, features, cut)
     probability = vector_to_array(F.col("probability"))[1] if model else F.col("standing_now")
     outcome = F.col("label").cast("int").alias("alerted_later")
-    predictions = materialize(tested.select("symbol", "window_start", outcome, probability.alias("alert_probability")))
-
+    guesses = [probability.alias("alert_probability"), "baseline"]
+    predictions = materialize(tested.select("symbol", "window_start", outcome, *guesses))
     has_both_outcomes = predictions.select("alerted_later").distinct().count() == 2
-    area = BinaryClassificationEvaluator(rawPredictionCol="alert_probability", labelCol="alerted_later")
-    scores = {"roc_auc": area.evaluate(predictions) if has_both_outcomes else None}
+
+    def area(guess: str) -> float | None:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=guess, labelCol="alerted_later", numBins=0)
+        return evaluator.evaluate(predictions) if has_both_outcomes else None
+
+    scores = {"roc_auc": area("alert_probability"), "baseline_roc_auc": area("baseline")}
     log.info("Alert prediction: %s", scores)
-    return Forecast(predictions, model, scores)
+    return Forecast(predictions.drop("baseline"), model, scores)
 
 
 def _limited_pct() -> Column:
