@@ -17,7 +17,7 @@ from tickloom.schemas import DOUBLE, INSTANT, LONG, QUOTES, TEXT, conform, schem
 from tickloom.sources.stores import QuoteStore
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.runner import CADENCE, start
-from tickloom.streaming.watermarks import FINE_TIME, fine_interval, watermark_late_data, with_fine_watermark
+from tickloom.streaming.watermarks import FINE_TIME, fine_gap, watermark_late_data, with_fine_watermark
 
 # After the symbol, the columns stand in the order in which they decide which quote is the newest.
 LATEST_QUOTES = schema_of(
@@ -77,7 +77,7 @@ def start_latest_quotes(quotes: DataFrame, table: VersionedTable, every: timedel
 def feed_silences(quotes: DataFrame, gap: timedelta = 5 * MINUTE, lateness: timedelta = LATENESS) -> DataFrame:
     """Emit a symbol's run of polls once it has been silent for more than ``gap``, whether or not it ever returns."""
     polls = with_fine_watermark(quotes.select("symbol", "polled_at"), lateness)
-    runs = polls.groupBy("symbol", F.session_window(FINE_TIME, fine_interval(gap))).agg(
+    runs = polls.groupBy("symbol", F.session_window(FINE_TIME, fine_gap(gap))).agg(
         F.min("polled_at").alias("run_start"),
         F.max("polled_at").alias("silent_since"),
         F.count("*").alias("quote_count"),

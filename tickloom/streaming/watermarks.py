@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROSECOND, interval
+from tickloom.functions.clock import DAY, MICROSECOND, interval, micros
 from tickloom.operators.metrics import LATENESS, keyed_quotes
 
 FINE_TIME = "fine_time"
 _STRETCH = 1000
+# For how long after 1970 the clock is stretched, and how far it reaches either way. Together they fit into 64 bits.
+_STRETCHED, _REACH = 230 * 366 * DAY, 25_000 * 366 * DAY
 
 
 def watermark_late_data(quotes: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
@@ -21,12 +23,24 @@ def with_fine_watermark(quotes: DataFrame, lateness: timedelta = LATENESS) -> Da
     """Add a watermarked `FINE_TIME` that releases a poll time once it is strictly more than ``lateness`` old.
 
     Spark's watermark counts whole milliseconds. That is exact for windows that end on a minute, but not for state
-    that ends at a poll time, so this clock runs a thousand times faster and counts every microsecond.
+    that ends at a poll time, so this clock runs a thousand times faster and counts every microsecond. Outside the
+    years 1970 to 2200 it runs at normal speed, so quotes there wait longer for others of their age to release them.
     """
-    stretched = quotes.withColumn(FINE_TIME, F.timestamp_micros(F.unix_micros("polled_at") * _STRETCH))
-    return keyed_quotes(stretched).withWatermark(FINE_TIME, fine_interval(lateness + MICROSECOND))
+    stretched = quotes.withColumn(FINE_TIME, F.timestamp_micros(_fine_micros("polled_at")))
+    return keyed_quotes(stretched).withWatermark(FINE_TIME, interval((lateness + MICROSECOND) * _STRETCH))
 
 
-def fine_interval(span: timedelta) -> str:
-    """A span of poll time on the `FINE_TIME` clock."""
-    return interval(span * _STRETCH)
+def fine_gap(span: timedelta) -> Column:
+    """How far the `FINE_TIME` clock moves in the span after a quote's poll time, as the gap of a session window."""
+    moved = _fine_micros("polled_at", span) - _fine_micros("polled_at")
+    return F.make_interval(secs=moved.cast("decimal(18, 0)") / 1_000_000)
+
+
+def _fine_micros(time: str, later: timedelta = timedelta(0)) -> Column:
+    """The clock starts long before 1970, because Spark takes any earlier event for late."""
+
+    def limited(value: Column, low: timedelta, high: timedelta) -> Column:
+        return F.least(F.greatest(value, F.lit(micros(low))), F.lit(micros(high)))
+
+    plain = limited(F.unix_micros(time), -_REACH, _REACH) + micros(later)
+    return plain + micros(_REACH) + (_STRETCH - 1) * limited(plain, timedelta(0), _STRETCHED)
