@@ -1,5 +1,6 @@
 """Folders on whatever file system Spark is set up for, such as HDFS, an object store or a local disk."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -60,6 +61,23 @@ class Folder:
         """Put an empty marker file into the folder."""
         self._files.create((self / name)._location, False).close()
 
+    def read_text(self, name: str) -> str:
+        stream = self._files.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a new file into the folder. It appears whole or not at all."""
+        draft = self / f"_{name}-{uuid.uuid4().hex}"
+        stream = self._files.create(draft._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
     def move_to(self, target: "Folder") -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"Could not move {self.path} to {target.path}.")

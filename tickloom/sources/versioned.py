@@ -1,25 +1,25 @@
 """Parquet tables that can be replaced or upserted safely.
 
 Overwriting Parquet in place loses data if the job stops halfway, and pulls files from under running readers. Here
-every write goes to a new version folder and counts only once it has been marked as published::
+every write goes to a new version folder and counts only once its manifest has been published::
 
-    summary/00000007-replace/part-....parquet
-    summary/_published/00000007-replace
     bars/00000002-patch/bar_date=2024-03-12/part-....parquet
+    bars/_published/00000/00000002
 
-Nothing is ever deleted; `VersionedTable.superseded` tells a retention job which folders it may expire. A table has
-one writer at a time.
+The newest manifest lists the folders that make up the table, so reads and writes cost the same after any number of
+versions. Nothing is ever deleted; `VersionedTable.superseded` tells a retention job which folders it may expire. A
+table has one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import conform, empty_table
-from tickloom.session import shuffle_width
 from tickloom.sources.folders import Folder
 from tickloom.workspace import broadcast_if_small
 
@@ -29,10 +29,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def in_even_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Sort rows into ranges of equal size for writing, so that files are few, even and easy for readers to skip.
 
-    The input partition breaks ties, which spreads even a flood of equal rows.
+    Without a number of tasks, Spark chooses it by the size of the rows. The input partition breaks ties, which spreads
+    even a flood of equal rows.
     """
     sourced = rows.withColumn("_source", F.spark_partition_id())
-    ranges = sourced.repartitionByRange(tasks or shuffle_width(rows.sparkSession), *order, "_source")
+    ranges = sourced.repartitionByRange(*([tasks] if tasks else []), *order, "_source")
     return ranges.drop("_source").sortWithinPartitions(*order)
 
 
@@ -44,6 +45,15 @@ class Partitioning:
     value: Column
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """A version's number, the last batch that it includes, and the folders of each partition."""
+
+    number: int = 0
+    batch_id: int = -1
+    parts: dict[str, list[str]] = field(default_factory=dict)
+
+
 class VersionedTable:
     """A Parquet table whose writes either happen completely or not at all."""
 
@@ -63,9 +73,18 @@ class VersionedTable:
         """Whether nothing has been written yet."""
         return not self._published.names()
 
+    def version(self) -> int:
+        """A number that rises with every write."""
+        return self._manifest().number
+
+    def partitions(self) -> list[str]:
+        """The names of the current partitions."""
+        return sorted(self._manifest().parts)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or some. A table that was never written is empty."""
-        return self._scan(self._current(partitions))
+        parts = self._manifest().parts
+        return self._scan([path for name in parts if partitions is None or name in partitions for path in parts[name]])
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions into which the given rows fall."""
@@ -75,9 +94,9 @@ class VersionedTable:
         names = values.select(F.coalesce(F.col("value").cast("string"), F.lit(_NULL_PARTITION)))
         return self.read([name for (name,) in names.collect()])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole table."""
-        self._write(self._laid_out(rows), "replace")
+    def replace(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Make the rows the whole table, as they come or sorted as by `patch`."""
+        self._write(self._laid_out(rows, order), "replace")
 
     def patch(
         self,
@@ -91,10 +110,7 @@ class VersionedTable:
         With an ``order``, the rows are written as about ``files`` even ranges of partition and order. ``check`` is
         given the written rows before they are published, and can raise to leave the table as it was.
         """
-        rows = self._laid_out(rows)
-        if order:
-            rows = in_even_ranges(rows, [*self._partition_columns, *order], files)
-        self._write(rows, "patch", check)
+        self._write(self._laid_out(rows, order, files), "patch", check=check)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows or replace those with the same keys, rewriting only the partitions that they touch.
@@ -108,54 +124,64 @@ class VersionedTable:
         self.patch(merged, order=keys)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a numbered batch, unless that batch has been added before."""
-        suffix = f"append-batch{batch_id}"
-        if not any(version.endswith(suffix) for version in self._published.names()):
-            self._write(self._laid_out(rows), suffix)
+        """Add the rows of a batch, unless it has been added before. Batches are numbered in rising order."""
+        if batch_id > self._manifest().batch_id:
+            self._write(self._laid_out(rows), "append", batch_id)
+
+    def compact(self, order: Sequence[str], partitions: Collection[str] | None = None) -> None:
+        """Rewrite into few sorted files the partitions, of all or of some, that several writes have added to."""
+        scattered = {name for name, paths in self._manifest().parts.items() if len(paths) > 1}
+        if chosen := scattered if partitions is None else scattered.intersection(partitions):
+            self.patch(self.read(chosen), order)
 
     def superseded(self) -> list[str]:
-        """The published folders that later writes have replaced, and that only readers begun earlier still use."""
-        in_use, present = set(self._current()), set(self.folder.names())
-        versions = [version for version in self._published.names() if version in present]
-        return [path for version in versions for path in self._parts(version).values() if path not in in_use]
+        """The folders that later writes have replaced, and that only readers begun earlier still use."""
+        current = self._manifest()
+        in_use = {path for paths in current.parts.values() for path in paths}
+        versions = [name for name in self.folder.names() if name[:8].isdigit() and int(name[:8]) < current.number]
+        paths = (path for version in versions for path in self._parts(version).values())
+        return [f"{self.folder.path}/{path}" for path in paths if path not in in_use]
 
     @property
     def _partition_columns(self) -> dict[str, Column]:
         return {self.partitioning.name: self.partitioning.value} if self.partitioning else {}
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema).withColumns(self._partition_columns)
+    def _laid_out(self, rows: DataFrame, order: Sequence[str] = (), files: int | None = None) -> DataFrame:
+        rows = conform(rows, self.schema).withColumns(self._partition_columns)
+        return in_even_ranges(rows, [*self._partition_columns, *order], files) if order else rows
 
-    def _write(self, rows: DataFrame, suffix: str, check: Callable[[DataFrame], None] | None = None) -> None:
-        numbers = [name.partition("-")[0] for name in self.folder.names()]
-        version = f"{max(map(int, filter(str.isdigit, numbers)), default=0) + 1:08d}-{suffix}"
-        path = f"{self.folder.path}/{version}"
-        rows.write.partitionBy(*self._partition_columns).parquet(path)
+    def _write(
+        self, rows: DataFrame, kind: str, batch_id: int = -1, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        before = self._manifest()
+        number = before.number + 1
+        # A write that failed has left its folder behind.
+        while (self.folder / (version := f"{number:08d}-{kind}")).exists():
+            number += 1
+        rows.write.partitionBy(*self._partition_columns).parquet(f"{self.folder.path}/{version}")
         if check:
-            check(self._scan([path]))
-        self._published.mark(version)
+            check(self._scan([version]))
+        parts = {} if kind == "replace" else dict(before.parts)
+        for name, path in self._parts(version).items():
+            parts[name] = [*parts.get(name, []), path] if kind == "append" else [path]
+        manifest = _Manifest(number, max(batch_id, before.batch_id), parts)
+        (self._published / f"{number // 1000:05d}").write_text(f"{number:08d}", json.dumps(asdict(manifest)))
+
+    def _manifest(self) -> _Manifest:
+        for thousand in reversed(self._published.names()):
+            folder = self._published / thousand
+            if numbers := [name for name in folder.names() if name.isdigit()]:
+                return _Manifest(**json.loads(folder.read_text(numbers[-1])))
+        return _Manifest()
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
 
     def _parts(self, version: str) -> dict[str, str]:
-        """The path of each partition that a version holds. An unpartitioned table has one, without a name."""
-        path = f"{self.folder.path}/{version}"
+        """The folder of each partition that a version holds. An unpartitioned table has one, without a name."""
         if self.partitioning is None:
-            return {"": path}
-        return {name.split("=", 1)[1]: f"{path}/{name}" for name in (self.folder / version).names() if "=" in name}
-
-    def _current(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The paths that make up all partitions, or some, now. Old versions are opened only while one is missing."""
-        paths, complete = [], set()
-        for version in reversed(self._published.names()):
-            parts = self._parts(version)
-            wanted = parts.keys() if partitions is None else parts.keys() & partitions
-            paths += [parts[partition] for partition in wanted - complete]
-            if version.endswith("patch"):
-                complete |= wanted
-            if version.endswith("replace") or (partitions is not None and complete.issuperset(partitions)):
-                break
-        return sorted(paths)
+            return {"": version}
+        return {name.split("=", 1)[1]: f"{version}/{name}" for name in (self.folder / version).names() if "=" in name}

@@ -19,7 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not runs_locally(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tickloom-")
+        folder = f"{tempfile.gettempdir()}/tickloom-{uuid.uuid4().hex}"
+        Folder(spark, folder).make_temporary()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
