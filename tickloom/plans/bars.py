@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.polling import Provider
-from tickloom.operators import bars, comovement, returns
+from tickloom.operators import bars, comovement, returns, risk
 from tickloom.plans.common import RETURN_TABLES_SQL, TIMED_QUOTES_SQL, bar_returns, utc_date_sql
 from tickloom.sources.tables import read_table
 
@@ -180,3 +180,27 @@ reach AS (
   SELECT ticker, ticker AS reached FROM returns SEMI JOIN watchlists USING (ticker) WHERE ticker <> '^ALLMKT'
   UNION SELECT ticker, there FROM reach JOIN links ON here = reached)
 SELECT ticker, min(reached) AS group_ticker, count(*) AS group_size FROM reach GROUP BY ALL"""
+
+
+def watchlist_value_at_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's one-minute value at risk of every watchlist held with equal weights, and its breaches a day on."""
+    return risk.value_at_risk(risk.basket_losses(bar_returns(spark, tables), read_table(spark, tables, "watchlists")))
+
+
+VALUE_AT_RISK_SQL = f"""
+WITH {RETURN_TABLES_SQL},
+members AS (
+  SELECT *, count(*) OVER (PARTITION BY list_id) AS size
+  FROM (SELECT DISTINCT list_id, ticker FROM watchlists SEMI JOIN returns USING (ticker))),
+losses AS (
+  SELECT list_id, bar_time, -sum(log_return) / size AS loss
+  FROM members JOIN returns USING (ticker) GROUP BY list_id, bar_time, size),
+daily AS (
+  SELECT list_id, {utc_date_sql("bar_time")} AS bar_date, count(*) AS minute_count,
+         quantile_cont(loss, 0.95) AS value_at_risk, list(loss ORDER BY loss DESC) AS worst_first
+  FROM losses GROUP BY ALL HAVING minute_count >= 30),
+compared AS (SELECT *, lag(value_at_risk) OVER (PARTITION BY list_id ORDER BY bar_date) AS earlier FROM daily)
+SELECT list_id, bar_date, minute_count, value_at_risk,
+       list_avg(worst_first[1:(minute_count + 19) // 20]) AS expected_shortfall,
+       CASE WHEN earlier IS NOT NULL THEN len([x FOR x IN worst_first IF x - earlier > 1e-9]) END AS breach_count
+FROM compared"""
