@@ -31,6 +31,8 @@ DEFINITIONS = {
     metrics.pct_change: metrics.PRICE_CHANGES_SQL,
     summary.market_dashboard_report: summary.MARKET_SUMMARY_SQL,
     summary.market_summary: summary.MARKET_SUMMARY_SQL,
+    summary.dashboard_for_range: summary.RANGE_MATRICES_SQL,
+    summary.dashboard_refresh_history: summary.REFRESH_HISTORY_SQL,
     summary.watchlist_summaries: summary.WATCHLIST_SUMMARIES_SQL,
     summary.latest_metrics_per_symbol: summary.LATEST_METRICS_SQL,
     summary.top_movers_per_window: summary.TOP_MOVERS_SQL,
@@ -60,7 +62,8 @@ DEFINITIONS = {
     charts.volatility_series: charts.VOLATILITY_SERIES_SQL,
     charts.pivot_avg_price: charts.PRICE_MATRIX_SQL,
     charts.pivot_pct_change: charts.CHANGE_MATRIX_SQL,
-    charts.heatmap_matrix: charts.HOURLY_CHANGE_MATRIX_SQL,
+    charts.heatmap_matrix: charts.HEATMAP_MATRIX_SQL,
+    charts.world_index_tables: charts.WORLD_INDEX_CELLS_SQL,
     charts.clamp_change: charts.CLAMPED_CHANGES_SQL,
     charts.to_display_zone: charts.DISPLAY_TIMES_SQL,
     charts.time_labels: charts.TIME_LABELS_SQL,
@@ -74,6 +77,7 @@ DEFINITIONS = {
     upkeep.compact_quote_store: upkeep.DAILY_CENSUS_SQL,
     upkeep.merge_bar_revisions: upkeep.MERGED_BARS_SQL,
     upkeep.restate_late_metrics: upkeep.RESTATED_METRICS_SQL,
+    upkeep.nightly_restate_and_compact: upkeep.RESTATED_POINTS_SQL,
     upkeep.backfill_missed_polls: upkeep.BACKFILLED_POLLS_SQL,
     bars.bars_from_quotes: bars.BARS_FROM_QUOTES_SQL,
     bars.bar_history_gaps: bars.HISTORY_GAPS_SQL,
@@ -84,6 +88,7 @@ DEFINITIONS = {
     bars.intraday_volatility_profile: bars.INTRADAY_PROFILE_SQL,
     bars.benchmark_beta: bars.BENCHMARK_BETA_SQL,
     bars.watchlist_correlations: bars.WATCHLIST_CORRELATIONS_SQL,
+    bars.watchlist_value_at_risk: bars.VALUE_AT_RISK_SQL,
     bars.comovement_groups: bars.COMOVEMENT_GROUPS_SQL,
     streams.stream_raw_quotes: ingest.QUOTE_FIELDS_SQL,
     streams.stream_window_metrics: metrics.CLOSED_METRICS_SQL,

@@ -75,7 +75,10 @@ def build(seed: int = 7) -> dict[str, list]:
         "quotes": _with_copies(rng, quotes),
         "standby_quotes": _with_copies(rng, _standby(rng, quotes)),
         "watchlists": [(0, ticker) for ticker in typed] + [(rng.randrange(1, 7), rng.choice(typed)) for _ in range(30)],
-        "instruments": [(symbol, codes[i % 7], "share", f"Title {i}") for i, symbol in enumerate([*symbols[:-1], "X"])],
+        "instruments": [
+            (symbol, codes[i % 7], "share" if i == 1 else "index", f"Title {i}")
+            for i, symbol in enumerate([*symbols[:-1], "X"])
+        ],
         "exchanges": EXCHANGES,
     }
 

@@ -2,15 +2,17 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.definitions import DEFINITIONS
-from tests.rows import land, metric, table
+from tests.rows import at, land, metric, quote, table
 from tickloom.cli import main, ready_made_queries
 from tickloom.functions.clock import HOUR, MINUTE
 from tickloom.jobs.charts import PriceCharts
 from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.report import Report
+from tickloom.jobs.upkeep import quote_archive
 from tickloom.operators.metrics import Windows, closed_windows, window_metrics
 from tickloom.operators.repairs import landed_late
 from tickloom.plans import charts, feed, streams
-from tickloom.schemas import METRICS, STANDBY_QUOTES
+from tickloom.schemas import METRICS, PROVIDER_HEADINGS, QUOTES, STANDBY_QUOTES
 from tickloom.sources.stores import MetricsStore, QuoteStore
 from tickloom.sources.tables import read_table
 
@@ -45,13 +47,13 @@ def test_commands_chain_from_poll_to_dashboard(spark, run, small_tables, quote_f
     run("store-metrics", "--once", quotes=quote_folder, metrics=tmp_path / "metrics")
     run("report", metrics=tmp_path / "metrics", out=tmp_path / "static")
     run("dashboard", "--once", metrics=tmp_path / "metrics", out=tmp_path / "live")
-    for name in ("static", "live"):
-        summary = Dashboard(spark, tmp_path / name).summary().drop("direction")
+    for written in (Report(spark, tmp_path / "static"), Dashboard(spark, tmp_path / "live")):
+        summary = written.summary().drop("direction", "time_label")
         assert_matches_sql(summary, streams.LEADERBOARD_AFTER_POLL_SQL, small_tables)
 
 
 def test_charts_read_what_the_stream_stored(spark, run, small_tables, quote_folder, tmp_path):
-    run("store-metrics", "--once", "--many-symbols", quotes=quote_folder, metrics=tmp_path / "metrics")
+    run("store-metrics", "--once", quotes=quote_folder, metrics=tmp_path / "metrics", buckets=0)
     run("charts", metrics=tmp_path / "metrics", out=tmp_path / "charts")
     assert_matches_sql(PriceCharts(spark, tmp_path / "charts").cells(), charts.PRICE_CELLS_SQL, small_tables)
 
@@ -96,6 +98,34 @@ def test_failover_reads_each_feed_under_its_own_schema(spark, run, small_tables,
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), streams.FAILOVER_PRICES_SQL, small_tables)
 
 
+@pytest.mark.parametrize(("view", "count"), [("raw", 3000), ("metrics", 2983)])
+def test_watch_prints_every_row_in_the_reporting_zone_unless_limited(run, tmp_path, capsys, view, count):
+    land(tmp_path, *(quote("SHOWN", at("10:00") + n * MINUTE, 1.0) for n in range(3000)))
+    run("watch", view, "--once", quotes=tmp_path)
+    lines = [line for line in capsys.readouterr().out.splitlines() if "SHOWN" in line]
+    assert len(lines) == len(set(lines)) == count and "2024-01-02 13:0" in min(lines)
+    run("watch", view, "--once", quotes=tmp_path, rows=7, zone="UTC")
+    assert capsys.readouterr().out.count("SHOWN") == 7
+
+
+def test_compaction_keeps_the_values_of_files_under_the_providers_headings(spark, run, tmp_path):
+    row = ("000001.SS", at("10:00"), "2024-01-02 17:59:00+08:00", 1.0, 2.0, 0.5, 1.5, 10, 0.0, 2.0)
+    table(spark, QUOTES, [row]).toDF(*PROVIDER_HEADINGS).write.parquet(str(tmp_path / "quotes" / "000001.SS"))
+    run("compact", quotes=tmp_path / "quotes", out=tmp_path / "archive")
+    assert_rows(quote_archive(spark, tmp_path / "archive").read().drop("landed_at"), [row])
+
+
+def test_pivot_writes_a_column_per_symbol_of_a_compacted_store(spark, run, quote_folder, tmp_path, capsys):
+    run("store-metrics", "--once", quotes=quote_folder, metrics=tmp_path / "metrics")
+    before = MetricsStore(spark, tmp_path / "metrics").read(["ALLMKT"]).select("window_start", "avg_price")
+    run("compact-metrics", metrics=tmp_path / "metrics")
+    assert "date=" in capsys.readouterr().out
+    run("pivot", metrics=tmp_path / "metrics", out=tmp_path / "out", symbols="ALLMKT")
+    written = spark.read.parquet(str(tmp_path / "out" / "avg_price"))
+    assert written.columns == ["window_start", "ALLMKT"] and not written.isEmpty()
+    assert_rows(written, before)
+
+
 def test_a_time_without_an_offset_is_refused(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("poll", tables=tmp_path, quotes=tmp_path, at="2024-03-13T14:50")

@@ -5,9 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import metric, table
 from tests.sessions import scattered_session
+from tickloom import workspace
+from tickloom.functions.clock import DAY, shift
 from tickloom.operators.metrics import window_metrics
 from tickloom.plans import alerts, bars, charts, feed, ingest, metrics, summary
+from tickloom.schemas import METRICS
+from tickloom.sources.stores import MetricsStore
 
 # The JVM only interprets methods with more bytes than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -39,6 +44,24 @@ def test_the_lookback_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThan\(bar_time", plan_of(ingest.watched_bar_history))
 
 
+def test_the_leaderboard_reads_prices_once_and_under_a_pushed_range(plan_of, monkeypatch):
+    def explained(rows):
+        rows.explain("formatted")
+        return workspace.materialize(rows)
+
+    monkeypatch.setattr("tickloom.operators.summary.materialize", explained)
+    [pushed] = re.findall(r"PushedFilters: (.*)\nReadSchema: .*close_price", plan_of(summary.market_summary))
+    assert "GreaterThanOrEqual(polled_at" in pushed and "LessThan(polled_at" in pushed
+
+
+def test_the_stores_leaderboard_reads_one_date(plan_of, spark, tmp_path):
+    days = table(spark, METRICS, [metric("A", "10:00", 1.0, 0.0, 0.0)]).crossJoin(spark.range(3))
+    MetricsStore(spark, tmp_path).append(days.withColumn("window_start", shift("window_start", DAY, F.col("id"))))
+    plan = plan_of(lambda session, _: MetricsStore(session, tmp_path).read_newest_date())
+    [pruning] = re.findall(r"PartitionFilters: (.*)", plan)
+    assert re.findall(r"\d{4}-\d\d-\d\d", pruning) == ["2024-01-04"]
+
+
 def test_each_task_keeps_only_its_top_movers_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(summary.top_movers_per_window, "simple"))
 

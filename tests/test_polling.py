@@ -36,15 +36,17 @@ def watchlist(spark, *tickers):
     return table(spark, "ticker string", [(ticker,) for ticker in tickers])
 
 
-def test_polls_append_the_newest_bars_and_report_tickers_without_data(spark, provider, tmp_path, caplog):
-    store, watched = QuoteStore(spark, tmp_path), watchlist(spark, "^ONE", "^ONE", "^OLD", "000001.SS", None)
+def test_polls_append_the_newest_bars_once_and_report_tickers_without_data(spark, provider, tmp_path, caplog):
+    store = QuoteStore(spark, tmp_path, buckets=None)
+    watched = watchlist(spark, "^ONE", "^ONE", "^OLD", "000001.SS", None)
     missing = poll_and_land(provider, watched, at("10:02"), store)
-    poll_and_land(provider, watched, None, store)
+    for _ in range(2):
+        poll_and_land(provider, watched, None, store)
 
     assert rows_of(missing) == [("^OLD",)]
     assert "^OLD" in caplog.text
     assert store.read().schema == QUOTES
-    assert sorted(folder.name for folder in tmp_path.glob("symbol_key=*")) == ["symbol_key=000001.SS", "symbol_key=ONE"]
+    assert sorted(folder.name for folder in tmp_path.glob("date=*/*")) == ["symbol_key=000001.SS", "symbol_key=ONE"]
     assert_rows(
         store.read().select("symbol", "polled_at", "bar_text", "close_price"),
         [

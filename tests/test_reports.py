@@ -2,19 +2,25 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.rows import at, metric, table
-from tickloom.jobs.charts import PriceCharts
-from tickloom.jobs.dashboard import CHANGE_MATRIX, Dashboard
+from tests.rows import at, metric, quote, quotes, table
+from tickloom.functions.clock import MINUTE, slot_start
+from tickloom.jobs.charts import PriceCharts, SymbolTables
+from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.report import Report
 from tickloom.operators import matrices
 from tickloom.operators.alerts import volatility_alert, volatility_threshold
-from tickloom.operators.summary import market_summary
+from tickloom.operators.metrics import Windows, closed_windows, window_metrics
+from tickloom.operators.summary import latest_closed_window, latest_window, market_summary
 from tickloom.plans import charts
-from tickloom.schemas import METRICS, SUMMARY, WATCHLISTS
+from tickloom.schemas import METRICS, WATCHLISTS
 from tickloom.sources.stores import MetricsStore
+from tickloom.streaming.runner import ONCE
 
 MARKET = [
     metric("OLD", "09:59", 5.0, 99.0, 99.0),
@@ -40,9 +46,29 @@ def stored(spark, folder, rows) -> MetricsStore:
     return store
 
 
+def live_tables(dashboard: Dashboard) -> list:
+    return [dashboard.summary(), dashboard.price_series(), dashboard.volatility_series(), dashboard.change_matrix()]
+
+
 def outputs(dashboard: Dashboard) -> list[list[tuple]]:
-    tables = [dashboard.summary(), dashboard.price_series(), dashboard.volatility_series(), dashboard.change_matrix()]
-    return [rows_of(output) for output in tables]
+    return [rows_of(output) for output in live_tables(dashboard)]
+
+
+def as_written(folder) -> list[tuple]:
+    """The rows of a table that was written once, in the order of its files."""
+    return [row for file in sorted(folder.rglob("*.parquet")) for row in rows_of(pq.read_table(file))]
+
+
+def report_outputs(spark, store: MetricsStore, folder, **options) -> list[list[tuple]]:
+    """A static report of the store, in the form of the `outputs` of a live dashboard."""
+    Report(spark, folder).publish(store, **options)
+    series, [(_, _, labels)] = as_written(folder / "series"), as_written(folder / "axes")
+    return [
+        [row[1:] for row in as_written(folder / "summaries")],
+        [(symbol, start, price, label) for _, symbol, start, price, _, label in series],
+        [(symbol, start, volatility, label) for _, symbol, start, _, volatility, label in series],
+        [(symbol, labels, changes) for _, symbol, _, changes in as_written(folder / "matrices")],
+    ]
 
 
 def test_leaderboard_ranks_the_latest_window_and_alerts_above_the_exact_quantile(spark):
@@ -83,50 +109,108 @@ def test_matrices_refuse_a_repeated_window(spark):
         matrices.watchlist_change_matrices(repeated, table(spark, WATCHLISTS, [(1, "^WILD")])).collect()
 
 
-@pytest.mark.parametrize("report", [Dashboard, PriceCharts])
-def test_reports_write_nothing_from_a_store_with_a_repeated_window(spark, tmp_path, report):
+@pytest.mark.parametrize(
+    ("report", "options"), [(Dashboard, {}), (Report, {}), (PriceCharts, {}), (SymbolTables, {"symbols": ["UP"]})]
+)
+def test_reports_write_nothing_from_a_store_with_a_repeated_window(spark, tmp_path, report, options):
     with pytest.raises(matrices.RepeatedWindowError, match="OLD"):
-        report(spark, tmp_path / "out").publish(stored(spark, tmp_path, [*MARKET, MARKET[0]]))
+        report(spark, tmp_path / "out").publish(stored(spark, tmp_path, [*MARKET, MARKET[0]]), **options)
     assert not (tmp_path / "out").exists()
 
 
-def test_price_matrix_and_its_transpose_hold_the_same_cells_on_any_sheet_width(spark, tmp_path):
-    store = stored(spark, tmp_path, MARKET)
-    whole, narrow = PriceCharts(spark, tmp_path / "whole"), PriceCharts(spark, tmp_path / "narrow")
-    whole.publish(store)
-    narrow.publish(store, sheet_width=1)
-    assert (whole.by_window.read().count(), whole.by_symbol.read().count(), whole.cells().count()) == (2, 6, 12)
-    assert_rows(narrow.cells(), whole.cells())
-    columns = ["window_start", "symbol", "symbol_no", "avg_price"]
-    for written in (whole, narrow):
-        transposed = matrices.matrix_cells(written.by_symbol.read(), "window_start", "avg_price")
-        assert_rows(transposed.select(columns), whole.cells().select(columns))
-
-
-def test_static_dashboard_writes_all_four_outputs(spark, tmp_path):
-    dashboard = Dashboard(spark, tmp_path / "out")
-    dashboard.publish(stored(spark, tmp_path, MARKET))
-    summary, prices, volatilities, matrix = outputs(dashboard)
-    assert summary == BOARD
-    assert prices == sorted((symbol, start, price) for start, _, symbol, price, _, _ in MARKET)
-    assert volatilities == sorted((symbol, start, volatility) for start, _, symbol, _, volatility, _ in MARKET)
-    assert matrix == [(start.replace(minute=0), symbol, [start], [change]) for start, _, symbol, _, _, change in MARKET]
+def test_price_matrix_and_its_transpose_hold_the_same_cells(spark, tmp_path):
+    PriceCharts(spark, tmp_path).publish(stored(spark, tmp_path, MARKET))
+    by_window = [[None, None, None, 5.0, 99.5, None], [30.0, 300.0, 80.0, None, 100.0, 150.0]]
+    assert as_written(tmp_path / "by_window") == [
+        (at("09:59"), 1, "2024-01-02 12:59", by_window[0]),
+        (at("10:00"), 2, "2024-01-02 13:00", by_window[1]),
+    ]
+    symbols = ["000001.SS", "DOWN", "FLAT", "OLD", "UP", "WILD"]
+    assert as_written(tmp_path / "by_symbol") == list(zip(symbols, range(1, 7), map(list, zip(*by_window))))
+
+
+def test_a_week_of_five_symbols_is_one_row_per_window_and_one_per_symbol(spark, tmp_path):
+    store, written = MetricsStore(spark, tmp_path / "metrics"), PriceCharts(spark, tmp_path / "charts")
+    week = spark.range(5 * 10_080).withColumn("window_start", slot_start(F.expr("id div 5"), MINUTE))
+    store.append(week.selectExpr("window_start", "string(id % 5) AS symbol", "id AS avg_price"))
+    written.publish(store)
+    assert_rows(written.by_window.read().groupBy(F.size("values")).count(), [(5, 10_080)])
+    assert_rows(written.by_symbol.read(), [(str(n), n + 1, list(range(n, 5 * 10_080, 5))) for n in range(5)])
+
+
+def test_symbol_tables_name_each_column_exactly(spark, tmp_path):
+    symbols = ["000001.SS", "A B=C", "UP", "a`b", "absent", "up", "window_start"]
+    rows = [metric(symbol, "10:01", float(n), 0.0, -1.0) for n, symbol in enumerate(symbols) if symbol != "absent"]
+    tables = SymbolTables(spark, tmp_path / "out")
+    tables.publish(stored(spark, tmp_path, [*rows, *MARKET[:2]]), symbols[::-1])
+    written = pq.read_table(tmp_path / "out" / "avg_price")
+    assert written.column_names == ["window_start_", *symbols]
+    assert rows_of(written) == [(at("09:59"), None, None, 99.5, *[None] * 4), (at("10:01"), 0, 1, 2, 3, None, 5, 6)]
+    cells = rows_of(tables.cells("UTC"))
+    assert len(cells) == 14 and (at("10:01"), "up", 6, "2024-01-02 10:01", 5.0, -1.0) in cells
+
+
+def test_static_report_writes_all_four_outputs_in_order(spark, tmp_path):
+    summary, prices, volatilities, matrix = report_outputs(spark, stored(spark, tmp_path, MARKET), tmp_path / "out")
+    labels = {at("09:59"): "2024-01-02 12:59", at("10:00"): "2024-01-02 13:00"}
+    assert summary == [(*row, "2024-01-02 13:00") for row in BOARD]
+    assert prices == sorted((symbol, start, price, labels[start]) for start, _, symbol, price, _, _ in MARKET)
+    assert volatilities == sorted((symbol, start, value, labels[start]) for start, _, symbol, _, value, _ in MARKET)
+    assert matrix[3:5] == [("OLD", [*labels.values()], [99.0, None]), ("UP", [*labels.values()], [0.25, 0.5])]
+
+
+def test_a_symbol_absent_for_a_whole_hour_keeps_its_columns_in_any_range_and_zone(spark, tmp_path):
+    clocks = ["07:00", "08:30", "09:30", "10:30", "11:30"]
+    rows = [metric("A", clock, 1.0, 0.0, 1.0) for clock in clocks]
+    store = stored(spark, tmp_path, [*rows, metric("B", "08:30", 1.0, 0.0, 2.0), metric("B", "10:30", 1.0, 0.0, 3.0)])
+    span = {"start": at("08:30"), "end": at("11:30")}
+    labels = [f"2024-01-02 {clock}" for clock in ("14:00", "15:00", "16:00")]
+    expected = [("A", labels, [1.0, 1.0, 1.0]), ("B", labels, [2.0, None, 3.0])]
+    summary, prices, _, matrix = report_outputs(spark, store, tmp_path / "static", **span, zone="Asia/Kolkata")
+    live = Dashboard(spark, tmp_path / "live", zone="Asia/Kolkata")
+    live.publish(store)
+    assert matrix == rows_of(live.change_matrix(**span)) == expected
+    assert prices == rows_of(live.price_series(**span))
+    assert [(row[0], row[-1]) for row in summary] == [("B", labels[-1]), ("A", labels[-1])]
 
 
 def test_outputs_are_empty_with_full_schemas_while_the_store_is_missing(spark, tmp_path):
-    static, live = Dashboard(spark, tmp_path / "static"), Dashboard(spark, tmp_path / "live")
-    static.publish(MetricsStore(spark, tmp_path / "missing"))
-    live.follow(MetricsStore(spark, tmp_path / "missing"), every=None).awaitTermination()
-    for dashboard in (static, live):
-        assert outputs(dashboard) == [[], [], [], []]
-        assert (dashboard.summary().schema, dashboard.change_matrix().schema) == (SUMMARY, CHANGE_MATRIX)
-
-
-def test_refreshes_add_up_to_the_static_report_even_if_they_split_a_window_or_repeat(spark, tmp_path):
-    market = [metric("EARLY", "09:58", 1.0, 1.0, 1.0), *MARKET]
-    static, live = Dashboard(spark, tmp_path / "static"), Dashboard(spark, tmp_path / "live")
-    static.publish(stored(spark, tmp_path, market))
-    batches = [market[:2], market[2:5], market[5:]]
-    for batch_id in (0, 1, 2, 2):
-        live.refresh(table(spark, METRICS, batches[batch_id]), batch_id)
-    assert outputs(live) == outputs(static)
+    missing, live = MetricsStore(spark, tmp_path / "missing"), Dashboard(spark, tmp_path / "live")
+    static = Report(spark, tmp_path / "static")
+    static.publish(missing)
+    live.follow(missing, ONCE).awaitTermination()
+    assert outputs(live) == [[], [], [], []] and static.summary().isEmpty() and static.captioned_matrices().isEmpty()
+    empty_types = [output.dtypes for output in live_tables(live)]
+    live.publish(stored(spark, tmp_path, MARKET))
+    assert empty_types == [output.dtypes for output in live_tables(live)]
+
+
+def test_refreshes_equal_the_static_report_after_split_windows_restatements_and_repeats(spark, tmp_path):
+    store, live = MetricsStore(spark, tmp_path / "metrics"), Dashboard(spark, tmp_path / "live")
+    restated = table(spark, METRICS, [metric("UP", "10:00", 2.0, 50.0, -20.0), metric("NEW", "08:00", 1.0, 1.0, 1.0)])
+    for batch in (MARKET[:4], MARKET[4:]):
+        store.append(table(spark, METRICS, batch))
+        live.follow(store, ONCE).awaitTermination()
+    assert [row[:-1] for row in rows_of(live.summary())] == BOARD
+    store.upsert(restated)
+    live.follow(store, ONCE).awaitTermination()
+    expected = report_outputs(spark, store, tmp_path / "static")
+    assert outputs(live) == expected and ("UP", at("10:00"), 2.0, "2024-01-02 13:00") in expected[1]
+    live.refresh(store, restated)
+    assert outputs(live) == expected
+
+
+@pytest.mark.parametrize("windows", [Windows(), Windows(4 * MINUTE, 2 * MINUTE), Windows(MINUTE, MINUTE)])
+@pytest.mark.parametrize(
+    "clocks",
+    [
+        ["01:00", "01:01", "10:00"],
+        ["09:38", "09:39:30", "09:44:30", "10:00:30"],
+        ["09:40", "09:41", *(f"09:{minute}" for minute in range(43, 60)), "10:00"],
+    ],
+)
+def test_the_latest_closed_window_is_found_after_any_silence(spark, clocks, windows):
+    feed = quotes(spark, quote("B", clocks[0], 9.0), *(quote("A", clock, 1.0 + n) for n, clock in enumerate(clocks)))
+    expected = rows_of(latest_window(closed_windows(window_metrics(feed, windows), feed)))
+    assert expected
+    assert_rows(latest_closed_window(feed, windows), expected)

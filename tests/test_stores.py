@@ -10,12 +10,13 @@ from tests.compare import assert_rows
 from tests.odd_market import TICKERS
 from tests.rows import at, land, metric, quote, table
 from tickloom import workspace
+from tickloom.functions.clock import DAY
 from tickloom.operators.metrics import window_metrics
 from tickloom.schemas import LONG, METRICS, PROVIDER_HEADINGS, QUOTES, TEXT, schema_of
 from tickloom.sources.stores import MetricsStore, QuoteStore
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, stream_files
 from tickloom.sources.versioned import Partitioning, VersionedTable
-from tickloom.streaming.runner import ONCE
+from tickloom.streaming.runner import ONCE, start
 from tickloom.streaming.sinks import start_parquet_log
 
 ITEMS = schema_of(day=LONG, key=TEXT, value=LONG)
@@ -33,15 +34,15 @@ def test_any_symbol_comes_back_as_the_same_text(spark, tmp_path, buckets, folder
     rows = [metric(symbol, "10:00", 1.0, 0.0, None) for symbol in [*TICKERS, ""]]
     store = MetricsStore(spark, tmp_path, buckets)
     store.append(table(spark, METRICS, rows))
-    assert len(list(tmp_path.glob("symbol_key=*"))) == folders
+    assert len(list(tmp_path.glob("date=2024-01-02/symbol_key=*"))) == folders
     assert store.read().schema == METRICS
     assert_rows(store.read(), rows)
-    assert_rows(store.read(["000001", "A B=C"]).select("symbol"), [("000001",), ("A B=C",)])
+    assert_rows(MetricsStore(spark, tmp_path).read(["000001", "A B=C"]).select("symbol"), [("000001",), ("A B=C",)])
 
 
 def test_store_files_are_ordered_by_symbol_and_time(spark, small_tables, tmp_path):
     MetricsStore(spark, tmp_path, buckets=2).append(window_metrics(read_table(spark, small_tables, "quotes")))
-    files = [pq.read_table(file, columns=MetricsStore.keys) for file in tmp_path.glob("symbol_key=*/*.parquet")]
+    files = [pq.read_table(file, columns=MetricsStore.keys) for file in tmp_path.glob("date=*/*/*.parquet")]
     assert files and all(rows == rows.sort_by([(key, "ascending") for key in MetricsStore.keys]) for rows in files)
 
 
@@ -53,15 +54,70 @@ def test_a_missing_store_is_empty_only_where_that_is_asked_for(spark, tmp_path):
         store.read()
 
 
-def test_streams_pick_up_bare_symbol_folders_and_the_providers_headings(spark, tmp_path):
+def test_readers_pick_up_bare_symbol_folders_and_the_providers_headings(spark, tmp_path):
     headed = StructType([StructField(name, field.dataType) for name, field in zip(PROVIDER_HEADINGS, QUOTES)])
     row = ("000001.SS", at("10:00"), "2024-01-02 17:59:00+08:00", 1.0, 2.0, 0.5, 1.5, 10, 0.0, 2.0)
-    land(tmp_path / "theirs" / "000001.SS", row, schema=headed)
-    land(tmp_path / "ours" / "000001.SS", row, schema=QUOTES)
-    theirs, ours = QuoteStore(spark, tmp_path / "theirs"), QuoteStore(spark, tmp_path / "ours")
-    for index, stream in enumerate([theirs.stream_provider_files(), ours.stream()]):
-        start_parquet_log(stream, tmp_path / f"log{index}", ONCE).awaitTermination()
-        assert_rows(spark.read.parquet(str(tmp_path / f"log{index}")), [row])
+    land(tmp_path / "quotes" / "theirs 100%", row, schema=headed)
+    land(tmp_path / "quotes" / "ours 100%", row, schema=QUOTES)
+    store = QuoteStore(spark, tmp_path / "quotes")
+    start_parquet_log(store.stream(), tmp_path / "log", ONCE).awaitTermination()
+    assert_rows(spark.read.parquet(str(tmp_path / "log")), [row, row])
+    assert_rows(store.read_landed().dropna().drop("landed_at"), [row, row])
+
+
+def test_files_that_hold_no_quotes_are_refused(spark, tmp_path):
+    land(tmp_path, (1, "a", 1), schema=ITEMS)
+    for read in (QuoteStore.read_landed, QuoteStore.stream):
+        with pytest.raises(ValueError, match="no columns for the symbol"):
+            read(QuoteStore(spark, tmp_path))
+
+
+def test_a_small_batch_writes_as_many_files_at_any_shuffle_width(spark, tmp_path):
+    rows = [metric(f"S{n}", "10:00", 1.0, 0.0, None) for n in range(400)]
+    land(tmp_path / "inbox", *rows, schema=METRICS)
+    for width in (4, 200):
+        session, home = spark.newSession(), tmp_path / str(width)
+        session.conf.set("spark.sql.shuffle.partitions", width)
+        QuoteStore(session, home / "quotes").append(table(session, QUOTES, [(row[2], row[0]) for row in rows]))
+        MetricsStore(session, home / "batch").append(table(session, METRICS, rows))
+        streamed = MetricsStore(session, home / "stream")
+        writer = streamed.sink(stream_files(session, tmp_path / "inbox", METRICS))
+        start(session, writer, streamed.checkpoint, ONCE).awaitTermination()
+        assert [len(list(store.rglob("*.parquet"))) for store in home.iterdir()] == [8, 8, 8]
+
+
+def test_compaction_changes_no_row_and_leaves_the_newest_date_open(spark, tmp_path):
+    def day(number: int, clock: str, price: float = 1.0) -> list[tuple]:
+        return [(at(clock) + number * DAY, None, f"S{n}", price, 0.0, None) for n in range(20)]
+
+    store = MetricsStore(spark, tmp_path)
+    for clock in ("10:00", "10:01"):
+        store.append(table(spark, METRICS, day(0, clock) + day(1, clock) + day(2, clock)))
+    store.upsert(table(spark, METRICS, day(1, "10:00", 2.0) + day(3, "10:00", 2.0)))
+    # A stream that died while writing leaves such a folder.
+    (tmp_path / "date=2024-01-09" / "symbol_key=0-of-8").mkdir(parents=True)
+    before = store.read().toArrow().to_pylist()
+    for _ in range(2):
+        assert store.compact() == ["2024-01-02", "2024-01-03"]
+        assert_rows(store.read(), table(spark, METRICS, before))
+    finished = store.read(end=at("00:00") + 2 * DAY)
+    assert len({row.file for row in finished.select(F.input_file_name().alias("file")).collect()}) == 2
+    assert [Path(path).name for path in store.superseded()] == ["date=2024-01-02", "date=2024-01-03", "date=2024-01-03"]
+
+    with pytest.raises(PySparkException, match="upserts only"):
+        store.append(table(spark, METRICS, day(0, "10:02")))
+    store.upsert(table(spark, METRICS, day(0, "10:01", 3.0)))
+    assert_rows(store.read(start=at("10:01"), end=at("10:02")), day(0, "10:01", 3.0))
+
+
+def test_a_long_log_is_compacted_and_still_knows_its_last_batch(spark, tmp_path):
+    log = VersionedTable(spark, tmp_path, ITEMS)
+    for batch_id in range(5):
+        log.append(table(spark, ITEMS, [(1, "a", batch_id)]), batch_id)
+    log.compact(order=["value"])
+    log.append(table(spark, ITEMS, [(1, "a", 4)]), 4)
+    assert_rows(log.read(), [(1, "a", n) for n in range(5)])
+    assert len(log.read().inputFiles()) == 1 and len(log.superseded()) == 5
 
 
 def test_a_batch_takes_no_more_files_than_allowed(spark, tmp_path):

@@ -15,6 +15,7 @@ from tickloom.operators.metrics import closed_windows, window_metrics
 from tickloom.plans import streams
 from tickloom.plans.metrics import CLOSED_METRICS_SQL
 from tickloom.schemas import LANDED_QUOTES
+from tickloom.sources.alert_log import AlertLog
 from tickloom.sources.stores import MetricsStore, QuoteStore
 from tickloom.sources.tables import read_table, stream_files
 from tickloom.streaming import extremes, feeds, metrics
@@ -26,7 +27,7 @@ from tickloom.streaming.sinks import start_parquet_log
 JOBS = {
     "metrics": (MetricsStore, metrics.start_metrics_writer, CLOSED_METRICS_SQL),
     "provisional": (metrics.provisional_table, metrics.start_provisional_windows, streams.ALL_WINDOWS_SQL),
-    "alerts": (metrics.alert_log, metrics.start_volatility_alerts, streams.CLOSED_ALERTS_SQL),
+    "alerts": (AlertLog, metrics.start_volatility_alerts, streams.CLOSED_ALERTS_SQL),
     "latest": (feeds.latest_quotes_table, feeds.start_latest_quotes, streams.LATEST_QUOTES_SQL),
     "extremes": (
         extremes.extremes_log,
@@ -153,6 +154,16 @@ def test_a_silence_is_reported_once_without_the_symbols_next_quote(spark, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "log"))) == [("A", at("10:00"), at("10:05"), 2)]
 
 
+def test_far_off_poll_times_neither_stop_the_silences_nor_go_missing(spark, tmp_path):
+    ancient, distant = at("10:00", "1601-01-01"), at("10:00", "9999-01-01")
+    times = [ancient, ancient + 5 * MINUTE, ancient + 11 * MINUTE, at("10:00"), distant, at("23:59", "9999-12-31")]
+    land(tmp_path / "inbox", *(quote("A", time, None) for time in times))
+    silences = feeds.feed_silences(stream_files(spark, tmp_path / "inbox", LANDED_QUOTES))
+    start_parquet_log(silences, tmp_path / "log", ONCE).awaitTermination()
+    expected = [("A", *times[:2], 2), *(("A", time, time, 1) for time in times[2:5])]
+    assert_rows(spark.read.parquet(str(tmp_path / "log")), expected)
+
+
 def test_failover_waits_for_the_slower_feed(spark, tmp_path):
     def emitted_after(*standby_rows):
         land(tmp_path / "standby", *standby_rows)

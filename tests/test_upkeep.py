@@ -4,11 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.rows import at, bar, table
+from tests.rows import at, bar, quote, quotes, table
+from tickloom.functions.clock import DAY, MINUTE
 from tickloom.jobs import upkeep
-from tickloom.operators.metrics import window_metrics
+from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.nightly import close_day
+from tickloom.operators.alerts import alert_history
+from tickloom.operators.metrics import closed_windows, window_metrics
 from tickloom.operators.repairs import landed_late
 from tickloom.schemas import FETCHED_BARS, QUOTES
+from tickloom.sources.alert_log import AlertLog
 from tickloom.sources.stores import MetricsStore, QuoteStore
 from tickloom.sources.tables import read_table
 
@@ -72,9 +77,38 @@ def test_the_newest_fetch_wins_in_any_order_of_merges(spark, tmp_path, order):
 def test_restating_makes_the_store_equal_the_batch_metrics_and_can_be_repeated(spark, odd_quotes, tmp_path):
     store = MetricsStore(spark, tmp_path, buckets=2)
     store.append(window_metrics(odd_quotes.where(~landed_late())))
-    appended_files = sorted(tmp_path.glob("symbol_key=*/*"))
+    appended_files = sorted(tmp_path.glob("date=*/*/*"))
     for expected_actions in ({"inserted", "updated"}, {"updated"}):
         restated = upkeep.restate_metrics(store, odd_quotes, odd_quotes.where(landed_late()))
         assert set(restated.agg(F.collect_set("merge_action")).first()[0]) == expected_actions
         assert_rows(store.read(), window_metrics(odd_quotes))
-    assert sorted(tmp_path.glob("symbol_key=*/*")) == appended_files
+    assert appended_files and sorted(tmp_path.glob("date=*/*/*")) == appended_files
+
+
+def test_closing_the_day_moves_alerts_closes_windows_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def minute(number: int):
+        return at("23:50") + number * MINUTE
+
+    swings = {"A": 1, "B": 0}
+    on_time = [quote(symbol, minute(n), 10.0 + n % 2 * swing) for n in range(40) for symbol, swing in swings.items()]
+    late = [quote("B", minute(n), 99.0, landed_at=minute(0) + DAY) for n in (6, 50)]
+    before, after = quotes(spark, *on_time), quotes(spark, *on_time, *late)
+    store, log = MetricsStore(spark, tmp_path / "metrics"), AlertLog(spark, tmp_path / "alerts")
+    dashboard = Dashboard(spark, tmp_path / "dashboard")
+    store.append(closed_windows(window_metrics(before), before))
+    for batch_id in range(2):
+        log.append(alert_history(store.read().where(F.minute("window_start") % 2 == batch_id)), batch_id)
+
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(store, "compact", lambda: 1 / 0)
+        close_day(after, after.where(landed_late()), store, dashboard, log)
+    close_day(after, after.where(landed_late()), store, dashboard, log)
+
+    expected = closed_windows(window_metrics(after), after)
+    assert_rows(store.read(), expected)
+    assert_rows(dashboard.points(), expected.select(dashboard.points().columns))
+    moved = [(minute(n), *change) for n in range(2, 7) for change in [("A", "withdrawn"), ("B", "raised")]]
+    newly_closed = [(minute(n), "A", "raised") for n in range(20, 31)]
+    assert_rows(log.corrections.read().select("window_start", "symbol", "correction"), moved + newly_closed)
+    assert_rows(log.states().where("alert_state <> 'kept'"), moved + newly_closed)
+    assert len(log.read(["2024-01-02"]).inputFiles()) == 1 < len(log.read(["2024-01-03"]).inputFiles())

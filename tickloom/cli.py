@@ -9,26 +9,28 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import plans, schemas
-from tickloom.functions.clock import MINUTE
+from tickloom.functions.clock import DISPLAY_ZONE, MINUTE, in_range
 from tickloom.jobs import upkeep
-from tickloom.jobs.charts import PriceCharts
+from tickloom.jobs.charts import PriceCharts, SymbolTables
 from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.nightly import close_day
 from tickloom.jobs.polling import Provider, poll_and_land
+from tickloom.jobs.report import Report
 from tickloom.jobs.service import Service
 from tickloom.jobs.watch import VIEWS, watch
 from tickloom.operators.ingest import standby_as_quotes
 from tickloom.operators.metrics import LATENESS, STANDARD_WINDOWS, Windows
 from tickloom.operators.repairs import landed_late
 from tickloom.session import build_session
-from tickloom.sources.stores import MAX_FOLDERS, MetricsStore, QuoteStore, read_provider_metrics
+from tickloom.sources.alert_log import AlertLog
+from tickloom.sources.stores import BUCKETS, MetricsStore, QuoteStore, read_provider_metrics
 from tickloom.sources.tables import read_files, read_table, stream_files
 from tickloom.streaming import extremes, feeds, metrics
 from tickloom.streaming.runner import BACK_TO_BACK, CADENCE, ONCE
-from tickloom.streaming.sinks import CONSOLE_ROWS, start_parquet_log
+from tickloom.streaming.sinks import start_parquet_log
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -76,7 +78,7 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Print landed quotes, or their closed window metrics, as they come."""
-    return watch(_quote_stream(spark, args), args.view, args.every, rows=args.rows)
+    return watch(_quote_stream(spark, args), args.view, args.every, rows=args.rows, zone=args.zone)
 
 
 def _store_metrics(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -97,13 +99,18 @@ def _import_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the dashboard's tables from the whole metrics store."""
-    Dashboard(spark, args.out).publish(MetricsStore(spark, args.metrics))
+    """Write the dashboard's tables from the metrics store, or from a range of it."""
+    Report(spark, args.out).publish(MetricsStore(spark, args.metrics), args.start, args.end, args.zone, args.by_day)
 
 
 def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the matrix of average prices and its transpose from the metrics store."""
-    PriceCharts(spark, args.out).publish(MetricsStore(spark, args.metrics))
+    PriceCharts(spark, args.out).publish(MetricsStore(spark, args.metrics), args.start, args.end, args.zone)
+
+
+def _pivot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write tables of average price and percent change with one column per chosen symbol."""
+    SymbolTables(spark, args.out).publish(MetricsStore(spark, args.metrics), args.symbols)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -129,7 +136,7 @@ def _provisional(spark: SparkSession, args: argparse.Namespace) -> StreamingQuer
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Append volatility alerts to a log as windows close."""
-    log = metrics.alert_log(spark, args.out)
+    log = AlertLog(spark, args.out)
     return metrics.start_volatility_alerts(_quote_stream(spark, args), log, args.every, _windows(args), args.lateness)
 
 
@@ -185,16 +192,30 @@ def _merge_bars(spark: SparkSession, args: argparse.Namespace) -> None:
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair the metrics store for quotes that landed too late, and print what was done."""
     quotes = QuoteStore(spark, args.quotes).read_landed()
-    late = quotes.where(landed_late(args.lateness))
-    if args.landed_since:
-        late = late.where(F.col("landed_at") >= args.landed_since)
-    restated = upkeep.restate_metrics(MetricsStore(spark, args.metrics), quotes, late, _windows(args))
+    restated = upkeep.restate_metrics(MetricsStore(spark, args.metrics), quotes, _late(quotes, args), _windows(args))
     restated.groupBy("merge_action").count().show()
 
 
+def _compact_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the finished dates of the metrics store into few files, and print the folders that may be expired."""
+    store = MetricsStore(spark, args.metrics)
+    store.compact()
+    print(*store.superseded(), sep="\n")
+
+
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry late quotes into the metrics store, the live dashboard and the alert log, then compact finished dates."""
+    quotes = QuoteStore(spark, args.quotes).read_landed()
+    targets = MetricsStore(spark, args.metrics), Dashboard(spark, args.dashboard), AlertLog(spark, args.alerts)
+    close_day(quotes, _late(quotes, args), *targets, _windows(args), args.lateness)
+
+
+def _late(quotes: DataFrame, args: argparse.Namespace) -> DataFrame:
+    return quotes.where(landed_late(args.lateness) & in_range("landed_at", args.landed_since))
+
+
 def _quote_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    store = QuoteStore(spark, args.quotes)
-    return (store.stream_provider_files if args.provider_headings else store.stream)(args.max_files)
+    return QuoteStore(spark, args.quotes).stream(args.max_files)
 
 
 def _windows(args: argparse.Namespace) -> Windows:
@@ -208,11 +229,13 @@ _SPANS = {
 }
 _FOLDERS = {
     "tables": "folder with the input tables",
-    "quotes": "folder of quote files",
+    "quotes": "folder of quote files, under the quote schema or the provider's headings",
     "archive": "folder of compacted quotes",
     "standby": "folder of the standby feed's files",
     "bars": "folder of fetched bars",
     "metrics": "folder of the metrics store",
+    "dashboard": "folder of the live dashboard",
+    "alerts": "folder of the alert log",
     "source": "folder of metrics split as Index=<symbol>",
     "home": "folder for the service's stores and dashboard",
     "out": "folder to write to",
@@ -244,7 +267,6 @@ def _parser() -> argparse.ArgumentParser:
     def quote_stream(run: Callable, *folders: str, every: timedelta = CADENCE) -> argparse.ArgumentParser:
         command = stream(run, "quotes", *folders, every=every)
         command.add_argument("--max-files", type=int, help="most files to take into one batch")
-        command.add_argument("--provider-headings", action="store_true", help="files have the provider's column names")
         return command
 
     def windowed(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -261,7 +283,7 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("--tickers", nargs="+", help="poll these instead of the tables' watchlists")
     watching = quote_stream(_watch, every=BACK_TO_BACK)
     watching.add_argument("view", choices=sorted(VIEWS))
-    watching.add_argument("--rows", type=int, default=CONSOLE_ROWS, help="most rows to print of a batch")
+    watching.add_argument("--rows", type=int, help="most rows to print of a batch; default: all")
     writers = [
         poll,
         windowed(quote_stream(_store_metrics, "metrics")),
@@ -271,10 +293,16 @@ def _parser() -> argparse.ArgumentParser:
         quote_stream(_dedup, "out"),
     ]
     for command in writers:
-        shared = f"split stores into {MAX_FOLDERS} hash buckets of symbols instead of a folder per symbol"
-        command.add_argument("--many-symbols", dest="buckets", action="store_const", const=MAX_FOLDERS, help=shared)
-    batch(_report, "metrics", "out")
-    batch(_charts, "metrics", "out")
+        shared = f"folders that the symbols of a date share, or 0 for a folder per symbol; default: {BUCKETS}"
+        command.add_argument("--buckets", type=int, default=BUCKETS, help=shared)
+    report, charts = batch(_report, "metrics", "out"), batch(_charts, "metrics", "out")
+    report.add_argument("--by-day", action="store_true", help="also report on each day of the zone's calendar")
+    for command in (report, charts):
+        command.add_argument("--start", type=_instant, help="first window start to include, with its offset")
+        command.add_argument("--end", type=_instant, help="first window start to leave out, with its offset")
+    for command in (report, charts, watching):
+        command.add_argument("--zone", default=DISPLAY_ZONE, help=f"zone of the times shown; default: {DISPLAY_ZONE}")
+    batch(_pivot, "metrics", "out").add_argument("--symbols", nargs="+", required=True, help="one per column")
     stream(_dashboard, "metrics", "out")
     stream(_latest_quotes, "quotes", "out")
     windowed(quote_stream(_provisional, "out"))
@@ -286,8 +314,9 @@ def _parser() -> argparse.ArgumentParser:
     batch(_validate, "quotes", "out")
     batch(_compact, "quotes", "out")
     batch(_merge_bars, "bars", "out")
-    restate = windowed(batch(_restate, "quotes", "metrics"))
-    restate.add_argument("--landed-since", type=_instant, help="repair only for quotes that landed from this time on")
+    batch(_compact_metrics, "metrics")
+    for command in (batch(_restate, "quotes", "metrics"), batch(_nightly, "quotes", "metrics", "dashboard", "alerts")):
+        windowed(command).add_argument("--landed-since", type=_instant, help="take only quotes landed from then on")
     return parser
 
 

@@ -63,6 +63,13 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def in_range(time: str, start: datetime | None = None, end: datetime | None = None) -> Column:
+    """Whether a time lies from ``start`` up to ``end``, which is excluded. A missing bound excludes nothing."""
+    if any(bound and bound.tzinfo is None for bound in (start, end)):
+        raise ValueError("The bounds of a range need a time zone.")
+    return (F.col(time) >= start if start else F.lit(True)) & (F.col(time) < end if end else F.lit(True))
+
+
 def utc_date(time: Column | str) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))

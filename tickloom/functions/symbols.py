@@ -1,5 +1,7 @@
 """Tickers are the provider's spelling (``^ALLMKT``); symbols are the store's (``ALLMKT``)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +20,8 @@ def loose_spelling(ticker: Column | str) -> Column:
     return F.upper(F.trim(clean_symbol(F.translate(ticker, _FULL_WIDTH, _ASCII))))
 
 
-def symbol_bucket(symbol: Column | str, buckets: int) -> Column:
-    """Which of some equal ranges of hash values holds the symbol.
-
-    Ranges, unlike remainders, line up between different bucket counts: a task that is given one range of symbols
-    writes to few folders, whatever the numbers of tasks and folders.
-    """
+def symbol_bucket(symbol: Column | str, buckets: Column | int) -> Column:
+    """Which of some equal ranges of hash values holds the symbol."""
     return F.shiftright(F.shiftrightunsigned(F.xxhash64(symbol), 32) * buckets, 32).cast("int")
 
 
@@ -36,3 +34,14 @@ def symbol_folder(symbol: Column | str, buckets: int | None = None) -> Column:
         return F.concat(symbol_bucket(symbol, buckets).cast("string"), F.lit(f"-of-{buckets}"))
     name = F.translate(F.url_encode(symbol), "%*+", "___")
     return F.when(F.length(name).between(1, _LONGEST_FOLDER_NAME), name).otherwise(F.sha2(name, 256))
+
+
+def may_hold(folder: Column, symbols: Sequence[str]) -> Column:
+    """Whether a `symbol_folder` is that of one of the symbols, whichever number of buckets it was written with."""
+    buckets = F.regexp_extract(folder, r"^\d+-of-(\d+)$", 1).try_cast("int")
+
+    def holds(symbol: Column) -> Column:
+        shared = F.concat_ws("-of-", symbol_bucket(symbol, buckets), buckets)
+        return (folder == shared) | (folder == symbol_folder(symbol))
+
+    return F.exists(F.lit(list(symbols)).cast("array<string>"), holds)

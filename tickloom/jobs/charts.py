@@ -1,64 +1,112 @@
-"""The tables behind the price line chart and the price heatmap."""
+"""The tables behind the price line chart and the price heatmap, and tables that set chosen symbols side by side."""
+
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickloom.functions.clock import DISPLAY_ZONE, time_labels
-from tickloom.operators.matrices import SHEET_WIDTH, axis, full_matrix, matrix_cells
+from tickloom.operators.matrices import along, hourly_lines, matrix_lines, pivot_symbols, without_repeats
+from tickloom.operators.ordering import numbered
 from tickloom.schemas import DOUBLE, INSTANT, INT, TEXT, schema_of
-from tickloom.session import side_by_side
+from tickloom.session import side_by_side, using_settings
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import VersionedTable
+from tickloom.workspace import broadcast_if_small, materialize
+
+BY_WINDOW = schema_of(window_start=INSTANT, window_no=INT, time_label=TEXT, values=ArrayType(DOUBLE))
+BY_SYMBOL = schema_of(symbol=TEXT, symbol_no=INT, values=ArrayType(DOUBLE))
 
-BY_WINDOW = schema_of(
-    window_start=INSTANT,
-    window_no=INT,
-    time_label=TEXT,
-    first_symbol_no=INT,
-    labels=ArrayType(TEXT),
-    values=ArrayType(DOUBLE),
-)
-BY_SYMBOL = schema_of(
-    symbol=TEXT, symbol_no=INT, first_window_no=INT, labels=ArrayType(INSTANT), values=ArrayType(DOUBLE)
-)
+_EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
 
 class PriceCharts:
     """A folder with the time-by-symbol matrix of average prices, ``by_window``, and its transpose, ``by_symbol``.
 
-    Each has one row per window or symbol. A row with more than ``sheet_width`` cells is continued in further rows,
-    which say at which symbol or window they begin.
+    They have one row per window and per symbol, and the numbered rows of each are the labels of the other's ``values``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.by_window = VersionedTable(spark, f"{path}/by_window", BY_WINDOW)
         self.by_symbol = VersionedTable(spark, f"{path}/by_symbol", BY_SYMBOL)
 
-    def publish(self, store: MetricsStore, zone: str = DISPLAY_ZONE, sheet_width: int = SHEET_WIDTH) -> None:
-        """Rebuild both matrices from the store. Nothing is written if it holds a symbol and window twice."""
-        spark, prices = store.spark, store.read_or_empty()
-        windows, symbols = side_by_side(spark, lambda: axis(prices, "window_start"), lambda: axis(prices, "symbol"))
+    def publish(
+        self, store: MetricsStore, start: datetime | None = None, end: datetime | None = None, zone: str = DISPLAY_ZONE
+    ) -> None:
+        """Rebuild both matrices from the store, or from a range of it. Nothing is written if a cell comes twice."""
+        spark, prices = store.spark, store.read_or_empty(start=start, end=end)
 
-        def matrix(rows: DataFrame, columns: DataFrame, row_no: str, first_column_no: str) -> DataFrame:
-            sheets = full_matrix(prices, rows.withColumnRenamed("number", row_no), columns, "avg_price", sheet_width)
-            return sheets.withColumn(first_column_no, F.col("sheet") * sheet_width + 1)
+        def lines(row: str, column: str, number: str) -> DataFrame:
+            return without_repeats(numbered(matrix_lines(prices, [row], column, ["avg_price"]), [row], number), row)
 
-        by_symbol, by_window = side_by_side(
+        def matrix(rows: DataFrame, columns: DataFrame) -> DataFrame:
+            axis = columns.agg(F.sort_array(F.collect_list(columns.columns[0]))).scalar()
+            return rows.withColumn("axis", axis).withColumn("values", along(F.col("axis"), "avg_price"))
+
+        symbols, windows = side_by_side(
+            spark,
+            lambda: lines("symbol", "window_start", "symbol_no"),
+            lambda: lines("window_start", "symbol", "window_no"),
+        )
+        labelled = windows.withColumn("time_label", time_labels("window_start", "minute", zone))
+        side_by_side(
             spark,
-            lambda: matrix(symbols, windows, "symbol_no", "first_window_no"),
-            lambda: matrix(windows, symbols, "window_no", "first_symbol_no"),
+            lambda: self.by_window.replace(matrix(labelled, symbols)),
+            lambda: self.by_symbol.replace(matrix(symbols, windows)),
         )
-        labelled = by_window.withColumn("time_label", time_labels("window_start", "minute", zone))
-        side_by_side(spark, lambda: self.by_window.replace(labelled), lambda: self.by_symbol.replace(by_symbol))
 
     def cells(self) -> DataFrame:
         """The written matrix with one row per cell, empty ones included."""
-        return matrix_cells(self.by_window.read(), "symbol", "avg_price").select(
+        cells = self.by_window.read().select("*", F.posexplode("values").alias("place", "avg_price")).drop("values")
+        symbols = broadcast_if_small(self.by_symbol.read().drop("values"))
+        labelled = cells.join(symbols, F.col("symbol_no") == F.col("place") + 1)
+        return labelled.select("window_start", "symbol", "window_no", "symbol_no", "time_label", "avg_price")
+
+
+class SymbolTables:
+    """A folder with the plain Parquet tables ``avg_price`` and ``price_pct_change``, for spreadsheets and notebooks.
+
+    Each has a row per window, in time order. The first column is the window's start, and the others are named exactly
+    after the chosen symbols.
+    """
+
+    VALUES = ("avg_price", "price_pct_change")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+
+    def publish(self, store: MetricsStore, symbols: Sequence[str]) -> None:
+        """Write both tables, which must not exist yet. Nothing is written if the store holds any window twice."""
+        hourly_lines(store.read_or_empty(), [])
+        symbols, time_column = sorted(set(symbols)), "window_start"
+        while time_column in symbols:
+            time_column += "_"
+        metrics = store.read_or_empty(symbols)
+        with using_settings(self.spark, _EXACT_NAMES):
+            for value in self.VALUES:
+                pivot_symbols(metrics, value, symbols).toDF(time_column, *symbols).write.parquet(f"{self.path}/{value}")
+
+    def cells(self, zone: str = DISPLAY_ZONE) -> DataFrame:
+        """Both written tables with one row per window and symbol, empty cells included."""
+        prices, changes = map(self._rows, self.VALUES)
+        rows = prices.join(changes.drop("symbol"), "window_start")
+        cells = rows.select("window_start", F.posexplode(F.arrays_zip("symbol", *self.VALUES)).alias("place", "cell"))
+        return cells.select(
             "window_start",
-            "symbol",
-            "window_no",
-            (F.col("first_symbol_no") + F.col("place")).alias("symbol_no"),
-            "time_label",
-            "avg_price",
+            "cell.symbol",
+            (F.col("place") + 1).alias("column_no"),
+            time_labels("window_start", "minute", zone).alias("time_label"),
+            *(f"cell.{value}" for value in self.VALUES),
         )
+
+    def _rows(self, value: str) -> DataFrame:
+        """One table with its headings and cells as arrays. It is read now, while names that differ in case can be."""
+        with using_settings(self.spark, _EXACT_NAMES):
+            table = self.spark.read.parquet(f"{self.path}/{value}")
+            places = [f"cell_{place}" for place in range(1, len(table.columns))]
+            headings = F.lit(table.columns[1:]).cast("array<string>").alias("symbol")
+            cells = F.array(*places).cast("array<double>").alias(value)
+            return materialize(table.toDF("window_start", *places).select("window_start", headings, cells))

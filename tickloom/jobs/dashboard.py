@@ -1,106 +1,110 @@
-"""The tables behind the market dashboard, built in one go or kept current while metrics arrive."""
+"""The tables behind the live dashboard, kept equal to the metrics store while windows are appended or restated."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.clock import HOUR, floor_time, hour_stamp
+from tickloom.functions.clock import DISPLAY_ZONE, hour_stamp, in_range, time_labels
 from tickloom.operators import series
 from tickloom.operators.alerts import ALERT_QUANTILE
-from tickloom.operators.matrices import hourly_matrix, matrix_cells
+from tickloom.operators.matrices import hourly_lines, matrix_cells, symbol_by_time
 from tickloom.operators.summary import market_summary
-from tickloom.schemas import DOUBLE, INSTANT, SUMMARY, TEXT, schema_of
+from tickloom.schemas import DOUBLE, INSTANT, MEASURES, SERIES, SUMMARY, TEXT, schema_of
 from tickloom.session import side_by_side
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import Partitioning, VersionedTable
 from tickloom.streaming.runner import CADENCE, each_batch, start
 
-SERIES = schema_of(symbol=TEXT, window_start=INSTANT, avg_price=DOUBLE, price_volatility=DOUBLE)
-CHANGE_MATRIX = schema_of(hour_start=INSTANT, symbol=TEXT, labels=ArrayType(INSTANT), values=ArrayType(DOUBLE))
+_HOURLY_CHANGES = schema_of(hour_start=INSTANT, symbol=TEXT, labels=ArrayType(INSTANT), values=ArrayType(DOUBLE))
 
 
 class Dashboard:
     """A folder with the leaderboard, the price and volatility series, and the matrix of percent change.
 
-    Fill a folder either with `publish` or with `follow`. Until there are metrics, every output is an empty table
-    with its full schema.
+    Series and matrix are stored by the hour, so a refresh rewrites only the hours that have changed. Readers get them
+    whole, or from ``start`` up to ``end``, with a ``time_label`` or ``labels`` in the reporting zone. Until there are
+    metrics, every output is an empty table with its full schema.
     """
 
-    def __init__(self, spark: SparkSession, path: str, alert_quantile: float = ALERT_QUANTILE):
+    def __init__(
+        self, spark: SparkSession, path: str, alert_quantile: float = ALERT_QUANTILE, zone: str = DISPLAY_ZONE
+    ):
         self.spark = spark
         self.path = str(path)
         self.alert_quantile = alert_quantile
-        by_hour = Partitioning("hour", hour_stamp("hour_start"))
+        self.zone = zone
         self._summary = VersionedTable(spark, f"{path}/summary", SUMMARY)
-        self._series = VersionedTable(spark, f"{path}/series", SERIES)
-        self._matrix = VersionedTable(spark, f"{path}/change_matrix", CHANGE_MATRIX, by_hour)
+        self._series = VersionedTable(spark, f"{path}/series", SERIES, _by_hour("window_start"))
+        self._matrix = VersionedTable(spark, f"{path}/change_matrix", _HOURLY_CHANGES, _by_hour("hour_start"))
 
     def summary(self) -> DataFrame:
         """The leaderboard of the latest window, in rank order."""
-        return self._summary.read().orderBy("board_rank")
+        return self._labelled(self._summary.read().orderBy("board_rank"))
 
-    def price_series(self) -> DataFrame:
+    def price_series(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Average prices by symbol and time."""
-        return series.price_series(self._series.read())
+        return self._labelled(series.price_series(self._points(start, end)))
 
-    def volatility_series(self) -> DataFrame:
+    def volatility_series(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Volatilities by symbol and time."""
-        return series.volatility_series(self._series.read())
+        return self._labelled(series.volatility_series(self._points(start, end)))
 
-    def change_matrix(self) -> DataFrame:
-        """One row per hour and symbol, with the hour's window starts as ``labels`` and the changes as ``values``."""
-        return self._matrix.read().orderBy("hour_start", "symbol")
+    def change_matrix(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """One row per symbol, with every window's minute in ``labels`` and its change, or null, in ``values``."""
+        return symbol_by_time(self._changes(start, end), "price_pct_change", start, end, self.zone)
 
-    def publish(self, store: MetricsStore) -> None:
-        """Rebuild every output from the whole store. Nothing is written if it holds a symbol and window twice."""
-        metrics = store.read_or_empty()
-        summary, matrix = self._derive(metrics, metrics)
-        side_by_side(
-            self.spark,
-            lambda: self._summary.replace(summary),
-            lambda: self._series.replace(series.sort_series(metrics)),
-            lambda: self._matrix.replace(matrix),
-        )
+    def points(self) -> DataFrame:
+        """Every point of the series beside its cell of the matrix."""
+        changes = self._changes().select(*MetricsStore.keys, "price_pct_change")
+        return self._points().join(changes, MetricsStore.keys, "left")
 
     def follow(self, store: MetricsStore, every: timedelta | None = CADENCE) -> StreamingQuery:
-        """Start refreshing the outputs with whatever has been appended to the store since the last refresh."""
-        writer = each_batch(store.stream(), self.refresh, stateful=False)
+        """Start refreshing the outputs with whatever has changed in the store since the last refresh."""
+        writer = each_batch(store.stream_changes(), lambda changed, _: self.refresh(store, changed), stateful=False)
         return start(self.spark, writer, f"{self.path}/_checkpoint", every)
 
-    def refresh(self, new_metrics: DataFrame, batch_id: int) -> None:
-        """Fold a numbered batch of new metrics into the outputs. Repeating a batch changes nothing.
+    def refresh(self, store: MetricsStore, changed: DataFrame) -> None:
+        """Copy from the store the hours in which some rows have a ``window_start``. Repeating this changes nothing."""
+        self._write(store, store.read_hours(changed), VersionedTable.patch)
 
-        The work grows with the batch and not with the history: the series are appended to, the matrix has only the
-        touched hours rewritten, and the leaderboard is drawn from its own rows and the new ones.
-        """
-        touched = self._matrix.read_beside(new_metrics.withColumn("hour_start", floor_time("window_start", HOUR)))
-        cells = _overlaid(matrix_cells(touched, "window_start", "price_pct_change"), new_metrics)
-        summary, matrix = self._derive(_overlaid(self._summary.read(), new_metrics), cells)
-        side_by_side(
+    def publish(self, store: MetricsStore) -> None:
+        """Rebuild every output from the whole store."""
+        self._write(store, store.read_or_empty(), VersionedTable.replace)
+
+    def _write(self, store: MetricsStore, metrics: DataFrame, write: Callable) -> None:
+        """A repeated window raises before anything has been written."""
+        lines, board = side_by_side(
             self.spark,
-            lambda: self._summary.replace(summary),
-            lambda: self._series.append(series.sort_series(new_metrics), batch_id),
-            lambda: self._matrix.patch(matrix),
+            lambda: hourly_lines(metrics, MEASURES),
+            lambda: market_summary(store.read_newest_date(), self.alert_quantile),
         )
-
-    def _derive(self, contenders: DataFrame, cells: DataFrame) -> list[DataFrame]:
-        """The leaderboard and the change matrix. A repeated window raises here, before anything has been written."""
-        return side_by_side(
+        points = lines.select("symbol", F.inline("entries")).withColumnRenamed("label", "window_start")
+        changes = lines.withColumns({"labels": F.col("entries.label"), "values": F.col("entries.price_pct_change")})
+        side_by_side(
             self.spark,
-            lambda: market_summary(contenders, self.alert_quantile),
-            lambda: hourly_matrix(cells, "price_pct_change"),
+            lambda: self._summary.replace(board),
+            lambda: write(self._series, points, MetricsStore.keys),
+            lambda: write(self._matrix, changes, ["symbol"]),
         )
 
+    def _points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        return _read_hours(self._series, start, end).where(in_range("window_start", start, end))
 
-def _overlaid(stored: DataFrame, new_metrics: DataFrame) -> DataFrame:
-    """The new metrics and the stored rows that they don't replace, in the columns that both have.
+    def _changes(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        return matrix_cells(_read_hours(self._matrix, start, end), "window_start", "price_pct_change")
 
-    Unless a batch is repeated, new windows are later than all stored ones, and nothing is left to join.
-    """
-    shared = [F.col(name) for name in new_metrics.columns if name in stored.columns]
-    overlapping = new_metrics.where(F.col("window_start") <= stored.agg(F.max("window_start")).scalar())
-    kept = stored.join(overlapping.select(MetricsStore.keys), MetricsStore.keys, "left_anti")
-    return kept.select(shared).unionByName(new_metrics.select(shared))
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("time_label", time_labels("window_start", "minute", self.zone))
+
+
+def _by_hour(time: str) -> Partitioning:
+    return Partitioning("hour", hour_stamp(time))
+
+
+def _read_hours(table: VersionedTable, start: datetime | None, end: datetime | None) -> DataFrame:
+    first, last = (time and int(f"{time.astimezone(UTC):%Y%m%d%H}") for time in (start, end))
+    return table.read({str(hour) for hour in map(int, table.partitions()) if (first or hour) <= hour <= (last or hour)})

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import MICROSECOND
 from tickloom.operators import ingest
 from tickloom.sources.stores import QuoteStore
 from tickloom.sources.tables import read_table
@@ -40,13 +41,14 @@ def poll_and_land(
     """Append one quote per watched ticker that has a recent bar, and return the tickers that have none.
 
     Without a poll time, the poll is stamped with the end of the newest bar. Tickers without data are also logged;
-    they never hold up the others.
+    they never hold up the others. Repeating a poll lands none of its quotes again.
     """
     poll_time = poll_time or ingest.next_poll_time(provider.bars)
     recent = ingest.latest_bar(ingest.lookback_filter(provider.bars, poll_time, lookback))
     polled = materialize(ingest.watched_tickers(watchlists).join(recent, "ticker", "left"))
     has_bar = F.col("bar_time").isNotNull()
-    store.append(ingest.stamp_quotes(polled.where(has_bar), provider.listings, poll_time))
+    quotes = ingest.stamp_quotes(polled.where(has_bar), provider.listings, poll_time)
+    store.append(quotes.exceptAll(store.read_or_empty(start=poll_time, end=poll_time + MICROSECOND)))
 
     missing = polled.where(~has_bar).select("ticker")
     if count := missing.count():

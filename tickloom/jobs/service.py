@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import MINUTE
 from tickloom.jobs.dashboard import Dashboard
 from tickloom.jobs.polling import Provider, poll_and_land
-from tickloom.sources.stores import MetricsStore, QuoteStore
+from tickloom.sources.stores import BUCKETS, MetricsStore, QuoteStore
 from tickloom.sources.tables import read_table
 from tickloom.streaming.metrics import start_metrics_writer
 from tickloom.streaming.runner import CADENCE, ONCE, start
@@ -22,7 +22,7 @@ class Service:
     ``tables`` is the folder with the provider's bars, the instruments, the exchanges and the watchlists.
     """
 
-    def __init__(self, spark: SparkSession, tables: str, home: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, tables: str, home: str, buckets: int | None = BUCKETS):
         self.spark = spark
         self.tables = tables
         self.quotes = QuoteStore(spark, f"{home}/quotes", buckets)

@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.clock import DISPLAY_ZONE
 from tickloom.schemas import QUOTES, conform
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.metrics import stream_window_metrics
 from tickloom.streaming.runner import BACK_TO_BACK, start
-from tickloom.streaming.sinks import CONSOLE_ROWS, console_sink
+from tickloom.streaming.sinks import console_sink
 from tickloom.workspace import scratch_folder
 
 VIEWS = {"raw": lambda quotes: conform(quotes, QUOTES), "metrics": stream_window_metrics}
@@ -20,9 +21,10 @@ def watch(
     view: str,
     every: timedelta | None = BACK_TO_BACK,
     log: VersionedTable | None = None,
-    rows: int = CONSOLE_ROWS,
+    rows: int | None = None,
+    zone: str = DISPLAY_ZONE,
 ) -> StreamingQuery:
-    """Print a quote stream as it is (``raw``) or as closed windows (``metrics``).
+    """Print a quote stream as it is (``raw``) or as closed windows (``metrics``), with times in a zone.
 
     With a ``log``, every emitted row is also kept there and a restart goes on where it stopped. Without one, each
     start shows the stream from its beginning.
@@ -31,4 +33,4 @@ def watch(
         raise ValueError(f"Unknown view {view!r}; choose from {sorted(VIEWS)}.")
     spark = quotes.sparkSession
     checkpoint = scratch_folder(spark, "watch") if log is None else log.checkpoint
-    return start(spark, console_sink(VIEWS[view](quotes), log, rows, stateful=view != "raw"), checkpoint, every)
+    return start(spark, console_sink(VIEWS[view](quotes), log, rows, zone, stateful=view != "raw"), checkpoint, every)

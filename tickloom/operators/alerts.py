@@ -36,7 +36,12 @@ def volatility_alert(
     metrics: DataFrame, q: float = ALERT_QUANTILE, within: Sequence[str] = ("window_start",)
 ) -> DataFrame:
     """Add the group's ``symbol_count`` and ``threshold``, and ``volatility_alert``: 1 above the threshold, else 0."""
-    filled = materialize(metrics.withColumn("price_volatility", fill_volatility("price_volatility")))
+    return flag_alerts(materialize(metrics), q, within)
+
+
+def flag_alerts(stored: DataFrame, q: float, within: Sequence[str]) -> DataFrame:
+    """`volatility_alert` for metrics that are cheap to read several times."""
+    filled = stored.withColumn("price_volatility", fill_volatility("price_volatility"))
     judged = with_group_values(filled, volatility_threshold(filled, q, within), within)
     return judged.withColumn("volatility_alert", _exceeds_threshold().cast("int"))
 

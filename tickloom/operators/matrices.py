@@ -1,24 +1,23 @@
 """Metrics as matrices of time by symbol, or symbol by time.
 
-A table cannot have a column for each of a million symbols. A matrix row therefore holds two arrays, the column
-``labels`` and their ``values``, and a wide matrix is cut into sheets of columns so that no row grows with the data.
-For a short, known list of symbols, `pivot_symbols` gives ordinary columns.
+A table cannot have a column for each of a million symbols. A matrix has one row per window or symbol, which holds its
+cells as an array. On their way there the cells travel as *lines*: just the ``entries`` that a row has. Empty cells and
+labels are added after the last shuffle. For a short, known list of symbols, `pivot_symbols` gives ordinary columns.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import aligned_values, entry
-from tickloom.functions.clock import DISPLAY_ZONE, HOUR, floor_div, floor_time, time_labels
+from tickloom.functions.arrays import aligned_values
+from tickloom.functions.clock import DISPLAY_ZONE, HOUR, floor_time, in_range, time_labels
 from tickloom.functions.prices import clamp_change
 from tickloom.operators.joins import salted_join
-from tickloom.operators.ordering import numbered
 from tickloom.operators.summary import list_members
-from tickloom.workspace import broadcast_if_small, lookup_table, materialize
+from tickloom.workspace import lookup_table, materialize
 
-SHEET_WIDTH = 10_000
 _REPEATED = "The metrics hold a symbol and window twice"
 
 
@@ -32,57 +31,50 @@ def pivot_symbols(metrics: DataFrame, value: str, symbols: Sequence[str]) -> Dat
     once = F.when(F.count("*") > 1, F.raise_error(_REPEATED)).otherwise(F.max(value))
     cells = metrics.where(F.col("symbol").isin(symbols)).groupBy("window_start", "symbol").agg(once.alias("cell"))
     # Columns are numbered until the end, because symbols may hold dots or differ only in case.
-    placed = cells.withColumn("place", F.array_position(F.lit(symbols), F.col("symbol")))
+    placed = cells.withColumn("place", F.array_position(F.lit(symbols).cast("array<string>"), F.col("symbol")))
     matrix = placed.groupBy("window_start").pivot("place", list(range(1, len(symbols) + 1))).agg(F.max("cell"))
     return matrix.orderBy("window_start").toDF("window_start", *symbols)
 
 
-def matrix_cells(matrix: DataFrame, column: str, value: str) -> DataFrame:
-    """Unroll a matrix into one row per cell, empty ones included. ``place`` counts from 0 within the sheet."""
-    cells = matrix.select("*", F.posexplode(F.arrays_zip("labels", "values")).alias("place", "cell"))
-    named = cells.withColumns({column: F.col("cell.labels"), value: F.col("cell.values")})
-    return named.drop("labels", "values", "cell")
-
-
-def axis(metrics: DataFrame, column: str) -> DataFrame:
-    """The distinct values of a column, with their ``number`` from 1 in ascending order."""
-    return numbered(metrics.select(column).distinct(), [column], "number")
-
+def time_by_symbol(metrics: DataFrame, value: str) -> DataFrame:
+    """One row per window, in order, with all symbols as ``labels`` and a metric's ``values``, null where absent.
 
-def full_matrix(
-    metrics: DataFrame, rows: DataFrame, columns: DataFrame, value: str, sheet_width: int = SHEET_WIDTH
-) -> DataFrame:
-    """The matrix of all ``rows``, in order, by every entry of the `axis` ``columns``, on sheets numbered from 0.
-
-    The first column of ``rows`` is their key, and any others are kept. Up to ``sheet_width`` columns there is one
-    sheet, and so exactly one result row for each. Raises `RepeatedWindowError` if a cell comes twice.
+    Raises `RepeatedWindowError` if a cell comes twice.
     """
-    row, column = rows.columns[0], columns.columns[0]
-    headings = columns.select(column, floor_div(F.col("number") - 1, sheet_width).alias("sheet"))
-    lines = _checked(_lines(metrics.join(broadcast_if_small(headings), column), "sheet", row, column, value), row)
-    labels = _sheet_labels(headings, "sheet", column)
-    return _aligned(_on_every_sheet(lines, rows, labels).orderBy(row, "sheet"))
-
+    lines = sorted_lines(metrics, ["window_start"], "symbol", [value])
+    return _aligned(lines.withColumn("labels", axis_of(lines).scalar()), value)
 
-def time_by_symbol(metrics: DataFrame, value: str, sheet_width: int = SHEET_WIDTH) -> DataFrame:
-    """The matrix of a metric with one row per window and symbols as labels. The metrics are read several times."""
-    return full_matrix(metrics, metrics.select("window_start").distinct(), axis(metrics, "symbol"), value, sheet_width)
 
+def symbol_by_time(
+    metrics: DataFrame,
+    value: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    zone: str = DISPLAY_ZONE,
+) -> DataFrame:
+    """The transpose of `time_by_symbol` for the windows from ``start`` up to ``end``, with a zone's minute labels."""
+    lines = sorted_lines(metrics.where(in_range("window_start", start, end)), ["symbol"], "window_start", [value])
+    axis = axis_of(lines).select(F.struct("labels", minute_labels("labels", zone).alias("captions")))
+    matrix = _aligned(lines.withColumn("axis", axis.scalar()).select("*", "axis.*"), value)
+    return matrix.select("symbol", F.col("captions").alias("labels"), "values")
 
-def hourly_matrix(metrics: DataFrame, value: str) -> DataFrame:
-    """The symbol-by-time matrix of a metric with one sheet per hour, so that new windows change only the last one.
 
-    A symbol has a row in the hours in which it has a window. Raises `RepeatedWindowError` if a window comes twice.
-    """
-    lines, labels = _hourly_lines(metrics, value)
-    return _aligned(lines.join(lookup_table(labels), "hour_start").orderBy("hour_start", "symbol"))
+def matrix_cells(matrix: DataFrame, column: str, value: str) -> DataFrame:
+    """Unroll a matrix into one row per cell, empty ones included. ``place`` counts the cells of a row from 0."""
+    cells = matrix.select("*", F.posexplode(F.arrays_zip("labels", "values")).alias("place", "cell"))
+    named = cells.withColumns({column: F.col("cell.labels"), value: F.col("cell.values")})
+    return named.drop("labels", "values", "cell")
 
 
 def change_heatmap(metrics: DataFrame, zone: str = DISPLAY_ZONE) -> DataFrame:
     """A cell for every symbol and window: its percent change, if any, and that change on the colour scale."""
-    lines, labels = _hourly_lines(metrics, "price_pct_change")
-    captioned = labels.withColumn("captions", F.transform("labels", lambda start: time_labels(start, "minute", zone)))
-    matrix = _aligned(_on_every_sheet(lines, lines.select("symbol").distinct(), captioned))
+    lines = hourly_lines(metrics, ["price_pct_change"])
+    hours = lookup_table(axis_of(lines, ["hour_start"]).withColumn("captions", minute_labels("labels", zone)))
+    # The result is dense by definition. Building it hour by hour keeps every row short.
+    symbols = lines.select("symbol").distinct().withColumn("hours", hours.agg(F.collect_list("hour_start")).scalar())
+    places = symbols.select("symbol", F.explode("hours").alias("hour_start"))
+    filled = places.join(lines, ["hour_start", "symbol"], "left").join(hours, "hour_start")
+    matrix = _aligned(filled.withColumn("entries", F.coalesce("entries", F.array())), "price_pct_change")
     return matrix_cells(matrix, "window_start", "price_pct_change").select(
         "symbol",
         "window_start",
@@ -101,50 +93,56 @@ def watchlist_change_matrices(metrics: DataFrame, watchlists: DataFrame) -> Data
     charted = lookup_table(changes.select("symbol").distinct())
     members = materialize(list_members(watchlists).join(charted, "symbol", "left_semi"))
     cells = salted_join(members, changes, ["symbol"]).repartition("list_id", "window_start")
-    lines = _lines(cells, "list_id", "window_start", "symbol", "price_pct_change")
+    lines = matrix_lines(cells, ["list_id", "window_start"], "symbol", ["price_pct_change"])
     entries = F.when(_repeats_a_label(), F.raise_error(_REPEATED)).otherwise(F.col("entries"))
-    labels = lookup_table(_sheet_labels(members, "list_id", "symbol"))
-    matrices = _aligned(lines.withColumn("entries", entries).join(labels, "list_id"))
+    labels = lookup_table(members.groupBy("list_id").agg(F.sort_array(F.collect_list("symbol")).alias("labels")))
+    matrices = _aligned(lines.withColumn("entries", entries).join(labels, "list_id"), "price_pct_change")
     return matrices.withColumnsRenamed({"labels": "symbols", "values": "changes"})
 
 
-def _lines(cells: DataFrame, sheet: str, row: str, column: str, value: str) -> DataFrame:
-    """The cells that each row has on each sheet, as ``entries`` in no particular order."""
-    return cells.groupBy(sheet, row).agg(F.collect_list(entry(F.col(column), F.col(value))).alias("entries"))
+def matrix_lines(cells: DataFrame, row: Sequence[str], column: str, values: Sequence[str]) -> DataFrame:
+    """Per key of a row, its ``entries`` in no particular order: each the ``label`` of a column, and the values."""
+    return cells.groupBy(*row).agg(F.collect_list(F.struct(F.col(column).alias("label"), *values)).alias("entries"))
 
 
-def _repeats_a_label() -> Column:
-    return F.size(F.array_distinct("entries.label")) < F.size("entries")
+def sorted_lines(cells: DataFrame, row: Sequence[str], column: str, values: Sequence[str]) -> DataFrame:
+    """`matrix_lines` in the order of their keys, stored and `without_repeats`."""
+    return without_repeats(materialize(matrix_lines(cells, row, column, values).orderBy(*row)), row[-1])
+
 
+def hourly_lines(metrics: DataFrame, values: Sequence[str]) -> DataFrame:
+    """`matrix_lines` per ``hour_start`` and symbol, stored and `without_repeats`."""
+    cells = metrics.withColumn("hour_start", floor_time("window_start", HOUR))
+    return without_repeats(materialize(matrix_lines(cells, ["hour_start", "symbol"], "window_start", values)), "symbol")
 
-def _checked(lines: DataFrame, row: str) -> DataFrame:
-    """Store lines and refuse repeated cells. Having been packed, the cells need no shuffle of their own for this."""
-    stored = materialize(lines)
-    example = stored.where(_repeats_a_label()).agg(F.min(row)).first()[0]
+
+def without_repeats(lines: DataFrame, key: str) -> DataFrame:
+    """Pass lines on, or raise `RepeatedWindowError`. Having been packed, the cells need no shuffle for this check."""
+    example = lines.where(_repeats_a_label()).agg(F.min(key)).first()[0]
     if example is not None:
-        raise RepeatedWindowError(f"{_REPEATED}, for instance where {row} is {example}.")
-    return stored
+        raise RepeatedWindowError(f"{_REPEATED}, for instance where {key} is {example}.")
+    return lines
 
 
-def _sheet_labels(headings: DataFrame, sheet: str, column: str) -> DataFrame:
-    return headings.groupBy(sheet).agg(F.sort_array(F.collect_list(column)).alias("labels"))
+def axis_of(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The ascending ``labels`` of all lines, or of each group of them, as one array: as long as a row of the matrix."""
+    found = lines.select(*within, F.explode("entries.label").alias("label")).distinct()
+    return found.groupBy(*within).agg(F.sort_array(F.collect_list("label")).alias("labels"))
 
 
-def _hourly_lines(metrics: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
-    cells = metrics.withColumn("hour_start", floor_time("window_start", HOUR))
-    lines = _checked(_lines(cells, "hour_start", "symbol", "window_start", value), "symbol")
-    headings = lines.select("hour_start", F.explode("entries.label").alias("window_start")).distinct()
-    return lines, _sheet_labels(headings, "hour_start", "window_start")
+def minute_labels(instants: str, zone: str) -> Column:
+    return F.transform(instants, lambda instant: time_labels(instant, "minute", zone))
+
 
+def along(labels: Column, value: str) -> Column:
+    """One value of a line's entries laid out along an axis, with null for every empty cell."""
+    entries = F.arrays_zip(F.col("entries.label").alias("label"), F.col("entries")[value].alias("value"))
+    return aligned_values(entries, labels)
 
-def _on_every_sheet(lines: DataFrame, rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """A labelled line for every row on every sheet, which is empty where the row has no cell."""
-    sheet, row, labels = labels.columns[0], rows.columns[0], lookup_table(labels)
-    places = rows.withColumn(sheet, labels.agg(F.collect_list(sheet)).scalar()).withColumn(sheet, F.explode(sheet))
-    filled = places.join(lines, [sheet, row], "left").withColumn("entries", F.coalesce("entries", F.array()))
-    return filled.join(labels, sheet)
 
+def _aligned(lines: DataFrame, value: str) -> DataFrame:
+    return lines.withColumn("values", along(F.col("labels"), value)).drop("entries")
 
-def _aligned(lines: DataFrame) -> DataFrame:
-    """Replace the entries of labelled lines by ``values``, with null for every empty cell."""
-    return lines.withColumn("values", aligned_values(F.col("entries"), F.col("labels"))).drop("entries")
+
+def _repeats_a_label() -> Column:
+    return F.size(F.array_distinct("entries.label")) < F.size("entries")

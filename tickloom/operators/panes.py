@@ -18,15 +18,15 @@ from tickloom.functions.clock import DAY, floor_div, slot_number, slot_start
 from tickloom.functions.prices import finite, varies, without_rounding
 
 
-def price_panes(quotes: DataFrame, span: timedelta) -> DataFrame:
+def price_panes(quotes: DataFrame, span: timedelta, by: Sequence[str] = ()) -> DataFrame:
     """Per symbol and numbered ``slot``: the quotes, and the ``size``, ``total`` and ``scatter`` of the finite closes.
 
     The scatter is the sum of squared distances from the mean. Equal closes are multiplied rather than added up, so
-    that a price repeated a million times gathers no rounding error.
+    that a price repeated a million times gathers no rounding error. Further columns ``by`` split a slot's pane.
     """
     price = finite("close_price")
     size, least = F.count(price), F.min(price)
-    return quotes.groupBy("symbol", slot_number("polled_at", span).alias("slot")).agg(
+    return quotes.groupBy("symbol", *by, slot_number("polled_at", span).alias("slot")).agg(
         F.count("*").alias("quote_count"),
         size.alias("size"),
         F.when(varies(price), F.sum(price)).when(size > 0, least * size).otherwise(0.0).alias("total"),

@@ -10,7 +10,15 @@ from tickloom.functions.clock import HOUR, MINUTE, floor_time, micros, micros_be
 from tickloom.functions.symbols import clean_symbol
 from tickloom.operators.ingest import LOOKBACK, without_nan
 from tickloom.operators.joins import as_of_join
-from tickloom.operators.metrics import LATENESS, STANDARD_WINDOWS, Windows, keyed_quotes, pane_metrics
+from tickloom.operators.metrics import (
+    LATENESS,
+    STANDARD_WINDOWS,
+    Windows,
+    closed_windows,
+    keyed_quotes,
+    pane_metrics,
+    window_metrics,
+)
 from tickloom.operators.ordering import numbered
 from tickloom.operators.panes import price_panes
 from tickloom.workspace import lookup_table, materialize
@@ -85,3 +93,18 @@ def restated_metrics(quotes: DataFrame, late_quotes: DataFrame, windows: Windows
     panes = price_panes(keyed_quotes(quotes), windows.slide).join(nearby, keys, "left_semi")
     metrics = pane_metrics(panes, windows).withColumn("slot", slot_number("window_start", windows.slide))
     return metrics.join(nearby.where("starts_touched_window"), keys, "left_semi").select(schemas.METRICS.names)
+
+
+def restated_closed_metrics(
+    quotes: DataFrame, late_quotes: DataFrame, windows: Windows = STANDARD_WINDOWS, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """The closed `restated_metrics`, and the windows that are closed only because a late quote is the newest of all."""
+    on_time = keyed_quotes(quotes).where(~landed_late(lateness))
+    newest_on_time = on_time.agg(F.max(F.unix_micros("polled_at"))).first()[0]
+    if newest_on_time is None:
+        return closed_windows(window_metrics(quotes, windows), quotes, lateness)
+    closed_before = F.timestamp_micros(F.lit(newest_on_time - micros(lateness)))
+    recent = quotes.where(F.col("polled_at") >= shift(closed_before, -windows.length - windows.slide))
+    newly_closed = closed_windows(window_metrics(recent, windows), recent, lateness)
+    was_closed = F.col("window_end") <= closed_before
+    return restated_metrics(quotes, late_quotes, windows).where(was_closed).union(newly_closed.where(~was_closed))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import MINUTE, floor_div, floor_time, micros, micros_between, shift, utc_date
+from tickloom.functions.clock import MINUTE, floor_div, floor_time, micros, micros_between, shift, slot_number, utc_date
 from tickloom.functions.prices import nan_to_null, price_direction, relative_volatility
 from tickloom.functions.symbols import clean_symbol
-from tickloom.operators.alerts import ALERT_QUANTILE, volatility_alert
+from tickloom.operators.alerts import ALERT_QUANTILE, flag_alerts
 from tickloom.operators.ingest import with_exchange_code
 from tickloom.operators.joins import with_group_values
 from tickloom.operators.metrics import (
@@ -45,9 +45,14 @@ def rank_movers(latest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def market_summary(metrics: DataFrame, q: float = ALERT_QUANTILE, within: Sequence[str] = ()) -> DataFrame:
-    """The leaderboard of the latest window in rank order, with directions and volatility alerts."""
-    judged = volatility_alert(latest_window(metrics, within), q, within).drop("symbol_count", "threshold")
-    board = rank_movers(judged, within).withColumn("direction", price_direction("price_pct_change"))
+    """The `leaderboard` of the latest window."""
+    return leaderboard(latest_window(metrics, within), q, within)
+
+
+def leaderboard(latest: DataFrame, q: float = ALERT_QUANTILE, within: Sequence[str] = ()) -> DataFrame:
+    """The metrics of one window in rank order, with directions and volatility alerts."""
+    judged = flag_alerts(rank_movers(latest, within), q, within)
+    board = judged.withColumn("direction", price_direction("price_pct_change"))
     ordered = board.orderBy(*within, "board_rank") if within else board
     return ordered.select(*within, *schemas.SUMMARY.names)
 
@@ -63,6 +68,30 @@ def newest_per_symbol(metrics: DataFrame) -> DataFrame:
     return metrics.groupBy("symbol").agg(*values).select(metrics.columns)
 
 
+def latest_closed_window(
+    quotes: DataFrame, windows: Windows = STANDARD_WINDOWS, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """The metrics of the latest closed window that has any, however long ago that is.
+
+    Where windows overlap, any quote that lies in two closed ones gives a metrics row. So one pass over the poll times
+    tells where that window is, and prices are read only there, under a range that Parquet can skip files by.
+    """
+    if windows.overlap == 1:
+        return latest_window(materialize(newest_closed_metrics(quotes, windows, lateness)))
+    slide, time = micros(windows.slide), F.col("polled_at")
+    slots = keyed_quotes(quotes).groupBy(slot_number(time, windows.slide).alias("slot")).agg(F.max(F.unix_micros(time)))
+    newest = dict(slots.orderBy(F.desc("slot")).head(lateness // windows.slide + 4))
+    closed_until = (max(newest.values(), default=0) - micros(lateness)) // slide
+    settled = max((slot for slot in newest if slot <= closed_until - 2), default=None)
+    if settled is None:
+        return schemas.empty_table(quotes.sparkSession, schemas.METRICS)
+    # The window that starts there has a row. The next one has only where a symbol's quotes lie at both its edges.
+    start = min(settled, closed_until - windows.overlap)
+    first, end = (F.timestamp_micros(F.lit(slot * slide)) for slot in (start - 1, closed_until))
+    nearby = window_metrics(quotes.where((time >= first) & (time < end)), windows)
+    return latest_window(materialize(nearby.where(F.col("window_end") <= end)))
+
+
 def newest_closed_metrics(
     quotes: DataFrame, windows: Windows = STANDARD_WINDOWS, lateness: timedelta = LATENESS
 ) -> DataFrame:
@@ -125,6 +154,13 @@ def market_breadth(metrics: DataFrame) -> DataFrame:
     return counts.join(medians.select("window_start", F.col("quantile").alias("median_change")), "window_start", "left")
 
 
+def leading_indices(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per exchange, the ``symbol`` of its index with the most metrics rows; of several, the least."""
+    indices = instruments.where((F.col("kind") == "index") & F.col("exchange_code").isNotNull())
+    counted = metrics.groupBy("symbol").count().join(indices, "symbol")
+    return counted.groupBy("exchange_code").agg(F.min(F.struct(-F.col("count"), "symbol"))["symbol"].alias("symbol"))
+
+
 def exchange_rollup(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
     """Roll metrics up to exchange and UTC date. A null exchange or date marks a subtotal over all of them."""
     relative = relative_volatility("price_volatility", "avg_price")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions import clock, prices
-from tickloom.jobs.charts import PriceCharts
+from tickloom.jobs.charts import PriceCharts, SymbolTables
 from tickloom.operators import matrices, series
+from tickloom.operators.summary import leading_indices
 from tickloom.plans.common import (
     DIRECTION_SQL,
     METRIC_TABLES_SQL,
@@ -14,7 +15,7 @@ from tickloom.plans.common import (
     stored_metrics,
 )
 from tickloom.sources.tables import read_table
-from tickloom.workspace import materialize, scratch_folder
+from tickloom.workspace import scratch_folder
 
 _CELL_TABLES_SQL = f"""{METRIC_TABLES_SQL},
 all_windows AS (
@@ -137,34 +138,54 @@ VOLATILITY_SERIES_SQL = f"WITH {METRIC_TABLES_SQL} SELECT symbol, window_start,
 
 def pivot_avg_price(spark: SparkSession, tables: str) -> DataFrame:
     """The time-by-symbol matrix of average prices over the whole market."""
-    return matrices.time_by_symbol(_closed_cells(spark, tables, "avg_price"), "avg_price")
+    return matrices.time_by_symbol(closed_metrics(spark, tables), "avg_price")
 
 
 def pivot_pct_change(spark: SparkSession, tables: str) -> DataFrame:
     """The time-by-symbol matrix of percent change over the whole market."""
-    return matrices.time_by_symbol(_closed_cells(spark, tables, "price_pct_change"), "price_pct_change")
+    return matrices.time_by_symbol(closed_metrics(spark, tables), "price_pct_change")
 
 
 PRICE_MATRIX_SQL, CHANGE_MATRIX_SQL = (
     f"""
 WITH {_CELL_TABLES_SQL}
-SELECT (symbol_no - 1)::BIGINT // {matrices.SHEET_WIDTH} AS sheet, window_start,
-       list(symbol ORDER BY symbol) AS labels, list({value} ORDER BY symbol) AS "values"
+SELECT window_start, list(symbol ORDER BY symbol) AS labels, list({value} ORDER BY symbol) AS "values"
 FROM cells GROUP BY ALL"""
     for value in ("avg_price", "price_pct_change")
 )
 
 
 def heatmap_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """The symbol-by-time matrix of percent change, with one row per hour and symbol."""
-    return matrices.hourly_matrix(closed_metrics(spark, tables), "price_pct_change")
+    """The symbol-by-time matrix of percent change, with one row per symbol and the reporting zone's minute labels."""
+    return matrices.symbol_by_time(closed_metrics(spark, tables), "price_pct_change")
 
 
-HOURLY_CHANGE_MATRIX_SQL = f"""
+HEATMAP_MATRIX_SQL = f"""
 WITH {_CELL_TABLES_SQL}
-SELECT time_bucket(to_hours(1), window_start) AS hour_start, symbol,
-       list(window_start ORDER BY window_start) AS labels, list(price_pct_change ORDER BY window_start) AS "values"
-FROM cells GROUP BY ALL HAVING count(window_end) > 0"""
+SELECT symbol, list(time_label ORDER BY window_start) AS labels,
+       list(price_pct_change ORDER BY window_start) AS "values"
+FROM cells GROUP BY ALL"""
+
+
+def world_index_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Write price and change tables with a named column for each exchange's leading index, and return their cells."""
+    store = stored_metrics(spark, tables)
+    leaders = leading_indices(store.read(), read_table(spark, tables, "instruments"))
+    side_by_side = SymbolTables(spark, scratch_folder(spark, "indices"))
+    side_by_side.publish(store, [leader.symbol for leader in leaders.collect()])
+    return side_by_side.cells()
+
+
+WORLD_INDEX_CELLS_SQL = f"""
+WITH {METRIC_TABLES_SQL},
+leaders AS (
+  SELECT symbol FROM closed JOIN instruments USING (symbol) WHERE kind = 'index' AND exchange_code IS NOT NULL
+  GROUP BY exchange_code, symbol
+  QUALIFY row_number() OVER (PARTITION BY exchange_code ORDER BY count(*) DESC, symbol) = 1),
+places AS (FROM (SELECT DISTINCT window_start FROM closed JOIN leaders USING (symbol)), leaders)
+SELECT window_start, symbol, dense_rank() OVER (ORDER BY symbol)::INT AS column_no,
+       {label_sql("window_start", "%Y-%m-%d %H:%M")} AS time_label, avg_price, price_pct_change
+FROM places LEFT JOIN closed USING (window_start, symbol)"""
 
 
 def clamp_change(spark: SparkSession, tables: str) -> DataFrame:
@@ -197,7 +218,3 @@ SELECT symbol, polled_at, {label_sql("polled_at", "%Y-%m-%d %H:%M")} AS minute_l
        {label_sql("polled_at", "%Y-%m-%d %H:%M:%S")} AS second_label,
        {label_sql("polled_at", "%Y%m%d_%H%M%S")} AS stamp_label
 FROM quotes"""
-
-
-def _closed_cells(spark: SparkSession, tables: str, value: str) -> DataFrame:
-    return materialize(closed_metrics(spark, tables).select("symbol", "window_start", value))

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions import prices
 from tickloom.functions.clock import shift
 from tickloom.operators import bars, metrics
-from tickloom.plans.common import METRIC_TABLES_SQL, metric_tables_sql, stored_metrics
+from tickloom.plans.common import METRIC_TABLES_SQL, closed_metrics, metric_tables_sql, stored_metrics
+from tickloom.sources.stores import MetricsStore
 from tickloom.sources.tables import read_table
+from tickloom.workspace import scratch_folder
 
 
 def window_metrics(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,8 +47,11 @@ def metrics_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def metrics_scan_or_empty(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the closed metrics and read them back as the dashboard does, for which a missing store is empty."""
-    return stored_metrics(spark, tables).read_or_empty()
+    """Read a store before it exists, when it counts as empty, and again once it holds the closed metrics."""
+    store = MetricsStore(spark, f"{scratch_folder(spark, 'home')}/metrics")
+    before = store.read_or_empty()
+    store.append(closed_metrics(spark, tables))
+    return before.union(store.read_or_empty())
 
 
 CLOSED_METRICS_SQL = f"WITH {METRIC_TABLES_SQL} SELECT * FROM closed"

@@ -15,7 +15,6 @@ from tickloom.plans.common import (
     BOARD_COLUMNS_SQL,
     JUDGED_METRICS_SQL,
     METRIC_TABLES_SQL,
-    SCRATCH_BUCKETS,
     TIMED_STANDBY_SQL,
     board_tables_sql,
     metric_tables_sql,
@@ -24,11 +23,12 @@ from tickloom.plans.common import (
 )
 from tickloom.plans.ingest import POLL_TABLES_SQL
 from tickloom.schemas import LANDED_QUOTES, METRICS, QUOTES
-from tickloom.sources.stores import MetricsStore, QuoteStore, buckets_for
+from tickloom.sources.alert_log import AlertLog
+from tickloom.sources.stores import MetricsStore, QuoteStore
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming import extremes, feeds, metrics, watermarks
-from tickloom.streaming.replay import daily_deliveries, equal_deliveries, replay
+from tickloom.streaming.replay import bounded_deliveries, daily_deliveries, equal_deliveries, replay
 from tickloom.streaming.runner import ONCE
 from tickloom.streaming.sinks import start_parquet_log
 from tickloom.workspace import scratch_folder
@@ -47,15 +47,15 @@ def stream_window_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_metrics_to_store(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream closed windows into a store split by symbol, with a stop and restart halfway."""
-    store = MetricsStore(spark, scratch_folder(spark, "metrics"), buckets_for(read_table(spark, tables, "quotes")))
+    """Stream closed windows into a store split by symbol, with a stop and restart after each delivery."""
+    store = MetricsStore(spark, scratch_folder(spark, "metrics"))
     _replay_by_poll_time(spark, tables, lambda quotes: metrics.start_metrics_writer(quotes, store, ONCE))
     return store.read()
 
 
 def stream_metrics_late_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the quotes day by day as they really landed, so that late ones count only in windows still open."""
-    store = MetricsStore(spark, scratch_folder(spark, "metrics"), SCRATCH_BUCKETS)
+    store = MetricsStore(spark, scratch_folder(spark, "metrics"))
     archive = read_table(spark, tables, "quotes").select(*_PRICE_POINT, "landed_at")
     replay(archive, daily_deliveries("landed_at"), lambda quotes: metrics.start_metrics_writer(quotes, store, ONCE))
     return store.read()
@@ -82,7 +82,7 @@ FROM compared WHERE window_end <= (FROM watermark)"""
 
 def live_dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh the dashboard after each delivery has reached the metrics store, and return the last leaderboard."""
-    store = MetricsStore(spark, scratch_folder(spark, "metrics"), SCRATCH_BUCKETS)
+    store = MetricsStore(spark, scratch_folder(spark, "metrics"))
     dashboard = Dashboard(spark, scratch_folder(spark, "dashboard"))
 
     def store_and_refresh(quotes: DataFrame) -> StreamingQuery:
@@ -90,7 +90,7 @@ def live_dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
         return dashboard.follow(store, ONCE)
 
     _replay_by_poll_time(spark, tables, store_and_refresh)
-    return dashboard.summary().drop("direction")
+    return dashboard.summary().drop("direction", "time_label")
 
 
 LEADERBOARD_SQL = f"WITH {METRIC_TABLES_SQL}, {board_tables_sql()} SELECT {BOARD_COLUMNS_SQL} FROM board"
@@ -99,10 +99,10 @@ LEADERBOARD_SQL = f"WITH {METRIC_TABLES_SQL}, {board_tables_sql()} SELECT {BOARD
 def poll_to_live_dashboard(spark: SparkSession, tables: str) -> DataFrame:
     """Run the whole service once over a store that holds the archived quotes, and return the leaderboard."""
     archive = read_table(spark, tables, "quotes")
-    service = Service(spark, tables, scratch_folder(spark, "service"), buckets_for(archive))
+    service = Service(spark, tables, scratch_folder(spark, "service"))
     service.quotes.append(archive)
     service.run_once()
-    return service.dashboard.summary().drop("direction")
+    return service.dashboard.summary().drop("direction", "time_label")
 
 
 LEADERBOARD_AFTER_POLL_SQL = f"""
@@ -122,7 +122,7 @@ ALL_WINDOWS_SQL = f"WITH {METRIC_TABLES_SQL} SELECT * FROM windows"
 
 def stream_volatility_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Append volatility alerts to a log as windows close."""
-    log = metrics.alert_log(spark, scratch_folder(spark, "alerts"))
+    log = AlertLog(spark, scratch_folder(spark, "alerts"))
     _replay_by_poll_time(spark, tables, lambda quotes: metrics.start_volatility_alerts(quotes, log, ONCE))
     return log.read()
 
@@ -135,7 +135,7 @@ FROM judged WHERE volatility_alert = 1 AND window_end <= (FROM watermark)"""
 
 def stream_dedup_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Append each quote to a clean store once, however often it was landed."""
-    store = QuoteStore(spark, scratch_folder(spark, "quotes"), SCRATCH_BUCKETS)
+    store = QuoteStore(spark, scratch_folder(spark, "quotes"))
     feeds.start_clean_store(stream_table(spark, tables, "quotes", QUOTES), store, ONCE).awaitTermination()
     return store.read()
 
@@ -236,7 +236,7 @@ WHERE close_price NOT BETWEEN low AND high AND polled_at < (SELECT max(polled_at
 
 def quote_stream_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Land the quotes in a store, and return all that a stream over its folders picks up."""
-    store = QuoteStore(spark, scratch_folder(spark, "quotes"), SCRATCH_BUCKETS)
+    store = QuoteStore(spark, scratch_folder(spark, "quotes"))
     store.append(read_table(spark, tables, "quotes"))
     return _drained(store.stream())
 
@@ -251,7 +251,7 @@ CLOSED_WINDOWS_SQL = f"WITH {METRIC_TABLES_SQL} SELECT * FROM windows WHERE wind
 
 
 def checkpointed_trigger(spark: SparkSession, tables: str) -> DataFrame:
-    """Copy the quotes with a stream that stops halfway and resumes from its checkpoint; each arrives exactly once."""
+    """Copy the quotes with a stream that stops and resumes from its checkpoint; each arrives exactly once."""
     path = scratch_folder(spark, "copy")
     _replay_by_poll_time(spark, tables, lambda quotes: start_parquet_log(quotes, path, ONCE), QUOTES.names)
     return spark.read.schema(QUOTES).parquet(path)
@@ -261,7 +261,7 @@ def live_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Let a live dashboard catch up with a store that already holds metrics, and return its leaderboard."""
     dashboard = Dashboard(spark, scratch_folder(spark, "dashboard"))
     dashboard.follow(stored_metrics(spark, tables), ONCE).awaitTermination()
-    return dashboard.summary()
+    return dashboard.summary().drop("time_label")
 
 
 def _watched(spark: SparkSession, tables: str, view: str, schema: StructType) -> DataFrame:
@@ -284,4 +284,4 @@ def _replay_by_poll_time(
     columns: Sequence[str] = _PRICE_POINT,
 ) -> None:
     archive = read_table(spark, tables, "quotes").select(*columns)
-    replay(archive, equal_deliveries(archive, "polled_at"), run_once)
+    replay(archive, bounded_deliveries(archive, "polled_at"), run_once)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions import prices
-from tickloom.jobs.dashboard import Dashboard
-from tickloom.operators import alerts, summary
+from tickloom.jobs.report import Report
+from tickloom.operators import alerts, hindsight, summary
 from tickloom.plans.common import (
     BOARD_COLUMNS_SQL,
     DIRECTION_SQL,
@@ -13,6 +13,8 @@ from tickloom.plans.common import (
     all_metrics,
     board_tables_sql,
     closed_metrics,
+    label_sql,
+    metric_tables_sql,
     stored_metrics,
     utc_date_sql,
 )
@@ -24,19 +26,62 @@ _BOARD_TABLES_SQL = f"{METRIC_TABLES_SQL}, {board_tables_sql()}"
 
 def market_dashboard_report(spark: SparkSession, tables: str) -> DataFrame:
     """Store the closed metrics, write all of the dashboard's tables from that store, and return the leaderboard."""
-    dashboard = Dashboard(spark, scratch_folder(spark, "dashboard"))
-    dashboard.publish(stored_metrics(spark, tables))
-    return dashboard.summary()
+    report = Report(spark, scratch_folder(spark, "report"))
+    report.publish(stored_metrics(spark, tables))
+    return report.summary().drop("time_label")
 
 
 def market_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The leaderboard of the latest closed window, straight from the quotes."""
-    return summary.market_summary(materialize(_newest_closed(spark, tables)))
+    return summary.leaderboard(latest_window(spark, tables))
 
 
 MARKET_SUMMARY_SQL = f"WITH {_BOARD_TABLES_SQL} SELECT {BOARD_COLUMNS_SQL}, direction FROM board"
 
 
+def dashboard_for_range(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the dashboard's tables for the whole history and for each reporting day, and return their matrices."""
+    report = Report(spark, scratch_folder(spark, "report"))
+    report.publish(stored_metrics(spark, tables), by_day=True)
+    return report.captioned_matrices()
+
+
+RANGE_MATRICES_SQL = f"""
+WITH {METRIC_TABLES_SQL},
+ranged AS (SELECT *, unnest(['all', {label_sql("window_start", "%Y-%m-%d")}]) AS range_name FROM closed),
+places AS (
+  FROM (SELECT DISTINCT range_name, symbol FROM ranged)
+  JOIN (SELECT DISTINCT range_name, window_start FROM ranged) USING (range_name))
+SELECT range_name, symbol, {label_sql("min(window_start)", "%Y-%m-%d %H:%M")} AS first_label,
+       {label_sql("max(window_start)", "%Y-%m-%d %H:%M")} AS last_label,
+       list(avg_price ORDER BY window_start) AS prices, list(price_pct_change ORDER BY window_start) AS changes
+FROM places LEFT JOIN ranged USING (range_name, symbol, window_start) GROUP BY range_name, symbol"""
+
+
+def dashboard_refresh_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The leaderboard of every past five-minute refresh, from only the quotes that had landed by then."""
+    return hindsight.refresh_history(read_table(spark, tables, "quotes"))
+
+
+_KNOWN_QUOTES_SQL = """(
+  SELECT {'at': refreshed_at, 'name': symbol} AS symbol, polled_at, close_price
+  FROM quotes JOIN (
+    SELECT DISTINCT time_bucket(to_minutes(5), landed_at) + to_minutes(5) AS refreshed_at
+    FROM quotes WHERE symbol IS NOT NULL AND polled_at IS NOT NULL) ON landed_at < refreshed_at
+  WHERE quotes.symbol IS NOT NULL)"""
+
+REFRESH_HISTORY_SQL = f"""
+WITH {metric_tables_sql(_KNOWN_QUOTES_SQL)},
+progress AS (SELECT symbol['at'] AS refreshed_at, max(polled_at) AS newest FROM keyed GROUP BY ALL),
+shown AS (
+  SELECT refreshed_at, symbol['name'] AS symbol, window_start, avg_price, price_pct_change, price_volatility
+  FROM metrics JOIN progress ON metrics.symbol['at'] = refreshed_at WHERE window_end <= newest - to_minutes(15)
+  QUALIFY window_start = max(window_start) OVER (PARTITION BY refreshed_at))
+SELECT *, (price_volatility - quantile_cont(price_volatility, 0.9) OVER (PARTITION BY refreshed_at) > 1e-9)::INT
+         AS volatility_alert
+FROM shown"""
+
+
 def watchlist_summaries(spark: SparkSession, tables: str) -> DataFrame:
     """A leaderboard with volatility alerts for every watchlist."""
     boards = summary.watchlist_summaries(_newest_closed(spark, tables), read_table(spark, tables, "watchlists"))
@@ -107,7 +152,7 @@ FROM placed GROUP BY CUBE (exchange_code, window_date) HAVING count(*) > 0"""
 
 def latest_window_start(spark: SparkSession, tables: str) -> DataFrame:
     """The start of the latest closed window."""
-    return summary.latest_window_start(_newest_closed(spark, tables))
+    return summary.latest_window_start(latest_window(spark, tables))
 
 
 LATEST_WINDOW_START_SQL = f"WITH {METRIC_TABLES_SQL} SELECT max(window_start) AS latest_start FROM closed"
@@ -115,7 +160,7 @@ LATEST_WINDOW_START_SQL = f"WITH {METRIC_TABLES_SQL} SELECT max(window_start) AS
 
 def latest_window(spark: SparkSession, tables: str) -> DataFrame:
     """The metrics of the latest closed window."""
-    return summary.latest_window(materialize(_newest_closed(spark, tables)))
+    return summary.latest_closed_window(read_table(spark, tables, "quotes"))
 
 
 LATEST_WINDOW_SQL = f"WITH {_BOARD_TABLES_SQL} SELECT * FROM latest"
@@ -173,5 +218,4 @@ SELECT symbol, coalesce(price_volatility, 0) AS price_volatility FROM instrument
 
 
 def _newest_closed(spark: SparkSession, tables: str) -> DataFrame:
-    """Each symbol's newest closed metrics: all that a view of the latest window needs."""
     return summary.newest_closed_metrics(read_table(spark, tables, "quotes"))

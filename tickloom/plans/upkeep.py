@@ -3,21 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import upkeep
+from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.nightly import close_day
 from tickloom.operators import repairs
+from tickloom.operators.alerts import alert_history
 from tickloom.operators.feed_health import daily_census
-from tickloom.operators.metrics import window_metrics
+from tickloom.operators.metrics import closed_windows, window_metrics
 from tickloom.plans.common import (
     BAR_VALUES_SQL,
     CHECKED_QUOTES_SQL,
+    JUDGED_METRICS_SQL,
     METRIC_TABLES_SQL,
-    SCRATCH_BUCKETS,
     metric_tables_sql,
     utc_date_sql,
 )
+from tickloom.sources.alert_log import AlertLog
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.tables import read_table
+from tickloom.streaming.runner import ONCE
 from tickloom.workspace import scratch_folder
 
+_ON_TIME_TABLES_SQL = metric_tables_sql("(FROM quotes WHERE landed_at <= polled_at + to_minutes(15))")
+
 
 def validate_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Sort the quotes into accepted and quarantined ones, and return the quarantine."""
@@ -68,14 +75,14 @@ UNION ALL SELECT *, NULL, 'unchanged' FROM stored ANTI JOIN revised USING (ticke
 def restate_late_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Store the metrics of the quotes that were on time, repair them with the late ones, and return the repairs."""
     quotes = read_table(spark, tables, "quotes")
-    store = MetricsStore(spark, scratch_folder(spark, "metrics"), SCRATCH_BUCKETS)
+    store = MetricsStore(spark, scratch_folder(spark, "metrics"))
     store.append(window_metrics(quotes.where(~repairs.landed_late())))
     return upkeep.restate_metrics(store, quotes, quotes.where(repairs.landed_late()))
 
 
 RESTATED_METRICS_SQL = f"""
 WITH {METRIC_TABLES_SQL},
-on_time AS (WITH {metric_tables_sql("(FROM quotes WHERE landed_at <= polled_at + to_minutes(15))")} FROM metrics),
+on_time AS (WITH {_ON_TIME_TABLES_SQL} FROM metrics),
 touched AS (
   SELECT DISTINCT symbol, time_bucket(to_minutes(1), polled_at) - to_minutes(back) AS window_start
   FROM keyed, range(-1, 5) steps(back) WHERE landed_at > polled_at + to_minutes(15))
@@ -83,6 +90,29 @@ SELECT metrics.*, if(on_time.symbol IS NULL, 'inserted', 'updated') AS merge_act
 FROM metrics JOIN touched USING (symbol, window_start) LEFT JOIN on_time USING (symbol, window_start)"""
 
 
+def nightly_restate_and_compact(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the quotes that were on time, close the day with the late ones, and return the dashboard's points."""
+    quotes, home = read_table(spark, tables, "quotes"), scratch_folder(spark, "home")
+    store, log = MetricsStore(spark, f"{home}/metrics"), AlertLog(spark, f"{home}/alerts")
+    dashboard, on_time = Dashboard(spark, f"{home}/dashboard"), quotes.where(~repairs.landed_late())
+    store.append(closed_windows(window_metrics(on_time), on_time))
+    dashboard.follow(store, ONCE).awaitTermination()
+    log.append(alert_history(store.read()), batch_id=0)
+
+    close_day(quotes, quotes.where(repairs.landed_late()), store, dashboard, log)
+    return dashboard.points().join(log.states(), store.keys, "left").fillna("none", "alert_state")
+
+
+RESTATED_POINTS_SQL = f"""
+WITH {METRIC_TABLES_SQL}, {JUDGED_METRICS_SQL},
+on_time AS (
+  WITH {_ON_TIME_TABLES_SQL}, {JUDGED_METRICS_SQL}
+  SELECT symbol, window_start, volatility_alert AS at_first FROM judged WHERE window_end <= (FROM watermark))
+SELECT symbol, window_start, avg_price, price_volatility, price_pct_change,
+       ['none', 'raised', 'withdrawn', 'kept'][1 + volatility_alert + 2 * coalesce(at_first, 0)] AS alert_state
+FROM judged LEFT JOIN on_time USING (symbol, window_start) WHERE window_end <= (FROM watermark)"""
+
+
 def backfill_missed_polls(spark: SparkSession, tables: str) -> DataFrame:
     """For each minute in which a symbol's poll was missed, the bar that the poll would have seen."""
     return repairs.backfill_polls(read_table(spark, tables, "quotes"), read_table(spark, tables, "bars"))

@@ -40,6 +40,8 @@ METRICS = schema_of(
     price_volatility=DOUBLE,
     price_pct_change=DOUBLE,
 )
+MEASURES = ("avg_price", "price_volatility", "price_pct_change")
+SERIES = schema_of(symbol=TEXT, window_start=INSTANT, avg_price=DOUBLE, price_volatility=DOUBLE)
 SUMMARY = schema_of(
     symbol=TEXT,
     window_start=INSTANT,

@@ -1,42 +1,47 @@
-"""The quote store and the metrics store: append-only Parquet, split by symbol.
+"""The quote store and the metrics store: append-only Parquet, split by UTC date and by symbol.
 
-In a small market every symbol has its own folder. In a large one that would make a tiny file per symbol and batch, so
-symbols share a fixed number of ``buckets``; `buckets_for` chooses. The symbol is always kept inside the files as well.
-It therefore comes back as the same text whatever it holds, and a store may change its layout as the market grows.
+    metrics/date=2024-03-13/symbol_key=5-of-8/part-....parquet
+
+Symbols share `BUCKETS` folders by hash, unless the caller chooses another number of ``buckets``, or None for a folder
+per symbol. The symbol is always kept inside the files as well, so it comes back as the same text whatever it holds.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
+from datetime import UTC, datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tickloom import schemas
-from tickloom.functions.clock import DAY, slot_number, utc_date
-from tickloom.functions.symbols import symbol_bucket, symbol_folder
-from tickloom.session import shuffle_width
+from tickloom.functions.clock import HOUR, MICROSECOND, floor_time, in_range, shift, slot_number, slot_start, utc_date
+from tickloom.functions.symbols import may_hold, symbol_folder
 from tickloom.sources.folders import Folder
 from tickloom.sources.tables import read_files, stream_files
-from tickloom.sources.versioned import Partitioning, VersionedTable, in_even_ranges
-
-MAX_FOLDERS = 64
-_FOLDER = "symbol_key"
+from tickloom.sources.versioned import Partitioning, VersionedTable
 
+BUCKETS = 8
+_DATE, _FOLDER = "date", "symbol_key"
 
-def buckets_for(rows: DataFrame, column: str = "symbol") -> int | None:
-    """The ``buckets`` that suit the symbols or tickers of a table: none while each can have its own folder."""
-    return MAX_FOLDERS if rows.agg(F.approx_count_distinct(column)).first()[0] > MAX_FOLDERS else None
+# Spark matches the columns of files regardless of case, so a heading that differs in nothing else needs no entry.
+_PROVIDER_HEADING = {
+    name: heading for name, heading in zip(schemas.QUOTES.names, schemas.PROVIDER_HEADINGS) if heading.lower() != name
+}
+_EITHER_HEADING = StructType(
+    [*schemas.LANDED_QUOTES, *(StructField(h, schemas.QUOTES[name].dataType) for name, h in _PROVIDER_HEADING.items())]
+)
 
 
 class SymbolStore(ABC):
-    """Rows of one schema in folders by symbol. Write it either in batches or from one stream, not both."""
+    """Rows of one schema in folders by date and symbol. Write it either in batches or from one stream, not both."""
 
     schema: StructType
     time_column: str
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = BUCKETS):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.buckets = buckets
@@ -47,100 +52,183 @@ class SymbolStore(ABC):
         return f"{self.folder.path}/_checkpoint"
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows and keep all earlier ones."""
+        """Add rows and keep all earlier ones. A folder gets one file, or as many as the size of its rows calls for."""
         if (self.folder / "_spark_metadata").exists():
             raise ValueError(f"{self.folder.path} is written by a stream; readers would not see appended rows.")
-        ordered = self._spread(self._foldered(rows)).sortWithinPartitions(_FOLDER, "symbol", self.time_column)
-        ordered.write.mode("append").partitionBy(_FOLDER).parquet(self.folder.path)
+        sized = self._foldered(rows).hint("rebalance", _DATE, _FOLDER)
+        ordered = sized.sortWithinPartitions(_DATE, _FOLDER, "symbol", self.time_column)
+        ordered.write.mode("append").partitionBy(_DATE, _FOLDER).parquet(self.folder.path)
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
         writer = self._spread(self._foldered(stream)).writeStream
-        return writer.format("parquet").partitionBy(_FOLDER).option("path", self.folder.path)
-
-    def read(self, symbols: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of some symbols.
-
-        For the latter only their folders are opened, under this store's ``buckets`` and those of `buckets_for`.
-        """
-        foldered = StructType([*self.schema, StructField(_FOLDER, schemas.TEXT)])
-        rows = self.spark.read.schema(foldered).parquet(self.folder.path)
-        if symbols is not None:
-            layouts = {self.buckets, MAX_FOLDERS, None}
-            folders = [symbol_folder(F.lit(symbol), buckets) for symbol in symbols for buckets in layouts]
-            rows = rows.where(F.col(_FOLDER).isin(folders) & F.col("symbol").isin(list(symbols)))
-        return rows.drop(_FOLDER)
-
-    def read_or_empty(self) -> DataFrame:
+        return writer.format("parquet").partitionBy(_DATE, _FOLDER).option("path", self.folder.path)
+
+    def dates(self, start: datetime | None = None, end: datetime | None = None) -> list[str]:
+        """The dates that have a folder, in order: all, or those that reach into a range of time."""
+        return _dates_within(self._appended_dates(), start, end)
+
+    def read(
+        self, symbols: Sequence[str] | None = None, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """All rows, or those of some symbols, or of the times from ``start`` up to ``end``. No other file is opened."""
+        dates = self.dates(start, end) if start or end else None
+        return self._read(dates, symbols).where(in_range(self.time_column, start, end))
+
+    def read_or_empty(
+        self, symbols: Sequence[str] | None = None, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
         """Like `read`, but a store that does not exist yet is empty. Any other failure is still raised."""
-        return self.read() if self.folder.exists() else schemas.empty_table(self.spark, self.schema)
+        return self.read(symbols, start, end) if self.folder.exists() else schemas.empty_table(self.spark, self.schema)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """Follow the store, which need not exist yet, picking up new files from every folder."""
-        return self._stream(self.schema, max_files)
+        return _followed(self.spark, self.folder, self.schema, max_files)
 
-    def _stream(self, schema: StructType, max_files: int | None) -> DataFrame:
-        self.folder.make()
-        return stream_files(self.spark, self.folder.path, schema, max_files)
+    def _read(self, dates: Collection[str] | None, symbols: Sequence[str] | None = None) -> DataFrame:
+        return self._appended(_is_among(dates), symbols)
+
+    def _appended(self, wanted_date: Column, symbols: Sequence[str] | None = None) -> DataFrame:
+        foldered = StructType([*self.schema, StructField(_DATE, DateType()), StructField(_FOLDER, schemas.TEXT)])
+        rows = self.spark.read.schema(foldered).parquet(self.folder.path).where(wanted_date)
+        if symbols is not None:
+            rows = rows.where(may_hold(F.col(_FOLDER), symbols) & F.col("symbol").isin(list(symbols)))
+        return rows.drop(_DATE, _FOLDER)
+
+    def _appended_dates(self) -> list[str]:
+        values = (name.removeprefix(f"{_DATE}=") for name in self.folder.names() if name.startswith(f"{_DATE}="))
+        return [value for value in values if value[-1].isdigit()]
 
     def _foldered(self, rows: DataFrame) -> DataFrame:
-        return schemas.conform(rows, self.schema).withColumn(_FOLDER, symbol_folder("symbol", self.buckets))
+        folders = {_DATE: utc_date(self.time_column), _FOLDER: symbol_folder("symbol", self.buckets)}
+        return schemas.conform(rows, self.schema).withColumns(folders)
 
     @abstractmethod
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Deal rows evenly to the writing tasks, so that each writes to few folders."""
+    def _spread(self, stream: DataFrame) -> DataFrame:
+        """Deal a stream's rows to the writing tasks. Spark does not size the tasks of a stream by their data."""
 
 
 class QuoteStore(SymbolStore):
-    """Landed quotes under the ten-field quote schema."""
+    """Landed quotes under the ten-field quote schema.
+
+    Streams and `read_landed` also take what other pollers have landed: files in folders of any layout, under these
+    column names or under the provider's headings.
+    """
 
     schema = schemas.QUOTES
     time_column = "polled_at"
 
-    def read_landed(self) -> DataFrame:
-        """The quotes in folders of any layout, with ``landed_at``: as recorded, or else the time of their file."""
-        return _with_landing_time(read_files(self.spark, self.folder.path, schemas.LANDED_QUOTES))
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        return self.stream_landed(max_files).drop("landed_at")
 
     def stream_landed(self, max_files: int | None = None) -> DataFrame:
         """Like `read_landed`, as a stream."""
-        return _with_landing_time(self._stream(schemas.LANDED_QUOTES, max_files))
+        self._refuse_other_tables()
+        return _as_landed_quotes(_followed(self.spark, self.folder, _EITHER_HEADING, max_files))
+
+    def read_landed(self) -> DataFrame:
+        """The quotes with ``landed_at``: as recorded, or else the time of their file."""
+        self._refuse_other_tables()
+        return _as_landed_quotes(read_files(self.spark, self.folder.path, _EITHER_HEADING))
 
-    def stream_provider_files(self, max_files: int | None = None) -> DataFrame:
-        """Follow files that another poller landed under the provider's column headings, as ordinary quotes."""
-        fields = [StructField(name, field.dataType) for name, field in zip(schemas.PROVIDER_HEADINGS, self.schema)]
-        return self._stream(StructType(fields), max_files).toDF(*self.schema.names)
+    def _refuse_other_tables(self) -> None:
+        """Under a declared schema, any Parquet file would pass for quotes full of nulls. One footer is looked at."""
+        if not self.folder.exists():
+            return
+        for (path,) in read_files(self.spark, self.folder.path, self.schema).select("_metadata.file_path").head(1):
+            columns = self.spark.read.parquet(unquote(path)).columns
+            if not any(set(names[:2]) <= set(columns) for names in (self.schema.names, schemas.PROVIDER_HEADINGS)):
+                raise ValueError(f"{path} has no columns for the symbol and the poll time, only {columns}.")
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """One symbol may hold most of the quotes. A table is sampled for even ranges; a stream stays as it came."""
-        return rows if rows.isStreaming else in_even_ranges(rows, [_FOLDER, "symbol", "polled_at"])
+    def _spread(self, stream: DataFrame) -> DataFrame:
+        """One symbol may hold most of the quotes, so they stay as they came."""
+        return stream
 
 
 class MetricsStore(SymbolStore):
-    """Window metrics. Restated windows are kept beside the appended files and take their place on reading."""
+    """Window metrics.
+
+    Appended files are never touched, so a stream may go on writing. Restated windows and compacted dates are kept in a
+    table beside them and take their place on reading.
+    """
 
     schema = schemas.METRICS
     time_column = "window_start"
     keys = ["symbol", "window_start"]
 
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = BUCKETS):
+        super().__init__(spark, path, buckets)
+        by_date = Partitioning(_DATE, utc_date("window_start"))
+        self._rewritten = VersionedTable(spark, f"{self.folder.path}/_rewritten", self.schema, by_date)
+        self._compacted, self._restated_hours = self.folder / "_compacted", self.folder / "_restated" / "hours"
+
+    def append(self, rows: DataFrame) -> None:
+        if compacted := self._compacted.names():
+            is_open = ~utc_date("window_start").cast("string").isin(compacted)
+            rows = rows.where(F.assert_true(is_open, "A compacted date takes upserts only").isNull())
+        super().append(rows)
+
     def upsert(self, metrics: DataFrame) -> None:
-        """Insert or replace single windows. Appended files are not touched, so a stream may go on writing."""
-        self._restated().upsert(metrics, self.keys)
+        """Insert or replace single windows. The rows are read several times."""
+        self._rewritten.upsert(metrics, self.keys)
+        hours = metrics.select(floor_time("window_start", HOUR).alias("window_start")).distinct()
+        hours.write.mode("append").parquet(self._restated_hours.path)
 
-    def read(self, symbols: Sequence[str] | None = None) -> DataFrame:
-        restated = self._restated().read()
-        if symbols is not None:
-            restated = restated.where(F.col("symbol").isin(list(symbols)))
-        return restated.unionByName(super().read(symbols).join(restated.select(self.keys), self.keys, "left_anti"))
+    def compact(self) -> list[str]:
+        """Rewrite every finished date, once, into few sorted files, and list them all.
 
-    def _restated(self) -> VersionedTable:
-        by_day = Partitioning("window_date", utc_date("window_start"))
-        return VersionedTable(self.spark, f"{self.folder.path}/_restated", self.schema, by_day)
+        Windows close in order, so a date is finished when a later one has been appended to.
+        """
+        appended = reversed(_dates_within(self._appended_dates()))
+        newest = next((date for date in appended if not self._appended(_is_among([date])).isEmpty()), None)
+        dates = self.dates()
+        finished = dates[: dates.index(newest)] if newest else []
+        if due := set(finished).difference(self._compacted.names()):
+            self._rewritten.patch(self._read(due), order=self.keys)
+            for date in due:
+                self._compacted.mark(date)
+        return finished
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction and upserts have replaced, for a retention job to expire."""
+        return [f"{self.folder.path}/{_DATE}={date}" for date in self._compacted.names()] + self._rewritten.superseded()
+
+    def dates(self, start: datetime | None = None, end: datetime | None = None) -> list[str]:
+        return _dates_within([*self._appended_dates(), *self._rewritten.partitions()], start, end)
+
+    def read_newest_date(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The rows of the last date that has any, overall or within a range: all that a leaderboard needs."""
+        days = (self._read([date]).where(in_range("window_start", start, end)) for date in self.dates(start, end)[::-1])
+        return next((rows for rows in days if not rows.isEmpty()), schemas.empty_table(self.spark, self.schema))
+
+    def read_hours(self, windows: DataFrame) -> DataFrame:
+        """All rows of the hours in which the given rows have a ``window_start``."""
+        hour = slot_number("window_start", HOUR)
+        dates = dict(windows.select(hour, utc_date("window_start").cast("string")).distinct().collect())
+        first, last = (slot_start(F.lit(pick(dates, default=0)).cast("long"), HOUR) for pick in (min, max))
+        rows = self._read(set(dates.values())).where(F.col("window_start").between(first, shift(last, HOUR)))
+        return rows.where(hour.isin(list(dates)))
+
+    def stream_changes(self) -> DataFrame:
+        """A stream with a ``window_start`` in every hour that is appended to or restated."""
+        times = schemas.schema_of(window_start=schemas.INSTANT)
+        return _followed(self.spark, self.folder, times).union(_followed(self.spark, self._restated_hours, times))
+
+    def _read(self, dates: Collection[str] | None, symbols: Sequence[str] | None = None) -> DataFrame:
+        compacted = set(self._compacted.names())
+        appended = self._appended(_is_among(dates) & ~_is_among(compacted), symbols)
+        rewritten = {date for date in self._rewritten.partitions() if dates is None or date in dates}
+        if not rewritten:
+            return appended
+        current = self._rewritten.read(rewritten)
+        if symbols is not None:
+            current = current.where(F.col("symbol").isin(list(symbols)))
+        replaced = self._rewritten.read(rewritten - compacted).select(self.keys)
+        return current.unionByName(appended.join(replaced, self.keys, "left_anti"))
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """A symbol has one row per window, so only a long history makes it heavy; each quarter moves one task on."""
-        tasks = shuffle_width(rows.sparkSession)
-        task = F.pmod(symbol_bucket("symbol", tasks) + slot_number("window_start", 91 * DAY), F.lit(tasks))
-        return rows.repartitionById(tasks, task.cast("int"))
+    def _spread(self, stream: DataFrame) -> DataFrame:
+        """A symbol has one row per window, so folders are even. Each gets one file per batch and four hours."""
+        return stream.repartition(_FOLDER, slot_number("window_start", 4 * HOUR))
 
 
 def read_provider_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -154,5 +242,22 @@ def read_provider_metrics(spark: SparkSession, path: str) -> DataFrame:
     return schemas.conform(rows.withColumnRenamed(heading, "symbol"), schemas.METRICS)
 
 
-def _with_landing_time(quotes: DataFrame) -> DataFrame:
-    return quotes.withColumn("landed_at", F.coalesce("landed_at", "_metadata.file_modification_time"))
+def _as_landed_quotes(files: DataFrame) -> DataFrame:
+    fallbacks = _PROVIDER_HEADING | {"landed_at": "_metadata.file_modification_time"}
+    filled = files.withColumns({name: F.coalesce(name, other) for name, other in fallbacks.items()})
+    return filled.select(schemas.LANDED_QUOTES.names)
+
+
+def _followed(spark: SparkSession, folder: Folder, schema: StructType, max_files: int | None = None) -> DataFrame:
+    folder.make()
+    return stream_files(spark, folder.path, schema, max_files)
+
+
+def _is_among(dates: Collection[str] | None) -> Column:
+    return F.lit(True) if dates is None else F.col(_DATE).cast("string").isin(sorted(dates))
+
+
+def _dates_within(dates: Iterable[str], start: datetime | None = None, end: datetime | None = None) -> list[str]:
+    numbered = sorted((tuple(map(int, date.rsplit("-", 2))), date) for date in set(dates))
+    first, last = (time and time.astimezone(UTC).timetuple()[:3] for time in (start, end and end - MICROSECOND))
+    return [date for day, date in numbered if (first or day) <= day <= (last or day)]

@@ -18,6 +18,7 @@ from tickloom.operators.metrics import (
     window_prices,
 )
 from tickloom.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
+from tickloom.sources.alert_log import AlertLog
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import Partitioning, VersionedTable
 from tickloom.streaming.replay import daily_deliveries, replay
@@ -25,7 +26,6 @@ from tickloom.streaming.runner import CADENCE, ONCE, each_batch, start
 from tickloom.streaming.sinks import upsert_sink
 from tickloom.streaming.watermarks import watermark_late_data
 
-ALERT_LOG = schema_of(window_start=INSTANT, symbol=TEXT, price_volatility=DOUBLE, threshold=DOUBLE)
 PROVISIONAL_WINDOWS = schema_of(
     window_start=INSTANT, window_end=INSTANT, symbol=TEXT, quote_count=LONG, avg_price=DOUBLE, price_volatility=DOUBLE
 )
@@ -98,20 +98,15 @@ def start_provisional_windows(
     return start(table.spark, upsert_sink(prices, table, ["symbol", "window_start"]), table.checkpoint, every)
 
 
-def alert_log(spark: SparkSession, path: str) -> VersionedTable:
-    """The append-only log of volatility alerts."""
-    return VersionedTable(spark, path, ALERT_LOG)
-
-
 def start_volatility_alerts(
     quotes: DataFrame,
-    log: VersionedTable,
+    log: AlertLog,
     every: timedelta | None = CADENCE,
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = LATENESS,
     q: float = ALERT_QUANTILE,
 ) -> StreamingQuery:
-    """Append each window's alerts to an `alert_log` when it closes.
+    """Append each window's alerts to the log when it closes.
 
     One watermark closes a window for all symbols in the same batch, so every threshold covers the whole market.
     """

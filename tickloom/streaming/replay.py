@@ -5,18 +5,22 @@ checkpoint, so its state never holds more than one delivery.
 """
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickloom.functions.arrays import constant_array
 from tickloom.functions.clock import DAY, slot_number
 from tickloom.schemas import QUOTES
 from tickloom.sources.folders import Folder
 from tickloom.sources.tables import stream_files
 from tickloom.workspace import scratch_folder
 
+DELIVERY_ROWS = 1_000_000
+
 
 def equal_deliveries(quotes: DataFrame, time: str, count: int = 2) -> Column:
     """Number deliveries of about equal size in the order of a time column. Rows without a time come first."""
@@ -32,6 +36,18 @@ def daily_deliveries(time: str) -> Column:
     return F.coalesce(slot_number(time, DAY), F.lit(-(2**31)))
 
 
+def bounded_deliveries(quotes: DataFrame, time: str, rows: int = DELIVERY_ROWS) -> Column:
+    """Number at least two deliveries by UTC date. Days share a delivery only until it holds so many ``rows``."""
+    day = daily_deliveries(time)
+    days = sorted(quotes.groupBy(day).count().collect())
+    if len(days) < 3:
+        return equal_deliveries(quotes, time)
+    *rows_before, total = accumulate((count for _, count in days), initial=0)
+    numbers = [int(before // min(rows, total / 2)) for before in rows_before]
+    numbers[-1] = max(numbers[-1], 1)
+    return F.map_from_arrays(constant_array((n for n, _ in days), "bigint"), constant_array(numbers, "bigint"))[day]
+
+
 def replay(
     quotes: DataFrame, delivery: Column, run_once: Callable[[DataFrame], StreamingQuery], schema: StructType = QUOTES
 ) -> None:

@@ -4,32 +4,49 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.functions.clock import DISPLAY_ZONE, to_display_zone
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.runner import CADENCE, each_batch, start
 
-CONSOLE_ROWS = 20
+_PAGE_BITS = 10
 
 
 def console_sink(
-    stream: DataFrame, log: VersionedTable | None = None, rows: int = CONSOLE_ROWS, *, stateful: bool = True
+    stream: DataFrame,
+    log: VersionedTable | None = None,
+    rows: int | None = None,
+    zone: str = DISPLAY_ZONE,
+    *,
+    stateful: bool = True,
 ) -> DataStreamWriter:
-    """Print each batch with untruncated cells, and append all of it to ``log`` if there is one.
-
-    The screen gets up to ``rows`` rows of a batch, as with Spark's console sink. That sink first gathers the whole
-    batch in one process; this one fetches only what it shows.
-    """
+    """Print every row of each batch, or only so many ``rows``, and append the batch to ``log`` if there is one."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
         if log is not None:
             log.append(batch, batch_id)
-        print(f"Batch {batch_id}")
-        batch.show(rows, truncate=False)
+        print(f"Batch {batch_id}, times in {zone}")
+        print_rows(batch if rows is None else batch.limit(rows), zone)
 
     return each_batch(stream, show, stateful=stateful)
 
 
+def print_rows(rows: DataFrame, zone: str = DISPLAY_ZONE) -> None:
+    """Print all rows with untruncated cells, and with instants on a zone's clock.
+
+    Spark's console sink gathers a whole batch in one process. Here the executors set the rows as pages of text, which
+    are fetched one partition at a time.
+    """
+    shown = (to_display_zone(name, zone) if kind == "timestamp" else rows[name] for name, kind in rows.dtypes)
+    line = F.concat_ws(" | ", *(F.coalesce(cell.cast("string"), F.lit("NULL")) for cell in shown))
+    lines = rows.select(line.alias("line"), F.shiftright(F.monotonically_increasing_id(), _PAGE_BITS).alias("page"))
+    print(" | ".join(rows.columns))
+    for _, page in lines.groupBy("page").agg(F.concat_ws("\n", F.collect_list("line"))).toLocalIterator(True):
+        print(page)
+
+
 def start_parquet_log(stream: DataFrame, path: str, every: timedelta | None = CADENCE) -> StreamingQuery:
     """Start appending every row exactly once to a plain Parquet folder, which also holds the checkpoint."""
     writer = stream.writeStream.format("parquet").option("path", str(path))
