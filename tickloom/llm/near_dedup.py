@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import bounded
 from tickloom.llm.linking import spanning_links
 from tickloom.llm.minhash import MINIMUM_BYTES, MinHash
-from tickloom.llm.steps import Store, join_groups, scratch_tables, stored, text_of
+from tickloom.llm.steps import Store, growing, join_groups, scratch_tables, stored, text_of
 from tickloom.operators.components import connected_components
 from tickloom.workspace import broadcast_if_small
 
@@ -81,7 +81,7 @@ def _sizes_and_copies(
         confirmed = spanning_links(neighbourhoods, minhash.sets_overlap, block_rows, _BLOCK_BYTES, store)
 
         copies = connected_components(confirmed.union(equals)).withColumnRenamed("node", "id")
-        return stored(sketches.select("id", "n_shingles")), broadcast_if_small(stored(copies))
+        return stored(sketches.select("id", "n_shingles")), growing(stored(copies))
 
 
 def _representatives(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
