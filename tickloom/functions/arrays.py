@@ -1,7 +1,7 @@
 """Expressions on short arrays."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,15 @@ def summed_arrays(arrays: Column, length: int) -> Column:
     return F.aggregate(arrays, zeros, lambda total, addend: F.zip_with(total, addend, lambda a, b: a + b))
 
 
+def folded_states(items: Column | str, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold an array in one pass, and give the state before each item and the one after the last."""
+
+    def extended(states: Column, item: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), item))
+
+    return F.aggregate(items, F.array(start), extended)
+
+
 def entry(label: Column, value: Column) -> Column:
     """One labelled value, in the form that `aligned_values` takes."""
     return F.struct(label.alias("label"), value.alias("value"))

@@ -12,10 +12,10 @@ not be scanned in one piece:
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import constant_array, summed_arrays
+from tickloom.functions.arrays import constant_array, folded_states, summed_arrays
 from tickloom.operators.returns import return_periods
 from tickloom.session import shuffle_width
 from tickloom.workspace import materialize
@@ -57,14 +57,11 @@ def fit_garch(returns: DataFrame, min_returns: int = 200) -> DataFrame:
 
 def _memories(periods: DataFrame, min_returns: int) -> DataFrame:
     """Per period of a ticker to be fitted, the memory for each beta at its ``opening`` and at its ``closing``."""
-    ticker = Window.partitionBy("ticker")
-    effect = F.struct("return_count", F.pandas_udf(_decayed_squares, "array<double>")("returns").alias("squares"))
-    chains = periods.withColumn("effect", effect).select(
-        "ticker",
-        "period",
-        F.sum("return_count").over(ticker).alias("total_count"),
-        (F.sum("square_sum").over(ticker) / F.sum("return_count").over(ticker)).alias("mean_square"),
-        F.collect_list("effect").over(ticker.orderBy("period")).alias("effects"),
+    squares = F.pandas_udf(_decayed_squares, "array<double>")("returns")
+    chains = periods.withColumn("squares", squares).groupBy("ticker").agg(
+        F.sum("return_count").alias("total_count"),
+        (F.sum("square_sum") / F.sum("return_count")).alias("mean_square"),
+        F.sort_array(F.collect_list(F.struct("period", "return_count", "squares"))).alias("effects"),
     )
 
     def advance(memory: Column, effect: Column) -> Column:
@@ -75,12 +72,12 @@ def _memories(periods: DataFrame, min_returns: int) -> DataFrame:
 
         return F.transform(memory, for_beta)
 
-    earlier = F.slice("effects", 1, F.size("effects") - 1)
+    memory, place = F.col("memory"), F.col("place")
     return (
         chains.where((F.col("total_count") >= min_returns) & (F.col("mean_square") > 0))
-        .withColumn("opening", F.aggregate(earlier, F.array_repeat(F.lit(0.0), _STEPS), advance))
-        .withColumn("closing", advance(F.col("opening"), F.element_at("effects", -1)))
-        .select("ticker", "period", "mean_square", "opening", "closing")
+        .withColumn("memory", folded_states("effects", F.array_repeat(F.lit(0.0), _STEPS), advance))
+        .select("*", F.posexplode("effects.period").alias("place", "period"))
+        .select("ticker", "period", "mean_square", memory[place].alias("opening"), memory[place + 1].alias("closing"))
     )
 
 

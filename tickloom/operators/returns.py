@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrays import folded_states
 from tickloom.functions.clock import DAY, MINUTE, local_minute, shift, slot_number, utc_date
 from tickloom.functions.prices import is_usable
 from tickloom.functions.symbols import clean_symbol
@@ -127,12 +128,13 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
         F.max_by("fade", "bar_time").alias("fade"),
         F.max_by("own", "bar_time").alias("own"),
     )
-    in_order = Window.partitionBy("ticker").orderBy("period", "piece")
-    earlier = F.collect_list(F.struct("fade", "own")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chains = ends.select(*piece, earlier.alias("earlier"), F.first("first_square").over(in_order).alias("start"))
-    inherited = F.aggregate("earlier", "start", lambda variance, end: variance * end["fade"] + end["own"])
+    in_order = F.sort_array(F.collect_list(F.struct("period", "piece", "first_square", "fade", "own")))
+    start = F.col("ends")[0]["first_square"]
+    inherited = folded_states("ends", start, lambda variance, end: variance * end["fade"] + end["own"])
+    chains = ends.groupBy("ticker").agg(in_order.alias("ends")).withColumn("inherited", inherited)
+    openings = chains.select("ticker", F.inline(F.arrays_zip("ends.period", "ends.piece", "inherited")))
     variance = F.col("inherited") * F.col("fade") + F.col("own")
-    joined = scanned.join(chains.select(*piece, inherited.alias("inherited")), piece)
+    joined = scanned.join(openings, piece)
     return joined.select("ticker", "bar_time", F.sqrt(variance).alias("ewma_volatility"))
 
 
