@@ -75,7 +75,11 @@ def start_latest_quotes(quotes: DataFrame, table: VersionedTable, every: timedel
 
 
 def feed_silences(quotes: DataFrame, gap: timedelta = 5 * MINUTE, lateness: timedelta = LATENESS) -> DataFrame:
-    """Emit a symbol's run of polls once it has been silent for more than ``gap``, whether or not it ever returns."""
+    """Emit a symbol's run of polls once it has been silent for more than ``gap``, whether or not it ever returns.
+
+    Start the result through `tickloom.streaming.runner.start`. It has Spark merge sessions before they are shuffled by
+    symbol; without that setting, all polls of the busiest symbol meet in one task.
+    """
     polls = with_fine_watermark(quotes.select("symbol", "polled_at"), lateness)
     runs = polls.groupBy("symbol", F.session_window(FINE_TIME, fine_gap(gap))).agg(
         F.min("polled_at").alias("run_start"),
