@@ -2,6 +2,7 @@ import json
 import random
 from hashlib import sha256
 from itertools import product
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ def test_merges_out_of_order_and_other_models_are_refused():
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_and_decoding_equal_the_library(spark, name):
     rng = random.Random(4)
-    alphabet = [*map(chr, range(0x400)), *" \n'sd" * 60, *"가 　😀"]
+    alphabet = [*map(chr, range(0x400)), *" \n'sd" * 60, *punctuation * 5, *"가 　😀"]
     noise = ["".join(rng.choices(alphabet, k=200)) for _ in range(200)]
     rows = [*enumerate([*AWKWARD_TEXTS, *noise, prose(rng, 100_000)]), (None, "no id"), (7, "again"), (7, "again")]
     codec, docs = BpeCodec(tokenizer_definition(name)), documents(spark, rows)
@@ -81,7 +82,7 @@ def test_a_memo_that_has_to_forget_stays_right_and_keeps_the_common_words():
         asked.extend(words)
         return [list(word.encode()) for word in words]
 
-    memo, rng = WordMemo(encode, by_word=True, capacity=2000), random.Random(5)
+    memo, rng = WordMemo(encode, marks=b"", capacity=2000), random.Random(5)
     for texts in ([f"{prose(rng, 100)}{' often' * 20}", ""] for _ in range(10)):
         ids, offsets = memo(pa.array(texts))
         assert bytes(ids.tolist()) == texts[0].replace(" ", "").encode() and list(offsets) == [0, len(ids), len(ids)]

@@ -100,13 +100,16 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, fold_case: bool = False) -> "Words":
-        """Split texts. ``fold_case`` turns A-Z into a-z and leaves all other letters alone."""
+    def of(cls, texts: pa.Array, fold_case: bool = False, marks: bytes = b"") -> "Words":
+        """Split texts. ``fold_case`` turns just A-Z into a-z. One of the ``marks`` after A-Z or a-z starts a word."""
         data, bounds = flat_bytes(pc.ascii_lower(texts) if fold_case else texts)
         inside = (data != 0x20) & (data - 0x09 > 0x0D - 0x09)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[bounds] = False
+        if marks:
+            marked = 1 + np.flatnonzero(np.isin(np.arange(256), list(marks)).take(data[1:]))
+            joined[marked[(data[marked - 1] | 0x20) - ord("a") < 26]] = False
         starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
         return cls(data, starts, lasts + 1 - starts, np.searchsorted(starts, bounds))
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tickloom.llm.batches import octets, offsets_of
+from tickloom.llm.batches import offsets_of
 
 _SYMBOLS_PER_PASS = 1 << 16
 
@@ -65,11 +65,12 @@ class CanonicalCode:
 
     def decode(self, stream: np.ndarray, checkpoints: np.ndarray, block_size: int, n_symbols: int) -> np.ndarray:
         """The first ``n_symbols`` of the blocks that start at the checkpoints. All blocks advance in step."""
-        ahead = octets(stream).view(">u8")
+        words = np.concatenate([stream, np.zeros(8 - len(stream) % 4, np.uint8)]).view(">u4").astype(np.uint64)
+        pairs = (words[:-1] << 32) | words[1:]
         bits = checkpoints.astype(np.int64)
         symbols = np.empty((min(block_size, n_symbols), len(bits)), np.uint32)
         for step in symbols:
-            window = ahead[np.minimum(bits >> 3, len(ahead) - 1)] << (bits & 7).astype(np.uint64)
-            self._symbol_table.take((window >> (64 - self._table_bits)).astype(np.int64), out=step, mode="clip")
-            bits += self.lengths[step]
+            ahead = pairs.take(bits >> 5, mode="clip") << (bits & 31).view(np.uint64)
+            self._symbol_table.take((ahead >> (64 - self._table_bits)).view(np.int64), out=step, mode="clip")
+            bits += self.lengths.take(step)
         return symbols.T.ravel()[:n_symbols]

@@ -28,7 +28,7 @@ from tickloom.llm.batches import binary_column, bounded, flat_bytes, group_offse
 from tickloom.llm.huffman import CanonicalCode, limited_lengths
 from tickloom.llm.steps import scratch_tables, text_of
 from tickloom.llm.task_files import is_complete, listed_files, new_folder, opened, published
-from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, drops_white_space, load_tokenizer, per_worker
+from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, load_tokenizer, per_worker, word_marks
 
 _MAGIC = b"HUFFIDS1"
 _HEADER = "<8sqqqIII"
@@ -133,7 +133,7 @@ def _library_memo(definition: str) -> WordMemo:
     def encode(strings: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    return WordMemo(encode, drops_white_space(tokenizer))
+    return WordMemo(encode, word_marks(tokenizer))
 
 
 def _tokenized(

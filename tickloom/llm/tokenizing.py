@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.automaton import TokenAutomaton
 from tickloom.llm.batches import binary_column, flat_bytes, row_slices
 from tickloom.llm.steps import text_of, unused_name
-from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, drops_white_space, load_tokenizer, per_worker
+from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, load_tokenizer, per_worker, word_marks
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -42,7 +42,7 @@ class BpeCodec:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.automaton = TokenAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._decoder, self._by_word = tokenizer.decoder, drops_white_space(tokenizer)
+        self._decoder, self._marks = tokenizer.decoder, word_marks(tokenizer)
         self._special = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -63,7 +63,7 @@ class BpeCodec:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda texts: list(map(self._ids, texts)), self._by_word)
+        return WordMemo(lambda texts: list(map(self._ids, texts)), self._marks)
 
     def _ids(self, text: str) -> list[int]:
         ids = []

@@ -1,8 +1,10 @@
 """Encoding texts word by word, with a bounded memory of the words that a worker has already encoded."""
 
 import os
+from array import array
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from string import punctuation
 from typing import TypeVar
 
 import numpy as np
@@ -11,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickloom.llm.batches import Words
+from tickloom.llm.batches import Words, flat_bytes
 
 Made = TypeVar("Made")
 
@@ -21,8 +23,10 @@ Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 #: How much text to hand to a `WordMemo` at once.
 SLICE_BYTES = 4 << 20
 
-_IDS = pa.list_(pa.uint32())
-_STRINGS_PER_CALL = 4096
+#: What Python needs for an entry of a dictionary, beyond the bytes of its key and value.
+_ENTRY_BYTES = 130
+#: Few enough for the encoder's intermediate results to stay in the processor's cache.
+_STRINGS_PER_CALL = 64
 _PROBE = "It's  a probe,\n\n\tof 12 345 wórds . . \r\n"
 
 
@@ -42,56 +46,76 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at white space and discards it, so that a text's ids are those of its words."""
+def word_marks(tokenizer: Tokenizer) -> bytes | None:
+    """The ``marks`` for `Words.of` with which a text's ids are those of its words; None if there are no such words.
 
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    That holds for a tokenizer that splits at white space and discards it. Marks are the signs before which it also ends
+    a word, so that a word need not be encoded again for every sign that may follow it.
+    """
+
+    def pieces(text: str) -> list[str]:
+        text = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    by_word = [token for word in _PROBE.split() for token in ids(word)]
-    return ids(_PROBE) == by_word and all(content.split() == [content] for content in added)
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(map(str.isspace, added)):
+        return None
+    if pieces(_PROBE) != [piece for word in _PROBE.split() for piece in pieces(word)]:
+        return None
+    signs = (sign for sign in punctuation if sign not in added)
+    return "".join(sign for sign in signs if pieces(f"it{sign}s") == pieces(f"it {sign}s")).encode()
 
 
 class WordMemo:
     """Encodes columns of texts, and calls ``encode`` only for words that it does not remember.
 
-    When it holds more than ``capacity`` bytes it forgets the less used half of its words. Without ``by_word``, which
-    is right only if the tokenizer `drops_white_space`, every text is encoded as a whole.
+    It learns a column's common words first, and beyond ``capacity`` bytes forgets the quarter that it learned last.
+    ``marks`` are the tokenizer's `word_marks`. If they are None, every text is encoded as a whole.
     """
 
-    def __init__(self, encode: Encode, by_word: bool, capacity: int = 24 << 20):
-        self._encode, self._by_word, self._capacity = encode, by_word, capacity
-        self._words, self._ids, self._uses = pa.array([], pa.binary()), pa.array([], _IDS), np.zeros(0, np.int64)
+    def __init__(self, encode: Encode, marks: bytes | None, capacity: int = 96 << 20):
+        self._encode, self._marks, self._room = encode, marks, capacity
+        self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset among them."""
-        if not self._by_word:
-            ids = self._encoded(texts.cast(pa.binary()))
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = Words.of(texts)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.column()]).dictionary_encode()
-        codes = coded.indices[n_known:]
-        known_ids = pa.concat_arrays([self._ids, self._encoded(coded.dictionary[n_known:])])
-        uses = np.bincount(codes.to_numpy(), minlength=len(known_ids))
-        uses[:n_known] += self._uses
-        self._remember(coded.dictionary, known_ids, uses)
-        ids = known_ids.take(codes)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]
-
-    def _encoded(self, strings: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for first in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[first : first + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False)
-            parts.append(pa.array(self._encode([string.decode(errors="replace") for string in some]), _IDS))
-        return pa.concat_arrays(parts)
-
-    def _remember(self, words: pa.Array, ids: pa.ListArray, uses: np.ndarray) -> None:
-        while len(words) and words.nbytes + ids.nbytes > self._capacity:
-            kept = np.argsort(-uses, kind="stable")[: len(words) // 2]
-            words, ids, uses = words.take(kept), ids.take(kept), uses[kept] // 2
-        self._words, self._ids, self._uses = words, ids, uses
+        if self._marks is None:
+            return _unpacked(pa.array(self._encoded(_as_bytes(texts)), pa.binary()))
+        words = Words.of(texts, marks=self._marks)
+        coded = words.column().dictionary_encode()
+        packed = self._looked_up(_as_bytes(coded.dictionary), np.bincount(coded.indices))
+        ids, offsets = _unpacked(packed.take(coded.indices))
+        return ids, offsets[words.offsets]
+
+    def _looked_up(self, words: np.ndarray, counts: np.ndarray) -> pa.Array:
+        packed = np.fromiter(map(self._known.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(packed, None))
+        new = new[np.argsort(-counts[new], kind="stable")]
+        new_words = words[new]
+        packed[new] = new_ids = self._encoded(new_words)
+        self._known.update(zip(new_words, new_ids))
+        self._room -= _ENTRY_BYTES * len(new_words) + sum(map(len, new_words)) + sum(map(len, new_ids))
+        while self._room < 0:
+            for _ in range(len(self._known) // 4 + 1):
+                word, ids = self._known.popitem()
+                self._room += _ENTRY_BYTES + len(word) + len(ids)
+        return pa.array(packed, pa.binary())
+
+    def _encoded(self, strings: np.ndarray) -> np.ndarray:
+        """The ids of each string, packed as bytes."""
+        texts = [string.decode("utf-8", "replace") for string in strings]
+        calls = (texts[first : first + _STRINGS_PER_CALL] for first in range(0, len(texts), _STRINGS_PER_CALL))
+        packed = (array("I", ids).tobytes() for some in calls for ids in self._encode(some))
+        return np.fromiter(packed, object, len(texts))
+
+
+def _as_bytes(strings: pa.Array) -> np.ndarray:
+    return strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+
+
+def _unpacked(packed_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(packed_ids)
+    return data.view(np.uint32), offsets // 4
 
 
 def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
