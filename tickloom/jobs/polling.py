@@ -48,7 +48,9 @@ def poll_and_land(
     polled = materialize(ingest.watched_tickers(watchlists).join(recent, "ticker", "left"))
     has_bar = F.col("bar_time").isNotNull()
     quotes = ingest.stamp_quotes(polled.where(has_bar), provider.listings, poll_time)
-    store.append(quotes.exceptAll(store.read_or_empty(start=poll_time, end=poll_time + MICROSECOND)))
+    if poll_time is not None:
+        quotes = quotes.exceptAll(store.read_or_empty(start=poll_time, end=poll_time + MICROSECOND))
+    store.append(quotes)
 
     missing = polled.where(~has_bar).select("ticker")
     if count := missing.count():
