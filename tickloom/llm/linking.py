@@ -34,9 +34,9 @@ def spanning_links(
     """
     load = F.least(F.greatest(F.lit(1 / block_rows), F.octet_length("item") / block_bytes), F.lit(1.0))
     members = members.withColumn("load", load)
-    n_blocks = blocks_for(F.sum("load"), 1)
-    groups = store(members.groupBy("group").agg(F.count("*").alias("size"), n_blocks.alias("n_blocks")))
-    is_pivot = F.pmod(F.xxhash64("id", "group"), F.col("size")) < _PIVOTS
+    n_blocks = blocks_for(F.sum("load"), 1).alias("n_blocks")
+    groups = store(members.groupBy("group").agg(F.count("*").alias("size"), F.min("id").alias("least"), n_blocks))
+    is_pivot = (F.col("id") == F.col("least")) | (F.pmod(F.xxhash64("id", "group"), F.col("size")) < _PIVOTS)
     blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(_block("n_blocks")))
     placed = join_groups(members, groups, ["group"], "size").select(
         "group", F.explode(blocks).alias("tile"), is_pivot.alias("is_pivot"), F.col("id").alias("node"), "item"
