@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter by quality, deduplicate, mix and tokenize.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. All but the last return rows of
-``docs``. Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
+``docs``, with any extra columns untouched, and an empty table passes through all of them. Texts of any length are taken
+whole. Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
 import argparse
@@ -21,27 +22,33 @@ from tickloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, trained on the folder's labels, rejects."""
+    """Drop the documents that the classifier, trained on the folder's labels, rejects.
+
+    Null texts and texts without words go too. Null ids, sources and languages are allowed, and repeated rows stay.
+    """
     return drop_low_quality(docs, corpus.read_corpus(spark, sf_dir, "labels"), corpus.DOCUMENT_FIELDS)
 
 
 def dedup_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one row of each text, even of repeated rows: that with the largest id, null last. A null text is empty."""
     return drop_exact_copies(docs, keep=corpus.EXACT_COPY_KEPT)
 
 
 def dedup_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the rows with the smallest id of each group of near duplicates, and all rows without an id or a word."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their target weights. A repeat keeps its ``doc_id``."""
+    """Drop and repeat documents until the sources have their target weights. A repeat keeps its ``doc_id``.
+
+    Null is a source of its own, a null text has no words, and repeated rows are taken or left together.
+    """
     return mix_sources(docs, corpus.RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, with digests of them and of the text that they decode to."""
+    """Give every row its token ids, none for a null text, with digests of them and of the text that they decode to."""
     codec = BpeCodec(tokenizer_definition(corpus.TOKENIZER))
     return round_trip(docs, codec).select("doc_id", *token_digests(), "token_ids")
 
