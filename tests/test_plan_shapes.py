@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.rows import metric, table
 from tests.sessions import scattered_session
-from tickloom import workspace
 from tickloom.functions.clock import DAY, shift
 from tickloom.operators.metrics import window_metrics
 from tickloom.plans import alerts, bars, charts, feed, ingest, metrics, summary
@@ -44,13 +43,8 @@ def test_the_lookback_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThan\(bar_time", plan_of(ingest.watched_bar_history))
 
 
-def test_the_leaderboard_reads_prices_once_and_under_a_pushed_range(plan_of, monkeypatch):
-    def explained(rows):
-        rows.explain("formatted")
-        return workspace.materialize(rows)
-
-    monkeypatch.setattr("tickloom.operators.summary.materialize", explained)
-    [pushed] = re.findall(r"PushedFilters: (.*)\nReadSchema: .*close_price", plan_of(summary.market_summary))
+def test_the_latest_window_reads_prices_once_and_under_a_pushed_range(plan_of):
+    [pushed] = re.findall(r"PushedFilters: (.*)\nReadSchema: .*close_price", plan_of(summary.latest_window))
     assert "GreaterThanOrEqual(polled_at" in pushed and "LessThan(polled_at" in pushed
 
 

@@ -19,7 +19,7 @@ from tickloom.sources.alert_log import AlertLog
 from tickloom.sources.stores import MetricsStore, QuoteStore
 from tickloom.sources.tables import read_table, stream_files
 from tickloom.streaming import extremes, feeds, metrics
-from tickloom.streaming.replay import equal_deliveries, replay
+from tickloom.streaming.replay import bounded_deliveries, equal_deliveries, replay
 from tickloom.streaming.runner import ONCE
 from tickloom.streaming.sinks import start_parquet_log
 
@@ -121,6 +121,13 @@ def test_neither_the_cuts_between_deliveries_nor_a_replayed_batch_matter(spark,
     assert_matches_sql(output.read(), definition, odd_tables)
 
 
+@pytest.mark.parametrize(("rows", "sizes"), [(10**6, [12, 12]), (8, [8, 8, 8]), (1, [4] * 6)])
+def test_deliveries_are_whole_days_of_bounded_size_and_at_least_two(spark, rows, sizes):
+    archive = table(spark, LANDED_QUOTES, [quote("A", at("00:00") + 360 * n * MINUTE, 1.0) for n in range(24)])
+    deliveries = archive.groupBy(bounded_deliveries(archive, "polled_at", rows)).count()
+    assert [size for _, size in sorted(deliveries.collect())] == sizes
+
+
 def test_a_live_stream_carries_on_where_a_backfill_ended(spark, tmp_path):
     rows = [quote("A", at("23:30") + n * MINUTE, 1.0 + n % 7) for n in range(90)]
     archive, everything = table(spark, LANDED_QUOTES, rows[:50]), table(spark, LANDED_QUOTES, rows)
@@ -145,6 +152,15 @@ def test_repeats_are_dropped_across_a_restart_whatever_their_nan_or_zero(spark,
     assert_rows(store.read().select("polled_at", "close_price"), expected)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, tmp_path):
+    land(tmp_path / "inbox", *[quote("A", "10:00", 1.0)] * 30_000)
+    store = QuoteStore(spark, tmp_path / "clean")
+    query = feeds.start_clean_store(stream_files(spark, tmp_path / "inbox", LANDED_QUOTES), store, ONCE)
+    query.awaitTermination()
+    assert store.read().count() == 1
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_silence_is_reported_once_without_the_symbols_next_quote(spark, tmp_path):
     def start(quotes, path, every):
         return start_parquet_log(feeds.feed_silences(quotes), path, every)

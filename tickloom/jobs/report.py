@@ -8,13 +8,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.functions.clock import DISPLAY_ZONE, local_date, time_labels
 from tickloom.operators.alerts import ALERT_QUANTILE
-from tickloom.operators.matrices import along, axis_of, minute_labels, sorted_lines
+from tickloom.operators.matrices import along, minute_labels, sorted_lines
 from tickloom.operators.summary import market_summary
 from tickloom.schemas import DOUBLE, INSTANT, MEASURES, SERIES, SUMMARY, TEXT, schema_of
 from tickloom.session import side_by_side
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import VersionedTable
-from tickloom.workspace import broadcast_if_small
+from tickloom.workspace import broadcast_if_small, materialize
 
 #: The name of the range that holds everything that a report covers.
 WHOLE = "all"
@@ -56,8 +56,11 @@ class Report:
         """
         names = [F.lit(WHOLE), *([local_date("window_start", zone).cast("string")] if by_day else [])]
         metrics = store.read_or_empty(start=start, end=end).withColumn("range_name", F.explode(F.array(*names)))
-        lines, board = side_by_side(
+        windows = metrics.select("range_name", "window_start").distinct()
+        starts = windows.groupBy("range_name").agg(F.sort_array(F.collect_list("window_start")).alias("window_starts"))
+        axes, lines, board = side_by_side(
             store.spark,
+            lambda: materialize(starts),
             lambda: sorted_lines(metrics, ["range_name", "symbol"], "window_start", MEASURES),
             lambda: market_summary(store.read_newest_date(start, end), self.alert_quantile),
         )
@@ -71,7 +74,8 @@ class Report:
             store.spark,
             lambda: self.summaries.replace(boards.withColumn("time_label", time_label)),
             lambda: self.series.replace(_points(lines).withColumn("time_label", time_label)),
-            lambda: self._write_matrices(lines, zone),
+            lambda: self.axes.replace(axes.withColumn("labels", minute_labels("window_starts", zone))),
+            lambda: self.matrices.replace(_matrices(lines, axes)),
         )
 
     def summary(self, range_name: str = WHOLE) -> DataFrame:
@@ -85,14 +89,13 @@ class Report:
         captioned = self.matrices.read().join(captions, "range_name")
         return captioned.select("range_name", "symbol", "first_label", "last_label", "prices", "changes")
 
-    def _write_matrices(self, lines: DataFrame, zone: str) -> None:
-        axes = axis_of(lines, ["range_name"]).withColumnRenamed("labels", "window_starts")
-        self.axes.replace(axes.withColumn("labels", minute_labels("window_starts", zone)))
-        # All axes together are as long as two rows of the result, so they reach every line without a shuffle.
-        by_range = self.axes.read().agg(F.map_from_entries(F.collect_list(F.struct("range_name", "window_starts"))))
-        placed = lines.withColumn("axis", by_range.scalar()[F.col("range_name")])
-        cells = {"prices": along(F.col("axis"), "avg_price"), "changes": along(F.col("axis"), "price_pct_change")}
-        self.matrices.replace(placed.withColumns(cells))
+
+def _matrices(lines: DataFrame, axes: DataFrame) -> DataFrame:
+    """All axes together are as long as two rows of the result, so they reach every line without a shuffle."""
+    by_range = axes.agg(F.map_from_entries(F.collect_list(F.struct("range_name", "window_starts"))))
+    placed = lines.withColumn("axis", by_range.scalar()[F.col("range_name")])
+    axis = F.col("axis")
+    return placed.withColumns({"prices": along(axis, "avg_price"), "changes": along(axis, "price_pct_change")})
 
 
 def _labelled(schema: StructType) -> StructType:

@@ -85,11 +85,13 @@ def latest_closed_window(
     settled = max((slot for slot in newest if slot <= closed_until - 2), default=None)
     if settled is None:
         return schemas.empty_table(quotes.sparkSession, schemas.METRICS)
-    # The window that starts there has a row. The next one has only where a symbol's quotes lie at both its edges.
-    start = min(settled, closed_until - windows.overlap)
-    first, end = (F.timestamp_micros(F.lit(slot * slide)) for slot in (start - 1, closed_until))
+    last_closed = closed_until - windows.overlap
+    certain = min(settled, last_closed)
+    first, start, end = (F.timestamp_micros(F.lit(slot * slide)) for slot in (certain - 1, certain, closed_until))
     nearby = window_metrics(quotes.where((time >= first) & (time < end)), windows)
-    return latest_window(materialize(nearby.where(F.col("window_end") <= end)))
+    found = nearby.where((F.col("window_start") >= start) & (F.col("window_end") <= end))
+    # The window after the certain one can have a row too, from quotes of one symbol just before it and at its end.
+    return latest_window(materialize(found)) if certain + 1 == last_closed else found
 
 
 def newest_closed_metrics(

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.clock import DISPLAY_ZONE, to_display_zone
+from tickloom.session import side_by_side
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.runner import CADENCE, each_batch, start
+from tickloom.workspace import materialize
 
 _PAGE_BITS = 10
 
@@ -25,10 +27,12 @@ def console_sink(
     """Print every row of each batch, or only so many ``rows``, and append the batch to ``log`` if there is one."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        if log is not None:
-            log.append(batch, batch_id)
         print(f"Batch {batch_id}, times in {zone}")
-        print_rows(batch if rows is None else batch.limit(rows), zone)
+        side_by_side(
+            batch.sparkSession,
+            lambda: print_rows(batch if rows is None else batch.limit(rows), zone),
+            lambda: log is None or log.append(batch, batch_id),
+        )
 
     return each_batch(stream, show, stateful=stateful)
 
@@ -41,9 +45,10 @@ def print_rows(rows: DataFrame, zone: str = DISPLAY_ZONE) -> None:
     """
     shown = (to_display_zone(name, zone) if kind == "timestamp" else rows[name] for name, kind in rows.dtypes)
     line = F.concat_ws(" | ", *(F.coalesce(cell.cast("string"), F.lit("NULL")) for cell in shown))
-    lines = rows.select(line.alias("line"), F.shiftright(F.monotonically_increasing_id(), _PAGE_BITS).alias("page"))
+    paged = rows.withColumn("_page", F.shiftright(F.monotonically_increasing_id(), _PAGE_BITS)).repartition("_page")
+    pages = materialize(paged.groupBy("_page").agg(F.concat_ws("\n", F.collect_list(line))))
     print(" | ".join(rows.columns))
-    for _, page in lines.groupBy("page").agg(F.concat_ws("\n", F.collect_list("line"))).toLocalIterator(True):
+    for _, page in pages.toLocalIterator(prefetchPartitions=True):
         print(page)
 
 
