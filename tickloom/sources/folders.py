@@ -27,8 +27,8 @@ class Folder:
         return self._files.getUri().getScheme() == "file"
 
     def uri(self) -> str:
-        """The full address, with its scheme, by which other libraries and machines find the folder."""
-        return self._files.makeQualified(self._location).toUri().toASCIIString()
+        """The full address, with its scheme, by which other machines find the folder. Nothing in it is escaped."""
+        return self._files.makeQualified(self._location).toString()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
