@@ -1,9 +1,11 @@
 """Files that tasks write and read themselves, on any file system that both Spark and Arrow can reach."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -32,7 +34,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 @contextmanager
 def published(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and then rename it, so that a retry replaces it and a crash leaves no half."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _resolved(uri)
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -41,7 +43,7 @@ def published(uri: str) -> Iterator[pa.NativeFile]:
 
 def opened(uri: str) -> pa.NativeFile:
     """Stream a file, decompressed if its name says that it is compressed."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _resolved(uri)
     return files.open_input_stream(path)
 
 
@@ -49,3 +51,8 @@ def listed_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """The ``path`` of each matching file under a folder, dealt to tasks by size. No content is read."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     return reader.load(str(path)).select("path")
+
+
+def _resolved(uri: str) -> tuple[FileSystem, str]:
+    """Spark's addresses are not escaped, and have their own name for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
