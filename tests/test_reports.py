@@ -174,6 +174,17 @@ def test_a_symbol_absent_for_a_whole_hour_keeps_its_columns_in_any_range_and_zon
     assert [(row[0], row[-1]) for row in summary] == [("B", labels[-1]), ("A", labels[-1])]
 
 
+def test_each_reporting_day_gets_its_own_leaderboard_and_axis(spark, tmp_path):
+    late_evening = [metric("UP", "20:59", 1.0, 0.0, 1.0), metric("UP", "21:00", 2.0, 0.0, 2.0)]
+    report = Report(spark, tmp_path / "out")
+    report.publish(stored(spark, tmp_path, [*MARKET[:2], *late_evening]), by_day=True)
+    ends = {"2024-01-02": "2024-01-02 23:59", "2024-01-03": "2024-01-03 00:00", "all": "2024-01-03 00:00"}
+    assert_rows(report.summaries.read().select("range_name", "time_label"), ends.items())
+    rows = report.captioned_matrices().where("range_name <> 'all'").select("symbol", "last_label", "prices")
+    first_day, second_day = ends["2024-01-02"], ends["2024-01-03"]
+    assert_rows(rows, [("OLD", first_day, [5.0, None]), ("UP", first_day, [99.5, 1.0]), ("UP", second_day, [2.0])])
+
+
 def test_outputs_are_empty_with_full_schemas_while_the_store_is_missing(spark, tmp_path):
     missing, live = MetricsStore(spark, tmp_path / "missing"), Dashboard(spark, tmp_path / "live")
     static = Report(spark, tmp_path / "static")

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.rows import at, bar, quote, quotes, table
+from tests.rows import at, bar, land, quote, quotes, table
+from tickloom.cli import main
 from tickloom.functions.clock import DAY, MINUTE
 from tickloom.jobs import upkeep
 from tickloom.jobs.dashboard import Dashboard
@@ -102,7 +103,8 @@ def test_closing_the_day_moves_alerts_closes_windows_and_survives_a_stop(spark,
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(store, "compact", lambda: 1 / 0)
         close_day(after, after.where(landed_late()), store, dashboard, log)
-    close_day(after, after.where(landed_late()), store, dashboard, log)
+    land(tmp_path / "quotes", *on_time, *late)
+    main(["nightly", *(f"--{name}={tmp_path / name}" for name in ("quotes", "metrics", "dashboard", "alerts"))], spark)
 
     expected = closed_windows(window_metrics(after), after)
     assert_rows(store.read(), expected)
