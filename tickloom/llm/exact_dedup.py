@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.steps import join_groups, join_salted, stored, text_of, unused_name
+from tickloom.llm.steps import growing, join_groups, stored, text_of, unused_name
 from tickloom.session import shuffle_width
 
 Keep = Literal["smallest", "largest"]
@@ -50,13 +50,22 @@ def drop_exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Keep = "smallest", fan_in: int = 8
 ) -> DataFrame:
     """One row per distinct text, with all its columns: the one that `exact_copies` keeps, or any one if it repeats."""
-    groups = _repeated_texts(_entries(docs, id_col, text_col, 64), keep, fan_in)
-    sha256, keep_id, group_size = names = [unused_name(name, docs) for name in groups.columns]
-    digested = docs.withColumn(sha256, _sha256(text_of(docs, text_col)))
-    joined = join_salted(digested, groups.toDF(*names), [sha256], group_size, "left", grows=True)
-    unique = joined.where(F.col(group_size).isNull())
-    winners = joined.where(F.col(group_size).isNotNull() & F.col(keep_id).eqNullSafe(F.col(id_col)))
-    return unique.union(winners.dropDuplicates([sha256])).drop(*names)
+    entries = _entries(docs, id_col, text_col, 64)
+    groups = _repeated_texts(entries, keep, fan_in)
+    members = join_groups(entries.select("id", "sha256"), groups, ["sha256"], "group_size")
+    copies = stored(members.groupBy("id", "sha256", F.col("id").eqNullSafe(F.col("keep_id")).alias("wins")).count())
+    digest = unused_name("sha256", docs)
+    digested = docs.withColumn(digest, _sha256(text_of(docs, text_col)))
+
+    def matched(keys: DataFrame, how: str) -> DataFrame:
+        same_row = digested[id_col].eqNullSafe(keys["id"]) & (digested[digest] == keys["sha256"])
+        return digested.join(growing(keys), same_row, how)
+
+    staying = matched(copies.where("not wins or count > 1"), "left_anti")
+    repeated_winners = copies.where("wins and count > 1")
+    if not repeated_winners.isEmpty():
+        staying = staying.union(matched(repeated_winners, "left_semi").dropDuplicates([digest]))
+    return staying.drop(digest)
 
 
 def merge_runs(entries: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
