@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import bounded
 from tickloom.llm.linking import spanning_links
 from tickloom.llm.minhash import MINIMUM_BYTES, MinHash
-from tickloom.llm.steps import Store, growing, join_groups, scratch_tables, stored, text_of
+from tickloom.llm.steps import Store, growing, join_groups, join_salted, scratch_tables, stored, text_of
 from tickloom.operators.components import connected_components
-from tickloom.workspace import broadcast_if_small
 
 _SLICE_BYTES = 256 << 10
 _BLOCK_BYTES = 2 << 20
@@ -104,10 +103,10 @@ def _bucket_members(signatures: DataFrame, minhash: MinHash, store: Store) -> Da
         F.count("*").alias("size"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("members")
     )
     distinct = buckets.where(F.col("size") > 1).groupBy("size", "least", "members").agg(F.min("group").alias("group"))
-    members = join_groups(entries, store(distinct.select("group", "size")), ["group"], "size")
+    members = join_salted(entries, store(distinct.select("group", "size")), ["group"], "size", grows=True)
     return members.select("group", "id").join(signatures, "id")
 
 
 def _with_texts(components: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     members = components.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("id")).distinct()
-    return texts.withColumnRenamed("text", "item").join(broadcast_if_small(store(members)), "id")
+    return texts.withColumnRenamed("text", "item").join(growing(store(members)), "id")
