@@ -14,7 +14,7 @@ from tickloom.llm import queries
 from tickloom.llm.automaton import TokenAutomaton
 from tickloom.llm.corpus import TOKENIZER
 from tickloom.llm.tokenizing import BpeCodec, decode_ids, encode_texts, round_trip
-from tickloom.llm.word_memo import WordMemo, tokenizer_definition
+from tickloom.llm.word_memo import WordMemo, library_memo, tokenizer_definition
 
 
 def by_library(name: str, rows: list[tuple]) -> list[tuple]:
@@ -89,6 +89,18 @@ def test_a_memo_that_has_to_forget_stays_right_and_keeps_the_common_words():
     assert asked.count("often") == 1 and len(asked) > len(set(asked))
 
 
+@pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
+def test_words_encoded_together_get_the_ids_of_whole_texts_with_any_letter(name):
+    rng, letters = random.Random(16), list(filter(str.isalpha, map(chr, range(0x110000))))
+    mixed = [f"{prose(rng, 1)}{rng.choice(['', '', ',', '42', 'é', '<|endoftext|>', chr(0xA0)])}" for _ in range(5000)]
+    lettered = [" ".join(f"{letter}a" for letter in letters[first::50]) for first in range(50)]
+    memo, tokenizer = library_memo(tokenizer_definition(name)), library_tokenizer(name)
+    for texts in ([" ".join(mixed)], ["12 ..."], AWKWARD_TEXTS[1:], lettered):
+        ids, offsets = memo(pa.array(texts))
+        expected = [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_query_equals_the_library(spark, medium_tables):
     expected = [
         (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())

@@ -11,7 +11,6 @@ first token's place in the stream, and can be read alone. All its numbers are li
     stream        the code words, most significant bit first
 """
 
-import os
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -28,7 +27,7 @@ from tickloom.llm.batches import binary_column, bounded, flat_bytes, group_offse
 from tickloom.llm.huffman import CanonicalCode, limited_lengths
 from tickloom.llm.steps import scratch_tables, text_of
 from tickloom.llm.task_files import is_complete, listed_files, new_folder, opened, published
-from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, load_tokenizer, per_worker, word_marks
+from tickloom.llm.word_memo import SLICE_BYTES, WordMemo, library_memo, load_tokenizer, per_worker
 
 _MAGIC = b"HUFFIDS1"
 _HEADER = "<8sqqqIII"
@@ -68,7 +67,7 @@ def write_token_files(
     # The input partition breaks the last ties, so that a flood of identical rows is spread too.
     order = F.asc_nulls_last("id"), F.xxhash64("text"), "origin"
     ordered = texts.withColumn("origin", F.spark_partition_id()).orderBy(*order).drop("origin")
-    tokenize = partial(_tokenized, per_worker(spark, partial(_library_memo, tokenizer)), end_id, id_type)
+    tokenize = partial(_tokenized, per_worker(spark, partial(library_memo, tokenizer)), end_id, id_type)
     with new_folder(spark, path) as folder, scratch_tables(spark) as store:
         tokens = store(ordered.mapInArrow(tokenize, "id long, part int, start long, ids binary"))
         counts, part_sizes = _totals(tokens, n_symbols, id_type)
@@ -125,17 +124,6 @@ class TokenFile:
         return self._code.decode(stream, bits[:-1] - 8 * first_byte, self._block, skipped + end - first)[skipped:]
 
 
-def _library_memo(definition: str) -> WordMemo:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = load_tokenizer(definition)
-
-    def encode(strings: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-    return WordMemo(encode, word_marks(tokenizer))
-
-
 def _tokenized(
     own_memo: Callable[[], WordMemo], end_id: int, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

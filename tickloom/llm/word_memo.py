@@ -3,8 +3,10 @@
 import os
 from array import array
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import compress, count, pairwise
 from pathlib import Path
-from string import punctuation
+from string import ascii_letters, punctuation
 from typing import TypeVar
 
 import numpy as np
@@ -109,6 +111,39 @@ class WordMemo:
         return np.fromiter(packed, object, len(texts))
 
 
+def library_memo(definition: str) -> WordMemo:
+    """A memo whose words are encoded by the tokenizers library."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = load_tokenizer(definition)
+
+    def encode(strings: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    marks, suffix = word_marks(tokenizer), getattr(tokenizer.model, "end_of_word_suffix", None)
+    word_ends = {token for label, token in tokenizer.get_vocab().items() if suffix and label.endswith(suffix)}
+    letters_end_words = all(ids and ids[-1] in word_ends for ids in encode(list(ascii_letters)))
+    if marks is None or not letters_end_words:
+        return WordMemo(encode, marks)
+    return WordMemo(partial(_encoded_together, encode, word_ends), marks)
+
+
+def _encoded_together(encode: Encode, word_ends: set[int], words: list[str]) -> Sequence[Sequence[int]]:
+    """Encode the plain words as one text, which halves the library's work, and part their ids at the ``word_ends``.
+
+    Every plain word has at least one such token. If any turns out to have more, all words are encoded one by one.
+    """
+    is_plain = [word.isalpha() and word[-1].isascii() for word in words]
+    others = (word for word, plain in zip(words, is_plain) if not plain)
+    encoded = iter(encode([" ".join(compress(words, is_plain)), *others]))
+    ids = next(encoded)
+    ends = list(compress(count(1), map(word_ends.__contains__, ids)))
+    if len(ends) != sum(is_plain):
+        return encode(words)
+    parted = (ids[first:end] for first, end in pairwise([0, *ends]))
+    return [next(parted if plain else encoded) for plain in is_plain]
+
+
 def _as_bytes(strings: pa.Array) -> np.ndarray:
     return strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
