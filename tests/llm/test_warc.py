@@ -63,6 +63,16 @@ def test_pages_come_back_whole_and_revisits_name_their_response(scattered, tmp_p
     assert all(by_id[one["warc-refers-to"]]["warc-payload-digest"] == one["warc-payload-digest"] for one in referring)
 
 
+def test_copies_of_a_segment_count_once_and_rivals_for_one_number_are_reported(scattered, tmp_path):
+    copied = [part for n in range(300) for part in segments(f"copied{n}", MESSAGE, len(MESSAGE))]
+    rivals = [segments("rival", message, len(MESSAGE)) for message in (MESSAGE, MESSAGE.replace(b"arch", b"ARCH"))]
+    for n, rival in enumerate(rivals):
+        (tmp_path / f"{n}.warc.gz").write_bytes(b"".join(copied * 3 + copied[:1] * 1000 + rival))
+    expected = [(f"copied{n}", b"hello, archives", None) for n in range(300)]
+    found = read_archives(scattered, tmp_path).select("url", "payload", "problem")
+    assert_rows(found, [*expected, ("rival", None, "conflicting segments")])
+
+
 def test_segments_are_reassembled_across_files_and_damage_is_reported(spark, tmp_path):
     good, gapped, unended, headless = (segments(name, MESSAGE, len(MESSAGE)) for name in ("good", "gap", "end", "head"))
     broken = segments("length", MESSAGE, len(MESSAGE) + 1) + segments("chunk", MESSAGE[:70], 70)

@@ -101,7 +101,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A row has ``record_id``, ``record_type``, ``page_id``, ``url``, ``date``, ``content_type``, ``stated_digest``,
     ``file``, ``payload``, ``payload_bytes``, ``payload_digest`` (SHA-256 in hex) and ``problem``. A revisit has no
     payload; see `resolve_revisits`. Neither has a damaged record, whose ``problem`` says why. The unreadable rest of a
-    file is one such row. A segment that was archived twice counts once.
+    file is one such row. A segment that was archived twice counts once, but different segments under one number
+    damage their record.
     """
     files = listed_files(spark, path, "*.{warc,warc.gz}")
     parsed = stored(files.mapInArrow(_parse_archives, from_arrow_schema(pa.schema(_RECORD | _SEGMENT))))
@@ -231,16 +232,23 @@ def _described(fields: dict[str, str]) -> dict:
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
-    """Per origin: the head of its first segment, the whole ``block`` and any ``problem``. A group is one record."""
+    """Per origin: the head of its first segment, all its ``blocks`` and any ``problem``.
+
+    A group is one record. Copies of a segment collapse in each task, before the one shuffle.
+    """
     parts = F.col("parts")
-    groups = segments.dropDuplicates(["origin_id", "number"]).groupBy("origin_id").agg(
+    groups = segments.groupBy("origin_id").agg(
         F.min_by(F.struct(*_HEAD), "number").alias("head"),
         F.max("total_length").alias("total_length"),
-        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
+        F.sort_array(F.collect_set(F.struct("number", "block"))).alias("parts"),
     )
     is_whole = (parts["number"] == F.sequence(F.lit(1).cast("long"), F.size(parts))) & F.col("total_length").isNotNull()
     length = F.aggregate(parts["block"], F.lit(0).cast("long"), lambda total, block: total + F.length(block))
-    problem = F.when(~is_whole, "missing segments").when(length != F.col("total_length"), "wrong total length")
+    problem = (
+        F.when(F.size(F.array_distinct(parts["number"])) < F.size(parts), "conflicting segments")
+        .when(~is_whole, "missing segments")
+        .when(length != F.col("total_length"), "wrong total length")
+    )
     return groups.select("head.*", parts["block"].alias("blocks"), problem.alias("problem"))
 
 
