@@ -10,14 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.texts import AWKWARD_TEXTS, prose
 from tests.rows import table
+from tests.sessions import scattered_session
 from tickloom.llm.batches import Words, bounded, whole_groups
 from tickloom.llm.minhash import MinHash
-from tickloom.llm.steps import join_groups, merge_intervals, scratch_tables, stored
+from tickloom.llm.steps import join_groups, merge_intervals, scratch_tables, serial_number, stored
 from tickloom.workspace import shared_folder
 
 
@@ -31,6 +33,18 @@ def test_a_flood_of_identical_rows_is_joined_in_several_tasks(scattered, hot_key
     assert max(load for _, load in loads) < 3000
 
 
+def test_serial_numbers_are_distinct_where_the_session_names_no_shuffle_width(spark):
+    session = scattered_session(spark)
+    session.conf.unset("spark.sql.shuffle.partitions")
+    numbers = session.range(2000).groupBy(F.col("id") % 1000).count().select(serial_number(session))
+    assert len(set(numbers.collect())) == 1000
+
+
+def test_serial_numbers_are_refused_where_they_could_collide(spark):
+    with pytest.raises(SparkRuntimeException, match="Cannot number rows"):
+        spark.range(0, 100, numPartitions=20).select(serial_number(spark)).collect()
+
+
 def test_intervals_merge_where_they_overlap_or_touch(spark):
     rows = [(1, 0, 10), (1, 2, 3), (1, 10, 12), (1, 13, 14), (1, 13, 14), (2, 11, 13)]
     merged = merge_intervals(table(spark, "key int, start int, end int", rows), ["key"])

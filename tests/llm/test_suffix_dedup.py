@@ -52,6 +52,15 @@ def test_any_number_of_doublings_is_exact_on_texts_full_of_chance_repeats(spark,
     assert_rows(found, brute_force(rows, length))
 
 
+def test_removal_is_exact_where_adaptive_execution_starts_from_more_partitions(spark):
+    session, rng = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    rows = [(n, "".join(rng.choices("ab", [3, 1], k=100))) for n in range(60)]
+    assert_rows(removed(documents(session, rows), 17, first_bytes=9), brute_force(rows, 17))
+
+
 def test_windows_with_equal_hashes_are_still_told_apart(monkeypatch):
     monkeypatch.setattr(minimizers, "substring_hashes", lambda data, _: np.zeros(len(data), np.uint64))
     classes = minimizers.window_classes(np.frombuffer(b"abcabdab", np.uint8), np.array([0, 6, 8]), 2)

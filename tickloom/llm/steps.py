@@ -58,9 +58,15 @@ def blocks_for(size: Column, block_size: float) -> Column:
 
 
 def serial_number(spark: SparkSession) -> Column:
-    """Distinct, fairly dense numbers for the rows of an aggregate. Store the rows before using the numbers."""
-    row_in_partition = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return row_in_partition * shuffle_width(spark) + F.spark_partition_id()
+    """Distinct, fairly dense numbers for the rows of an aggregate. Store the rows before using the numbers.
+
+    Rows in more partitions than the session gives an aggregate raise an error, because their numbers could collide.
+    """
+    adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(adaptive_width or 0))
+    too_many = F.raise_error(f"Cannot number rows in more than {width} partitions")
+    partition = F.when(F.spark_partition_id() < width, F.spark_partition_id()).otherwise(too_many)
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) * width + partition
 
 
 def growing(table: DataFrame) -> DataFrame:
