@@ -11,7 +11,9 @@ from tickloom.llm import queries
 from tickloom.llm.linking import spanning_links
 from tickloom.llm.minhash import MinHash
 from tickloom.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tickloom.llm.prefix_filter import possible_links
 from tickloom.llm.steps import stored
+from tickloom.operators.components import connected_components
 
 
 def numbered_words(stem: str, first: int, end: int) -> str:
@@ -70,6 +72,34 @@ def test_a_flood_of_alike_members_costs_linear_work(spark):
     assert tested.value < 2 * 3000
 
 
+def test_texts_that_only_share_a_template_cost_linear_work(spark):
+    rng, compared = random.Random(4), spark.sparkContext.accumulator(0)
+
+    class Counting(MinHash):
+        def sets_overlap(self, texts):
+            compared.add(len(texts))
+            return super().sets_overlap(texts)
+
+    template = prose(rng, 84)
+    texts = [f"{template} {numbered_words(f'own{n}-', 0, 20)}" for n in range(600)]
+    rows = list(enumerate(texts + [edited(rng, text, 1) for text in texts[:100]]))
+    assert_rows(near_duplicates(documents(spark, rows), minhash=Counting(), block_rows=16), brute_force(rows))
+    assert compared.value < 4 * len(rows)
+
+
+def test_the_prefix_filter_loses_no_link_and_parts_texts_just_below_the_threshold(spark):
+    rows = [(doc_id, text or "") for doc_id, text in hard_corpus() if doc_id is not None]
+    # These share 60 shingles and have 10 or 11 of their own: 60 of 80 is a link, and 60 of 82 is none.
+    for first_id, stem, n_own in [(1000, "near", 10), (2000, "far", 11)]:
+        shared = numbered_words(stem, 0, 64)
+        rows += [(first_id + n, f"{shared} {numbered_words(f'{stem}{n}-', 0, n_own)}") for n in range(5)]
+    links = possible_links(table(spark, "id long, text string", rows), MinHash(), stored)
+    part = {doc_id: doc_id for doc_id, _ in rows} | dict(rows_of(connected_components(links)))
+    assert all(part[doc_id] == part[root] for doc_id, _, root, _ in brute_force(rows))
+    assert [part[1000 + n] for n in range(5)] == [1000] * 5
+    assert [part[2000 + n] for n in range(5)] == list(range(2000, 2005))
+
+
 def test_signatures_of_pairs_at_the_threshold_agree_as_the_theory_says():
     minhash = MinHash()
     texts = [numbered_words(f"w{pair}-", 0, end) for pair in range(500) for end in (104, 79)]

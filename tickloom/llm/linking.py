@@ -3,7 +3,8 @@
 A group is cut into blocks of bounded size, and a few of its members, the pivots, visit every block. Each block is
 resolved in one task, which names every member after the pivot or the least member that it is connected to. That settles
 a group of one block, and in linear time a flood of members that are all alike. In any other group, the members outside
-its largest class are compared with everybody, two blocks at a time, so no link is lost.
+its largest class are compared with everybody, two blocks at a time, so no link is lost. That work is quadratic, so the
+caller can take over the *crowds*: the groups in which those members fill many blocks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,17 +21,26 @@ from tickloom.llm.steps import Store, blocks_for, join_groups
 
 #: Given the items of a block, returns a test of which of the other rows are related to one row.
 Relation = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+#: Links the members of crowds. It gets their ``id`` and ``item``, and as ``core`` one id of each one's crowd.
+CrowdLinks = Callable[[DataFrame], DataFrame]
 
 _PIVOTS = 8
+#: Beyond so many blocks outside its largest class, a group is a crowd.
+_CROWD_BLOCKS = 8
 
 
 def spanning_links(
-    members: DataFrame, relation: Relation, block_rows: int, block_bytes: int, store: Store
+    members: DataFrame,
+    relation: Relation,
+    block_rows: int,
+    block_bytes: int,
+    store: Store,
+    crowd_links: CrowdLinks | None = None,
 ) -> DataFrame:
     """Links between ids that connect just the members that the relation connects within their groups.
 
     ``members`` is a stored table with the integer columns ``group`` and ``id`` and a binary or string ``item``. Rows of
-    one id count as one member.
+    one id count as one member. With ``crowd_links``, crowds are connected as that function connects them.
     """
     load = F.least(F.greatest(F.lit(1 / block_rows), F.octet_length("item") / block_bytes), F.lit(1.0))
     members = members.withColumn("load", load)
@@ -45,14 +55,19 @@ def spanning_links(
     links = classes.select("node", "root")
     split = groups.where(F.col("n_blocks") > 1).select("group", "size")
     if not split.isEmpty():
-        links = links.union(store(_links_across_blocks(members, classes, split, relation, store)))
+        links = links.union(store(_links_across_blocks(members, classes, split, relation, store, crowd_links)))
     return links.where(F.col("node") != F.col("root"))
 
 
 def _links_across_blocks(
-    members: DataFrame, classes: DataFrame, split: DataFrame, relation: Relation, store: Store
+    members: DataFrame,
+    classes: DataFrame,
+    split: DataFrame,
+    relation: Relation,
+    store: Store,
+    crowd_links: CrowdLinks | None,
 ) -> DataFrame:
-    """Links between the classes of split groups. Only the members of the largest class need not meet each other."""
+    """Links between the classes of split groups."""
     of_split = join_groups(classes, split, ["group"], "size")
     named = store(of_split.groupBy("group", F.col("node").alias("id")).agg(F.min("root").alias("node")))
     members = store(members.join(named, ["group", "id"]))
@@ -64,7 +79,16 @@ def _links_across_blocks(
         F.sum("size").alias("size"),
         F.count("*").alias("n_classes"),
     )
-    planned = join_groups(members, store(plans.where(F.col("n_classes") > 1)), ["group"], "size")
+    plans, is_crowd = store(plans.where(F.col("n_classes") > 1)), F.col("n_rest") > _CROWD_BLOCKS
+    planned = join_groups(members, plans, ["group"], "size")
+    if crowd_links is None or plans.where(is_crowd).isEmpty():
+        return _block_by_block(planned, relation)
+    crowds = store(planned.where(is_crowd).select("id", "item", "core"))
+    return _block_by_block(planned.where(~is_crowd), relation).union(crowd_links(crowds))
+
+
+def _block_by_block(planned: DataFrame, relation: Relation) -> DataFrame:
+    """Let every two blocks of a group meet. Only the members of the largest class need not meet each other."""
     in_core, n_rest, n_blocks = F.col("node") == F.col("core"), F.col("n_rest"), F.col("n_rest") + F.col("n_core")
     own = F.when(in_core, n_rest + _block("n_core")).otherwise(_block("n_rest")).cast("long")
     met = planned.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, n_rest).otherwise(n_blocks) - 1)))

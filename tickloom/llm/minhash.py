@@ -13,6 +13,8 @@ from tickloom.llm.batches import Words, binary_column, flat_bytes, offsets_of, r
 
 #: The bytes that a signature keeps of each minimum.
 MINIMUM_BYTES = 2
+#: How much text to cut into shingles at once.
+SLICE_BYTES = 256 << 10
 
 _SHINGLES_PER_PASS = 512
 _COLUMNS_PER_PASS = 4096
@@ -44,22 +46,25 @@ class MinHash:
         chances = (math.comb(n, equal) * p**equal * (1 - p) ** (n - equal) for equal in range(n + 1))
         return next(equal for equal, at_most in enumerate(accumulate(chances)) if at_most > self.signature_miss_rate)
 
-    def sketch(self, texts: pa.Array) -> dict[str, pa.Array]:
-        """Each text's ``n_shingles``, a 128-bit ``set_digest`` of its whole set, and its ``signature``.
-
-        The hash functions are ``a * x + b`` modulo 2**32 with odd ``a``, whose leading bits are a universal family.
-        """
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct 64-bit hashes of each text's shingles, in rising order."""
         words = Words.of(texts, fold_case=True)
         places, n_places = self._shingle_places(words)
         word_hashes = np.append(words.hashes(), np.uint64(0))
         shingles = np.zeros(places.shape[1], np.uint64)
         for place in places:
             shingles = scramble(shingles) + word_hashes[place]
+        return [_distinct(some) for some in np.split(scramble(shingles), np.cumsum(n_places)[:-1])]
 
+    def sketch(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Each text's ``n_shingles``, a 128-bit ``set_digest`` of its whole set, and its ``signature``.
+
+        The hash functions are ``a * x + b`` modulo 2**32 with odd ``a``, whose leading bits are a universal family.
+        """
         factors, terms = np.random.default_rng(self.seed).integers(2**32, size=(2, self.n_hashes), dtype=np.uint32)
         factors |= 1
         minima = np.full((len(texts), self.n_hashes), 2**32 - 1, np.uint32)
-        sets = [_distinct(some) for some in np.split(scramble(shingles), np.cumsum(n_places)[:-1])]
+        sets = self.shingle_sets(texts)
         for least, members in zip(minima, sets):
             for first in range(0, len(members), _SHINGLES_PER_PASS):
                 hashed = members[first : first + _SHINGLES_PER_PASS, None].astype(np.uint32) * factors

@@ -7,7 +7,8 @@
 5. The components of the confirmed links are the groups of near duplicates.
 
 Steps 3 and 4 give spanning forests instead of pairs; see `linking`. Components come from alternating large-star and
-small-star steps.
+small-star steps. Many texts that share a template without being linked would make both steps quadratic. Their bucket
+goes on whole as one neighbourhood, which `prefix_filter` parts before any sets are compared.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import bounded
-from tickloom.llm.linking import spanning_links
-from tickloom.llm.minhash import MINIMUM_BYTES, MinHash
+from tickloom.llm.linking import CrowdLinks, spanning_links
+from tickloom.llm.minhash import MINIMUM_BYTES, SLICE_BYTES, MinHash
+from tickloom.llm.prefix_filter import possible_links
 from tickloom.llm.steps import Store, growing, join_groups, join_salted, scratch_tables, stored, text_of
 from tickloom.operators.components import connected_components
 
-_SLICE_BYTES = 256 << 10
 _BLOCK_BYTES = 2 << 20
 _SIGNATURES_PER_TEXT = 4
 
@@ -63,7 +64,7 @@ def _sizes_and_copies(
     """Every row's ``n_shingles``, and the ``root`` of every id that is not the least of its component."""
 
     def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", _SLICE_BYTES):
+        for batch in bounded(batches, "text", SLICE_BYTES):
             yield pa.record_batch({"id": batch["id"], **minhash.sketch(batch["text"])})
 
     texts = docs.select(docs[id_col].cast("long").alias("id"), text_of(docs, text_col).alias("text"))
@@ -74,10 +75,8 @@ def _sizes_and_copies(
 
         buckets = store(_bucket_members(representatives, minhash, store))
         agree = partial(minhash.signatures_agree, minhash.min_agreement())
-        likely = spanning_links(buckets, agree, _SIGNATURES_PER_TEXT * block_rows, _BLOCK_BYTES, store)
-
-        neighbourhoods = store(_with_texts(connected_components(likely), texts, store))
-        confirmed = spanning_links(neighbourhoods, minhash.sets_overlap, block_rows, _BLOCK_BYTES, store)
+        likely = spanning_links(buckets, agree, _SIGNATURES_PER_TEXT * block_rows, _BLOCK_BYTES, store, _all_together)
+        confirmed = _confirmed_links(likely, texts, minhash, block_rows, store)
 
         copies = connected_components(confirmed.union(equals)).withColumnRenamed("node", "id")
         return stored(sketches.select("id", "n_shingles")), growing(stored(copies))
@@ -107,6 +106,24 @@ def _bucket_members(signatures: DataFrame, minhash: MinHash, store: Store) -> Da
     return members.select("group", "id").join(signatures, "id")
 
 
+def _all_together(crowds: DataFrame) -> DataFrame:
+    return crowds.select("id", "core")
+
+
+def _confirmed_links(likely: DataFrame, texts: DataFrame, minhash: MinHash, block_rows: int, store: Store) -> DataFrame:
+    """Links between the texts whose full sets overlap enough, within the components of the likely links."""
+
+    def within_components(links: DataFrame, some_texts: DataFrame, crowd_links: CrowdLinks | None = None) -> DataFrame:
+        members = store(_with_texts(connected_components(links), some_texts, store))
+        return spanning_links(members, minhash.sets_overlap, block_rows, _BLOCK_BYTES, store, crowd_links)
+
+    def parted_first(crowds: DataFrame) -> DataFrame:
+        crowded_texts = crowds.select("id", F.col("item").alias("text"))
+        return within_components(possible_links(crowded_texts, minhash, store), crowded_texts)
+
+    return within_components(likely, texts, parted_first)
+
+
 def _with_texts(components: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     members = components.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("id")).distinct()
     return texts.withColumnRenamed("text", "item").join(growing(store(members)), "id")
