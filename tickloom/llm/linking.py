@@ -4,7 +4,7 @@ A group is cut into blocks of bounded size, and a few of its members, the pivots
 resolved in one task, which names every member after the pivot or the least member that it is connected to. That settles
 a group of one block, and in linear time a flood of members that are all alike. In any other group, the members outside
 its largest class are compared with everybody, two blocks at a time, so no link is lost. That work is quadratic, so the
-caller can take over the *crowds*: the groups in which those members fill many blocks.
+caller can take over the *crowds*: the groups in which those members fill several blocks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,7 +26,7 @@ CrowdLinks = Callable[[DataFrame], DataFrame]
 
 _PIVOTS = 8
 #: Beyond so many blocks outside its largest class, a group is a crowd.
-_CROWD_BLOCKS = 8
+_CROWD_BLOCKS = 2
 
 
 def spanning_links(
