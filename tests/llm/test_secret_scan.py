@@ -25,7 +25,7 @@ PATTERNS = {
 
 def by_pattern(text: str | None) -> list[list]:
     spans = [
-        [kind, *match.span(1)]
+        [kind, *match.span()]
         for kind, (pattern, min_length) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= min_length
@@ -56,6 +56,11 @@ def test_rules_find_what_plain_matching_finds_at_the_same_code_points(scattered)
     assert_rows(found, [(doc_id, by_pattern(text)) for doc_id, text in rows])
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_must_be_long(spark):
+    rows = [(1, "é token = '0123456789abcdef'"), (2, "password=elevenchars")]
+    assert_rows(scanned(spark, rows), [(1, [["assign", 2, 27], ["hex", 11, 27]]), (2, [])])
+
+
 def test_bare_keys_are_added_and_long_ordinary_strings_are_not(spark):
     rng = random.Random(10)
     ordinary = "internationalizations GESCHWINDIGKEITSBEGRENZUNG some_long_variable_name_here /usr/share/doc/packages"
