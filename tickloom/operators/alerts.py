@@ -12,7 +12,7 @@ from tickloom.functions.prices import NOISE, fill_volatility, pct_change, relati
 from tickloom.operators.joins import with_group_values
 from tickloom.operators.metrics import STANDARD_WINDOWS, Windows
 from tickloom.operators.ordering import Frame, moving, unbroken_runs
-from tickloom.operators.quantiles import exact_quantile
+from tickloom.operators.quantiles import exact_quantile, standing_quantile
 from tickloom.workspace import materialize
 
 # The most volatile tenth of the symbols is alerted.
@@ -46,6 +46,15 @@ def flag_alerts(stored: DataFrame, q: float, within: Sequence[str]) -> DataFrame
     return judged.withColumn("volatility_alert", _exceeds_threshold().cast("int"))
 
 
+def standing_volatility_alert(stored: DataFrame, steps: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
+    """`flag_alerts` for metrics that stand over several steps, as in `standing_quantile`: one row for each ``step``."""
+    filled = stored.withColumn("price_volatility", fill_volatility("price_volatility"))
+    quantiles = standing_quantile(filled, steps, "price_volatility", q).withColumnRenamed("quantile", "threshold")
+    thresholds = quantiles.groupBy("stretch").agg(F.collect_list(F.struct("step", "threshold")).alias("_thresholds"))
+    stepped = with_group_values(filled, thresholds, ["stretch"]).select(*filled.columns, F.inline("_thresholds"))
+    return stepped.where("step BETWEEN first AND last").withColumn("volatility_alert", _exceeds_threshold().cast("int"))
+
+
 def alert_history(metrics: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
     """The alerted symbols of every window."""
     judged = volatility_alert(metrics.select("window_start", "symbol", "price_volatility"), q)

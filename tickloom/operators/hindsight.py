@@ -2,20 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, slot_number, slot_start
-from tickloom.operators.alerts import ALERT_QUANTILE, volatility_alert
-from tickloom.operators.joins import salted_join
+from tickloom.functions.clock import MINUTE, floor_div, slot_number, slot_start
+from tickloom.operators.alerts import ALERT_QUANTILE, standing_volatility_alert
+from tickloom.operators.joins import salted_join, with_group_values
 from tickloom.operators.metrics import LATENESS, STANDARD_WINDOWS, Windows, keyed_quotes, metric_columns
 from tickloom.operators.ordering import Running, running
 from tickloom.operators.panes import pooled_windows, price_panes
-from tickloom.operators.summary import latest_window
 from tickloom.schemas import SUMMARY
-from tickloom.workspace import materialize
+from tickloom.workspace import lookup_table, materialize
 
 _BLOCK_SLOTS = 10_000
+_STRETCH_REFRESHES = 256
 
 
 def refresh_history(
@@ -27,26 +27,57 @@ def refresh_history(
 ) -> DataFrame:
     """The latest closed window and its alerts at the end, ``refreshed_at``, of every slot in which a quote landed.
 
-    History is not replayed. Poll and landing times alone tell which window each refresh shows, and only the few panes
-    of that window are sent to it. So the work grows with the quotes plus the result, not with their product.
+    History is not replayed. Poll and landing times alone tell which window each refresh shows, and refreshes that show
+    the same one form a stretch. A symbol's row is worked out once per stretch, and again only when a late quote changes
+    it. Rows are copied to their refreshes after the last shuffle, so what is shuffled or stored grows with the quotes.
     """
     if windows.overlap < 2 or lateness % windows.slide:
         raise ValueError("The windows must overlap, and the lateness must be a whole number of slides.")
     landed = keyed_quotes(quotes).withColumn("known_from", slot_number("landed_at", every) + 1)
     panes = materialize(price_panes(landed, windows.slide, by=["known_from"]))
-    shown = materialize(_shown_slots(panes, windows.overlap, lateness // windows.slide))
-    known = salted_join(shown, panes, ["slot"]).where(F.col("known_from") <= F.col("refresh"))
-    as_series = known.withColumn("symbol", F.struct("refresh", "closed_until", F.col("symbol").alias("name")))
+    refreshes = lookup_table(_refreshes(panes, windows.overlap, lateness // windows.slide))
+    latest = _while_latest(materialize(_versions(panes, refreshes, windows)))
+    judged = standing_volatility_alert(latest, refreshes.select("stretch", F.col("refresh").alias("step")), q)
+    return judged.select(slot_start(F.col("step"), every).alias("refreshed_at"), *SUMMARY.names[:6])
+
+
+def _versions(panes: DataFrame, refreshes: DataFrame, windows: Windows) -> DataFrame:
+    """The metrics of the windows that a ``stretch`` may show, each true from its ``first`` to its ``last`` refresh."""
+    start, closed_until, known_from = map(F.col, ("start", "closed_until", "known_from"))
+    stretches = refreshes.groupBy("stretch", start, closed_until).agg(F.max("refresh").alias("last"))
+    needed = F.sequence(start - 1, F.least(start + windows.overlap, closed_until - 1))
+    known = salted_join(stretches.withColumn("slot", F.explode(needed)), panes, ["slot"]).where("known_from <= last")
+    changes = F.sort_array(F.collect_set(known_from).over(Window.partitionBy("stretch", "symbol")))
+    last = F.coalesce(F.get("changes", F.col("number") + 1) - 1, "last").alias("last")
+    as_series = (
+        known.withColumn("known_from", F.greatest(known_from, "stretch"))
+        .withColumn("changes", changes)
+        .select("*", F.posexplode("changes").alias("number", "first"))
+        .where(known_from <= F.col("first"))
+        .withColumn("symbol", F.struct("stretch", "first", last, start, closed_until, F.col("symbol").alias("name")))
+    )
     pooled = pooled_windows(as_series, windows.slide, [(windows.overlap, 1)])
-    closed = pooled.where(F.col("window_end") <= slot_start(F.col("symbol.closed_until"), windows.slide))
-    refreshed_at = slot_start(F.col("symbol.refresh"), every).alias("refreshed_at")
-    metrics = closed.select(refreshed_at, *metric_columns(F.col("window_end"), windows))
-    latest = latest_window(materialize(metrics.withColumn("symbol", F.col("symbol.name"))), ["refreshed_at"])
-    return volatility_alert(latest, q, ["refreshed_at"]).select("refreshed_at", *SUMMARY.names[:6])
+    ends = F.col("symbol.start") + windows.overlap, F.col("symbol.closed_until")
+    closed = pooled.where(F.col("window_end").between(*(slot_start(end, windows.slide) for end in ends)))
+    validity = "symbol.stretch", "symbol.first", "symbol.last"
+    metrics = closed.select(*validity, *metric_columns(F.col("window_end"), windows))
+    return metrics.withColumn("symbol", F.col("symbol.name")).drop("window_end")
+
+
+def _while_latest(versions: DataFrame) -> DataFrame:
+    """End every version before the refresh from which its stretch has a row in a later window."""
+    keys = ["stretch", "window_start"]
+    later = Window.partitionBy("stretch").orderBy("window_start").rowsBetween(1, Window.unboundedFollowing)
+    appearances = versions.groupBy(keys).agg(F.min("first").alias("first"))
+    overtaken = appearances.select(*keys, F.min("first").over(later).alias("overtaken"))
+    ended = with_group_values(versions, overtaken, keys).withColumn("last", F.least("last", F.col("overtaken") - 1))
+    return ended.where("first <= last").drop("overtaken")
+
 
+def _refreshes(panes: DataFrame, length: int, lateness: int) -> DataFrame:
+    """Per ``refresh``, the slot up to which it has closed windows, and the least ``start`` of its latest window.
 
-def _shown_slots(panes: DataFrame, length: int, lateness: int) -> DataFrame:
-    """Per ``refresh``, the slot up to which it has closed windows, and each ``slot`` that its latest window may need.
+    Neighbouring refreshes that agree in both form a ``stretch``, which goes by the first of them.
 
     A slot is settled once it is known and lies in two closed windows. The newest settled slot always gives a metrics
     row, and only the window after that one can give a later row.
@@ -66,5 +97,6 @@ def _shown_slots(panes: DataFrame, length: int, lateness: int) -> DataFrame:
     progress = running(refreshes, [], F.col("refresh"), so_far, block_size=_BLOCK_SLOTS).dropna()
     closed_until = F.col("newest") - lateness
     start = F.least("settled", closed_until - length)
-    needed = F.sequence(start - 1, F.least(start + length, closed_until - 1))
-    return progress.select("refresh", closed_until.alias("closed_until"), F.explode(needed).alias("slot"))
+    shown = progress.select("refresh", closed_until.alias("closed_until"), start.alias("start"))
+    alike = Window.partitionBy("closed_until", "start", floor_div(F.col("refresh"), _STRETCH_REFRESHES))
+    return shown.withColumn("stretch", F.min("refresh").over(alike))

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.ordering import numbered
+from tickloom.functions.clock import floor_div
+from tickloom.operators.ordering import POSITION, numbered, positioned
 from tickloom.workspace import lookup_table
 
 # Spark's exact percentile holds a group's values in one task's memory, for up to 128 groups at a time.
@@ -20,8 +21,7 @@ def exact_quantile(
     The groups are counted first. If all are small, Spark's percentile does the work. Otherwise the values are sorted
     across the cluster and the two around the quantile are picked by number. The rows are read more than once.
     """
-    if not 0 <= q <= 1:
-        raise ValueError(f"A quantile lies between 0 and 1, not at {q}.")
+    _require_share(q)
     values = rows.select(*keys, value).where(F.col(value).isNotNull())
     largest_group = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest_group <= in_memory_values:
@@ -34,3 +34,33 @@ def exact_quantile(
     wanted = lookup_table(groups.select("value_count", F.explode(around).alias("_number")))
     interpolated = F.min(value) + (F.max(value) - F.min(value)) * (position - F.floor(position))
     return ascending.join(wanted, "_number").groupBy(*keys, "value_count").agg(interpolated.alias("quantile"))
+
+
+def standing_quantile(rows: DataFrame, steps: DataFrame, value: str, q: float, block_rows: int = 1024) -> DataFrame:
+    """For every ``stretch`` and ``step`` of ``steps``, the exact ``quantile`` of the values that stand at that step.
+
+    A row's value stands from the ``first`` to the ``last`` step that it names, within its stretch. Values are sorted
+    once and counted per block and step; only the blocks that hold a step's quantile are looked into.
+    """
+    _require_share(q)
+    keys, stands = ["stretch", "step"], F.col("step").between(F.col("first"), F.col("last"))
+    values = rows.select("stretch", "first", "last", value).where(F.col(value).isNotNull())
+    ascending = positioned(values, ["stretch", value]).withColumn("_block", floor_div(F.col(POSITION), block_rows))
+    spans = ascending.groupBy("stretch", "_block", "first", "last").count().repartition("stretch", "_block")
+    stepped = spans.withColumn("step", F.explode(F.sequence("first", "last")))
+    blocks = stepped.groupBy(*keys, "_block").agg(F.sum("count").alias("_size")).join(steps, keys, "left_semi")
+
+    size, rank, per_step = F.col("_size"), F.col("_rank"), Window.partitionBy(keys)
+    before = F.sum(size).over(per_step.orderBy("_block")) - size
+    ranked = blocks.withColumns({"_before": before, "_rank": (F.sum(size).over(per_step) - 1) * float(q)})
+    wanted = lookup_table(ranked.where((F.col("_before") <= F.ceil(rank)) & (F.floor(rank) < F.col("_before") + size)))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(POSITION)) - 1
+    nearby = ascending.join(wanted, ["stretch", "_block"]).where(stands).withColumn("_number", number)
+    around = nearby.where(F.col("_number").between(F.floor(rank), F.ceil(rank)))
+    interpolated = F.min(value) + (F.max(value) - F.min(value)) * (rank - F.floor(rank))
+    return around.groupBy(*keys, rank).agg(interpolated.alias("quantile")).drop("_rank")
+
+
+def _require_share(q: float) -> None:
+    if not 0 <= q <= 1:
+        raise ValueError(f"A quantile lies between 0 and 1, not at {q}.")
