@@ -1,8 +1,11 @@
 """Where streams write: the console, a plain Parquet log or an upserted table."""
 
-from collections.abc import Sequence
+import fcntl
+import sys
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,9 +14,9 @@ from tickloom.functions.clock import DISPLAY_ZONE, to_display_zone
 from tickloom.session import side_by_side
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.runner import CADENCE, each_batch, start
-from tickloom.workspace import materialize
+from tickloom.workspace import measured_bytes
 
-_PAGE_BITS = 10
+FETCHED_BYTES = 16 * 2**20
 
 
 def console_sink(
@@ -38,18 +41,34 @@ def console_sink(
 
 
 def print_rows(rows: DataFrame, zone: str = DISPLAY_ZONE) -> None:
-    """Print all rows with untruncated cells, and with instants on a zone's clock.
+    """Print all rows with untruncated cells, and with instants on a zone's clock. The rows are read twice.
 
-    Spark's console sink gathers a whole batch in one process. Here the executors set the rows as pages of text, which
-    are fetched one partition at a time.
+    Spark's console sink gathers a whole batch in one process. Here only rows of up to `FETCHED_BYTES` in all are
+    fetched. More are printed by the tasks that hold them, on the executors' standard error, which on a single machine
+    is the same terminal. A task that is retried prints its rows again.
     """
+
+    def print_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            page = "\n".join(batch["line"].to_numpy(zero_copy_only=False))
+            # The tasks of an executor share one pipe, in which their long writes would mix.
+            fcntl.lockf(sys.__stderr__, fcntl.LOCK_EX)
+            try:
+                print(page, file=sys.__stderr__, flush=True)
+            finally:
+                fcntl.lockf(sys.__stderr__, fcntl.LOCK_UN)
+            yield pa.record_batch({"printed": [len(batch)]})
+
     shown = (to_display_zone(name, zone) if kind == "timestamp" else rows[name] for name, kind in rows.dtypes)
     line = F.concat_ws(" | ", *(F.coalesce(cell.cast("string"), F.lit("NULL")) for cell in shown))
-    paged = rows.withColumn("_page", F.shiftright(F.monotonically_increasing_id(), _PAGE_BITS)).repartition("_page")
-    pages = materialize(paged.groupBy("_page").agg(F.concat_ws("\n", F.collect_list(line))))
-    print(" | ".join(rows.columns))
-    for _, page in pages.toLocalIterator(prefetchPartitions=True):
-        print(page)
+    lines = rows.select(line.alias("line"))
+    print(" | ".join(rows.columns), flush=True)
+    if measured_bytes(rows) <= FETCHED_BYTES:
+        for (text,) in lines.collect():
+            print(text)
+    else:
+        count = lines.mapInArrow(print_in_task, "printed long").agg(F.sum("printed")).first()[0]
+        print(f"{count} rows were printed on the executors' standard error.")
 
 
 def start_parquet_log(stream: DataFrame, path: str, every: timedelta | None = CADENCE) -> StreamingQuery:
