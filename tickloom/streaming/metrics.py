@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import hour_stamp, interval
+from tickloom.functions.clock import hour_stamp
 from tickloom.operators.alerts import ALERT_QUANTILE, alert_history
 from tickloom.operators.metrics import (
     LATENESS,
@@ -21,6 +21,7 @@ from tickloom.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
 from tickloom.sources.alert_log import AlertLog
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import Partitioning, VersionedTable
+from tickloom.streaming.open_windows import closing_windows
 from tickloom.streaming.replay import daily_deliveries, replay
 from tickloom.streaming.runner import CADENCE, ONCE, each_batch, start
 from tickloom.streaming.sinks import upsert_sink
@@ -37,22 +38,9 @@ def stream_window_metrics(
     """Emit each symbol's metrics once per window, when the window closes.
 
     A late quote counts in those of its windows that are still open, and a change is measured from the earlier window
-    as it was when that closed. A second aggregation pairs each closed window with its predecessor; unlike a join of
-    the stream with itself, it forgets both as soon as the pair is complete.
+    as it was when that closed.
     """
-    closed = window_prices(watermark_late_data(quotes, lateness), windows)
-    pair = F.window("window", interval(2 * windows.slide), interval(windows.slide))
-    paired = closed.select(
-        "symbol", "avg_price", "price_volatility", F.col("window.end").alias("end"), pair.alias("pair")
-    )
-    is_current = F.col("end") == F.col("pair.end")
-    compared = paired.groupBy("pair", "symbol").agg(
-        F.max(F.when(is_current, F.col("avg_price"))).alias("avg_price"),
-        F.max(F.when(is_current, F.col("price_volatility"))).alias("price_volatility"),
-        F.max(F.when(~is_current, F.col("avg_price"))).alias("previous_price"),
-        F.count("*").alias("window_count"),
-    )
-    return compared.where(F.col("window_count") == 2).select(metric_columns(F.col("pair.end"), windows))
+    return closing_windows(quotes, windows, lateness).select(metric_columns(F.col("window_end"), windows))
 
 
 def start_metrics_writer(
