@@ -9,6 +9,7 @@ from tests.rows import at, land, quote, quotes
 from tickloom.functions.clock import MINUTE, SECOND
 from tickloom.operators.metrics import Windows, closed_windows, window_metrics
 from tickloom.schemas import LANDED_QUOTES
+from tickloom.sources.alert_log import AlertLog
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.tables import stream_files
 from tickloom.streaming import metrics
@@ -16,6 +17,7 @@ from tickloom.streaming.runner import ONCE
 
 JOBS = {
     "metrics": (MetricsStore, metrics.start_metrics_writer),
+    "alerts": (AlertLog, metrics.start_volatility_alerts),
 }
 
 
