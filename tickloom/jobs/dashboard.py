@@ -79,7 +79,7 @@ class Dashboard:
         """A repeated window raises before anything has been written."""
         lines, board = side_by_side(
             self.spark,
-            lambda: hourly_lines(metrics, MEASURES),
+            lambda: hourly_lines(metrics, MEASURES, in_ranges=True),
             lambda: market_summary(store.read_newest_date(), self.alert_quantile),
         )
         points = lines.select("symbol", F.inline("entries")).withColumnRenamed("label", "window_start")
@@ -87,8 +87,8 @@ class Dashboard:
         side_by_side(
             self.spark,
             lambda: self._summary.replace(board),
-            lambda: write(self._series, points, MetricsStore.keys),
-            lambda: write(self._matrix, changes, ["symbol"]),
+            lambda: write(self._series, points, MetricsStore.keys, in_ranges=True),
+            lambda: write(self._matrix, changes, ["symbol"], in_ranges=True),
         )
 
     def _points(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

@@ -110,10 +110,14 @@ def sorted_lines(cells: DataFrame, row: Sequence[str], column: str, values: Sequ
     return without_repeats(materialize(matrix_lines(cells, row, column, values).orderBy(*row)), row[-1])
 
 
-def hourly_lines(metrics: DataFrame, values: Sequence[str]) -> DataFrame:
-    """`matrix_lines` per ``hour_start`` and symbol, stored and `without_repeats`."""
-    cells = metrics.withColumn("hour_start", floor_time("window_start", HOUR))
-    return without_repeats(materialize(matrix_lines(cells, ["hour_start", "symbol"], "window_start", values)), "symbol")
+def hourly_lines(metrics: DataFrame, values: Sequence[str], *, in_ranges: bool = False) -> DataFrame:
+    """`matrix_lines` per ``hour_start`` and symbol, stored and `without_repeats`.
+
+    ``in_ranges`` packs them in even ranges of hour and symbol, from which they can be written without another shuffle.
+    """
+    cells, row = metrics.withColumn("hour_start", floor_time("window_start", HOUR)), ["hour_start", "symbol"]
+    dealt = cells.repartitionByRange(*row) if in_ranges else cells
+    return without_repeats(materialize(matrix_lines(dealt, row, "window_start", values)), "symbol")
 
 
 def without_repeats(lines: DataFrame, key: str) -> DataFrame:

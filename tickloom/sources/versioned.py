@@ -94,9 +94,9 @@ class VersionedTable:
         names = values.select(F.coalesce(F.col("value").cast("string"), F.lit(_NULL_PARTITION)))
         return self.read([name for (name,) in names.collect()])
 
-    def replace(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, order: Sequence[str] = (), *, in_ranges: bool = False) -> None:
         """Make the rows the whole table, as they come or sorted as by `patch`."""
-        self._write(self._laid_out(rows, order), "replace")
+        self._write(self._laid_out(rows, order, in_ranges=in_ranges), "replace")
 
     def patch(
         self,
@@ -104,13 +104,16 @@ class VersionedTable:
         order: Sequence[str] = (),
         files: int | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        *,
+        in_ranges: bool = False,
     ) -> None:
         """Replace the partitions into which the rows fall and keep the others.
 
         With an ``order``, the rows are written as about ``files`` even ranges of partition and order. ``check`` is
-        given the written rows before they are published, and can raise to leave the table as it was.
+        given the written rows before they are published, and can raise to leave the table as it was. Rows that are
+        ``in_ranges`` already are only sorted where they are.
         """
-        self._write(self._laid_out(rows, order, files), "patch", check=check)
+        self._write(self._laid_out(rows, order, files, in_ranges), "patch", check=check)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows or replace those with the same keys, rewriting only the partitions that they touch.
@@ -146,8 +149,12 @@ class VersionedTable:
     def _partition_columns(self) -> dict[str, Column]:
         return {self.partitioning.name: self.partitioning.value} if self.partitioning else {}
 
-    def _laid_out(self, rows: DataFrame, order: Sequence[str] = (), files: int | None = None) -> DataFrame:
+    def _laid_out(
+        self, rows: DataFrame, order: Sequence[str] = (), files: int | None = None, in_ranges: bool = False
+    ) -> DataFrame:
         rows = conform(rows, self.schema).withColumns(self._partition_columns)
+        if in_ranges:
+            return rows.sortWithinPartitions(*self._partition_columns, *order)
         return in_even_ranges(rows, [*self._partition_columns, *order], files) if order else rows
 
     def _write(
