@@ -18,6 +18,7 @@ from tickloom.streaming.runner import ONCE
 JOBS = {
     "metrics": (MetricsStore, metrics.start_metrics_writer),
     "alerts": (AlertLog, metrics.start_volatility_alerts),
+    "provisional": (metrics.provisional_table, metrics.start_provisional_windows),
 }
 
 

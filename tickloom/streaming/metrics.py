@@ -6,26 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import hour_stamp
+from tickloom.functions.clock import hour_stamp, shift
 from tickloom.operators.alerts import ALERT_QUANTILE, alert_history
-from tickloom.operators.metrics import (
-    LATENESS,
-    STANDARD_WINDOWS,
-    Windows,
-    flatten_window,
-    keyed_quotes,
-    metric_columns,
-    window_prices,
-)
+from tickloom.operators.metrics import LATENESS, STANDARD_WINDOWS, Windows, keyed_quotes, metric_columns
 from tickloom.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
 from tickloom.sources.alert_log import AlertLog
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import Partitioning, VersionedTable
-from tickloom.streaming.open_windows import closing_windows
+from tickloom.streaming.open_windows import changing_windows, closing_windows
 from tickloom.streaming.replay import daily_deliveries, replay
 from tickloom.streaming.runner import CADENCE, ONCE, each_batch, start
 from tickloom.streaming.sinks import upsert_sink
-from tickloom.streaming.watermarks import watermark_late_data
 
 PROVISIONAL_WINDOWS = schema_of(
     window_start=INSTANT, window_end=INSTANT, symbol=TEXT, quote_count=LONG, avg_price=DOUBLE, price_volatility=DOUBLE
@@ -82,7 +73,8 @@ def start_provisional_windows(
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """Keep a `provisional_table` current, so that a dashboard need not wait for windows to close."""
-    prices = flatten_window(window_prices(watermark_late_data(quotes, lateness), windows))
+    changed = changing_windows(quotes, windows, lateness)
+    prices = changed.withColumn("window_start", shift("window_end", -windows.length))
     return start(table.spark, upsert_sink(prices, table, ["symbol", "window_start"]), table.checkpoint, every)
 
 
