@@ -45,6 +45,14 @@ def test_compaction_keeps_every_row_in_fewer_files_however_often_it_runs(spark,
     assert len(archive.read().inputFiles()) < 8 < 30 < len(store.read().inputFiles())
 
 
+def test_compaction_bounds_the_bytes_that_one_task_sorts(spark, tmp_path):
+    wide = quotes(spark, *(quote(f"S{n}", "10:00", 1.0, bar_text="made up " * 125) for n in range(400)))
+    archive = upkeep.quote_archive(spark, tmp_path)
+    upkeep.compact_quotes(wide, archive, sorted_bytes=100_000)
+    assert_rows(archive.read(), wide)
+    assert max(size for _, size in archive.read().groupBy("_metadata.file_path").count().collect()) <= 100
+
+
 def test_compaction_publishes_nothing_if_rows_went_missing(spark, odd_quotes, tmp_path, monkeypatch):
     archive = upkeep.quote_archive(spark, tmp_path)
     patch = archive.patch

@@ -16,9 +16,11 @@ from tickloom.operators.repairs import restated_metrics
 from tickloom.session import side_by_side
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.versioned import Partitioning, VersionedTable
-from tickloom.workspace import broadcast_if_small, materialize
+from tickloom.workspace import broadcast_if_small, materialize, measured_bytes
 
 ROWS_PER_FILE = 10_000_000
+# One task sorts a file's rows, so their size in memory is bounded too.
+SORTED_BYTES = 256 * 2**20
 _BAR_KEYS = ["ticker", "bar_time"]
 
 
@@ -49,7 +51,9 @@ def quote_archive(spark: SparkSession, path: str, schema: StructType = schemas.L
     return VersionedTable(spark, path, schema, Partitioning("poll_date", utc_date("polled_at")))
 
 
-def compact_quotes(quotes: DataFrame, archive: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> None:
+def compact_quotes(
+    quotes: DataFrame, archive: VersionedTable, rows_per_file: int = ROWS_PER_FILE, sorted_bytes: int = SORTED_BYTES
+) -> None:
     """Rewrite whole days of quotes into few large files of a `quote_archive`, replacing what it held for those days.
 
     Files hold ranges of symbol and time, so they are of even size whatever the mix of symbols, and readers can skip
@@ -65,6 +69,7 @@ def compact_quotes(quotes: DataFrame, archive: VersionedTable, rows_per_file: in
             raise RowCountMismatch(f"Rows per day were {before} before compaction and {after} after it.")
 
     files = sum(math.ceil(count / rows_per_file) for count in before.values())
+    files = max(files, math.ceil(measured_bytes(schemas.conform(quotes, archive.schema)) / sorted_bytes))
     archive.patch(quotes, ["symbol", "polled_at"], files, check)
 
 
