@@ -2,6 +2,7 @@
 
 from tests.compare import assert_rows
 from tests.rows import bar, quote, quotes, table
+from tickloom.operators.bars import bar_time_metrics
 from tickloom.operators.quality import reconcile_with_bars
 from tickloom.schemas import BARS
 
@@ -12,3 +13,10 @@ def test_reconciling_takes_tasks_by_the_number_of_rows(spark):
     verdicts = reconcile_with_bars(seen, bars, task_rows=10)
     assert verdicts.rdd.getNumPartitions() >= 40
     assert_rows(verdicts, [(f"S{n}", "equal", 1) for n in range(200)])
+
+
+def test_bar_metrics_take_tasks_by_the_number_of_bars(spark, capsys):
+    metrics = bar_time_metrics(table(spark, BARS, [bar(f"S{n}", "10:00", 1.0) for n in range(200)] * 2), task_rows=10)
+    metrics.explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+    assert metrics.rdd.getNumPartitions() >= 40 and metrics.count() == 200 * 4

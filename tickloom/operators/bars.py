@@ -9,6 +9,7 @@ from tickloom.functions.prices import finite, is_finite, is_usable, pct_change,
 from tickloom.operators.ingest import distinct_bars, with_symbol_and_zone
 from tickloom.operators.metrics import STANDARD_WINDOWS, Windows, keyed_quotes, window_metrics
 from tickloom.operators.ordering import Running, running
+from tickloom.session import TASK_ROWS, tasks_for
 from tickloom.workspace import lookup_table, materialize
 
 
@@ -35,10 +36,14 @@ def bars_from_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def bar_time_metrics(bars: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
-    """Window metrics per ticker on bar time. A closed market has no bars, and so no windows."""
-    closes = distinct_bars(bars.select("ticker", "bar_time", "close_price"))
-    metrics = window_metrics(closes.toDF("symbol", "polled_at", "close_price"), windows)
+def bar_time_metrics(bars: DataFrame, windows: Windows = STANDARD_WINDOWS, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Window metrics per ticker on bar time. A closed market has no bars, and so no windows.
+
+    Nearly every bar is a group of its own, so the bars are counted first and a task is dealt about ``task_rows``.
+    """
+    tasks = tasks_for(bars.sparkSession, bars.count(), task_rows)
+    closes = distinct_bars(bars.select("ticker", "bar_time", "close_price").repartition(tasks, "ticker", "bar_time"))
+    metrics = window_metrics(closes.toDF("symbol", "polled_at", "close_price"), windows, tasks)
     return metrics.withColumnRenamed("symbol", "ticker")
 
 
