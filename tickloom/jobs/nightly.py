@@ -1,4 +1,4 @@
-"""Closing the day: carry late quotes into the metrics store, the live dashboard and the alert log, then compact."""
+"""Closing the day: carry late quotes into the metrics store, the live dashboard and the alert log, and compact."""
 
 from datetime import timedelta
 
@@ -23,14 +23,16 @@ def close_day(
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = LATENESS,
 ) -> None:
-    """Restate the windows that the late ones among all ``quotes`` touch or close, pass that on, and compact.
+    """Restate the windows that the late ones among all ``quotes`` touch or close, compact, and pass that on.
 
     Every step brings its target up to the store instead of adding to it, so the job can simply be run again after a
     stop. The metrics stream may keep running; the streams that write the dashboard and the log must pause.
     """
     restated = materialize(restated_closed_metrics(quotes, late_quotes, windows, lateness))
     store.upsert(restated)
+    # Until a date is compacted, every read of it shuffles its rows to leave out the restated ones.
+    finished = store.compact()
     dashboard.follow(store, ONCE).awaitTermination()
     # One symbol's volatility moves the threshold of all others in its window.
     log.correct(restated, alert_history(store.read_hours(restated), dashboard.alert_quantile))
-    log.compact_dates(store.compact())
+    log.compact_dates(finished)

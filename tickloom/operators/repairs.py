@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between, shift, slot_number
+from tickloom.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between, shift, slot_number, slot_start
 from tickloom.functions.symbols import clean_symbol
 from tickloom.operators.ingest import LOOKBACK, without_nan
 from tickloom.operators.joins import as_of_join
@@ -90,7 +90,9 @@ def restated_metrics(quotes: DataFrame, late_quotes: DataFrame, windows: Windows
         .groupBy("symbol", (F.col("late") + F.col("step")).alias("slot"))
         .agg(F.bool_or(F.col("step").between(1 - reach, 1)).alias("starts_touched_window"))
     )
-    panes = price_panes(keyed_quotes(quotes), windows.slide).join(nearby, keys, "left_semi")
+    slotted = keyed_quotes(quotes).withColumn("slot", slot_number("polled_at", windows.slide))
+    needed = slotted.join(nearby, keys, "left_semi").withColumn("polled_at", slot_start(F.col("slot"), windows.slide))
+    panes = price_panes(needed, windows.slide)
     metrics = pane_metrics(panes, windows).withColumn("slot", slot_number("window_start", windows.slide))
     return metrics.join(nearby.where("starts_touched_window"), keys, "left_semi").select(schemas.METRICS.names)
 
