@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import at, land, quote, quotes
@@ -12,7 +13,7 @@ from tickloom.schemas import LANDED_QUOTES
 from tickloom.sources.alert_log import AlertLog
 from tickloom.sources.stores import MetricsStore
 from tickloom.sources.tables import stream_files
-from tickloom.streaming import metrics
+from tickloom.streaming import metrics, open_windows
 from tickloom.streaming.runner import ONCE
 
 JOBS = {
@@ -43,3 +44,29 @@ def test_other_windows_equal_the_batch_across_midnight_and_a_restart(spark, tmp_
         stream = stream_files(spark, tmp_path / "inbox", LANDED_QUOTES)
         metrics.start_metrics_writer(stream, store, ONCE, windows).awaitTermination()
     assert_rows(store.read(), closed_windows(window_metrics(everything, windows), everything))
+
+
+def test_a_backlog_is_shuffled_in_one_row_per_shard(spark, tmp_path, monkeypatch):
+    rows = [quote(f"S{n}", at("10:00") + m * MINUTE, 1.0 + n * m % 7) for n in range(200) for m in range(150)]
+    land(tmp_path / "inbox", *rows)
+    store, everything = MetricsStore(spark, tmp_path / "out"), quotes(spark, *rows)
+    stream = stream_files(spark, tmp_path / "inbox", LANDED_QUOTES)
+    group_by = type(stream).groupBy
+    with monkeypatch.context() as patch:
+        patch.setattr(type(stream), "groupBy", lambda self, *keys: group_by(self.observe("dealt", F.count("*")), *keys))
+        query = metrics.start_metrics_writer(stream, store, ONCE)
+    query.awaitTermination()
+    assert 0 < query.recentProgress[0].observedMetrics["dealt"][0] <= open_windows.SHARDS
+    assert_rows(store.read(), closed_windows(window_metrics(everything), everything))
+
+
+def test_a_pane_may_be_reduced_in_several_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(open_windows, "_GATHERED_BYTES", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = [quote("AB"[n % 2], at("23:50") + n * 7 * SECOND, n % 5 or None) for n in range(400)]
+    land(tmp_path / "inbox", *rows)
+    store, everything = MetricsStore(session, tmp_path / "out"), quotes(spark, *rows)
+    stream = stream_files(session, tmp_path / "inbox", LANDED_QUOTES)
+    metrics.start_metrics_writer(stream, store, ONCE).awaitTermination()
+    assert_rows(store.read(), closed_windows(window_metrics(everything), everything))

@@ -2,7 +2,8 @@
 
 Spark's own windowed aggregation writes, scans and deletes a state row for every symbol and window of a batch, which is
 most of the work when a stream catches up. Here the state is the panes that open windows still need, packed per shard of
-symbols and day, so a batch touches a few hundred rows however many windows it holds.
+symbols and day, so a batch touches a few hundred rows however many windows it holds. Panes reach the state packed in
+the same way, and windows leave it as arrays per symbol, because a row costs more to move than to work out.
 
 A quote counts in those of its windows that end after the watermark which the earlier batches have set. Both functions
 give ``symbol``, ``window_end``, ``quote_count``, ``avg_price`` and ``price_volatility``.
@@ -11,6 +12,7 @@ give ``symbol``, ``window_end``, ``quote_count``, ``avg_price`` and ``price_vola
 import sys
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,23 +23,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tickloom.functions.clock import DAY, floor_div, micros, slot_number, slot_start
+from tickloom.functions.clock import DAY, interval, micros, slot_start
 from tickloom.functions.prices import finite, without_rounding
 from tickloom.functions.symbols import symbol_bucket
 from tickloom.operators.metrics import Windows, keyed_quotes
-from tickloom.schemas import DOUBLE, LONG, TEXT, schema_of
-from tickloom.streaming.watermarks import watermark_late_data
+from tickloom.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 
 # Executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task holds a day of one shard at a time. The number is part of a checkpoint's layout.
 SHARDS = 128
+# How much of its quotes a task reduces at a time, and the most windows that leave the state in one row.
+_GATHERED_BYTES, _ROW_WINDOWS = 16 * 2**20, 64
 
 _PANES = schema_of(symbol=TEXT, slot=LONG, quote_count=LONG, size=LONG, total=DOUBLE, scatter=DOUBLE)
 _ARROW_PANES = to_arrow_schema(_PANES)
-_WINDOWS = "symbol string, slot long, quote_count long, avg_price double, spread double, previous_price double"
+_PARCEL_FIELDS = {"shard": INT, "block": LONG, "newest": LONG, "panes": BinaryType()}
+_PARCELS = StructType([StructField(name, kind, nullable=False) for name, kind in _PARCEL_FIELDS.items()])
+_ARROW_PARCELS = to_arrow_schema(_PARCELS)
+_MEASURES = dict(slot="long", quote_count="long", avg_price="double", spread="double", previous_price="double")
+_WINDOWS = ", ".join(["symbol string", *(f"{name} array<{kind}>" for name, kind in _MEASURES.items())])
 _STATE = "closed_until long, panes binary, last_closed binary"
 
 
@@ -61,7 +69,7 @@ def _followed(quotes: DataFrame, windows: Windows, lateness: timedelta, mode: st
         closed_before, panes, last_closed = closed_until, _ARROW_PANES.empty_table(), _ARROW_PANES.empty_table()
         if state.exists:
             closed_before, panes, last_closed = state.get[0], *map(_unpacked, state.get[1:])
-        arrived = [pa.table([rows[name] for name in _PANES.names], _ARROW_PANES) for rows in arrivals if len(rows)]
+        arrived = [_unpacked(packed) for parcels in arrivals for packed in parcels["panes"]]
         emitted = None
         if mode == "append" and closed_before < closed_until:
             closed = _between(_pooled(panes, length), closed_before, closed_until)
@@ -79,20 +87,20 @@ def _followed(quotes: DataFrame, windows: Windows, lateness: timedelta, mode: st
         elif state.exists:
             state.remove()
         if emitted is not None:
-            yield emitted[emitted["slot"] // block_size == key[1]]
+            yield from _by_symbol(_between(emitted, key[1] * block_size, (key[1] + 1) * block_size))
 
-    slot = F.col("slot")
-    timed = watermark_late_data(_batch_panes(quotes, windows.slide), lateness)
+    parcels = _parcels(quotes, windows, block_size).withColumn("polled_at", F.timestamp_micros("newest"))
+    timed = parcels.withWatermark("polled_at", interval(lateness))
     # Spark would drop a row behind the watermark even if some of its windows are open, but lets one without a time by.
     no_time = F.lit(None).cast("timestamp").alias("polled_at", metadata=timed.schema["polled_at"].metadata)
-    blocks = F.explode(F.sequence(floor_div(slot, block_size), floor_div(slot + length, block_size)))
     return (
-        timed.select(*_PANES.names, no_time, symbol_bucket("symbol", SHARDS).alias("shard"), blocks.alias("block"))
+        timed.select("shard", "block", "panes", no_time)
         .groupBy("shard", "block")
         .applyInPandasWithState(advance, _WINDOWS, _STATE, mode, GroupStateTimeout.EventTimeTimeout)
+        .select("symbol", F.inline(F.arrays_zip(*_MEASURES)))
         .select(
             "symbol",
-            slot_start(slot + 1, windows.slide).alias("window_end"),
+            slot_start(F.col("slot") + 1, windows.slide).alias("window_end"),
             "quote_count",
             "avg_price",
             without_rounding(F.col("spread"), F.col("avg_price")).alias("price_volatility"),
@@ -101,30 +109,58 @@ def _followed(quotes: DataFrame, windows: Windows, lateness: timedelta, mode: st
     )
 
 
-def _batch_panes(quotes: DataFrame, span: timedelta) -> DataFrame:
-    """Reduce quotes to panes with their newest ``polled_at`` before the shuffle, so a busy symbol crowds no task."""
+def _parcels(quotes: DataFrame, windows: Windows, block_size: int) -> DataFrame:
+    """Reduce quotes to panes before the shuffle, so a busy symbol crowds no task, and pack them by shard and block."""
+    length, slide = windows.overlap, micros(windows.slide)
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measures = [("price", name) for name in ("count", "sum", "variance", "min", "max")]
-        for batch in batches:
-            grouped = pa.table(batch).group_by(["symbol", "slot"], use_threads=False)
-            yield from grouped.aggregate([("time", "count"), ("time", "max"), *measures]).to_batches()
-
-    time, price = F.unix_micros("polled_at").alias("time"), finite("close_price").alias("price")
-    points = keyed_quotes(quotes).select("symbol", slot_number("polled_at", span).alias("slot"), time, price)
-    prices = dict.fromkeys(["price_sum", "price_variance", "price_min", "price_max"], DOUBLE)
-    reduced = schema_of(symbol=TEXT, slot=LONG, time_count=LONG, time_max=LONG, price_count=LONG, **prices)
-    size, least = F.col("price_count"), F.col("price_min")
-    varies = least < F.col("price_max")
-    return points.mapInArrow(reduce, reduced).select(
+        for points in _gathered(batches):
+            panes = _panes_of(points.append_column("slot", pa.array(points["time"].to_numpy() // slide)))
+            slots = panes["slot"].to_numpy()
+            own = slots // block_size
+            lent = np.flatnonzero((slots + length) // block_size > own)
+            rows = np.concatenate([np.arange(len(panes)), lent])
+            keys = np.concatenate([own, own[lent] + 1]) * SHARDS + panes["shard"].to_numpy()[rows]
+            order = np.argsort(keys, kind="stable")
+            keys, panes = keys[order], panes.take(rows[order])
+            starts = np.flatnonzero(np.r_[True, np.diff(keys) != 0])
+            blocks, shards = np.divmod(keys[starts], SHARDS)
+            newest, content = np.maximum.reduceat(panes["newest"].to_numpy(), starts), panes.select(_PANES.names)
+            packed = [_packed(content[start:end]) for start, end in pairwise([*starts, len(keys)])]
+            yield pa.record_batch([shards, blocks, newest, packed], schema=_ARROW_PARCELS)
+
+    points = keyed_quotes(quotes).select(
         "symbol",
-        "slot",
-        F.col("time_count").alias("quote_count"),
-        size.alias("size"),
-        F.when(varies, F.col("price_sum")).when(size > 0, least * size).otherwise(0.0).alias("total"),
-        F.when(varies, F.col("price_variance") * size).otherwise(0.0).alias("scatter"),
-        F.timestamp_micros("time_max").alias("polled_at"),
+        symbol_bucket("symbol", SHARDS).alias("shard"),
+        F.unix_micros("polled_at").alias("time"),
+        finite("close_price").alias("price"),
     )
+    return points.mapInArrow(reduce, _PARCELS)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _GATHERED_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _panes_of(points: pa.Table) -> pa.Table:
+    """Panes with their ``shard`` and ``newest`` time. Equal prices are multiplied, so they gather no rounding error."""
+    measures = [("price", name) for name in ("count", "sum", "variance", "min", "max")]
+    grouped = points.group_by(["symbol", "slot", "shard"], use_threads=False)
+    reduced = grouped.aggregate([("time", "count"), ("time", "max"), *measures])
+    size, total, variance, least, greatest = (reduced[f"price_{name}"].to_numpy() for _, name in measures)
+    with np.errstate(all="ignore"):
+        total = np.select([least < greatest, size > 0], [total, least * size], 0.0)
+        scatter = np.where(least < greatest, variance * size, 0.0)
+    panes = [reduced["symbol"], reduced["slot"], reduced["time_count"], size, total, scatter]
+    return pa.table([*panes, reduced["shard"], reduced["time_max"]], [*_PANES.names, "shard", "newest"])
 
 
 def _pooled(panes: pa.Table, length: int = 1, known: int = 0) -> pa.Table:
@@ -149,18 +185,32 @@ def _pooled(panes: pa.Table, length: int = 1, known: int = 0) -> pa.Table:
     return pa.table([symbols.take(source), slots[source] + ahead, *(values[kept] for values in measures)], _ARROW_PANES)
 
 
-def _prices(pooled: pa.Table) -> pd.DataFrame:
-    symbol, slot, count, size, total, scatter = (column.to_numpy() for column in pooled.columns)
+def _prices(pooled: pa.Table) -> pa.Table:
+    """The ``previous_price`` is that of the row before, whichever window that is."""
+    size, total, scatter = (pooled[name].to_numpy() for name in ("size", "total", "scatter"))
     with np.errstate(all="ignore"):
-        prices = {"avg_price": total / size, "spread": np.where(size > 1, np.sqrt(scatter / (size - 1)), 0.0)}
-    return pd.DataFrame({"symbol": symbol, "slot": slot, "quote_count": count, **prices, "previous_price": np.nan})
+        mean, spread = total / size, np.where(size > 1, np.sqrt(scatter / (size - 1)), 0.0)
+    return pa.table([*pooled.columns[:3], mean, spread, np.roll(mean, 1)], ["symbol", *_MEASURES])
+
+
+def _with_previous(pooled: pa.Table) -> pa.Table:
+    follows = _keeps_symbol(pooled) & (np.diff(pooled["slot"].to_numpy()) == 1)
+    return _prices(pooled).take(1 + np.flatnonzero(follows))
+
+
+def _by_symbol(prices: pa.Table) -> Iterator[pd.DataFrame]:
+    """Rows that hold some windows of one symbol as lists, in which Spark takes NaN for null."""
+    for batch in filter(len, prices.to_batches(1024 * _ROW_WINDOWS)):
+        starts = np.flatnonzero(np.r_[True, ~_keeps_symbol(batch)] | (np.arange(len(batch)) % _ROW_WINDOWS == 0))
+        runs = [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(batch)])]
+        values = {name: batch[name].to_numpy().tolist() for name in _MEASURES}
+        lists = {name: [column[run] for run in runs] for name, column in values.items()}
+        yield pd.DataFrame({"symbol": batch["symbol"].take(starts).to_pylist(), **lists}, dtype=object)
 
 
-def _with_previous(pooled: pa.Table) -> pd.DataFrame:
-    prices = _prices(pooled)
-    prices["previous_price"] = prices["avg_price"].shift()
-    symbol, slot = prices["symbol"].to_numpy(), prices["slot"].to_numpy()
-    return prices.iloc[1 + np.flatnonzero((symbol[1:] == symbol[:-1]) & (np.diff(slot) == 1))]
+def _keeps_symbol(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """For each row but the first, whether it has the symbol of the row before."""
+    return np.asarray(pc.equal(rows["symbol"][1:], rows["symbol"][:-1]), dtype=bool)
 
 
 def _between(rows: pa.Table, first: int, end: int = sys.maxsize) -> pa.Table:
