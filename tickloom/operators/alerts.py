@@ -17,6 +17,8 @@ from tickloom.workspace import materialize
 
 # The most volatile tenth of the symbols is alerted.
 ALERT_QUANTILE = 0.9
+# All that an alert needs to know of the metrics.
+ALERT_INPUT = ("window_start", "symbol", "price_volatility")
 
 
 def volatility_threshold(
@@ -57,7 +59,12 @@ def standing_volatility_alert(stored: DataFrame, steps: DataFrame, q: float = AL
 
 def alert_history(metrics: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
     """The alerted symbols of every window."""
-    judged = volatility_alert(metrics.select("window_start", "symbol", "price_volatility"), q)
+    return alerts_among(materialize(metrics.select(*ALERT_INPUT)), q)
+
+
+def alerts_among(stored: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
+    """`alert_history` for metrics that are cheap to read several times."""
+    judged = flag_alerts(stored, q, ["window_start"])
     alerted = judged.where(F.col("volatility_alert") == 1)
     return alerted.select("window_start", "symbol", "price_volatility", "threshold", "symbol_count")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_div
@@ -18,8 +18,9 @@ def exact_quantile(
 ) -> DataFrame:
     """One row per group with ``value_count`` and the linearly interpolated ``quantile`` of its non-null values.
 
-    The groups are counted first. If all are small, Spark's percentile does the work. Otherwise the values are sorted
-    across the cluster and the two around the quantile are picked by number. The rows are read more than once.
+    The groups are counted first. If all are small, Spark's percentile does the work. Otherwise the values are counted
+    in bins of magnitude. Those of the bins around a group's quantile, however many, are sorted across the cluster and
+    the two nearest are picked by number. The rows are read more than once.
     """
     _require_share(q)
     values = rows.select(*keys, value).where(F.col(value).isNotNull())
@@ -27,11 +28,20 @@ def exact_quantile(
     if largest_group <= in_memory_values:
         return values.groupBy(*keys).agg(F.count("*").alias("value_count"), F.percentile(value, q).alias("quantile"))
 
-    ascending = numbered(values, [*keys, value], "_number")
-    groups = ascending.groupBy(*keys).agg(F.count("*").alias("value_count"), F.min("_number").alias("_first"))
+    binned = values.withColumn("_bin", _magnitude(F.col(value).cast("double")))
+    size, per_group = F.col("_size"), Window.partitionBy(*keys)
+    counts = binned.groupBy(*keys, "_bin").agg(F.count("*").alias("_size"))
+    before = F.sum(size).over(per_group.orderBy("_bin")) - size
+    placed = counts.withColumns({"_before": before, "value_count": F.sum(size).over(per_group)})
     position = (F.col("value_count") - 1) * float(q)
+    holding = placed.where((F.col("_before") <= F.ceil(position)) & (F.floor(position) < F.col("_before") + size))
+    # Unlike plain keys, structs also match where a field is null.
+    cell = F.struct(*keys, "_bin").alias("_cell")
+    bins = lookup_table(holding.select(cell, "_before", "value_count"))
+    ascending = numbered(binned.select(*keys, value, cell).join(bins, "_cell").drop("_cell"), [*keys, value], "_number")
+    groups = ascending.groupBy(*keys, "value_count").agg((F.min("_number") - F.min("_before")).alias("_first"))
     around = F.sequence(F.col("_first") + F.floor(position), F.col("_first") + F.ceil(position))
-    wanted = lookup_table(groups.select("value_count", F.explode(around).alias("_number")))
+    wanted = lookup_table(groups.select(F.explode(around).alias("_number")))
     interpolated = F.min(value) + (F.max(value) - F.min(value)) * (position - F.floor(position))
     return ascending.join(wanted, "_number").groupBy(*keys, "value_count").agg(interpolated.alias("quantile"))
 
@@ -61,6 +71,11 @@ def standing_quantile(rows: DataFrame, steps: DataFrame, value: str, q: float, b
     return around.groupBy(*keys, rank).agg(interpolated.alias("quantile")).drop("_rank")
 
 
+def _magnitude(value: Column) -> Column:
+    """A whole number that never falls as the value rises, and steps about every 13 percent."""
+    return F.rint(F.signum(value) * F.log1p(F.abs(value) * 1e9) * 8)
+
+
 def _require_share(q: float) -> None:
     if not 0 <= q <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {q}.")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import hour_stamp, shift
-from tickloom.operators.alerts import ALERT_QUANTILE, alert_history
+from tickloom.operators.alerts import ALERT_INPUT, ALERT_QUANTILE, alerts_among
 from tickloom.operators.metrics import LATENESS, STANDARD_WINDOWS, Windows, keyed_quotes, metric_columns
 from tickloom.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
 from tickloom.sources.alert_log import AlertLog
@@ -92,7 +92,7 @@ def start_volatility_alerts(
     """
 
     def raise_alerts(closed: DataFrame, batch_id: int) -> None:
-        log.append(alert_history(closed, q).hint("rebalance"), batch_id)
+        log.append(alerts_among(closed, q).hint("rebalance"), batch_id)
 
-    writer = each_batch(stream_window_metrics(quotes, windows, lateness), raise_alerts)
+    writer = each_batch(stream_window_metrics(quotes, windows, lateness).select(*ALERT_INPUT), raise_alerts)
     return start(log.spark, writer, log.checkpoint, every)
