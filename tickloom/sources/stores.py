@@ -227,8 +227,8 @@ class MetricsStore(SymbolStore):
         return current.unionByName(appended.join(replaced, self.keys, "left_anti"))
 
     def _spread(self, stream: DataFrame) -> DataFrame:
-        """A symbol has one row per window, so folders are even. Each gets one file per batch and four hours."""
-        return stream.repartition(_FOLDER, slot_number("window_start", 4 * HOUR))
+        """A symbol has one row per window, so folders are even. Each gets one file per batch and hour."""
+        return stream.repartition(_FOLDER, slot_number("window_start", HOUR))
 
 
 def read_provider_metrics(spark: SparkSession, path: str) -> DataFrame:
